@@ -34,7 +34,7 @@ MAX_CLASSES = 1_000_000
 
 # Adagrad's starting sum of squares. It keeps rows with faint gradients from taking full-size steps.
 _INITIAL_SQUARES = 0.1
-_BLOCK_NUMBERS = 1 << 16
+BLOCK_NUMBERS = 1 << 16
 _CHANGES = "name string, first_row int, rows array<int>, change array<float>"
 
 
@@ -198,7 +198,7 @@ def _as_rows(values: np.ndarray) -> np.ndarray:
 
 
 def _rows_per_block(shape: tuple) -> int:
-    return max(1, min(shape[0], _BLOCK_NUMBERS // math.prod(shape[1:])))
+    return max(1, min(shape[0], BLOCK_NUMBERS // math.prod(shape[1:])))
 
 
 def _block(name: str, first_row: int, rows: np.ndarray, change: np.ndarray) -> pa.RecordBatch:

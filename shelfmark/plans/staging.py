@@ -1,9 +1,9 @@
 """Landing source datasets in a data folder, so that a stopped or repeated run ends with one copy of each."""
 
 import logging
-import time
 import uuid
 from collections.abc import Mapping
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +46,7 @@ def _stage(spark: SparkSession, source: str, data_dir: str, name: str, attempts:
         return "skipped"
     for attempt in range(attempts):
         if attempt:
-            time.sleep(first_wait * 2 ** (attempt - 1))
+            sleep(first_wait * 2 ** (attempt - 1))
         try:
             _copy(spark, source, data_dir, name)
             return "copied"

@@ -26,6 +26,11 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tree(spark):
     return table(spark, "cat_id bigint, parent_id bigint", PARENTS.items())

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +32,16 @@ def products_of(spark, class_sizes):
     return table(spark, TABLES["labeled_products"], values)
 
 
+def calls_of(spark, calls):
+    """A metric log from tuples of call id, run, experiment, epoch and a list of (metric, value)."""
+
+    def entries(pairs):
+        return pairs and [pair and {"metric": pair[0], "num_value": pair[1]} for pair in pairs]
+
+    values = [(*call[:4], call[3], datetime(2025, 3, 1), entries(call[4])) for call in calls]
+    return table(spark, TABLES["metric_log"], values)
+
+
 def _order(row):
     return [(value is None, f"{value:.6e}" if isinstance(value, float) else value) for value in row]
 
@@ -101,6 +112,22 @@ def macro_f1(pairs):
     return sum(2 * hits[category] / count for category, count in mentions.items()) / len(mentions)
 
 
+def assert_gradients(model, inputs, labels):
+    """Compare every parameter's gradient with central differences of the loss along a random direction."""
+    rng, step = np.random.default_rng(0), 1e-6
+    gradients = model.gradients(model.encoder.features(inputs), labels, 0.0, rng)
+
+    def loss(name, values):
+        moved = model.with_parameters(model.parameters | {name: values})
+        return moved.head.outcomes(moved.encoder.vectors(inputs), labels)[1].sum()
+
+    for name, values in model.parameters.items():
+        direction = rng.normal(size=values.shape)
+        slope = (loss(name, values + step * direction) - loss(name, values - step * direction)) / (2 * step)
+        touched, gradient = gradients[name]
+        assert math.isclose((gradient * direction[touched]).sum(), slope, rel_tol=1e-4, abs_tol=1e-6), name
+
+
 def quotas(sizes, places):
     """Largest-remainder shares of ``places``, ties to the lower key."""
     total = sum(sizes.values())
