@@ -1,10 +1,12 @@
-"""Conversions between Arrow list arrays and NumPy."""
+"""Arrow list arrays as NumPy arrays, and the two bulk operations on them that models need."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+TILE_ROWS = 16
+
 
 def sizes(lists: pa.ListArray) -> np.ndarray:
     return np.diff(lists.offsets.to_numpy())
@@ -27,6 +29,17 @@ def slices(length: int, step: int) -> Iterator[slice]:
     return (slice(start, min(start + step, length)) for start in range(0, length, step))
 
 
+def affine(vectors: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """``vectors @ weights.T + bias``, exactly equal for equal vectors wherever they stand in whatever batch."""
+    # The order in which BLAS adds depends on the shape of a matrix, so it is only given tiles of one shape.
+    count, width = vectors.shape
+    padded = np.zeros((count + -count % TILE_ROWS, width), weights.dtype)
+    padded[:count] = vectors
+    results = padded.reshape(-1, TILE_ROWS, width) @ weights.T
+    results += bias
+    return results.reshape(-1, len(bias))[:count]
+
+
 def sum_rows(table: np.ndarray, rows: np.ndarray, run_sizes: np.ndarray) -> np.ndarray:
     """The sum of ``table[rows]`` over each consecutive run. Runs of equal size are summed together."""
     starts = np.cumsum(run_sizes) - run_sizes

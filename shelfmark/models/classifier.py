@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from shelfmark.models.arrays import slices
+from shelfmark.models.arrays import TILE_ROWS, affine, slices
 from shelfmark.models.encoders import ALL_ROWS, Encoder, Gradients
 from shelfmark.settings import require
 
@@ -15,7 +15,6 @@ MAX_PARAMETERS = 1 << 27
 
 # Scores are made and reduced in blocks of about this many, which fit the processor's cache.
 _BLOCK_SCORES = 1 << 16
-_TILE_ROWS = 16
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -35,16 +34,11 @@ class Head:
     bias: np.ndarray
 
     def logits(self, vectors: np.ndarray) -> np.ndarray:
-        # BLAS sums an incomplete tile of rows in another order. Padding gives equal vectors equal scores.
-        padded = np.zeros((len(vectors) + -len(vectors) % _TILE_ROWS, vectors.shape[1]), self.weights.dtype)
-        padded[: len(vectors)] = vectors
-        scores = (padded @ self.weights.T)[: len(vectors)]
-        scores += self.bias
-        return scores
+        return affine(vectors, self.weights, self.bias)
 
     def logit_blocks(self, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """The scores of a few rows at a time, so that memory does not grow with rows times classes."""
-        step = _TILE_ROWS * max(1, _BLOCK_SCORES // (_TILE_ROWS * len(self.categories)))
+        step = TILE_ROWS * max(1, _BLOCK_SCORES // (TILE_ROWS * len(self.categories)))
         return ((rows, self.logits(vectors[rows])) for rows in slices(len(vectors), step))
 
     def best(self, vectors: np.ndarray) -> np.ndarray:
@@ -107,7 +101,7 @@ class Classifier:
         vectors, backward = self.encoder.forward(features)
         keep = (rng.random(vectors.shape, np.float32) >= dropout) / np.float32(1 - dropout) if dropout else 1
         vectors = vectors * keep
-        errors = softmax(self.head.logits(vectors))
+        errors = softmax(vectors @ self.head.weights.T + self.head.bias)
         errors[np.arange(len(labels)), labels] -= 1
         return {
             **backward((errors @ self.head.weights) * keep),

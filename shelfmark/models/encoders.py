@@ -79,8 +79,9 @@ class TextEncoder(Encoder):
     text_columns: tuple[str, ...] = ("source_name",)
 
     @property
+    @abstractmethod
     def width(self) -> int:
-        return self.vectors(pa.array([""])).shape[1]
+        """The length of a vector."""
 
     def input(self) -> Column:
         return model_text(*self.text_columns)
@@ -95,6 +96,10 @@ class TokenAverage(TextEncoder):
 
     kind = "token_average"
 
+    @property
+    def width(self) -> int:
+        return self.parameters["embeddings"].shape[1]
+
     def forward(self, features: pa.Array) -> tuple[np.ndarray, Backward]:
         table, tokens, counts = self.parameters["embeddings"], features.flatten().to_numpy(), sizes(features)
         divisor = np.maximum(counts, 1).astype(table.dtype)[:, None]

@@ -117,6 +117,26 @@ def compare_deployments(predictions: DataFrame, index: DataFrame, baseline: str
     )
 
 
+def compare_trees(predictions: DataFrame, old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """HDA of the same predictions under two tree indexes, to tell a change of the tree from one of the model."""
+    before = graded_pairs(predictions, old, by).selectExpr(
+        *by, "cat_id", "predicted_cat_id", "row_count", "score AS old_score"
+    )
+    return (
+        grade(before, new)
+        .groupBy(*by)
+        .agg(
+            *columns(
+                "sum(row_count) AS row_count",
+                f"{mean_over_pairs('old_score')} AS old_hda_score",
+                f"{mean_over_pairs('score')} AS new_hda_score",
+                "sum(IF(score > old_score, row_count, 0)) AS raised_rows",
+                "sum(IF(score < old_score, row_count, 0)) AS lowered_rows",
+            )
+        )
+    )
+
+
 def hda_bootstrap_interval(
     predictions: DataFrame,
     index: DataFrame,

@@ -20,70 +20,73 @@ from shelfmark.operators.lookups import lookup, settle
 BAND_DEVIATIONS = 6.0
 
 
-def random_order(stage: str, seed: int, *keys: str) -> Column:
-    """A repeatable uniform 64-bit number per key. Orders of different stages are independent."""
-    return F.xxhash64(F.lit(f"{seed}:{stage}"), *keys)
+def random_order(stage: str, seed: int, *salts: str) -> Column:
+    """A repeatable uniform 64-bit number per ``hash_id``, independent between stages and values of ``salts``."""
+    return F.xxhash64(F.lit(f"{seed}:{stage}"), *salts, "hash_id")
 
 
 def with_segment(
-    rows: DataFrame, plan: DataFrame, cuts: Sequence[str], by: Sequence[str], stage: str, seed: int
+    rows: DataFrame, plan: DataFrame, by: Sequence[str], size: str, cuts: Sequence[str], order: Column
 ) -> DataFrame:
-    """Cut each group's random order at the given places, and add the number of cuts before a row as ``segment``.
+    """Cut each group's random ``order`` at given places, and add the number of cuts before a row as ``segment``.
 
-    ``plan`` has one row per group: ``by``, the group's ``row_count``, and the ascending ``cuts``, each a number
-    of rows. Rows whose group is not in the plan are dropped. ``hash_id`` must be filled and unique.
+    ``plan`` has one row per group ``by``. ``size`` and the ascending ``cuts`` are SQL over it, each a number of
+    rows. Rows whose group is not in the plan are dropped. ``hash_id`` must be filled and unique.
     """
-    plan = settle(plan.select(*by, "row_count", *cuts).toDF(*by, "_rows", *(f"_{cut}" for cut in cuts)))
-    cuts = [f"_{cut}" for cut in cuts]
-    ordered = rows.withColumn("_draw", random_order(stage, seed, "hash_id"))
-    if plan.where(" OR ".join(map(_splits_group, cuts))).isEmpty():
-        beyond = [f"{cut} = 0" for cut in cuts]
+    plan, names = settle(plan), [f"_cut{n}" for n in range(len(cuts))]
+    sizes = [*by, f"{size} AS _size", *(f"{cut} AS {name}" for cut, name in zip(cuts, names))]
+    ordered = rows.withColumn("_draw", order)
+    placed = _attach(ordered, plan, by, sizes)
+    if plan.where(" OR ".join(f"{cut} > 0 AND {cut} < {size}" for cut in cuts)).isEmpty():
+        beyond = [f"{cut} = 0" for cut in names]
     else:
-        plan = _with_cutoffs(ordered.select(*by, "_draw", "hash_id"), plan, cuts, by)
-        beyond = [f"IF({_splits_group(cut)}, (_draw, hash_id) > {cut}_last, {cut} = 0)" for cut in cuts]
+        placed = _attach(ordered, _cutoffs(placed, by, names), by, ["*"])
+        beyond = [f"IF({_is_inside(cut)}, (_draw, hash_id) > ({cut}_draw, {cut}_id), {cut} = 0)" for cut in names]
     segment = " + ".join(f"int({test})" for test in beyond)
-    return _attach(ordered, plan, by).selectExpr(*map(quoted, rows.columns), f"{segment} AS segment")
+    return placed.selectExpr(*map(quoted, rows.columns), f"{segment} AS segment")
 
 
-def take_per_class(rows: DataFrame, quotas: DataFrame, stage: str, seed: int) -> DataFrame:
-    """Draw ``quota`` of the ``row_count`` rows of each ``cat_id`` in ``quotas``, without replacement."""
-    return with_segment(rows, quotas, ["quota"], ["cat_id"], stage, seed).where("segment = 0").drop("segment")
+def take_per_class(rows: DataFrame, plan: DataFrame, size: str, quota: str, order: Column) -> DataFrame:
+    """Draw ``quota`` of the ``size`` rows of each ``cat_id`` in ``plan``, without replacement."""
+    return with_segment(rows, plan, ["cat_id"], size, [quota], order).where("segment = 0").drop("segment")
 
 
-def _splits_group(cut: str) -> str:
-    return f"({cut} > 0 AND {cut} < _rows)"
+def _is_inside(cut: str) -> str:
+    return f"{cut} > 0 AND {cut} < _size"
 
 
-def _attach(rows: DataFrame, plan: DataFrame, by: Sequence[str]) -> DataFrame:
+def _attach(rows: DataFrame, plan: DataFrame, by: Sequence[str], expressions: Sequence[str]) -> DataFrame:
     if by:
-        return rows.join(lookup(plan), list(by))
-    return rows.withColumn("_plan", plan.selectExpr("struct(*)").scalar()).selectExpr("* EXCEPT (_plan)", "_plan.*")
-
-
-def _with_cutoffs(ordered: DataFrame, plan: DataFrame, cuts: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """The settled plan with ``<cut>_last``: the draw and id of the last row before each cut."""
-    placed = _attach(ordered, plan, by).withColumn("_expected", F.expr("(_draw / pow(2, 64) + 0.5) * _rows"))
-    zone = " + ".join(f"int(_expected > {cut})" for cut in cuts)
-    so_far = Window.partitionBy(*by).orderBy("_first", "_row").rowsBetween(Window.unboundedPreceding, 0)
-    deviations = BAND_DEVIATIONS
+        return rows.join(lookup(plan, *expressions), list(by))
+    return rows.withColumns({name: F.lit(value) for name, value in plan.selectExpr(*expressions).first().asDict().items()})
+
+
+def _cutoffs(placed: DataFrame, by: Sequence[str], cuts: Sequence[str]) -> DataFrame:
+    """A settled table of the groups with ``<cut>_draw`` and ``<cut>_id``, which mark the last row before a cut."""
+    group = [*by, "_size", *cuts]
+    expected = "(_draw / pow(2, 64) + 0.5) * _size"
+    zone = " + ".join(f"int({expected} > {cut})" for cut in cuts)
+    so_far = Window.partitionBy(*by).orderBy("_first", "_id").rowsBetween(Window.unboundedPreceding, 0)
+    last_rows = [
+        f"max(IF(_before < {cut}, struct(_first AS draw, _id AS id), NULL)).{part} AS {cut}_{part}"
+        for cut in cuts
+        for part in ("draw", "id")
+    ]
+    missed = " OR ".join(f"{_is_inside(cut)} AND {cut}_id IS NULL" for cut in cuts)
+    width = BAND_DEVIATIONS
     while True:
         in_band = " OR ".join(
-            f"{_splits_group(cut)} AND abs(_expected - {cut}) <= {deviations}D * (sqrt({cut}) + {deviations}D)"
-            for cut in cuts
+            f"{_is_inside(cut)} AND abs({expected} - {cut}) <= {width}D * (sqrt({cut}) + {width}D)" for cut in cuts
         )
         # Inside a band every row is a run of its own; the rows between two bands collapse into one run.
         runs = (
-            placed.groupBy(*plan.columns, *columns(f"{zone} AS _zone", f"IF({in_band}, hash_id, NULL) AS _row"))
+            placed.groupBy(*group, *columns(f"{zone} AS _zone", f"IF({in_band}, hash_id, NULL) AS _id"))
             .agg(*columns("count(*) AS _length", "min(_draw) AS _first"))
             .withColumn("_before", F.sum("_length").over(so_far) - F.col("_length"))
         )
-        last_runs = (
-            f"max(IF(_before < {cut}, struct(_first AS _draw, _row AS hash_id), NULL)) AS {cut}_last" for cut in cuts
-        )
-        cutoffs = settle(runs.groupBy(*plan.columns).agg(*columns(*last_runs)), row_bytes=128)
-        missed = " OR ".join(f"{_splits_group(cut)} AND {cut}_last.hash_id IS NULL" for cut in cuts)
+        cutoffs = settle(runs.groupBy(*group).agg(*columns(*last_rows)), row_bytes=128)
         if cutoffs.where(missed).isEmpty():
             return cutoffs
-        if cutoffs.where(f"({missed}) AND _rows > {deviations**2}D").isEmpty():
+        if cutoffs.where(f"({missed}) AND _size > {width**2}D").isEmpty():
             raise ValueError("random draws need a hash_id on every row")
-        deviations *= 8
+        width *= 8

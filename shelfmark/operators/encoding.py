@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.sql import columns
 from shelfmark.functions.text import model_text
 from shelfmark.models.arrays import from_matrix, sizes, to_lists
-from shelfmark.models.encoders import TextEncoder
+from shelfmark.models.encoders import Encoder, TokenAverage
 from shelfmark.models.tokenizers import MAX_WORD_LENGTH, PAD, UNKNOWN, WordPieces, Words, split_words
 
 
@@ -59,18 +59,24 @@ def tokenize(
     )
 
 
-def encode_text(products: DataFrame, encoder: TextEncoder, number_type: str = "double") -> DataFrame:
-    """Add the ``token_count`` of each product's text and its ``embedding`` of 'double' or 'float' numbers."""
+def encode_text(products: DataFrame, encoder: TokenAverage) -> DataFrame:
+    """Add the ``token_count`` of each product's text and its ``embedding`` in double precision."""
 
     def encode(texts: pa.Array) -> pa.Array:
         tokens = encoder.features(texts)
-        vectors = encoder.encode(tokens).astype({"double": np.float64, "float": np.float32}[number_type])
-        return struct_of(token_count=sizes(tokens), embedding=from_matrix(vectors))
+        return struct_of(token_count=sizes(tokens), embedding=from_matrix(np.asarray(encoder.encode(tokens), float)))
 
-    encoded = map_batches(encode, encoder.input(), f"token_count int, embedding array<{number_type}>")
+    encoded = map_batches(encode, encoder.input(), "token_count int, embedding array<double>")
     return products.withColumn("_encoded", encoded).selectExpr("* EXCEPT (_encoded)", "_encoded.*")
 
 
+def embedding(encoder: Encoder) -> Column:
+    """Each product's vector in single precision, the form in which vectors are cached."""
+    return map_batches(
+        lambda inputs: from_matrix(np.asarray(encoder.vectors(inputs), np.float32)), encoder.input(), "array<float>"
+    )
+
+
 def token_length_profile(products: DataFrame, tokenizer: WordPieces, by: Sequence[str] = ()) -> DataFrame:
     """A histogram of uncut title lengths in tokens, with the unknown words and what ``max_length`` would cut."""
 

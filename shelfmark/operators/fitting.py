@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.sql import columns
 from shelfmark.models.arrays import slices
 from shelfmark.models.classifier import Classifier, Head
 from shelfmark.models.encoders import TokenAverage
@@ -93,7 +92,7 @@ class Examples:
         # Both the work per task and the number of changes to average grow with the square root of the rows.
         shards = 2 ** math.ceil(math.log2(max(2.0, math.sqrt(count) / 50)))
         dealt = (
-            known.withColumn("_draw", random_order("shards", seed, "hash_id"))
+            known.withColumn("_draw", random_order("shards", seed))
             .repartition(shards, "_draw")
             .sortWithinPartitions("_draw")
         )
@@ -138,21 +137,16 @@ def fit(model: Classifier, products: DataFrame, settings: Training = Training())
     return model
 
 
-def confusion_with_loss(model: Classifier, examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Pairs of true and predicted category over example rows, with their ``row_count`` and ``mean_loss``."""
+def outcomes(model: Classifier, examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every example row as a pair of true and predicted category with its loss, as ``metrics.quality`` takes it."""
 
-    @F.arrow_udf("cat_id bigint, predicted_cat_id bigint, loss double")
+    @F.arrow_udf("cat_id bigint, predicted_cat_id bigint, mean_loss double")
     def outcome(features: pa.Array, labels: pa.Array) -> pa.Array:
         truth = labels.to_numpy()
         predicted, losses = model.head.outcomes(model.encoder.encode(features), truth)
-        return struct_of(cat_id=model.head.categories[truth], predicted_cat_id=predicted, loss=losses)
+        return struct_of(cat_id=model.head.categories[truth], predicted_cat_id=predicted, mean_loss=losses)
 
-    return (
-        examples.withColumn("_outcome", outcome("features", "label"))
-        .select(*by, "_outcome.*")
-        .groupBy(*by, "cat_id", "predicted_cat_id")
-        .agg(*columns("count(*) AS row_count", "avg(loss) AS mean_loss"))
-    )
+    return examples.withColumn("_outcome", outcome("features", "label")).selectExpr(*by, "_outcome.*", "1L AS row_count")
 
 
 def _descend(

@@ -37,6 +37,11 @@ def lookup(settled: DataFrame, *expressions: str, where: str | None = None) -> D
     return F.broadcast(side) if settled.isLocal() else side
 
 
+def gathered(settled: DataFrame) -> DataFrame:
+    """A small settled table as one partition, so that it is aggregated or written without a shuffle."""
+    return settled.coalesce(1) if settled.isLocal() else settled
+
+
 def fetch(table: DataFrame, max_rows: int, what: str) -> pa.Table:
     """All rows of a table that becomes part of a model, and so has to fit into every task."""
     rows = table.limit(max_rows + 1).toArrow()

@@ -81,7 +81,7 @@ def estimate_head_quality(
     rates = settle(classes.join(lookup(models, "model_no", f"try_divide({wanted}, eligible_rows) AS rate"), "model_no"))
     highest_rates = settle(rates.groupBy("cat_id").agg(*columns("max(rate) AS highest_rate")))
     sample = (
-        products.withColumn("_chance", random_order("estimate", seed, "hash_id") / 2.0**64 + 0.5)
+        products.withColumn("_chance", random_order("estimate", seed) / 2.0**64 + 0.5)
         .join(lookup(highest_rates), "cat_id")
         .where("_chance <= highest_rate")
     )

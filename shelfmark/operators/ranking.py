@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import columns
-from shelfmark.operators.lookups import settle
+from shelfmark.operators.lookups import gathered, settle
 from shelfmark.sources.storage import checkpoint
 
 
@@ -22,7 +22,7 @@ def with_running_sums(
     if table.isLocal():
         group = Window.partitionBy(*by)
         so_far = group.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-        return table.select(
+        return gathered(table).select(
             "*",
             *(F.sum(F.expr(amount)).over(so_far).alias(name) for name, amount in amounts.items()),
             *(F.sum(F.expr(amount)).over(group).alias(f"{name}_total") for name, amount in amounts.items()),
@@ -62,7 +62,7 @@ def with_totals(table: DataFrame, totals: dict[str, str], by: Sequence[str] = ()
     table = settle(table)
     if table.isLocal():
         group = Window.partitionBy(*by)
-        return table.withColumns({name: F.expr(total).over(group) for name, total in totals.items()})
+        return gathered(table).withColumns({name: F.expr(total).over(group) for name, total in totals.items()})
     aggregates = [f"{total} AS {name}" for name, total in totals.items()]
     if not by:
         overall = table.selectExpr(f"struct({', '.join(aggregates)})").scalar()

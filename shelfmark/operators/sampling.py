@@ -6,12 +6,13 @@ How many rows each category gives is worked out on the class counts alone; ``dra
 import math
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.draws import take_per_class, with_segment
+from shelfmark.operators.draws import random_order, take_per_class, with_segment
 from shelfmark.operators.labels import class_counts, keep_categories
-from shelfmark.operators.lookups import settle
+from shelfmark.operators.lookups import gathered, settle
 from shelfmark.operators.ranking import with_running_sums
 from shelfmark.settings import DEFAULT_SEED, check_split_sizes, require
 
@@ -39,13 +40,14 @@ def sample_quotas(counts: DataFrame, size: str, fraction: float, name: str) -> D
     """Apportion ``floor(total * fraction)`` places, or all of them if ``fraction`` is 1 or more."""
     require(fraction >= 0, "fraction must not be negative")
     counts = settle(counts)
-    total = counts.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
+    total = gathered(counts).selectExpr(f"coalesce(sum({size}), 0)").first()[0]
     return apportion(counts, size, total, int(total * fraction), name)
 
 
 def stratified_sample(products: DataFrame, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``floor(N * fraction)`` of the N labeled products, keeping each category's share."""
-    return take_per_class(products, sample_quotas(class_counts(products), "row_count", fraction, "quota"), "sample", seed)
+    quotas = sample_quotas(class_counts(products), "row_count", fraction, "quota")
+    return take_per_class(products, quotas, "row_count", "quota", random_order("sample", seed))
 
 
 def capped(size: str, cap: int | None) -> str:
@@ -58,8 +60,8 @@ def cap_per_class(products: DataFrame, cap: int | None = 1000, seed: int = DEFAU
 
     Capping parts of a table and then their union gives the same rows as capping the whole at once.
     """
-    quotas = class_counts(products).selectExpr("*", f"{capped('row_count', cap)} AS quota")
-    return take_per_class(products, quotas, "cap", seed)
+    order = random_order("cap", seed)
+    return take_per_class(products, class_counts(products), "row_count", capped("row_count", cap), order)
 
 
 def cap_report(products: DataFrame, cap: int | None = 1000, examples: int = 5) -> DataFrame:
@@ -94,7 +96,7 @@ def random_split(
     """Add ``split`` ('train', 'val' or 'test') regardless of category. ``row_count`` saves counting the rows."""
     rows = products.count() if row_count is None else row_count
     test, val = split_sizes(rows, test_size, val_size)
-    plan = products.sparkSession.sql(f"VALUES ({rows}L, {test}L, {val}L) AS (row_count, test, val)")
+    plan = products.sparkSession.createDataFrame(pa.table({"row_count": [rows], "test": [test], "val": [val]}))
     return _with_split(products, plan, [], seed)
 
 
@@ -132,7 +134,7 @@ class _Pool(NamedTuple):
 
     @classmethod
     def of(cls, counts: DataFrame, size: str) -> "_Pool":
-        present = counts.where(f"{size} > 0")
+        present = gathered(counts).where(f"{size} > 0")
         return cls(*present.selectExpr(f"coalesce(sum({size}), 0)", "count(*)", f"min({size})").first())
 
     def can_stratify(self, places: int) -> bool:
@@ -141,6 +143,5 @@ class _Pool(NamedTuple):
 
 
 def _with_split(products: DataFrame, plan: DataFrame, by: list[str], seed: int) -> DataFrame:
-    cuts = plan.selectExpr("*", "test + val AS held_out")
-    segments = with_segment(products, cuts, ["test", "held_out"], by, "split", seed)
+    segments = with_segment(products, plan, by, "row_count", ["test", "test + val"], random_order("split", seed))
     return segments.withColumn("split", F.expr("elt(segment + 1, 'test', 'val', 'train')")).drop("segment")

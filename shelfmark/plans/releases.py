@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 
 from shelfmark.operators import releases
-from shelfmark.operators.lookups import settle
 from shelfmark.operators.taxonomy import parent_edges
 from shelfmark.sources import storage
 from shelfmark.sources.versions import Versions, publish_table, write_table
@@ -41,8 +40,10 @@ def check_release(accepted: DataFrame, output: str) -> DataFrame:
     return verdicts
 
 
-def apply_release(tree: DataFrame, accepted: DataFrame, output: str) -> DataFrame:
-    """Publish ``tree`` with the release's sound nodes merged in as a new version of ``output``, and return it."""
-    accepted = settle(accepted, row_bytes=256)
-    merged = releases.merge_release(tree, accepted, releases.validate_release(accepted))
-    return publish_table(merged, output)
+def apply_release(tree: DataFrame, accepted: DataFrame, output: str, verdicts: DataFrame | None = None) -> DataFrame:
+    """Publish ``tree`` with the release's sound nodes merged in as a new version of ``output``, and return it.
+
+    The ``verdicts`` of ``check_release`` save validating the release again.
+    """
+    verdicts = releases.validate_release(accepted) if verdicts is None else verdicts
+    return publish_table(releases.merge_release(tree, accepted, verdicts), output)

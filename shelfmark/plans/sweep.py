@@ -17,7 +17,6 @@ from shelfmark.operators.preparation import TrainingSet
 from shelfmark.operators.ranking import with_rank
 from shelfmark.operators.scoring import best_category
 from shelfmark.settings import Preparation, Training
-from shelfmark.sources.storage import checkpoint
 from shelfmark.sources.versions import Versions, write_table
 
 
@@ -47,7 +46,7 @@ def sweep_preparations(
     @inheritable_thread_target(spark)
     def fit_candidate(settings: Preparation) -> tuple[Classifier, int]:
         training_set = TrainingSet(titles, settings)
-        train = checkpoint(training_set.rows.where("split = 'train'").select(*titles.columns))
+        train = training_set.rows.where("split = 'train'")
         model = fitting.new_text_classifier(train, fitting.class_list(training_set.plan), seed=training.seed)
         return fitting.fit(model, train, training), train.count()
 

@@ -70,6 +70,16 @@ def early_stop_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.early_stop_epochs(load(spark, data_dir, "metric_log"))
 
 
+def top_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkpoints worth keeping: each run's three best epochs by validation F1, and its last."""
+    return history.top_checkpoints(load(spark, data_dir, "metric_log"), k=3)
+
+
+def learning_rate_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each run's learning rate is halved because its validation loss has stopped falling."""
+    return history.learning_rate_schedule(load(spark, data_dir, "metric_log"))
+
+
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's runs ranked by best validation F1, with their test results."""
     return history.run_leaderboard(load(spark, data_dir, "metric_log"))

@@ -107,6 +107,33 @@ SELECT run_id, stop_epoch, max(epoch) FILTER (improves AND (epoch > stop_epoch)
 FROM judged JOIN stops USING (run_id) GROUP BY run_id, stop_epoch
 """
 
+TOP_CHECKPOINTS = f"""
+WITH {EPOCH_SCORES}
+SELECT *, (row_number() OVER (PARTITION BY run_id ORDER BY score DESC, epoch))::INT AS checkpoint_rank,
+       lead(epoch) OVER (PARTITION BY run_id ORDER BY epoch) IS NULL AS is_last
+FROM epoch_scores QUALIFY checkpoint_rank <= 3 OR is_last
+"""
+
+LEARNING_RATE_SCHEDULE = f"""
+WITH RECURSIVE {EPOCH_SCORES},
+losses AS (
+    SELECT run_id, epoch, last(num_value ORDER BY call_id, place) AS score,
+           row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS n
+    FROM entries WHERE metric = 'val_loss' AND epoch IS NOT NULL AND NOT isnan(num_value) GROUP BY run_id, epoch
+),
+steps AS (
+    SELECT run_id, n, score AS lowest, 0::BIGINT AS stale, 0 AS waited, false AS lowered, 1::DOUBLE AS rate
+    FROM losses WHERE n = 1
+    UNION ALL
+    SELECT s.run_id, l.n, least(lowest, score), if(score < lowest, 0, stale + 1),
+           if(score < lowest OR waited = 2, 0, waited + 1), score >= lowest AND waited = 2,
+           if(score >= lowest AND waited = 2, rate / 2, rate)
+    FROM steps s JOIN losses l ON l.run_id = s.run_id AND l.n = s.n + 1
+)
+SELECT run_id, epoch, score, stale AS stale_epochs, lowered AS is_lowered, rate AS rate_factor
+FROM losses JOIN steps USING (run_id, n)
+"""
+
 RUN_LEADERBOARD = f"""
 WITH {EPOCH_SCORES},
 names AS (SELECT run_id, last(experiment ORDER BY call_id) AS experiment FROM metric_log GROUP BY run_id),

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import taxonomy
+from shelfmark.operators.diagnostics import compare_trees
 from shelfmark.operators.labels import class_counts
-from shelfmark.operators.releases import accepted_lines, parse_release
+from shelfmark.operators.releases import accepted_lines, merge_release, parse_release, validate_release
 from shelfmark.plans import releases
 from shelfmark.queries.inputs import tree_index
 from shelfmark.sources.storage import scratch_folder
@@ -31,6 +32,14 @@ def merge_category_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.apply_release(tree, _accepted(spark, data_dir), scratch_folder(spark, "tree"))
 
 
+def release_hda_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much merging the release would by itself move each deployment's HDA."""
+    accepted = _accepted(spark, data_dir)
+    merged = merge_release(load(spark, data_dir, "category_tree"), accepted, validate_release(accepted))
+    log = load(spark, data_dir, "prediction_log")
+    return compare_trees(log, tree_index(spark, data_dir), taxonomy.index_tree(merged), ["deployment"])
+
+
 def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's path to its root, its root and its level."""
     return taxonomy.category_paths(tree_index(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of ``queries.taxonomy`` in DuckDB SQL."""
 
-from shelfmark.queries.shared_sql import PATHS
+from shelfmark.queries.shared_sql import GRADED, LOGGED_ANSWERS, PATHS
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
@@ -73,6 +73,16 @@ SELECT t.*, CASE WHEN v.cat_id IS NULL THEN 'absent' ELSE 'held' END
 FROM category_tree t LEFT JOIN verdicts v ON t.cat_id = v.cat_id WHERE level IS NULL
 """
 
+_CREDITS = f"WITH RECURSIVE {LOGGED_ANSWERS}, {GRADED} SELECT prediction_id, deployment, score FROM graded"
+
+RELEASE_HDA_IMPACT = f"""
+WITH merged AS ({MERGE_CATEGORY_RELEASE}), before AS ({_CREDITS}),
+after AS (WITH category_tree AS (FROM merged) SELECT DISTINCT prediction_id, score FROM ({_CREDITS}))
+SELECT deployment, count(*) AS row_count, avg(b.score) AS old_hda_score, avg(a.score) AS new_hda_score,
+       count(*) FILTER (a.score > b.score) AS raised_rows, count(*) FILTER (a.score < b.score) AS lowered_rows
+FROM before b JOIN after a USING (prediction_id) GROUP BY deployment
+"""
+
 CATEGORY_PATHS = f"""
 WITH RECURSIVE {PATHS} SELECT cat_id, path, path[-1] AS root_id, len(path)::INT - 1 AS level FROM paths
 """

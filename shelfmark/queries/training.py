@@ -19,11 +19,12 @@ from shelfmark.sources.run_store import Run
 from shelfmark.sources.storage import checkpoint, scratch_folder
 from shelfmark.sources.tables import load, table_path
 
-# Word vectors converge within a few passes; a head on fixed vectors takes larger steps and needs no dropout.
+# Token vectors converge within a few passes. A head alone takes larger steps and needs no dropout.
 _FROM_WORDS = Training(max_epochs=3)
-_FROM_VECTORS = Training(learning_rate=1.0, dropout=0.0)
-_FROM_VECTORS_UNVALIDATED = Training(max_epochs=4, learning_rate=1.0, dropout=0.0)
-_FINE_TUNING = Training(max_epochs=3, learning_rate=0.1, dropout=0.0)
+_FINE_TUNING = Training(max_epochs=2)
+_VALIDATED_HEAD = Training(learning_rate=2.0, dropout=0.0)
+_NEW_HEAD = Training(max_epochs=4, learning_rate=2.0, dropout=0.0)
+_EXTENDED_HEAD = Training(max_epochs=3, learning_rate=0.6, dropout=0.0)
 
 _PREDICTION = ("predicted_label", "prediction_confidence")
 
@@ -35,15 +36,7 @@ def _train(spark: SparkSession, data_dir: str, registry: str | None = None) -> t
 
 def train_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job with default settings, and apply its best model to the prepared products."""
-    trained = _train(spark, data_dir)
-    return predict(trained.prepared.rows, trained.model, k=1).selectExpr(
-        "hash_id",
-        "cat_id",
-        "split",
-        *_PREDICTION,
-        f"{trained.best_epoch} AS best_epoch",
-        f"{trained.last_epoch} AS last_epoch",
-    )
+    return _train(spark, data_dir).predictions()
 
 
 def train_publish_and_infer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +79,7 @@ def fit_head_on_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = CachedVectors(width=inputs.CACHED_VECTOR_WIDTH)
     train, holdout = _with_vectors(spark, data_dir, encoder)
     untrained = Classifier(encoder, fitting.new_head(fitting.class_list(train), encoder.width))
-    model = fitting.fit(untrained, train, _FROM_VECTORS_UNVALIDATED)
+    model = fitting.fit(untrained, train, _NEW_HEAD)
     publish_model(spark, model, scratch_folder(spark, "models"))
     return predict(holdout, model, k=1).drop("embedding")
 
@@ -98,7 +91,7 @@ def fit_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     untrained = Classifier(encoder, fitting.new_head(fitting.class_list(train), encoder.width))
     validation = checkpoint(keep_categories(holdout, model_dictionary(spark, untrained.head)))
     run = Run(spark, scratch_folder(spark, "run"))
-    history = training.fit_with_validation(untrained, train, validation, run, _FROM_VECTORS)
+    history = training.fit_with_validation(untrained, train, validation, run, _VALIDATED_HEAD)
 
     per_epoch = best_categories(encoder, [run.model(epoch).head for epoch in range(len(history))])
     return validation.select("*", F.posexplode(per_epoch).alias("epoch", "predicted_label")).select(
@@ -110,7 +103,7 @@ def fit_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
             F.get(F.lit([metrics[name] for metrics in history]), "epoch").cast("double").alias(name)
             for name in ("train_loss", "val_f1")
         ),
-        F.expr(f"epoch = {training.best_epoch(history, _FROM_VECTORS)} AS is_best"),
+        F.expr(f"epoch = {training.best_epoch(history, _VALIDATED_HEAD)} AS is_best"),
     )
 
 
@@ -129,7 +122,7 @@ def warm_start_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = inputs.vector_model(spark, data_dir)
     train, holdout = _with_vectors(spark, data_dir, baseline.encoder)
     head = fitting.extend_head(baseline.head, fitting.class_list(train))
-    extended = fitting.fit(Classifier(baseline.encoder, head), train, _FROM_VECTORS_UNVALIDATED)
+    extended = fitting.fit(Classifier(baseline.encoder, head), train, _EXTENDED_HEAD)
     publish_model(spark, extended, scratch_folder(spark, "models"), {"extended_from": inputs.CURRENT_MODEL})
     kind = f"""CASE WHEN cat_id IS NULL THEN 'unlabeled'
                     WHEN label IS NULL THEN 'unseen'

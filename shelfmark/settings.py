@@ -1,6 +1,11 @@
 """Settings of the preparation and training jobs, checked when they are made."""
 
+import json
+import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import Path
+from typing import NamedTuple
 
 DEFAULT_SEED = 42
 
@@ -80,3 +85,31 @@ class Training:
         require(self.batch_size is None or self.batch_size >= 1, "batch_size must be at least 1")
         require(0 <= self.dropout < 1, "dropout must be at least 0 and below 1")
         require(not isinstance(self.frozen, str), "frozen must be a list of name prefixes")
+
+
+class Settings(NamedTuple):
+    preparation: Preparation
+    training: Training
+
+
+def read_settings(config: str | None = None, overrides: Sequence[str] = ()) -> Settings:
+    """The defaults, changed by a TOML file and then by overrides such as ``training.max_epochs=20``.
+
+    An override's value is read as JSON, or else as plain text.
+    """
+    sections = tomllib.loads(Path(config).read_text(encoding="utf-8")) if config else {}
+    for override in overrides:
+        key, equals, text = override.partition("=")
+        section, dot, name = key.partition(".")
+        require(bool(equals and dot), f"{override} is not of the form SECTION.NAME=VALUE")
+        try:
+            value = json.loads(text)
+        except json.JSONDecodeError:
+            value = text
+        sections.setdefault(section, {})[name] = value
+    unknown = sections.keys() - set(Settings._fields)
+    require(not unknown, f"unknown sections of settings: {', '.join(sorted(unknown))}")
+    try:
+        return Settings(Preparation(**sections.get("preparation", {})), Training(**sections.get("training", {})))
+    except TypeError as error:
+        raise ValueError(f"a setting is unknown or has the wrong type: {error}") from error

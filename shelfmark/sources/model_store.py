@@ -13,6 +13,7 @@ from shelfmark.models.arrays import from_matrix, to_matrix
 from shelfmark.models.classifier import Classifier, Head
 from shelfmark.models.encoders import CachedVectors, TextEncoder, TokenAverage
 from shelfmark.models.tokenizers import MAX_TOKENS, WordPieces, Words
+from shelfmark.models.transformer import Transformer
 from shelfmark.operators.lookups import fetch
 from shelfmark.settings import require
 from shelfmark.sources import storage
@@ -22,7 +23,8 @@ from shelfmark.sources.versions import Versions
 MAX_MODEL_ROWS = 1_000_000
 
 _MANIFEST = "model.json"
-_ENCODERS = {encoder.kind: encoder for encoder in (CachedVectors, TokenAverage)}
+_STORED_APART = ("parameters", "tokenizer", "tokens", "graph")
+_ENCODERS = {encoder.kind: encoder for encoder in (CachedVectors, TokenAverage, Transformer)}
 _TOKENIZERS = {tokenizer.kind: tokenizer for tokenizer in (WordPieces, Words)}
 
 
@@ -68,15 +70,16 @@ def on_cached_vectors(head: Head) -> Classifier:
 
 
 def _settings(part: object) -> dict:
-    plain = (field.name for field in fields(part) if field.name not in ("parameters", "tokenizer", "tokens"))
+    plain = (field.name for field in fields(part) if field.name not in _STORED_APART)
     return {"kind": part.kind, **{name: getattr(part, name) for name in plain}}
 
 
 def save_model(spark: SparkSession, model: Classifier, folder: str, notes: dict | None = None) -> None:
-    """Write all that scoring needs to a new folder, as Parquet and JSON.
+    """Write all that scoring needs to a new folder.
 
     ``head.parquet`` is the label dictionary with each class's weights and bias. Text models add
-    ``vocabulary.parquet`` and ``encoder.parquet``. ``model.json`` holds the settings and ``notes``.
+    ``vocabulary.parquet`` and ``encoder.parquet``, a transformer also ``model.onnx``. ``model.json`` holds the
+    settings and ``notes``.
     """
     head, encoder = model.head, model.encoder
     manifest = {"encoder": _settings(encoder), "notes": notes or {}}
@@ -97,6 +100,8 @@ def save_model(spark: SparkSession, model: Classifier, folder: str, notes: dict
             "shape": [values.shape for values in encoder.parameters.values()],
             "data": [values.tobytes() for values in encoder.parameters.values()],
         }
+    if isinstance(encoder, Transformer):
+        storage.write_bytes(spark, f"{folder}/model.onnx", encoder.graph)
     for name, content in tables.items():
         storage.write_small_table(spark, f"{folder}/{name}.parquet", pa.table(content))
     storage.write_json(spark, f"{folder}/{_MANIFEST}", manifest)
@@ -132,6 +137,8 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Class
             row["name"]: np.frombuffer(row["data"], row["type"]).reshape(row["shape"])
             for row in storage.read_small_table(spark, f"{folder}/encoder.parquet").to_pylist()
         }
+    if encoder["kind"] == Transformer.kind:
+        encoder["graph"] = storage.read_bytes(spark, f"{folder}/model.onnx")
     classes = storage.read_small_table(spark, f"{folder}/head.parquet")
     head = Head(classes["cat_id"].to_numpy(), _matrix(classes["weights"]), classes["bias"].to_numpy())
     return Classifier(_ENCODERS[encoder.pop("kind")](**encoder), head)

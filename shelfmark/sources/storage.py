@@ -8,6 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+# Bytes cross to the JVM as text, which takes several times their size in memory.
+_CHUNK_BYTES = 8 << 20
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -46,7 +49,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(content)
+        for start in range(0, len(content), _CHUNK_BYTES):
+            stream.write(content[start : start + _CHUNK_BYTES])
     finally:
         stream.close()
 
@@ -55,7 +59,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: stream.readNBytes(_CHUNK_BYTES), b""))
     finally:
         stream.close()
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StructType
 
@@ -72,13 +72,14 @@ def read_category_tree(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".csv"):
         tree = read_csv(spark, path)
-        tree = tree.withColumns({name: _strict_id(name) for name in ("cat_id", "parent_id") if name in tree.columns})
+        tree = tree.withColumns({name: _strict_id(name) for name in tree.columns if name in ("cat_id", "parent_id")})
     else:
         tree = spark.read.parquet(path)
     tree = conform(tree, schemas.CATEGORY_TREE, ["cat_id"], path)
-    return tree if "parent_id" in tree.columns else tree.withColumn("parent_id", F.lit(None).cast("bigint"))
+    optional = {"parent_id": "bigint", "cat_name": "string"}
+    return tree.withColumns({name: F.lit(None).cast(optional[name]) for name in optional if name not in tree.columns})
 
 
-def _strict_id(name: str):
+def _strict_id(name: str) -> Column:
     failure = F.expr(f"IF(trim({name}) <> '', raise_error(concat('{name} is not a category id: ', {name})), NULL)")
     return F.coalesce(category_id(name), failure)

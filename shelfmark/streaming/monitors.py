@@ -106,7 +106,7 @@ def start_unseen_categories(
     feed: DataFrame, known: DataFrame, tree: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Follow the labels in the feed that are not among a model's ``known`` categories: the signal to retrain."""
-    known, listed = settle(known), settle(tree.selectExpr("cat_id", "true AS in_tree"))
+    known, listed = settle(known), settle(tree.selectExpr("cat_id", "true AS in_tree").distinct())
     events = (
         feed.where("is_deleted IS NOT TRUE AND cat_id IS NOT NULL")
         .join(lookup(known, "cat_id"), "cat_id", "left_anti")

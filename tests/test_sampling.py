@@ -63,7 +63,7 @@ def test_cap_keeps_the_start_of_the_random_order_even_if_the_band_misses(spark,
     monkeypatch.setattr(draws, "BAND_DEVIATIONS", band)
     products = spark.range(60_000).selectExpr("string(id) AS hash_id", "IF(id < 30, 9, least(id % 6, 3)) AS cat_id")
     place = "row_number() OVER (PARTITION BY cat_id ORDER BY draw, hash_id) AS place"
-    ordered = products.withColumn("draw", draws.random_order("cap", 42, "hash_id")).selectExpr("*", place)
+    ordered = products.withColumn("draw", draws.random_order("cap", 42)).selectExpr("*", place)
     expected = rows(ordered.where("place <= 1500"), "hash_id", "cat_id")
     assert rows(sampling.cap_per_class(products.repartition(5), 1500)) == expected
 
@@ -166,15 +166,17 @@ def test_no_batch_is_cut_across_files(spark, tmp_path):
     assert len({row[:3] for row in placed}) == len(placed) > len({row[3] for row in placed}) == 8
 
 
-class TestOnTheTrainingFile:
-    @pytest.fixture(scope="class")
-    def sizes(self, data_dir):
-        return dict(duckdb_rows(data_dir, "SELECT cat_id, count(*) FROM labeled_products WHERE cat_id NOT NULL GROUP BY 1"))
+@pytest.fixture(scope="module")
+def sizes(data_dir):
+    return dict(duckdb_rows(data_dir, "SELECT cat_id, count(*) FROM labeled_products WHERE cat_id NOT NULL GROUP BY 1"))
+
 
-    @pytest.fixture(scope="class")
-    def frequent(self, sizes):
-        return Counter({cat_id: size for cat_id, size in sizes.items() if size >= 2})
+@pytest.fixture(scope="module")
+def frequent(sizes):
+    return Counter({cat_id: size for cat_id, size in sizes.items() if size >= 2})
 
+
+class TestOnTheTrainingFile:
     def test_stratified_sample(self, spark, data_dir, sizes):
         sample = preparation.stratified_sample(spark, data_dir)
         assert counts_of(sample.distinct(), "cat_id") == quotas(sizes, sum(sizes.values()) // 10)
