@@ -25,6 +25,11 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def as_rows(values: np.ndarray) -> np.ndarray:
+    """A vector as a matrix of one column; a matrix as it is."""
+    return values[:, None] if values.ndim == 1 else values
+
+
 def slices(length: int, step: int) -> Iterator[slice]:
     return (slice(start, min(start + step, length)) for start in range(0, length, step))
 

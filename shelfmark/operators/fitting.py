@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.models.arrays import slices
+from shelfmark.models.arrays import as_rows, slices
 from shelfmark.models.classifier import Classifier, Head
+from shelfmark.models.descent import Descent
 from shelfmark.models.encoders import TokenAverage
 from shelfmark.operators.draws import random_order
 from shelfmark.operators.encoding import learn_vocabulary, map_batches, struct_of
@@ -31,8 +32,7 @@ from shelfmark.sources.storage import checkpoint
 
 MAX_CLASSES = 1_000_000
 
-# Adagrad's starting sum of squares. It keeps rows with faint gradients from taking full-size steps.
-_INITIAL_SQUARES = 0.1
+# Changes are shuffled in blocks of about this many numbers, so that a large model is averaged by many tasks.
 BLOCK_NUMBERS = 1 << 16
 _CHANGES = "name string, first_row int, rows array<int>, change array<float>"
 
@@ -152,24 +152,18 @@ def outcomes(model: Classifier, examples: DataFrame, by: Sequence[str] = ()) ->
 def _descend(
     start: Classifier, settings: Training, batch_size: int, epoch: int, shard: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Run Adagrad, with one step size per parameter row, over a shard, and give the rows that it changed."""
-    model = start.with_parameters({name: values.astype(np.float32) for name, values in start.parameters.items()})
-    trainable = {name: _as_rows(values) for name, values in model.trainable(settings.frozen).items()}
-    squares = {name: np.zeros(len(values), np.float32) for name, values in trainable.items()}
+    """Train a copy of the model on one shard, and give the parameter rows that this changed, in blocks."""
     rng = np.random.default_rng([settings.seed, epoch])
+    descent = Descent(start, settings, rng)
     for batch in shard:
         batch = batch.take(rng.permutation(len(batch)))
         features, labels = batch["features"], batch["label"].to_numpy()
-        for step in slices(len(batch), batch_size):
-            gradients = model.gradients(features[step], labels[step], settings.dropout, rng)
-            for name, values in trainable.items():
-                rows, gradient = gradients[name][0], _as_rows(gradients[name][1])
-                squares[name][rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-                values[rows] -= gradient * (settings.learning_rate / np.sqrt(_INITIAL_SQUARES + squares[name][rows]))[:, None]
-    for name, values in trainable.items():
-        before = _as_rows(start.parameters[name])
+        for rows in slices(len(batch), batch_size):
+            descent.step(features[rows], labels[rows])
+    for name, values in descent.values.items():
+        before = as_rows(start.parameters[name])
         for block in slices(len(values), _rows_per_block(values.shape)):
-            rows = block.start + np.flatnonzero(squares[name][block])
+            rows = block.start + np.flatnonzero(descent.squares[name][block])
             yield _block(name, block.start, rows, values[rows] - before[rows])
 
 
@@ -187,10 +181,6 @@ def _average(shapes: dict[str, tuple], changes: Iterator[pa.RecordBatch]) -> Ite
         yield _block(name, first_row, first_row + rows, sums[name, first_row][rows] / counts[rows])
 
 
-def _as_rows(values: np.ndarray) -> np.ndarray:
-    return values[:, None] if values.ndim == 1 else values
-
-
 def _rows_per_block(shape: tuple) -> int:
     return max(1, min(shape[0], BLOCK_NUMBERS // math.prod(shape[1:])))
 

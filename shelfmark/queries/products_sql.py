@@ -34,7 +34,7 @@ WITH latest AS (
     QUALIFY row_number() OVER (PARTITION BY hash_id ORDER BY prediction_id DESC) = 1
 )
 SELECT nullif(hash_id, '') AS hash_id, nullif(source_name, '') AS source_name, nullif(attributes, '') AS attributes,
-       cat_id, predicted_cat_id AS predicted_label, nullif(confidence, 'NaN'::DOUBLE) AS prediction_confidence
+       cat_id, predicted_cat_id AS predicted_label, if(isnan(confidence), NULL, confidence) AS prediction_confidence
 FROM holdout_products LEFT JOIN latest USING (hash_id)
 """
 

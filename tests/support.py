@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfmark.models.descent import loss_gradients
 from shelfmark.sources.schemas import TABLES
 
 # Two roots and five levels. Parent 70 has no row of its own, and 999 is nowhere in the tree.
@@ -115,7 +116,7 @@ def macro_f1(pairs):
 def assert_gradients(model, inputs, labels):
     """Compare every parameter's gradient with central differences of the loss along a random direction."""
     rng, step = np.random.default_rng(0), 1e-6
-    gradients = model.gradients(model.encoder.features(inputs), labels, 0.0, rng)
+    gradients, _ = loss_gradients(model, model.encoder.features(inputs), labels)
 
     def loss(name, values):
         moved = model.with_parameters(model.parameters | {name: values})
