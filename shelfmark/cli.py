@@ -22,7 +22,7 @@ from shelfmark.settings import Settings, read_settings, require
 from shelfmark.sources import schemas
 from shelfmark.sources.model_store import load_model
 from shelfmark.sources.pretrained import load_transformer
-from shelfmark.sources.tables import read_category_tree, read_table, read_training_products
+from shelfmark.sources.tables import read_category_tree, read_training_products
 from shelfmark.streaming import catalog, feedback, monitors, scoring
 from shelfmark.streaming.runner import read_arrivals
 
@@ -101,10 +101,9 @@ def hda(spark: SparkSession, predictions: str, tree: str, output: str) -> None:
     _print(evaluation.run_hda_report(spark, predictions, tree, output).first().asDict())
 
 
-def release(spark: SparkSession, lines: str, tree: str, output: str) -> None:
+def release(spark: SparkSession, csv: str, tree: str, output: str) -> None:
     """Parse and check a new release of the category tree, and merge its sound nodes into the current one."""
-    numbered = read_table(spark, lines, schemas.CATEGORY_CSV_LINES, ["line_no", "line_text"])
-    accepted = accepted_lines(releases.load_release(numbered, f"{output}/lines"))
+    accepted = accepted_lines(releases.load_release(releases.read_lines(spark, csv), f"{output}/lines"))
     verdicts = releases.check_release(accepted, f"{output}/check")
     merged = releases.apply_release(read_category_tree(spark, tree), accepted, f"{output}/tree", verdicts)
     _print(dict(merged.groupBy("change_kind").count().collect()))

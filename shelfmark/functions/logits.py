@@ -19,34 +19,35 @@ def all_finite(numbers: str) -> Column:
     )
 
 
-def _normalized(logits: str, body: str) -> Column:
-    """``body`` with the row's largest score as ``peak`` and the sum of its shifted exponentials as ``mass``."""
-    mass = f"aggregate({logits}, 0D, (total, z) -> total + exp(z - peak))"
-    return F.expr(let("peak", f"double(array_max({logits}))", let("mass", mass, body)))
+def _with_peak(logits: str, body: str) -> str:
+    return let("peak", f"double(array_max({logits}))", body)
 
 
 def softmax(logits: str) -> Column:
     """Class probabilities in double precision."""
-    return _normalized(logits, f"transform({logits}, z -> exp(z - peak) / mass)")
+    weights = _with_peak(logits, f"transform({logits}, z -> exp(z - peak))")
+    shares = let("mass", "aggregate(weights, 0D, (total, w) -> total + w)", "transform(weights, w -> w / mass)")
+    return F.expr(let("weights", weights, shares))
+
+
+def best_probability(logits: str) -> Column:
+    """The probability of the best class."""
+    return F.expr(_with_peak(logits, f"1 / aggregate({logits}, 0D, (total, z) -> total + exp(z - peak))"))
 
 
 def cross_entropy(logits: str, label: str) -> Column:
     """Minus the log probability of the 0-based class ``label``."""
-    return _normalized(logits, f"ln(mass) + (peak - get({logits}, {label}))")
+    return F.expr(f"double(array_max({logits})) - get({logits}, {label})") - F.ln(best_probability(logits))
 
 
 def best_class(logits: str) -> Column:
-    """The 0-based index of the largest score."""
+    """The 0-based index of the largest score; null entries are passed over."""
     return F.expr(f"int(array_position({logits}, array_max({logits})) - 1)")
 
 
-def top_k_classes(logits: str, k: int) -> Column:
-    """The best ``k`` classes, or all if there are fewer, as an array of ``(label, confidence)``."""
-    ranked = f"slice(sort_array(transform({logits}, (z, i) -> struct(-z AS cost, i AS label))), 1, {k})"
-    return _normalized(
-        logits,
-        f"transform({ranked}, best -> struct(best.label AS label, exp(-best.cost - peak) / mass AS confidence))",
-    )
+def without_class(logits: str, label: str) -> Column:
+    """The scores with that of the 0-based class ``label`` made null."""
+    return F.expr(f"concat(slice({logits}, 1, {label}), array(NULL), slice({logits}, {label} + 2, size({logits})))")
 
 
 def class_rank(logits: str, label: str) -> Column:

@@ -6,6 +6,10 @@ def _names(k: int) -> list[tuple[int, str, str]]:
     return [(0, "predicted_label", "prediction_confidence"), *(ranks if k > 1 else ())]
 
 
+def prediction_names(k: int) -> list[str]:
+    return [name for _, *names in _names(k) for name in names]
+
+
 def prediction_schema(k: int) -> str:
     return ", ".join(f"{category} bigint, {confidence} double" for _, category, confidence in _names(k))
 

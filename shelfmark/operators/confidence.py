@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import columns
-from shelfmark.operators.metrics import grade, judged
+from shelfmark.operators.metrics import grade, answered
 from shelfmark.operators.ranking import with_running_sums
 
 # NaN is greater than every number in Spark, so this leaves it out too.
@@ -18,7 +18,7 @@ def calibration(predictions: DataFrame, by: Sequence[str] = (), bins: int = 10)
     group = Window.partitionBy(*by)
     gap = F.expr("sum(row_count * abs(accuracy - mean_confidence))")
     return (
-        judged(predictions)
+        answered(predictions)
         .where(_IS_PROBABILITY)
         .groupBy(*by, F.expr(f"least(int(floor(confidence * {bins})), {bins - 1}) AS bin_no"))
         .agg(
@@ -35,7 +35,7 @@ def calibration(predictions: DataFrame, by: Sequence[str] = (), bins: int = 10)
 def threshold_curve(predictions: DataFrame, index: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For every distinct confidence, the coverage, accuracy and HDA of accepting all rows at or above it."""
     steps = (
-        grade(judged(predictions).where(_IS_PROBABILITY), index)
+        grade(answered(predictions).where(_IS_PROBABILITY), index)
         .groupBy(*by, F.expr("confidence AS threshold"))
         .agg(*columns("count(*) AS row_count", "count_if(cat_id = predicted_cat_id) AS hits", "sum(score) AS credit"))
     )

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from shelfmark.functions.sql import columns
 from shelfmark.models.classifier import Classifier, softmax
 from shelfmark.operators.encoding import map_batches, struct_of
-from shelfmark.operators.lookups import fetch
+from shelfmark.operators.lookups import gathered
 from shelfmark.operators.scoring import model_dictionary
 from shelfmark.operators.taxonomy import with_path
 from shelfmark.settings import require
+from shelfmark.sources.tables import fetch
 
 _MAX_NODES = 2_000_000
 
@@ -35,7 +36,7 @@ class _ClassTree:
     @classmethod
     def of(cls, model: Classifier, index: DataFrame) -> "_ClassTree":
         nodes = (
-            with_path(model_dictionary(index.sparkSession, model.head), index)
+            with_path(gathered(model_dictionary(index.sparkSession, model.head)), index)
             .selectExpr("path", "posexplode(path) AS (steps, id)")
             .groupBy(*columns("get(path, steps + 1) AS parent_id", "id"))
             .agg(*columns("min(size(path) - 1 - steps) AS level"))

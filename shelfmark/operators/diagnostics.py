@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import columns
-from shelfmark.operators.metrics import grade, graded_pairs, judged, mean_over_pairs
+from shelfmark.operators.metrics import grade, graded_pairs, answered, mean_over_pairs
 from shelfmark.operators.taxonomy import under_each_ancestor
 from shelfmark.settings import DEFAULT_SEED
 
@@ -92,7 +92,7 @@ def quality_by_class_size(
 
 def compare_deployments(predictions: DataFrame, index: DataFrame, baseline: str = "live") -> DataFrame:
     """Each deployment against the ``baseline``, on the latest answers to the products that both have scored."""
-    answers = judged(predictions).where("hash_id IS NOT NULL")
+    answers = answered(predictions).where("hash_id IS NOT NULL")
     is_baseline = F.col("deployment") == baseline
     latest = columns(*(f"max_by({name}, prediction_id) AS {name}" for name in ("cat_id", "predicted_cat_id")))
     theirs = grade(answers.where(~is_baseline).groupBy("deployment", "hash_id").agg(*latest), index)

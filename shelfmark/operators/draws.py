@@ -58,7 +58,8 @@ def _is_inside(cut: str) -> str:
 def _attach(rows: DataFrame, plan: DataFrame, by: Sequence[str], expressions: Sequence[str]) -> DataFrame:
     if by:
         return rows.join(lookup(plan, *expressions), list(by))
-    return rows.withColumns({name: F.lit(value) for name, value in plan.selectExpr(*expressions).first().asDict().items()})
+    only_group = plan.selectExpr(*expressions).first()
+    return rows.withColumns({name: F.lit(value) for name, value in only_group.asDict().items()})
 
 
 def _cutoffs(placed: DataFrame, by: Sequence[str], cuts: Sequence[str]) -> DataFrame:

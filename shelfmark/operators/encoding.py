@@ -28,7 +28,8 @@ def map_batches(function: Callable[[pa.Array], pa.Array], column: Column, return
         missing = values.is_null().to_numpy(zero_copy_only=False)
         return function(values.drop_null()).take(pa.array(np.cumsum(~missing) - 1, mask=missing))
 
-    return apply(column)
+    # The result is repeatable. The flag stops the optimizer from copying the call into a pushed-down filter.
+    return apply.asNondeterministic()(column)
 
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:

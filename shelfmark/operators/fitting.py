@@ -25,10 +25,11 @@ from shelfmark.models.encoders import TokenAverage
 from shelfmark.operators.draws import random_order
 from shelfmark.operators.encoding import learn_vocabulary, map_batches, struct_of
 from shelfmark.operators.labels import categories
-from shelfmark.operators.lookups import fetch, lookup
+from shelfmark.operators.lookups import lookup
 from shelfmark.operators.scoring import model_dictionary
 from shelfmark.settings import DEFAULT_SEED, Training, require
 from shelfmark.sources.storage import checkpoint
+from shelfmark.sources.tables import fetch
 
 MAX_CLASSES = 1_000_000
 
@@ -146,7 +147,8 @@ def outcomes(model: Classifier, examples: DataFrame, by: Sequence[str] = ()) ->
         predicted, losses = model.head.outcomes(model.encoder.encode(features), truth)
         return struct_of(cat_id=model.head.categories[truth], predicted_cat_id=predicted, mean_loss=losses)
 
-    return examples.withColumn("_outcome", outcome("features", "label")).selectExpr(*by, "_outcome.*", "1L AS row_count")
+    scored = examples.withColumn("_outcome", outcome.asNondeterministic()("features", "label"))
+    return scored.selectExpr(*by, "_outcome.*", "1L AS row_count")
 
 
 def _descend(

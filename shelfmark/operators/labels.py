@@ -79,7 +79,8 @@ def keep_known_categories(products: DataFrame, known: DataFrame) -> DataFrame:
 
 def _rows_in_both(train: DataFrame, test: DataFrame) -> DataFrame:
     both = train.selectExpr("cat_id", "true AS in_train").union(test.selectExpr("cat_id", "false"))
-    return both.groupBy("cat_id").agg(*columns("count_if(in_train) AS train_rows", "count_if(NOT in_train) AS test_rows"))
+    counts = columns("count_if(in_train) AS train_rows", "count_if(NOT in_train) AS test_rows")
+    return both.groupBy("cat_id").agg(*counts)
 
 
 def category_overlap(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ a table, and ``lookup`` broadcasts it only if it was found small. A larger one s
 shuffle join, whose hot keys adaptive execution splits.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +39,3 @@ def lookup(settled: DataFrame, *expressions: str, where: str | None = None) -> D
 def gathered(settled: DataFrame) -> DataFrame:
     """A small settled table as one partition, so that it is aggregated or written without a shuffle."""
     return settled.coalesce(1) if settled.isLocal() else settled
-
-
-def fetch(table: DataFrame, max_rows: int, what: str) -> pa.Table:
-    """All rows of a table that becomes part of a model, and so has to fit into every task."""
-    rows = table.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
-        raise ValueError(f"{what} has more than {max_rows:,} rows, too many to send to every task")
-    return rows

@@ -28,14 +28,14 @@ def mean_over_pairs(value: str) -> str:
     return f"sum(row_count * double({value})) / sum(row_count)"
 
 
-def judged(predictions: DataFrame) -> DataFrame:
+def answered(predictions: DataFrame) -> DataFrame:
     """The rows that have both a truth and a prediction."""
     return predictions.where("cat_id IS NOT NULL AND predicted_cat_id IS NOT NULL")
 
 
 def confusion_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``row_count`` of each pair of true and predicted category within each group."""
-    return judged(predictions).groupBy(*by, "cat_id", "predicted_cat_id").agg(*columns("count(*) AS row_count"))
+    return answered(predictions).groupBy(*by, "cat_id", "predicted_cat_id").agg(*columns("count(*) AS row_count"))
 
 
 def grade(pairs: DataFrame, index: DataFrame) -> DataFrame:

@@ -11,13 +11,18 @@ from shelfmark.sources.storage import checkpoint
 
 
 def with_running_sums(
-    table: DataFrame, amounts: dict[str, str], order_by: Sequence[Column | str], by: Sequence[str] = ()
+    table: DataFrame,
+    amounts: dict[str, str],
+    order_by: Sequence[Column | str],
+    by: Sequence[str] = (),
+    range_number: Column | None = None,
 ) -> DataFrame:
     """Add, for each ``name: expression``, the sum up to the row as ``name`` and the group's as ``name_total``.
 
     ``order_by`` must order each group without ties. A table known to be small takes a plain window. Any other
     is cut into ranges of about equal size, whatever its skew: each range is summed on its own and shifted by
-    the subtotals of the ranges before it.
+    the subtotals of the ranges before it. A caller that knows how the order is distributed can save a shuffle
+    by giving a ``range_number`` that never falls along it.
     """
     if table.isLocal():
         group = Window.partitionBy(*by)
@@ -28,12 +33,12 @@ def with_running_sums(
             *(F.sum(F.expr(amount)).over(group).alias(f"{name}_total") for name, amount in amounts.items()),
         )
 
-    # Range bounds come from a sample, so the rows are checkpointed before two branches rely on them.
-    ranged = checkpoint(
-        table.repartitionByRange(*by, *order_by).withColumn(
-            "_range", F.struct(F.spark_partition_id().alias("_number"), *by)
-        )
-    )
+    if range_number is None:
+        # Range bounds come from a sample, so the rows are checkpointed before two branches rely on them.
+        spread = table.repartitionByRange(*by, *order_by)
+        ranged = checkpoint(spread.withColumn("_range", F.struct(F.spark_partition_id().alias("_number"), *by)))
+    else:
+        ranged = table.withColumn("_range", F.struct(range_number.alias("_number"), *by))
     group = Window.partitionBy(*(f"_range.{name}" for name in by))
     earlier = group.orderBy("_range._number").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -50,9 +55,7 @@ def with_running_sums(
     return ranged.join(offsets, "_range").withColumns(sums).drop("_range")
 
 
-def with_rank(
-    table: DataFrame, name: str, order_by: Sequence[Column | str], by: Sequence[str] = ()
-) -> DataFrame:
+def with_rank(table: DataFrame, name: str, order_by: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Add each row's 1-based place in its group as ``name``, and the group's size as ``name_total``."""
     return with_running_sums(table, {name: "1"}, order_by, by)
 

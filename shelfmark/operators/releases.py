@@ -56,7 +56,7 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 
 def validate_release(accepted: DataFrame, deepest_level: int = DEEPEST_LEVEL) -> DataFrame:
-    """Judge every category of the accepted lines by the walk up its parents.
+    """Give every category of the accepted lines a ``status``, by the walk up its parents.
 
     'conflict', 'cycle' and 'below_broken' nodes get no ``level``. The others are sound: 'missing_parent' (the
     walk ends at an id without lines), 'too_deep' or 'ok'.

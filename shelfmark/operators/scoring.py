@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.predictions import prediction_columns
+from shelfmark.functions.predictions import prediction_columns, prediction_names
 from shelfmark.models.arrays import from_matrix
 from shelfmark.models.classifier import Classifier, Head
 from shelfmark.models.encoders import Encoder
@@ -52,6 +52,7 @@ def predict(products: DataFrame, model: Classifier, k: int = 3, only: Column | N
 
     Predictions are ``cat_id`` values, ties going to the lower label. They are null beyond the model's number of
     classes, for products that it cannot encode, and where the condition ``only`` does not hold.
+    Earlier predictions in ``products`` are replaced.
     """
 
     def rank(inputs: pa.Array) -> pa.Array:
@@ -60,9 +61,8 @@ def predict(products: DataFrame, model: Classifier, k: int = 3, only: Column | N
 
     inputs = model.encoder.input() if only is None else F.when(only, model.encoder.input())
     top = map_batches(rank, inputs, _CANDIDATES)
-    return products.withColumn("_top", top).selectExpr(
-        "* EXCEPT (_top)", *prediction_columns("get(_top.categories, {rank})", "get(_top.confidences, {rank})", k)
-    )
+    ranks = prediction_columns("get(_top.categories, {rank})", "get(_top.confidences, {rank})", k)
+    return products.withColumn("_top", top).drop(*prediction_names(k)).selectExpr("* EXCEPT (_top)", *ranks)
 
 
 def predict_with_each(products: DataFrame, encoder: Encoder, heads: dict[str, Head]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import columns, quoted
-from shelfmark.operators.lookups import lookup, settle
+from shelfmark.operators.lookups import gathered, lookup, settle
 
 # Each pass makes the walks this many times longer. One pass covers a tree of this many levels.
 _GROWTH_PER_PASS = 5
@@ -61,7 +61,7 @@ def follow_parents(
     """
     walks = settle(walks)
     carried = [name for name in walks.columns if name not in ("next_id", trail)]
-    progress = ["count(*)", "count(DISTINCT next_id)"] if find_cycles else ["count(*)"]
+    progress = ["count(next_id)", "count(DISTINCT next_id)"] if find_cycles else ["count(next_id)"]
     length, before = 1, None
     while True:
         jump = lookup(walks, "cat_id AS next_id", "next_id AS onward", f"{trail} AS rest")
@@ -71,10 +71,9 @@ def follow_parents(
             )
         length *= _GROWTH_PER_PASS
         walks = settle(walks, row_bytes=64 + step_bytes * length)
-        unfinished = walks.where("next_id IS NOT NULL")
-        if unfinished.isEmpty():
+        if walks.where("next_id IS NOT NULL").isEmpty():
             return walks
-        after = unfinished.selectExpr(*progress).first()
+        after = gathered(walks).selectExpr(*progress).first()
         if after == before:
             return walks
         before = after

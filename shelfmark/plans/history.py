@@ -19,7 +19,8 @@ def _table(spark: SparkSession, root: str) -> MergedTable:
 def load_metric_history(calls: DataFrame, root: str) -> DataFrame:
     """Store and return the entries that are new, or later than those stored. Loading calls again adds nothing."""
     table = _table(calls.sparkSession, root)
-    covered = F.expr("new.run_id = old.run_id AND new.step <=> old.step AND new.metric = old.metric AND new.entry <= old.entry")
+    same_key = "new.run_id = old.run_id AND new.step <=> old.step AND new.metric = old.metric"
+    covered = F.expr(f"{same_key} AND new.entry <= old.entry")
     return table.merge(latest_entries(calls).alias("new").join(table.read().alias("old"), covered, "left_anti"))
 
 

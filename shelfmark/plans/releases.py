@@ -2,9 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import releases
+from shelfmark.operators.ranking import with_rank
 from shelfmark.operators.taxonomy import parent_edges
 from shelfmark.sources import storage
 from shelfmark.sources.versions import Versions, publish_table, write_table
@@ -12,6 +13,13 @@ from shelfmark.sources.versions import Versions, publish_table, write_table
 log = logging.getLogger(__name__)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file, blank ones included, as ``(line_no, line_text)`` counting from 1."""
+    order = ("_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS place")
+    lines = spark.read.text(path).selectExpr("value AS line_text", *order)
+    return with_rank(lines, "line_no", ["file_path", "file_block_start", "place"]).select("line_no", "line_text")
+
+
 def load_release(lines: DataFrame, output: str) -> DataFrame:
     """Publish the typed ``accepted`` rows and the ``rejected`` lines with their reason; return every line's status."""
     parsed = releases.parse_release(lines)

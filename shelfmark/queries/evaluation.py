@@ -30,7 +30,7 @@ def lowest_common_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction graded as an exact, a partial or no match."""
-    rows = metrics.grade(metrics.judged(_log(spark, data_dir)), tree_index(spark, data_dir))
+    rows = metrics.grade(metrics.answered(_log(spark, data_dir)), tree_index(spark, data_dir))
     return rows.select("prediction_id", "hash_id", "cat_id", "predicted_cat_id", "match_kind", "level_diff", "score")
 
 

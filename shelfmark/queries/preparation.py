@@ -31,11 +31,13 @@ def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current model's dictionary with the new categories of the training file and the feed appended."""
+    """Store the current model's dictionary, then merge in the new categories of the training file and the feed."""
     heads = load(spark, data_dir, "classifier_heads")
     dictionary = heads.where(F.col("model_name") == CURRENT_MODEL).selectExpr("cat_id", "label_index AS label")
     training, feed = (load(spark, data_dir, name).select("cat_id") for name in ("labeled_products", "product_feed"))
-    return publish_table(labels.extend_dictionary(dictionary, training.union(feed)), scratch_folder(spark, "dictionary"))
+    stored = scratch_folder(spark, "dictionary")
+    publish_table(dictionary, stored)
+    return preparation.extend_stored_dictionary(stored, training.union(feed))
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ def stage_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     for datasets in (("category_tree", "labeled_products"), files):
         actions = staging.stage_datasets(spark, {files[name]: table_path(data_dir, name) for name in datasets}, folder)
-    return products.stack_datasets({name: staging.inventory(spark, folder, file, actions[file]) for name, file in files.items()})
+    return products.stack_datasets(
+        {name: staging.inventory(spark, folder, file, actions[file]) for name, file in files.items()}
+    )
 
 
 def load_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +68,6 @@ def encode_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the titles of each product file are in tokens, and how often their words are unknown."""
-    titles = products.stack_datasets({name: load(spark, data_dir, name).select("source_name") for name in PRODUCT_TABLES})
+    files = {name: load(spark, data_dir, name).select("source_name") for name in PRODUCT_TABLES}
+    titles = products.stack_datasets(files)
     return encoding.token_length_profile(titles, vocabulary(spark, data_dir).encoder.tokenizer, ["dataset"])

@@ -32,7 +32,8 @@ def split_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss, accuracy, macro F1 and HDA per run, epoch and split; for the test split also the match statistics."""
     report = dumped_scores.split_metrics(*_scores_and_heads(spark, data_dir), tree_index(spark, data_dir), _PER_SPLIT)
     test_only = ("exact_match_rate", "partial_match_rate", "mean_level_diff")
-    return report.selectExpr(*_PER_SPLIT, *_CURVES, *(f"IF(split = 'test', {name}, NULL) AS {name}" for name in test_only))
+    masked = (f"IF(split = 'test', {name}, NULL) AS {name}" for name in test_only)
+    return report.selectExpr(*_PER_SPLIT, *_CURVES, *masked)
 
 
 def training_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

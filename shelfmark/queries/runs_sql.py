@@ -91,20 +91,21 @@ FROM epoch_scores JOIN run_bests USING (run_id) GROUP BY ALL
 
 EARLY_STOP_EPOCHS = f"""
 WITH {EPOCH_SCORES},
-judged AS (
+compared AS (
     SELECT *, NOT EXISTS (FROM epoch_scores e WHERE e.run_id = s.run_id AND e.epoch < s.epoch AND e.score >= s.score)
               AS improves
     FROM epoch_scores s
 ),
 stops AS (
     SELECT run_id, min(epoch) FILTER (NOT lively) AS stop_epoch
-    FROM (SELECT *, bool_or(improves) OVER (PARTITION BY run_id ORDER BY epoch ROWS 2 PRECEDING) AS lively FROM judged)
+    FROM (SELECT *, bool_or(improves) OVER (PARTITION BY run_id ORDER BY epoch ROWS 2 PRECEDING) AS lively
+          FROM compared)
     GROUP BY run_id
 )
 SELECT run_id, stop_epoch, max(epoch) FILTER (improves AND (epoch > stop_epoch) IS NOT TRUE) AS best_epoch,
        max(score) FILTER ((epoch > stop_epoch) IS NOT TRUE) AS best_val_f1,
        count(*) FILTER (epoch > stop_epoch) AS epochs_saved
-FROM judged JOIN stops USING (run_id) GROUP BY run_id, stop_epoch
+FROM compared JOIN stops USING (run_id) GROUP BY run_id, stop_epoch
 """
 
 TOP_CHECKPOINTS = f"""

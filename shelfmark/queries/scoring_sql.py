@@ -48,7 +48,8 @@ choices AS (
 SELECT cat_id, cat_id IN ({_CURRENT_CLASSES}) AS in_model, coalesce(n, 0) AS labeled_rows,
        coalesce(m, 0) AS predicted_rows, labeled_rows / sum(n) OVER () AS labeled_share,
        predicted_rows / sum(m) OVER () AS predicted_share, mean_confidence
-FROM ({_CURRENT_CLASSES} UNION SELECT cat_id FROM labels) LEFT JOIN labels USING (cat_id) LEFT JOIN choices USING (cat_id)
+FROM ({_CURRENT_CLASSES} UNION SELECT cat_id FROM labels)
+LEFT JOIN labels USING (cat_id) LEFT JOIN choices USING (cat_id)
 """
 
 RESCORE_CHANGED_PRODUCTS = f"""
@@ -69,7 +70,9 @@ SELECT hash_id, source_name, predicted_label, prediction_confidence, action FROM
 
 LINEAR_LOGITS = f"""
 WITH {CACHED_VECTORS}, {CLASSES},
-lists AS (SELECT item, list(logit ORDER BY label_index) AS logits FROM logits WHERE model_name = 'version_7' GROUP BY item)
+lists AS (
+    SELECT item, list(logit ORDER BY label_index) AS logits FROM logits WHERE model_name = 'version_7' GROUP BY item
+)
 SELECT hash_id, logits FROM product_vectors LEFT JOIN lists ON item = hash_id
 """
 

@@ -47,7 +47,8 @@ def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories in the feed that the current model cannot predict."""
     output = scratch_folder(spark, "unseen-categories")
-    known, tree = model_dictionary(spark, inputs.vector_model(spark, data_dir).head), load(spark, data_dir, "category_tree")
+    known = model_dictionary(spark, inputs.vector_model(spark, data_dir).head)
+    tree = load(spark, data_dir, "category_tree")
     job = partial(monitors.start_unseen_categories, known=known, tree=tree, output=output)
     replay([load(spark, data_dir, "product_feed").drop("source_name", "attributes")], job)
     return monitors.read_unseen_categories(spark, output)
@@ -58,7 +59,8 @@ def stream_label_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     output, index = scratch_folder(spark, "feedback"), inputs.tree_index(spark, data_dir)
     log = load(spark, data_dir, "prediction_log").drop("marketplace", "cat_id", "confidence")
     feed = load(spark, data_dir, "product_feed").drop("marketplace", "source_name", "attributes")
-    replay([log, feed], partial(feedback.start_label_feedback, index=index, output=output, deployment=inputs.LIVE_DEPLOYMENT))
+    job = partial(feedback.start_label_feedback, index=index, output=output, deployment=inputs.LIVE_DEPLOYMENT)
+    replay([log, feed], job)
     return feedback.read_feedback(spark, output)
 
 

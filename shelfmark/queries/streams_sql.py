@@ -3,7 +3,8 @@
 from shelfmark.queries.shared_sql import EPOCH_SCORES, GRADED, PREDICTED
 
 STREAM_SCORE_PRODUCTS = f"""
-WITH RECURSIVE products AS (SELECT DISTINCT event_id, hash_id, source_name FROM product_feed WHERE is_deleted IS NOT TRUE),
+WITH RECURSIVE
+products AS (SELECT DISTINCT event_id, hash_id, source_name FROM product_feed WHERE is_deleted IS NOT TRUE),
 {PREDICTED}
 SELECT * EXCLUDE (source_name) FROM predicted
 """
@@ -52,7 +53,9 @@ SELECT prediction_id, event_id, hash_id, cat_id, predicted_cat_id, score FROM gr
 
 STREAM_RUN_MONITOR = f"""
 WITH {EPOCH_SCORES},
-stale AS (SELECT run_id, count(*) AS n FROM epoch_scores JOIN run_bests USING (run_id) WHERE epoch > best_epoch GROUP BY ALL)
+stale AS (
+    SELECT run_id, count(*) AS n FROM epoch_scores JOIN run_bests USING (run_id) WHERE epoch > best_epoch GROUP BY ALL
+)
 SELECT run_id, call_count, best_epoch, best_val_f1, coalesce(n, 0) AS stale_epochs, stale_epochs >= 3 AS should_stop,
        run_id IN (SELECT run_id FROM entries WHERE metric IN ('train_loss', 'val_loss') AND NOT isfinite(num_value))
            AS diverged

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.sources.versions import Versions
+from shelfmark.sources.versions import Versions, read_folders
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class MergedTable:
             self._write("snapshots", 0, rows)
 
     def merge(self, changes: DataFrame, number: int | None = None) -> DataFrame:
-        """Store a change set under a positive ``number``, by default the next, and return the stored rows."""
+        """Store one row per changed key under a positive ``number``, by default the next; return those rows."""
         if number is None:
             number = max(self._versions("changes"), default=0) + 1
         folder = self._write("changes", number, changes)
@@ -52,7 +52,7 @@ class MergedTable:
         pending = [folder for number, folder in self._versions("changes").items() if number > since]
         changes = self._scan(pending, matching)
         if not snapshots:
-            return self._combined(changes)
+            return self._combined(changes) if len(pending) > 1 else changes.drop("_number")
         snapshot = self._scan([snapshots[since]], matching)
         if not pending:
             return snapshot.drop("_number")
@@ -64,7 +64,7 @@ class MergedTable:
         return Versions(self.spark, f"{self.root}/{kind}").complete()
 
     def _scan(self, folders: list[str], matching: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, _number bigint").parquet(*folders)
+        rows = read_folders(self.spark, folders, f"{self.schema}, _number bigint")
         return rows if matching is None else _filter(rows, matching, "left_semi")
 
     def _combined(self, rows: DataFrame) -> DataFrame:

@@ -14,10 +14,9 @@ from shelfmark.models.classifier import Classifier, Head
 from shelfmark.models.encoders import CachedVectors, TextEncoder, TokenAverage
 from shelfmark.models.tokenizers import MAX_TOKENS, WordPieces, Words
 from shelfmark.models.transformer import Transformer
-from shelfmark.operators.lookups import fetch
 from shelfmark.settings import require
 from shelfmark.sources import storage
-from shelfmark.sources.tables import load
+from shelfmark.sources.tables import fetch, load
 from shelfmark.sources.versions import Versions
 
 MAX_MODEL_ROWS = 1_000_000

@@ -1,7 +1,7 @@
 """Numbered outputs that become visible only once they are complete."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -63,6 +63,12 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(Versions(spark, root).latest())
 
 
+def read_folders(spark: SparkSession, folders: Collection[str], schema: str) -> DataFrame:
+    """Several Parquet folders as one table. With none, the optimizer is told that it is empty."""
+    rows = spark.read.schema(schema).parquet(*folders)
+    return rows if folders else rows.limit(0)
+
+
 def read_all(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All versions under ``root`` together, for a table that grows by one version per batch."""
-    return spark.read.schema(schema).parquet(*Versions(spark, root).complete().values())
+    return read_folders(spark, Versions(spark, root).complete().values(), schema)

@@ -10,7 +10,7 @@ from shelfmark.operators.sampling import cap_per_class
 from shelfmark.settings import DEFAULT_SEED
 from shelfmark.sources import schemas
 from shelfmark.sources.merged_table import MergedTable
-from shelfmark.sources.versions import Versions, publish_table, read_all
+from shelfmark.sources.versions import Versions, publish_table, read_all, read_folders
 from shelfmark.streaming.runner import for_each_batch
 
 # Both structs begin with the time and id of their event, so the greater is the later. That makes merging a
@@ -18,7 +18,8 @@ from shelfmark.streaming.runner import for_each_batch
 # stored, so that an older event cannot bring the product back.
 _CATALOG = """
     hash_id string,
-    content struct<changed_at: timestamp, event_id: bigint, is_deleted: boolean, source_name: string, attributes: string>,
+    content struct<changed_at: timestamp, event_id: bigint,
+                   is_deleted: boolean, source_name: string, attributes: string>,
     label struct<changed_at: timestamp, event_id: bigint, cat_id: bigint>
 """
 _CONTENT = "struct(changed_at, event_id, is_deleted, source_name, attributes)"
@@ -28,13 +29,15 @@ _CAPPED = "hash_id string, source_name string, cat_id bigint"
 
 
 def _catalog(spark: SparkSession, output: str) -> MergedTable:
-    return MergedTable(spark, f"{output}/catalog", _CATALOG, ["hash_id"], {"content": "max(content)", "label": "max(label)"})
+    later = {"content": "max(content)", "label": "max(label)"}
+    return MergedTable(spark, f"{output}/catalog", _CATALOG, ["hash_id"], later)
 
 
 def start_catalog_upsert(feed: DataFrame, products: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Merge the feed into a stored catalog that begins as ``products``. Events without id or time are quarantined."""
     catalog = _catalog(feed.sparkSession, output)
-    untouched = products.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS event_id", "false AS is_deleted")
+    no_event = ("timestamp(NULL) AS changed_at", "bigint(NULL) AS event_id", "false AS is_deleted")
+    untouched = products.selectExpr("*", *no_event)
     catalog.initialize(untouched.selectExpr("hash_id", f"{_CONTENT} AS content", f"{_LABEL} AS label"))
 
     def apply(events: DataFrame, number: int) -> None:
@@ -79,4 +82,4 @@ def read_capped_set(spark: SparkSession, output: str, after_batch: int | None =
     """The kept products as of the given batch, by default the last."""
     versions = Versions(spark, f"{output}/kept").complete()
     folders = [folder for number, folder in versions.items() if after_batch is None or number <= after_batch]
-    return spark.read.schema(_CAPPED).parquet(*folders[-1:])
+    return read_folders(spark, folders[-1:], _CAPPED)

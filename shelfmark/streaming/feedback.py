@@ -31,13 +31,20 @@ def start_label_feedback(
     """Append each pair of a prediction and a label given at most ``horizon`` later, once, with its HDA credit."""
     spark = log.sparkSession
     predictions = log.where(F.col("deployment") == deployment).selectExpr(
-        "false AS is_label", "prediction_id AS id", "hash_id", "unix_micros(scored_at) AS micros", "predicted_cat_id AS category"
+        "false AS is_label",
+        "prediction_id AS id",
+        "hash_id",
+        "unix_micros(scored_at) AS micros",
+        "predicted_cat_id AS category",
+    )
+    labels = feed.where("is_deleted IS NOT TRUE").selectExpr(
+        "true AS is_label", "event_id AS id", "hash_id", "unix_micros(changed_at) AS micros", "cat_id AS category"
     )
-    labels = feed.where("is_deleted IS NOT TRUE").selectExpr("true", "event_id", "hash_id", "unix_micros(changed_at)", "cat_id")
 
     def apply(batch: DataFrame, number: int) -> None:
         publish_table(batch.selectExpr("*", f"{number}L AS batch"), f"{output}/arrivals", number)
-        pairs = _new_pairs(read_all(spark, f"{output}/arrivals", _ARRIVALS), number, horizon // timedelta(microseconds=1))
+        arrivals = read_all(spark, f"{output}/arrivals", _ARRIVALS)
+        pairs = _new_pairs(arrivals, number, horizon // timedelta(microseconds=1))
         publish_table(grade(pairs, index).select(*pairs.columns, "score"), f"{output}/pairs", number)
 
     return for_each_batch(predictions.union(labels).dropna().dropDuplicates(["is_label", "id"]), apply, output, every)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.functions.sql import columns
 from shelfmark.operators.history import best_of_run, logged_value
 from shelfmark.operators.lookups import lookup, settle
-from shelfmark.operators.metrics import grade, judged
+from shelfmark.operators.metrics import grade, answered
 from shelfmark.sources.merged_table import MergedTable
 from shelfmark.streaming.runner import for_each_batch
 
@@ -59,7 +59,7 @@ def start_daily_quality(log: DataFrame, index: DataFrame, output: str, every: st
     """Follow each deployment's accuracy, HDA and share of complete misses per UTC day."""
     utc_day = "date_from_unix_date(int(floor(unix_seconds(scored_at) / 86400))) AS scored_date"
     predictions = (
-        judged(log)
+        answered(log)
         .where("scored_at IS NOT NULL")
         .selectExpr("prediction_id", "deployment", utc_day, "cat_id", "predicted_cat_id")
         .dropDuplicates(["prediction_id"])
@@ -127,7 +127,8 @@ def start_unseen_categories(
             "min(first_seen) AS first_seen",
             "max(last_seen) AS last_seen",
         )
-        return sightings.groupBy("cat_id").agg(*totals).join(lookup(listed), "cat_id", "left").fillna({"in_tree": False})
+        unseen = sightings.groupBy("cat_id").agg(*totals)
+        return unseen.join(lookup(listed), "cat_id", "left").fillna({"in_tree": False})
 
     return _UNSEEN_CATEGORIES.start(events, reduce, finish, output, every)
 

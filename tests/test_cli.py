@@ -5,7 +5,8 @@ import pytest
 from shelfmark import cli
 from shelfmark.settings import Preparation, Training, read_settings
 from shelfmark.sources import schemas
-from tests.support import table
+from shelfmark.sources.versions import Versions, read_latest
+from tests.support import rows, table
 
 
 def test_overrides_win_over_the_file_and_the_file_over_defaults(tmp_path):
@@ -41,6 +42,17 @@ def test_from_staging_to_predictions(spark, tree, tmp_path, capsys):
     assert run(f"infer {inputs} --model ~/models --output ~/out")["metrics"]["accuracy"] == 1
 
 
+def test_a_release_file_is_merged_and_its_bad_lines_are_located(spark, tree, tmp_path, capsys):
+    tree.write.parquet(f"{tmp_path}/tree")
+    (tmp_path / "new.csv").write_text("cat_id,parent_id,cat_name\n1,,\n\n3,1.0,first\n3,1,second\n")
+    cli.main(f"release --csv {tmp_path}/new.csv --tree {tmp_path}/tree --output {tmp_path}/out".split())
+    assert json.loads(capsys.readouterr().out) == {"unchanged": 1, "added": 1, "absent": 11}
+    assert (3, 1, "second", "added") in rows(read_latest(spark, f"{tmp_path}/out/tree"))
+    rejected = spark.read.parquet(f"{Versions(spark, f'{tmp_path}/out/lines').latest()}/rejected")
+    assert rows(rejected, "line_no", "status") == [(1, "header"), (3, "blank")]
+
+
 def test_a_ready_made_query_is_written_whole(spark, data_dir, tmp_path):
     cli.main(["query", "--name", "model_text", "--data-dir", data_dir, "--output", f"{tmp_path}/out"])
-    assert spark.read.parquet(f"{tmp_path}/out").count() == cli.ready_made_queries()["model_text"](spark, data_dir).count()
+    written, source = f"{tmp_path}/out", f"{data_dir}/labeled_products.parquet"
+    assert spark.read.parquet(written).count() == spark.read.parquet(source).count()

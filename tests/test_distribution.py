@@ -1,6 +1,7 @@
 """The building blocks that keep large or skewed inputs spread over many tasks."""
 
 import random
+import re
 from itertools import accumulate
 
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from shelfmark.operators import lookups
 from shelfmark.operators.joins import tiled_join
 from shelfmark.operators.ranking import with_running_sums, with_totals
+from shelfmark.queries import evaluation, products, runs, scoring
+from shelfmark.sources.tables import fetch
 from shelfmark.streaming.runner import session_settings
 from tests.support import assert_rows, rows, table
 
@@ -29,7 +32,7 @@ def test_only_measured_small_tables_are_broadcast(spark, monkeypatch):
 
 def test_model_tables_beyond_the_bound_are_refused(spark):
     with pytest.raises(ValueError, match="the vocabulary has more than 5 rows"):
-        lookups.fetch(spark.range(6), 5, "the vocabulary")
+        fetch(spark.range(6), 5, "the vocabulary")
 
 
 def test_running_sums_carry_over_from_range_to_range(spark):
@@ -53,7 +56,8 @@ def test_totals_of_the_table_and_of_null_groups(spark, either_size):
 
 def test_tiled_join_equals_a_plain_join_but_spreads_the_hot_key(spark):
     def side(name, sizes):
-        return table(spark, f"key string, {name} int", [(key, n // 2) for key, size in sizes.items() for n in range(size)])
+        values = [(key, n // 2) for key, size in sizes.items() for n in range(size)]
+        return table(spark, f"key string, {name} int", values)
 
     left = side("a", {"both": 200, "left": 90, "right": 2, "cold": 3, "alone": 70, None: 50})
     right = side("b", {"both": 150, "left": 1, "right": 80, "cold": 2, None: 50})
@@ -61,3 +65,23 @@ def test_tiled_join_equals_a_plain_join_but_spreads_the_hot_key(spark):
     assert rows(joined) == rows(left.join(right, "key"))
     pairs_per_task = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert max(pairs_per_task) < sum(pairs_per_task) / 3
+
+
+@pytest.mark.parametrize(
+    ("query", "python_steps", "shuffles"),
+    [
+        (products.tokenize_names, 1, False),
+        (scoring.score_cached_vectors, 1, False),
+        (scoring.confident_ancestor, 1, False),
+        (scoring.evaluate_checkpoints, 1, True),
+        (scoring.estimate_checkpoint_quality, 1, True),
+        (scoring.checkpoint_change_report, 1, True),
+        (evaluation.match_details, 0, False),
+        (runs.top_three_classes, 0, False),
+    ],
+)
+def test_models_run_once_on_pruned_scans(spark, data_dir, query, python_steps, shuffles):
+    plan = plan_of(query(spark, data_dir))
+    assert plan.count("ArrowEvalPython") == python_steps
+    assert ("Exchange hashpartitioning" in plan) == shuffles
+    assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin|ReadSchema.*attributes", plan)

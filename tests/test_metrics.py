@@ -35,7 +35,7 @@ def predictions(spark):
 
 
 def test_pairs_are_graded_by_their_common_ancestor(predictions, index):
-    graded = metrics.grade(metrics.judged(predictions), index)
+    graded = metrics.grade(metrics.answered(predictions), index)
     assert_rows(
         graded.select("cat_id", "predicted_cat_id", "lca_id", "level_diff", "match_kind", "score"),
         [(*case, 0.0 if case[2] is None else math.exp(-case[3])) for case in CASES],
@@ -97,7 +97,8 @@ def test_threshold_curve_equals_brute_force(log, random_log, index):
 
 
 def test_full_confidence_falls_into_the_last_bin(spark):
-    log = table(spark, f"{PAIRS}, confidence double", [(1, 1, 1.0), (1, 2, 0.9), (1, 2, 0.0), (1, 1, math.nan), (1, 1, 90.0)])
+    values = [(1, 1, 1.0), (1, 2, 0.9), (1, 2, 0.0), (1, 1, math.nan), (1, 1, 90.0)]
+    log = table(spark, f"{PAIRS}, confidence double", values)
     assert_rows(confidence.calibration(log), [(0, 1, 0.0, 0.0, 0.3), (9, 2, 0.95, 0.5, 0.3)])
 
 
@@ -106,7 +107,8 @@ def test_deployments_are_compared_on_their_latest_shared_answers(spark, index):
         spark,
         f"prediction_id bigint, deployment string, hash_id string, {PAIRS}",
         [
-            *[(1, "live", "a", 100, 100), (2, "live", "a", 100, 20), (2, "live", "a", 100, 20), (3, "live", "a", 100, None)],
+            *[(1, "live", "a", 100, 100), (3, "live", "a", 100, None)],
+            *[(2, "live", "a", 100, 20)] * 2,
             *[(4, "new", "a", 10, 100), (5, "new", "b", 10, 10), (6, None, "a", 10, 10), (7, "apart", "b", 10, 10)],
             *[(8, "live", None, 10, 10), (9, "new", None, 10, 10)],
         ],
@@ -115,7 +117,8 @@ def test_deployments_are_compared_on_their_latest_shared_answers(spark, index):
 
 
 def test_bootstrap_of_equal_credits_has_no_width(spark, index):
-    log = table(spark, f"deployment string, {PAIRS}", [("a", 10, 10)] * 3 + [(None, 10, 20), ("b", 10, 10), ("b", 10, 20)])
+    values = [("a", 10, 10)] * 3 + [(None, 10, 20), ("b", 10, 10), ("b", 10, 20)]
+    log = table(spark, f"deployment string, {PAIRS}", values)
     intervals = diagnostics.hda_bootstrap_interval(log, index, ["deployment"])
     assert rows(intervals) == [("a", 3, 1.0, 1.0, 1.0), ("b", 2, 0.5, 0.0, 1.0), (None, 1, 0.0, 0.0, 0.0)]
 
@@ -138,7 +141,8 @@ def test_approximate_quantiles_are_within_a_percent_in_rank(spark, data_dir):
         """SELECT deployment, predicted_cat_id, list(confidence) FROM prediction_log
            WHERE predicted_cat_id IS NOT NULL AND confidence BETWEEN 0 AND 1 GROUP BY ALL""",
     )
-    for found, (*key, values) in zip(rows(evaluation.approx_confidence_quantiles(spark, data_dir)), expected, strict=True):
+    estimates = rows(evaluation.approx_confidence_quantiles(spark, data_dir))
+    for found, (*key, values) in zip(estimates, expected, strict=True):
         assert found[:3] == (*key, len(values))
         for share, cut in zip((0.1, 0.5, 0.9), found[3:]):
             assert cut in values
@@ -146,7 +150,8 @@ def test_approximate_quantiles_are_within_a_percent_in_rank(spark, data_dir):
 
 
 def test_a_product_under_two_children_counts_once(spark, index):
-    log = table(spark, "hash_id string, predicted_cat_id bigint", [("", 71), ("", 72), ("", 72), ("a", 72), (None, 71), ("b", None)])
+    values = [("", 71), ("", 72), ("", 72), ("a", 72), (None, 71), ("b", None)]
+    log = table(spark, "hash_id string, predicted_cat_id bigint", values)
     assert rows(diagnostics.approx_subtree_products(log, index)) == [(70, 4, 2), (71, 1, 1), (72, 3, 2)]
 
 

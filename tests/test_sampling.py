@@ -87,13 +87,21 @@ def test_stratified_split_is_proportional(spark):
     split = sampling.stratified_split(products_of(spark, {1: 50, 2: 30, 3: 15, 4: 5, None: 3}))
     expected = {"test": (10, 6, 3, 1), "val": (5, 3, 2, 0), "train": (35, 21, 10, 4)}
     assert counts_of(split, "split_method", "split", "cat_id") == {
-        ("stratified", name, cat_id): size for name, sizes in expected.items() for cat_id, size in enumerate(sizes, 1) if size
+        ("stratified", name, cat_id): size
+        for name, sizes in expected.items()
+        for cat_id, size in enumerate(sizes, 1)
+        if size
     }
 
 
 @pytest.mark.parametrize(
     ("sizes", "expected"),
-    [(SIZES, (21, 11, 70)), ({1: 99, 2: 1}, (20, 10, 70)), (dict.fromkeys(range(10), 4), (8, 4, 28)), ({1: 1}, (1, 0, 0))],
+    [
+        (SIZES, (21, 11, 70)),
+        ({1: 99, 2: 1}, (20, 10, 70)),
+        (dict.fromkeys(range(10), 4), (8, 4, 28)),
+        ({1: 1}, (1, 0, 0)),
+    ],
     ids=["one row left after the test draw", "one-row class", "fewer places than classes", "single row"],
 )
 def test_split_falls_back_to_random(spark, sizes, expected):
@@ -115,7 +123,8 @@ def test_prepared_set_matches_its_report(spark, tmp_path):
     assert counts_of(prepared.rows, "cat_id", "label") == {(1, 0): 120, (2, 1): 50, (3, 2): 30}
     assert spark.read.parquet(f"{prepared.folder}/rows/split=val").count() == 20
     assert rows(spark.read.parquet(f"{prepared.folder}/dictionary"))[-1] == (4, 3, 4)
-    assert [tuple(stage.values()) for stage in storage.read_json(spark, f"{prepared.folder}/report.json")["stages"]] == [
+    report = storage.read_json(spark, f"{prepared.folder}/report.json")
+    assert [tuple(stage.values()) for stage in report["stages"]] == [
         ("input", 566, 4),
         ("labeled", 561, 4),
         ("frequent", 560, 3),
@@ -199,12 +208,14 @@ class TestOnTheTrainingFile:
         total = sum(sizes.values())
         test = -(-total // 5)
         val = -(-(total - test) // 8)
-        assert counts_of(preparation.random_split(spark, data_dir), "split") == {"test": test, "val": val, "train": total - test - val}
+        found = counts_of(preparation.random_split(spark, data_dir), "split")
+        assert found == {"test": test, "val": val, "train": total - test - val}
 
     def test_prepared_rows_and_their_batches(self, spark, data_dir, sizes, frequent):
         prepared = preparation.prepare_dataset(spark, data_dir)
         sampled = quotas(frequent, frequent.total() // 10)
         label = {cat_id: n for n, cat_id in enumerate(sorted(sizes))}
-        assert counts_of(prepared, "cat_id", "label") == {(key, label[key]): min(size, 1000) for key, size in sampled.items()}
+        expected = {(cat_id, label[cat_id]): min(size, 1000) for cat_id, size in sampled.items()}
+        assert counts_of(prepared, "cat_id", "label") == expected
         batches = preparation.export_training_batches(spark, data_dir)
         assert assert_whole_batches(batches, 64, 10) == rows(prepared, "hash_id", "split")

@@ -24,7 +24,10 @@ def day(number):
 
 def feed_of(spark, *events):
     """Feed rows from tuples of event id, product, day, deleted, title and label."""
-    values = [(n, product, f"market {n % 2}", day(when), gone, title, None, label) for n, product, when, gone, title, label in events]
+    values = [
+        (n, product, f"market {n % 2}", day(when), gone, title, None, label)
+        for n, product, when, gone, title, label in events
+    ]
     return table(spark, schemas.PRODUCT_FEED, values)
 
 
@@ -50,7 +53,8 @@ def deliver(spark, tmp_path, output):
             for n, arrived in enumerate(tables):
                 arrived.write.parquet(f"{tmp_path}/in/{n}/{number}")
             inputs = [read_arrivals(spark, f"{tmp_path}/in/{n}", arrived.schema) for n, arrived in enumerate(tables)]
-            with session_settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "Asia/Tokyo"}):
+            settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "Asia/Tokyo"}
+            with session_settings(spark, settings):
                 job(*inputs, output=output).awaitTermination()
 
     return run
@@ -60,7 +64,9 @@ def test_every_event_is_scored_once(spark, deliver, output):
     encoder = TokenAverage(tokenizer=Words(["a", "b"]), parameters={"embeddings": np.eye(2)})
     model = Classifier(encoder, Head(np.array([10, 20]), np.eye(2), np.zeros(2)))
     first = feed_of(spark, *[(1, "p", 20, False, "b", None)] * 2, (2, "p", 21, True, "a", None))
-    second = feed_of(spark, (1, "p", 20, False, "b", None), (3, None, None, None, None, 20), (4, "p", 0, False, "a", None))
+    second = feed_of(
+        spark, (1, "p", 20, False, "b", None), (3, None, None, None, None, 20), (4, "p", 0, False, "a", None)
+    )
     deliver(partial(scoring.start_scoring, model=model), [first], [second])
     scored = scoring.read_scored_events(spark, output)
     assert rows(scored, "event_id", "hash_id", "predicted_label", "top_3_prediction") == [
@@ -73,7 +79,11 @@ def test_every_event_is_scored_once(spark, deliver, output):
 def test_late_events_neither_overwrite_nor_revive(spark, deliver, output):
     start = table(spark, schemas.PRODUCTS, [("quiet", "q", "x", 1), ("edited", "e", "x", 2), ("gone", "g", "x", 3)])
     first = feed_of(
-        spark, (5, "edited", 3, None, None, None), (6, "gone", 3, True, None, None), (7, "back", 2, True, None, 8), (8, None, 1, False, "?", 1)
+        spark,
+        (5, "edited", 3, None, None, None),
+        (6, "gone", 3, True, None, None),
+        (7, "back", 2, True, None, 8),
+        (8, None, 1, False, "?", 1),
     )
     second = feed_of(
         spark,
@@ -101,7 +111,8 @@ def test_capped_set_equals_the_batch_cap(spark, deliver, output):
 
 
 def test_replayed_training_file_gives_the_batch_cap(spark, data_dir):
-    assert rows(streams.stream_cap_per_class(spark, data_dir)) == rows(preparation.cap_per_class(spark, data_dir).drop("attributes"))
+    at_once = preparation.cap_per_class(spark, data_dir).drop("attributes")
+    assert rows(streams.stream_cap_per_class(spark, data_dir)) == rows(at_once)
 
 
 def test_late_predictions_count_in_their_own_utc_day(spark, deliver, output, index):
@@ -128,7 +139,8 @@ def test_unseen_categories_count_distinct_values_across_batches(spark, deliver,
 def test_run_states_follow_corrections(spark, deliver, output):
     early = [(epoch, "stalled", None, epoch, [("val_f1", score)]) for epoch, score in enumerate([0.5, 0.5, 0.9, 0.1])]
     early += [(20, "quiet", None, 0, [("val_f1", 0.2), ("val_loss", None), ("test_loss", math.nan)])]
-    late = [early[2], (9, "stalled", None, 2, [("val_f1", 0.3)]), (30, "broken", None, None, [("val_f1", 1.0), ("val_loss", math.nan)])]
+    late = [early[2], (9, "stalled", None, 2, [("val_f1", 0.3)])]
+    late += [(30, "broken", None, None, [("val_f1", 1.0), ("val_loss", math.nan)])]
     deliver(monitors.start_run_monitor, [calls_of(spark, early)], [calls_of(spark, late)])
     assert rows(monitors.read_run_states(spark, output)) == [
         ("broken", 1, None, None, 0, False, True),
@@ -146,11 +158,20 @@ def test_each_pair_is_graded_once_whichever_half_comes_first(spark, deliver, out
     second = [
         log_of(spark, early, (4, "live", "p", -4, None, 20)),
         feed_of(
-            spark, (1, "p", 3, None, "", 100), (4, "p", 10, False, "", 101), (5, "p", 10.0001, False, "", 100), (6, "p", 5, True, "", 100)
+            spark,
+            (1, "p", 3, None, "", 100),
+            (4, "p", 10, False, "", 101),
+            (5, "p", 10.0001, False, "", 100),
+            (6, "p", 5, True, "", 100),
         ),
     ]
     deliver(partial(feedback.start_label_feedback, index=index), first, second)
     assert_rows(
         feedback.read_feedback(spark, output),
-        [(1, 1, "p", 100, 100, 1.0), (1, 4, "p", 101, 100, math.exp(-1)), (4, 1, "p", 100, 20, 0.0), (4, 2, "p", 20, 20, 1.0)],
+        [
+            (1, 1, "p", 100, 100, 1.0),
+            (1, 4, "p", 101, 100, math.exp(-1)),
+            (4, 1, "p", 100, 20, 0.0),
+            (4, 2, "p", 20, 20, 1.0),
+        ],
     )

@@ -100,7 +100,8 @@ def test_release_lines_are_parsed_strictly(spark, tmp_path):
     parsed = load_release(lines_of(spark, cases), str(tmp_path))
     assert rows(parsed) == [(n, *case, None, None, None)[:5] for n, case in enumerate(cases.values())]
     rejected = spark.read.parquet(f"{Versions(spark, str(tmp_path)).latest()}/rejected")
-    assert dict(rows(rejected, "line_text", "status")) == {text: case[0] for text, case in cases.items() if len(case) == 1}
+    reasons = {text: status for text, (status, *_) in cases.items() if status != "ok"}
+    assert dict(rows(rejected, "line_text", "status")) == reasons
 
 
 def test_every_kind_of_broken_node_is_named(spark, tmp_path, either_size):

@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfmark.models.arrays import from_matrix
 from shelfmark.models.classifier import Classifier
+from shelfmark.models.descent import Descent
 from shelfmark.models.encoders import CachedVectors, TokenAverage
 from shelfmark.models.tokenizers import Words
 from shelfmark.operators import fitting, history
@@ -25,7 +27,8 @@ NOUNS = {100: "чехол", 101: "Кабель", 20: "lamp", 2**40: "стул"}
 @pytest.fixture(scope="module")
 def products(spark):
     rng = random.Random(0)
-    titles = [(f"{rng.choice(['новый', 'red', ''])} {noun} {n % 7}", cat_id) for n in range(60) for cat_id, noun in NOUNS.items()]
+    adjectives = ["новый", "red", ""]
+    titles = [(f"{rng.choice(adjectives)} {noun} {n % 7}", key) for n in range(60) for key, noun in NOUNS.items()]
     titles += [(None, 100), ("", 101), (" ", 20), ("🎁" * 500, 20), ("чехол", None), ("чехол", 20)]
     return table(spark, schemas.PRODUCTS, [(f"p{n}", title, None, cat_id) for n, (title, cat_id) in enumerate(titles)])
 
@@ -54,7 +57,8 @@ def test_fitting_is_independent_of_the_input_layout_and_survives_saving(spark, p
 
     first = model_store.publish_model(spark, untrained, str(tmp_path))
     model_store.publish_model(spark, model, str(tmp_path))
-    unseen = table(spark, "source_name string, cat_id bigint", [(f"{noun.upper()}, unseen", key) for key, noun in NOUNS.items()])
+    titles = [(f"{noun.upper()}, unseen", cat_id) for cat_id, noun in NOUNS.items()]
+    unseen = table(spark, "source_name string, cat_id bigint", titles)
     predictions = rows(predict(unseen, model))
     assert accuracy([row[1:3] for row in predictions]) == 1
     assert rows(predict(unseen, model_store.load_model(spark, str(tmp_path)))) == predictions
@@ -68,6 +72,20 @@ def test_parameters_are_averaged_alike_in_one_block_or_many(products, untrained,
     assert_same_model(fitting.train_epoch(untrained, examples, Training(), 0), whole)
 
 
+def test_a_part_common_to_all_vectors_does_not_change_what_is_learned():
+    rng = np.random.default_rng(0)
+    labels = rng.integers(3, size=64)
+    vectors = np.eye(3)[labels] + rng.normal(0, 0.1, (64, 3))
+    scores = []
+    for shifted in (vectors, vectors + 5):
+        start = Classifier(CachedVectors(width=3), fitting.new_head(np.arange(3), 3))
+        descent = Descent(start, Training(dropout=0), rng)
+        for _ in range(5):
+            descent.step(from_matrix(shifted), labels)
+        scores.append(descent.model.head.logits(shifted))
+    np.testing.assert_allclose(*scores, atol=1e-3)
+
+
 def test_frozen_parameters_do_not_change(products, untrained):
     model = fitting.fit(untrained, products, Training(max_epochs=1, frozen=("head",)))
     assert (model.head.weights == untrained.head.weights).all() and model.encoder.parameters["embeddings"].any()
@@ -91,12 +109,13 @@ def test_stopping_rule_and_learning_rate_schedule():
     scores = [0.10, 0.20, 0.20, 0.19, 0.25, 0.24, 0.25, 0.23]
     epochs = [{"val_f1": score, "val_loss": 1 - score} for score in scores]
     assert [training.should_stop(epochs[:n], Training()) for n in range(9)] == [False] * 8 + [True]
-    assert training.best_epoch(epochs, Training()) == training.best_epoch(epochs, Training(monitor="val_loss", mode="min")) == 4
+    assert training.best_epoch(epochs, Training()) == 4
+    assert training.best_epoch(epochs, Training(monitor="val_loss", mode="min")) == 4
     assert [training.next_learning_rate(epochs[:n], Training(learning_rate=1)) for n in range(9)] == [1] * 8 + [0.5]
     assert training.best_epoch([{"val_f1": None}] * 2, Training()) == 0
 
 
-def test_a_stopped_run_resumes_to_the_same_model_and_logs_each_epoch_once(spark, products, untrained, tmp_path, monkeypatch):
+def test_resuming_gives_the_same_model_and_logs_each_epoch_once(spark, products, untrained, tmp_path, monkeypatch):
     def fit(name):
         run = Run(spark, f"{tmp_path}/{name}")
         return run, training.fit_with_validation(untrained, products, products, run, Training(max_epochs=2))
@@ -125,18 +144,23 @@ class TestTrainingJob:
         def run(products="products", **changes):
             settings = replace(Training(max_epochs=2), **changes)
             paths = (f"{tmp_path}/{name}" for name in (products, "tree", "run"))
-            return training.train(spark, *paths, Preparation(fraction=1), settings, registry=f"{tmp_path}/models", experiment="e")
+            registry = f"{tmp_path}/models"
+            return training.train(spark, *paths, Preparation(fraction=1), settings, registry=registry, experiment="e")
 
         return run
 
-    def test_a_run_is_recorded_and_published(self, spark, train, tmp_path):
+    def test_a_run_is_recorded_published_and_can_be_continued(self, spark, train, tmp_path):
         trained, run = train(), Run(spark, f"{tmp_path}/run")
         assert run.status()["status"] == "FINISHED" and run.status()["settings"]["preparation"]["fraction"] == 1
         assert_same_model(model_store.load_model(spark, f"{tmp_path}/models"), run.model("best"))
-        assert run.history()[0].keys() >= {f"{split}_{name}" for split in ("train", "val") for name in ("loss", "acc", "f1", "hda")}
+        logged = {f"{split}_{name}" for split in ("train", "val") for name in ("loss", "acc", "f1", "hda")}
+        assert run.history()[0].keys() >= logged
         (entry,) = history.run_leaderboard(read_metric_log(spark, run.root)).collect()
-        assert (entry.experiment, entry.best_epoch, entry.test_hda) == ("e", trained.best_epoch, trained.test_metrics["test_hda"])
+        assert (entry.experiment, entry.best_epoch) == ("e", trained.best_epoch)
+        assert entry.test_hda == trained.test_metrics["test_hda"]
         assert trained.test_metrics["test_acc"] > 0.9
+        continued = train(max_epochs=3)
+        assert continued.last_epoch == 2 and continued.prepared.folder.endswith(trained.prepared.folder)
         with pytest.raises(ValueError, match="other settings"):
             train(dropout=0.5)
 
@@ -155,7 +179,11 @@ class TestTrainingJob:
 class TestHeldOutAccuracy:
     @pytest.mark.parametrize(
         ("query", "least"),
-        [(queries.fit_name_classifier, 0.65), (queries.fit_name_attribute_classifier, 0.72), (queries.fit_head_on_vectors, 0.45)],
+        [
+            (queries.fit_name_classifier, 0.65),
+            (queries.fit_name_attribute_classifier, 0.72),
+            (queries.fit_head_on_vectors, 0.45),
+        ],
     )
     def test_plain_fits(self, spark, data_dir, query, least):
         found = rows(query(spark, data_dir), "cat_id", "predicted_label", "prediction_confidence")
@@ -163,7 +191,8 @@ class TestHeldOutAccuracy:
         assert accuracy([row[:2] for row in found]) >= least
 
     def test_training_job(self, spark, data_dir):
-        found = rows(queries.train_category_model(spark, data_dir), "split", "cat_id", "predicted_label", "best_epoch", "last_epoch")
+        predictions = queries.train_category_model(spark, data_dir)
+        found = rows(predictions, "split", "cat_id", "predicted_label", "best_epoch", "last_epoch")
         ((best, last),) = {row[3:] for row in found}
         assert last == min(best + 3, 9)
         assert accuracy([row[1:3] for row in found if row[0] == "test"]) >= 0.35
@@ -190,7 +219,8 @@ class TestHeldOutAccuracy:
         assert accuracy([row[1:] for row in found]) >= accuracy([row[:2] for row in found]) + 0.01
 
     def test_warm_start_learns_new_categories_and_keeps_old_ones(self, spark, large_data_dir):
-        found = rows(queries.warm_start_new_categories(spark, large_data_dir), "category_kind", "baseline_label", "cat_id", "predicted_label")
+        predictions = queries.warm_start_new_categories(spark, large_data_dir)
+        found = rows(predictions, "category_kind", "baseline_label", "cat_id", "predicted_label")
         old, new = ([row[1:] for row in found if row[0] == kind] for kind in ("old", "new"))
         assert accuracy([row[1:] for row in old]) >= accuracy([row[:2] for row in old]) - 0.08
         assert accuracy([row[1:] for row in new]) >= 0.25

@@ -29,8 +29,8 @@ def varint(number):
 def message(*fields):
     """A protocol buffer from pairs of a field number and an integer or bytes."""
     return b"".join(
-        varint(tag << 3) + varint(value) if isinstance(value, int) else varint(tag << 3 | 2) + varint(len(value)) + value
-        for tag, value in fields
+        varint(tag << 3) + varint(item) if isinstance(item, int) else varint(tag << 3 | 2) + varint(len(item)) + item
+        for tag, item in fields
     )
 
 
