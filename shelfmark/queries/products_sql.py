@@ -4,9 +4,9 @@ from shelfmark.queries.shared_sql import TITLE_VECTORS, TOKENS
 
 _ALL_PRODUCTS = """
 products AS (
-    SELECT 'labeled_products' AS dataset, true AS has_labels, hash_id, source_name, cat_id FROM labeled_products
-    UNION ALL SELECT 'holdout_products', true, hash_id, source_name, cat_id FROM holdout_products
-    UNION ALL SELECT 'unlabeled_products', false, hash_id, source_name, NULL FROM unlabeled_products
+    SELECT 'labeled_products' AS dataset, hash_id, source_name, cat_id FROM labeled_products
+    UNION ALL SELECT 'holdout_products', hash_id, source_name, cat_id FROM holdout_products
+    UNION ALL SELECT 'unlabeled_products', hash_id, source_name, NULL FROM unlabeled_products
 )
 """
 
@@ -19,12 +19,15 @@ UNION ALL SELECT 'holdout_products', 'copied', count(*), count(cat_id) FROM hold
 """
 
 LOAD_PRODUCT_FILES = f"""
-WITH {_ALL_PRODUCTS}
-SELECT dataset, has_labels, count(*) AS row_count, count(*) - count(hash_id) AS null_ids,
+WITH {_ALL_PRODUCTS},
+files(dataset, has_labels) AS (
+    VALUES ('labeled_products', true), ('holdout_products', true), ('unlabeled_products', false)
+)
+SELECT dataset, has_labels, count(copies) AS row_count, row_count - count(hash_id) AS null_ids,
        count(DISTINCT hash_id) FILTER (copies > 1) AS repeated_ids,
-       count(*) FILTER (source_name IS NULL OR source_name = '') AS missing_names,
-       count(*) - count(cat_id) AS unlabeled_rows, count(DISTINCT cat_id) AS category_count
-FROM (SELECT *, count(*) OVER (PARTITION BY dataset, hash_id) AS copies FROM products)
+       row_count - count(*) FILTER (source_name <> '') AS missing_names,
+       row_count - count(cat_id) AS unlabeled_rows, count(DISTINCT cat_id) AS category_count
+FROM files LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY dataset, hash_id) AS copies FROM products) USING (dataset)
 GROUP BY dataset, has_labels
 """
 
