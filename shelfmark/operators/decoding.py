@@ -6,12 +6,13 @@ probabilities are added up it level by level, in time linear in the number of no
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfmark.functions.sql import columns
+from shelfmark.models.arrays import sum_rows
 from shelfmark.models.classifier import Classifier, softmax
 from shelfmark.operators.encoding import map_batches, struct_of
 from shelfmark.operators.lookups import gathered
@@ -23,39 +24,45 @@ from shelfmark.sources.tables import fetch
 _MAX_NODES = 2_000_000
 
 
+class _Level(NamedTuple):
+    """The nodes of one level in runs of siblings, with the parent and the size of each run."""
+
+    children: np.ndarray
+    parents: np.ndarray
+    sibling_counts: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class _ClassTree:
-    """A model's classes and their ancestors. Nodes are positions in ``ids``."""
+    """A model's classes and their ancestors. Nodes are positions in ``ids``; ``below_roots`` runs top down."""
 
     ids: np.ndarray
     levels: np.ndarray
     class_nodes: np.ndarray
-    # Pairs of children and their parents, top down. No parent occurs twice in one pair.
-    links: list[tuple[np.ndarray, np.ndarray]]
+    below_roots: list[_Level]
 
     @classmethod
     def of(cls, model: Classifier, index: DataFrame) -> "_ClassTree":
         nodes = (
             with_path(gathered(model_dictionary(index.sparkSession, model.head)), index)
             .selectExpr("path", "posexplode(path) AS (steps, id)")
-            .groupBy(*columns("get(path, steps + 1) AS parent_id", "id"))
-            .agg(*columns("min(size(path) - 1 - steps) AS level"))
-            .selectExpr("*", "row_number() OVER (PARTITION BY parent_id ORDER BY id) AS sibling")
+            .selectExpr("id", "get(path, steps + 1) AS parent_id", "size(path) - 1 - steps AS level")
+            .distinct()
         )
-        table = fetch(nodes.fillna(0), _MAX_NODES, "the model's part of the tree").sort_by("id").to_pandas()
-        ids = table["id"].to_numpy()
-        links = [
-            (children.index.to_numpy(), np.searchsorted(ids, children["parent_id"]))
-            for _, children in table[table["level"] > 0].groupby(["level", "sibling"])
-        ]
-        return cls(ids, table["level"].to_numpy(), np.searchsorted(ids, model.head.categories), links)
+        table = fetch(nodes.fillna(0), _MAX_NODES, "the model's part of the tree").sort_by("id")
+        ids, levels = table["id"].to_numpy(), table["level"].to_numpy()
+        parents = np.searchsorted(ids, table["parent_id"].to_numpy())
+        by_parent = np.argsort(parents, kind="stable")
+        by_level = (by_parent[levels[by_parent] == level] for level in range(1, levels.max() + 1))
+        below_roots = [_Level(children, *np.unique(parents[children], return_counts=True)) for children in by_level]
+        return cls(ids, levels, np.searchsorted(ids, model.head.categories), below_roots)
 
     def roll_up(self, probabilities: np.ndarray, decay: float = 1.0) -> np.ndarray:
         """Per node and product, the probability of the node's subtree, weighted by ``decay`` per step down."""
         sums = np.zeros((len(self.ids), len(probabilities)))
         sums[self.class_nodes] = probabilities.T
-        for children, parents in reversed(self.links):
-            sums[parents] += decay * sums[children]
+        for children, parents, sibling_counts in reversed(self.below_roots):
+            sums[parents] += decay * sum_rows(sums, children, sibling_counts)
         return sums
 
 
@@ -93,8 +100,8 @@ def best_expected_credit(products: DataFrame, model: Classifier, index: DataFram
         for rows, logits in model.head.logit_blocks(model.encoder.vectors(inputs)):
             credits = tree.roll_up(softmax(logits), decay)
             # A child earns what its parent does, except that truths under the child are one step nearer.
-            for children, parents in tree.links:
-                credits[children] = credits[parents] + (1 - decay) * credits[children]
+            for children, parents, sibling_counts in tree.below_roots:
+                credits[children] = credits[parents.repeat(sibling_counts)] + (1 - decay) * credits[children]
             candidates = credits[tree.class_nodes]
             labels[rows], best[rows] = candidates.argmax(axis=0), candidates.max(axis=0)
         return struct_of(predicted_label=model.head.categories[labels], expected_credit=best)

@@ -10,7 +10,7 @@ depend only on the data and the seed, so a run is repeatable on a cluster of any
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,6 +22,7 @@ from shelfmark.models.arrays import as_rows, slices
 from shelfmark.models.classifier import Classifier, Head
 from shelfmark.models.descent import Descent
 from shelfmark.models.encoders import TokenAverage
+from shelfmark.operators.averaging import CHANGES, Blocks
 from shelfmark.operators.draws import random_order
 from shelfmark.operators.encoding import learn_vocabulary, map_batches, struct_of
 from shelfmark.operators.labels import categories
@@ -33,10 +34,6 @@ from shelfmark.sources.tables import fetch
 
 MAX_CLASSES = 1_000_000
 
-# Changes are shuffled in blocks of about this many numbers, so that a large model is averaged by many tasks.
-BLOCK_NUMBERS = 1 << 16
-_CHANGES = "name string, first_row int, rows array<int>, change array<float>"
-
 
 def class_list(products: DataFrame) -> np.ndarray:
     """The categories of ``products`` in ascending order, which is the order of their labels."""
@@ -99,6 +96,11 @@ class Examples:
         )
         return cls(checkpoint(_features_and_label(dealt, model)), count, shards)
 
+    @property
+    def batch_size(self) -> int:
+        """As large as leaves a shard about fifty steps per epoch; larger batches cost less per row."""
+        return int(np.clip(self.count / self.shards / 50, 64, 1024))
+
 
 def example_rows(products: DataFrame, model: Classifier) -> DataFrame:
     """The rows of ``Examples``, neither sharded nor stored, for products that are only evaluated."""
@@ -117,17 +119,24 @@ def _features_and_label(products: DataFrame, model: Classifier) -> DataFrame:
 def train_epoch(model: Classifier, examples: Examples, settings: Training, epoch: int) -> Classifier:
     """One pass over all examples, continuing from ``model``."""
     require(examples.count > 0, "there are no labeled products to train on")
-    batch_size = settings.batch_size or int(np.clip(examples.count / examples.shards / 50, 64, 1024))
-    changes = (
-        examples.rows.mapInArrow(partial(_descend, model, settings, batch_size, epoch), _CHANGES)
-        .repartition("name", "first_row")
-        .mapInArrow(partial(_average, {name: values.shape for name, values in model.parameters.items()}), _CHANGES)
-    )
-    parameters = {name: values.copy() for name, values in model.parameters.items()}
-    # After averaging there is one change per parameter, so this fetches no more than the size of the model.
-    for name, _, rows, change in _blocks(changes.toArrow().to_batches()):
-        parameters[name][rows] += change.reshape(-1, *parameters[name].shape[1:])
-    return model.with_parameters(parameters)
+    settings = replace(settings, batch_size=settings.batch_size or examples.batch_size)
+    blocks = Blocks.of(model.parameters, examples.shards)
+    changes = examples.rows.mapInArrow(partial(_train_shard, model, settings, epoch, blocks), CHANGES)
+    return model.with_parameters(blocks.apply(model.parameters, changes))
+
+
+def _train_shard(
+    start: Classifier, settings: Training, epoch: int, blocks: Blocks, shard: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rng = np.random.default_rng([settings.seed, epoch])
+    descent = Descent(start, settings, rng)
+    for batch in shard:
+        shuffled = batch.take(rng.permutation(len(batch)))
+        features, labels = shuffled["features"], shuffled["label"].to_numpy()
+        for rows in slices(len(batch), settings.batch_size):
+            descent.step(features[rows], labels[rows])
+    for name, values in descent.values.items():
+        yield from blocks.cut(name, values - as_rows(start.parameters[name]), descent.squares[name] > 0)
 
 
 def fit(model: Classifier, products: DataFrame, settings: Training = Training()) -> Classifier:
@@ -149,50 +158,3 @@ def outcomes(model: Classifier, examples: DataFrame, by: Sequence[str] = ()) ->
 
     scored = examples.withColumn("_outcome", outcome.asNondeterministic()("features", "label"))
     return scored.selectExpr(*by, "_outcome.*", "1L AS row_count")
-
-
-def _descend(
-    start: Classifier, settings: Training, batch_size: int, epoch: int, shard: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Train a copy of the model on one shard, and give the parameter rows that this changed, in blocks."""
-    rng = np.random.default_rng([settings.seed, epoch])
-    descent = Descent(start, settings, rng)
-    for batch in shard:
-        batch = batch.take(rng.permutation(len(batch)))
-        features, labels = batch["features"], batch["label"].to_numpy()
-        for rows in slices(len(batch), batch_size):
-            descent.step(features[rows], labels[rows])
-    for name, values in descent.values.items():
-        before = as_rows(start.parameters[name])
-        for block in slices(len(values), _rows_per_block(values.shape)):
-            rows = block.start + np.flatnonzero(descent.squares[name][block])
-            yield _block(name, block.start, rows, values[rows] - before[rows])
-
-
-def _average(shapes: dict[str, tuple], changes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Average each parameter row over the shards that changed it, so that rare words learn as fast as common."""
-    sums, shards = {}, {}
-    for name, first_row, rows, change in _blocks(changes):
-        key, height, width = (name, first_row), _rows_per_block(shapes[name]), math.prod(shapes[name][1:])
-        if key not in sums:
-            sums[key], shards[key] = np.zeros((height, width)), np.zeros((height, 1))
-        sums[key][rows - first_row] += change.reshape(-1, width)
-        shards[key][rows - first_row] += 1
-    for (name, first_row), counts in shards.items():
-        rows = np.flatnonzero(counts)
-        yield _block(name, first_row, first_row + rows, sums[name, first_row][rows] / counts[rows])
-
-
-def _rows_per_block(shape: tuple) -> int:
-    return max(1, min(shape[0], BLOCK_NUMBERS // math.prod(shape[1:])))
-
-
-def _block(name: str, first_row: int, rows: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
-    values = [[name], np.int32([first_row]), [rows.astype(np.int32)], [change.astype(np.float32).ravel()]]
-    return pa.record_batch(values, ["name", "first_row", "rows", "change"])
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for name, first_row, rows, change in zip(*batch.columns):
-            yield name.as_py(), first_row.as_py(), rows.values.to_numpy(), change.values.to_numpy()

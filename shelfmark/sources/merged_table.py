@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.sources import storage
 from shelfmark.sources.versions import Versions, read_folders
 
 
@@ -13,20 +14,23 @@ from shelfmark.sources.versions import Versions, read_folders
 class MergedTable:
     """A Parquet snapshot plus the numbered change sets written since; reading merges them by ``key``.
 
-    A change set counts once however often it is written, which makes a repeated batch harmless. Every
-    ``compact_every`` change sets are folded into a new snapshot.
+    A change set counts once however often it is written, which makes a repeated batch harmless.
 
     Attributes:
+        key: the columns that identify a row. Without any, rows are only appended.
         combine: an associative SQL aggregate per column, for the rows that share a key. Columns without one
             take the value of the latest change set.
+        fold_every: after this many change sets, all since the snapshot are folded into one.
+        rewrite_share: they are folded into a new snapshot instead, once they have this share of its size.
     """
 
     spark: SparkSession
     root: str
     schema: str
-    key: Sequence[str]
+    key: Sequence[str] = ()
     combine: Mapping[str, str] = field(default_factory=dict)
-    compact_every: int = 32
+    fold_every: int = 32
+    rewrite_share: float = 0.1
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the first snapshot, which has one row per key, unless the table already has one."""
@@ -36,42 +40,55 @@ class MergedTable:
     def merge(self, changes: DataFrame, number: int | None = None) -> DataFrame:
         """Store one row per changed key under a positive ``number``, by default the next; return those rows."""
         if number is None:
-            number = max(self._versions("changes"), default=0) + 1
+            number = max([0, *self._versions("snapshots"), *self._versions("folded"), *self._versions("changes")]) + 1
         folder = self._write("changes", number, changes)
-        if number % self.compact_every == 0 and number not in self._versions("snapshots"):
-            self._write("snapshots", number, self.read())
-        return self._scan([folder], None).drop("_number")
+        if number % self.fold_every == 0:
+            snapshot, pending = self._folders()
+            if self._size(pending) >= self.rewrite_share * self._size(snapshot):
+                self._write("snapshots", number, self.read())
+            else:
+                self._write("folded", number, self._combined(self._scan(pending)))
+        return self._scan([folder]).drop("_number")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` in its columns, all of them keys.
 
         Only keys that have changed are aggregated; the rest of the snapshot passes through.
         """
-        snapshots = self._versions("snapshots")
-        since = max(snapshots, default=0)
-        pending = [folder for number, folder in self._versions("changes").items() if number > since]
-        changes = self._scan(pending, matching)
-        if not snapshots:
-            return self._combined(changes) if len(pending) > 1 else changes.drop("_number")
-        snapshot = self._scan([snapshots[since]], matching)
-        if not pending:
-            return snapshot.drop("_number")
+        snapshot, pending = self._folders()
+        if not self.key or len(snapshot + pending) < 2:
+            return self._scan(snapshot + pending, matching).drop("_number")
+        stored, changes = self._scan(snapshot, matching), self._scan(pending, matching)
+        if not snapshot:
+            return self._combined(changes)
         changed_keys = changes.select(*self.key)
-        merged = self._combined(_filter(snapshot, changed_keys, "left_semi").union(changes))
-        return _filter(snapshot, changed_keys, "left_anti").drop("_number").unionByName(merged)
+        merged = self._combined(_filter(stored, changed_keys, "left_semi").union(changes))
+        return _filter(stored, changed_keys, "left_anti").drop("_number").union(merged)
+
+    def _folders(self) -> tuple[list[str], list[str]]:
+        """The latest snapshot, if any, and the folders that hold every later change once."""
+        snapshots, folded = self._versions("snapshots"), self._versions("folded")
+        covered = max([0, *snapshots, *folded])
+        pending = [folded[covered]] if covered in folded and covered not in snapshots else []
+        pending += [folder for number, folder in self._versions("changes").items() if number > covered]
+        return list(snapshots.values())[-1:], pending
 
     def _versions(self, kind: str) -> dict[int, str]:
         return Versions(self.spark, f"{self.root}/{kind}").complete()
 
-    def _scan(self, folders: list[str], matching: DataFrame | None) -> DataFrame:
+    def _size(self, folders: list[str]) -> int:
+        return sum(storage.size_in_bytes(self.spark, folder) for folder in folders)
+
+    def _scan(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
         rows = read_folders(self.spark, folders, f"{self.schema}, _number bigint")
         return rows if matching is None else _filter(rows, matching, "left_semi")
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         names = [name for name in rows.columns if name != "_number"]
-        values = [name for name in names if name not in self.key]
-        merged = [F.expr(f"{self.combine.get(name, f'max_by({name}, _number)')} AS {name}") for name in values]
-        return rows.groupBy(*self.key).agg(*merged).select(*names)
+        if self.key:
+            rules = {name: self.combine.get(name, f"max_by({name}, _number)") for name in names if name not in self.key}
+            rows = rows.groupBy(*self.key).agg(*(F.expr(rule).alias(name) for name, rule in rules.items()))
+        return rows.select(*names)
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> str:
         with Versions(self.spark, f"{self.root}/{kind}").new(number) as folder:

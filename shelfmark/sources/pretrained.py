@@ -9,8 +9,7 @@ from shelfmark.models.tokenizers import MAX_TOKENS, WordPieces
 from shelfmark.models.transformer import Transformer
 from shelfmark.settings import require
 from shelfmark.sources import storage
-
-MAX_FILE_BYTES = 512 << 20
+from shelfmark.sources.tables import MAX_MODEL_BYTES
 
 # The pooler's tensors in a BERT checkpoint.
 _POOLER = {"pooler.weights": "pooler.dense.weight", "pooler.bias": "pooler.dense.bias"}
@@ -22,7 +21,7 @@ def load_transformer(spark: SparkSession, folder: str, max_length: int = MAX_TOK
 
     def read(name: str) -> bytes:
         path = f"{folder}/{name}"
-        require(storage.size_in_bytes(spark, path) <= MAX_FILE_BYTES, f"{path} is too large to send to every task")
+        require(storage.size_in_bytes(spark, path) <= MAX_MODEL_BYTES, f"{path} is too large to send to every task")
         return storage.read_bytes(spark, path)
 
     tokens = read("vocab.txt").decode().replace("\r\n", "\n").removesuffix("\n").split("\n")

@@ -11,6 +11,8 @@ from shelfmark.functions.text import category_id
 from shelfmark.sources import schemas
 from shelfmark.sources.csv_files import read_csv
 
+MAX_MODEL_BYTES = 512 << 20
+
 
 class SchemaError(ValueError):
     """An input lacks a column or holds it in the wrong type."""
@@ -30,6 +32,8 @@ def fetch(table: DataFrame, max_rows: int, what: str) -> pa.Table:
     rows = table.limit(max_rows + 1).toArrow()
     if rows.num_rows > max_rows:
         raise ValueError(f"{what} has more than {max_rows:,} rows, too many to send to every task")
+    if rows.nbytes > MAX_MODEL_BYTES:
+        raise ValueError(f"{what} takes {rows.nbytes:,} bytes, too many to send to every task")
     return rows
 
 

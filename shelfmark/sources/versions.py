@@ -67,8 +67,3 @@ def read_folders(spark: SparkSession, folders: Collection[str], schema: str) ->
     """Several Parquet folders as one table. With none, the optimizer is told that it is empty."""
     rows = spark.read.schema(schema).parquet(*folders)
     return rows if folders else rows.limit(0)
-
-
-def read_all(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All versions under ``root`` together, for a table that grows by one version per batch."""
-    return read_folders(spark, Versions(spark, root).complete().values(), schema)

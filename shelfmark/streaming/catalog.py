@@ -10,7 +10,7 @@ from shelfmark.operators.sampling import cap_per_class
 from shelfmark.settings import DEFAULT_SEED
 from shelfmark.sources import schemas
 from shelfmark.sources.merged_table import MergedTable
-from shelfmark.sources.versions import Versions, publish_table, read_all, read_folders
+from shelfmark.sources.versions import Versions, publish_table, read_folders
 from shelfmark.streaming.runner import for_each_batch
 
 # Both structs begin with the time and id of their event, so the greater is the later. That makes merging a
@@ -33,6 +33,10 @@ def _catalog(spark: SparkSession, output: str) -> MergedTable:
     return MergedTable(spark, f"{output}/catalog", _CATALOG, ["hash_id"], later)
 
 
+def _quarantine(spark: SparkSession, output: str) -> MergedTable:
+    return MergedTable(spark, f"{output}/quarantine", schemas.PRODUCT_FEED)
+
+
 def start_catalog_upsert(feed: DataFrame, products: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Merge the feed into a stored catalog that begins as ``products``. Events without id or time are quarantined."""
     catalog = _catalog(feed.sparkSession, output)
@@ -41,7 +45,7 @@ def start_catalog_upsert(feed: DataFrame, products: DataFrame, output: str, ever
     catalog.initialize(untouched.selectExpr("hash_id", f"{_CONTENT} AS content", f"{_LABEL} AS label"))
 
     def apply(events: DataFrame, number: int) -> None:
-        publish_table(events.where(f"NOT ({IS_APPLICABLE})"), f"{output}/quarantine", number)
+        _quarantine(feed.sparkSession, output).merge(events.where(f"NOT ({IS_APPLICABLE})"), number)
         latest = columns(f"max({_CONTENT}) AS content", f"max({_LABEL}) AS label")
         catalog.merge(events.where(IS_APPLICABLE).groupBy("hash_id").agg(*latest), number)
 
@@ -62,7 +66,7 @@ def read_catalog(spark: SparkSession, output: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The events that could not be applied, as often as they were delivered."""
-    return read_all(spark, f"{output}/quarantine", schemas.PRODUCT_FEED)
+    return _quarantine(spark, output).read()
 
 
 def start_capped_set(

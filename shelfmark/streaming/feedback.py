@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators.joins import tiled_join
 from shelfmark.operators.metrics import grade
-from shelfmark.sources.versions import publish_table, read_all
+from shelfmark.sources.merged_table import MergedTable
 from shelfmark.streaming.runner import for_each_batch
 
 _ARRIVALS = "is_label boolean, id bigint, hash_id string, micros bigint, category bigint, batch bigint"
@@ -29,7 +29,7 @@ def start_label_feedback(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each pair of a prediction and a label given at most ``horizon`` later, once, with its HDA credit."""
-    spark = log.sparkSession
+    arrivals = MergedTable(log.sparkSession, f"{output}/arrivals", _ARRIVALS)
     predictions = log.where(F.col("deployment") == deployment).selectExpr(
         "false AS is_label",
         "prediction_id AS id",
@@ -42,22 +42,27 @@ def start_label_feedback(
     )
 
     def apply(batch: DataFrame, number: int) -> None:
-        publish_table(batch.selectExpr("*", f"{number}L AS batch"), f"{output}/arrivals", number)
-        arrivals = read_all(spark, f"{output}/arrivals", _ARRIVALS)
-        pairs = _new_pairs(arrivals, number, horizon // timedelta(microseconds=1))
-        publish_table(grade(pairs, index).select(*pairs.columns, "score"), f"{output}/pairs", number)
+        new = arrivals.merge(batch.selectExpr("*", f"{number}L AS batch"), number)
+        # A pair whose halves came together is found from its prediction only.
+        partners = arrivals.read().where(f"is_label OR batch < {number}")
+        pairs = _pair_up(new, partners, horizon // timedelta(microseconds=1))
+        _pairs(log.sparkSession, output).merge(grade(pairs, index).select(*pairs.columns, "score"), number)
 
     return for_each_batch(predictions.union(labels).dropna().dropDuplicates(["is_label", "id"]), apply, output, every)
 
 
 def read_feedback(spark: SparkSession, output: str) -> DataFrame:
-    return read_all(spark, f"{output}/pairs", _PAIRS)
+    return _pairs(spark, output).read()
 
 
-def _new_pairs(arrivals: DataFrame, batch: int, horizon: int) -> DataFrame:
-    """The pairs that ``batch`` completes. A pair whose halves came together is found from its prediction only."""
+def _pairs(spark: SparkSession, output: str) -> MergedTable:
+    return MergedTable(spark, f"{output}/pairs", _PAIRS)
+
+
+def _pair_up(new: DataFrame, partners: DataFrame, horizon: int) -> DataFrame:
+    """Match each new prediction or label with the ``partners`` of the other kind, for the same product."""
     # A row's partners lie within one horizon from `earliest`, and so in that period or the next.
-    new = arrivals.where(f"batch = {batch}").selectExpr("*", f"IF(is_label, micros - {horizon}, micros) AS earliest")
+    new = new.selectExpr("*", f"IF(is_label, micros - {horizon}, micros) AS earliest")
     first, last = new.selectExpr("coalesce(min(earliest), 0)", f"coalesce(max(earliest), 0) + {horizon}").first()
     seeking = new.selectExpr(
         "hash_id",
@@ -66,7 +71,7 @@ def _new_pairs(arrivals: DataFrame, batch: int, horizon: int) -> DataFrame:
         "struct(id, micros, category) AS new",
     )
     # The time range lets Parquet statistics skip the stored batches that cannot match.
-    stored = arrivals.where(f"(is_label OR batch < {batch}) AND micros >= {first} AND micros <= {last}").selectExpr(
+    stored = partners.where(f"micros >= {first} AND micros <= {last}").selectExpr(
         "hash_id", "is_label", f"micros div {horizon} AS period", "struct(id, micros, category) AS old"
     )
     return (

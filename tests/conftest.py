@@ -5,6 +5,7 @@ import pytest
 from shelfmark.operators import lookups
 from shelfmark.operators.taxonomy import index_tree
 from shelfmark.session import build_session
+from tests.odd_tables import write_odd_tables
 from tests.support import PARENTS, table
 
 
@@ -31,6 +32,13 @@ def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def tree(spark):
     return table(spark, "cat_id bigint, parent_id bigint", PARENTS.items())

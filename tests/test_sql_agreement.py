@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state is compared with that statement, run by DuckDB."""
+"""Every query whose result SQL can state is compared with that statement, run by DuckDB, on tables of odd rows."""
 
 import importlib
 import pkgutil
@@ -20,5 +20,5 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_agrees_with_its_sql(spark, data_dir, query, sql):
-    assert_agrees_with_sql(query(spark, data_dir), data_dir, sql)
+def test_query_agrees_with_its_sql(spark, odd_dir, query, sql):
+    assert_agrees_with_sql(query(spark, odd_dir), odd_dir, sql)

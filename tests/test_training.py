@@ -11,15 +11,18 @@ from shelfmark.models.classifier import Classifier
 from shelfmark.models.descent import Descent
 from shelfmark.models.encoders import CachedVectors, TokenAverage
 from shelfmark.models.tokenizers import Words
-from shelfmark.operators import fitting, history
+from shelfmark.operators import averaging, fitting, history
 from shelfmark.operators.scoring import predict
 from shelfmark.plans import training
+from shelfmark.plans.sweep import sweep_preparations
 from shelfmark.queries import training as queries
+from shelfmark.queries.shared_sql import CACHED_VECTORS
 from shelfmark.settings import Preparation, Training
 from shelfmark.sources import model_store, schemas
 from shelfmark.sources.run_store import Run, read_metric_log
 from shelfmark.sources.tables import SchemaError
-from tests.support import accuracy, assert_gradients, macro_f1, rows, table
+from tests.odd_tables import MODELS
+from tests.support import accuracy, assert_gradients, assert_rows, duckdb_rows, macro_f1, rows, table
 
 NOUNS = {100: "чехол", 101: "Кабель", 20: "lamp", 2**40: "стул"}
 
@@ -68,7 +71,7 @@ def test_fitting_is_independent_of_the_input_layout_and_survives_saving(spark, p
 def test_parameters_are_averaged_alike_in_one_block_or_many(products, untrained, monkeypatch):
     examples = fitting.Examples.of(products, untrained)
     whole = fitting.train_epoch(untrained, examples, Training(), 0)
-    monkeypatch.setattr(fitting, "BLOCK_NUMBERS", 24)
+    monkeypatch.setattr(averaging, "BLOCK_NUMBERS", 24)
     assert_same_model(fitting.train_epoch(untrained, examples, Training(), 0), whole)
 
 
@@ -176,6 +179,33 @@ class TestTrainingJob:
         assert run.status()["status"] == "KILLED"
 
 
+@pytest.mark.parametrize(
+    ("query", "scored_products"),
+    [
+        (queries.fit_name_attribute_classifier, "true"),
+        (queries.fit_head_on_vectors, "hash_id IN (SELECT item FROM vectors)"),
+        (queries.warm_start_new_categories, "hash_id IN (SELECT item FROM vectors)"),
+        (queries.finetune_token_vectors, f"cat_id IN {MODELS['version_7']}"),
+    ],
+)
+def test_odd_rows_neither_get_lost_nor_spoil_a_model(spark, odd_dir, query, scored_products):
+    found = rows(query(spark, odd_dir), "hash_id", "cat_id", "predicted_label")
+    expected = f"WITH {CACHED_VECTORS} SELECT hash_id, cat_id FROM holdout_products WHERE {scored_products}"
+    assert [row[:2] for row in found if row[2] is not None] == duckdb_rows(odd_dir, expected)
+    assert accuracy([row[1:] for row in found]) >= 0.75
+
+
+def test_equal_settings_tie_and_the_earlier_wins(products, tmp_path):
+    candidates = [Preparation(fraction=1, class_cap=cap) for cap in (1000, None)]
+    sweep = sweep_preparations(products, products, candidates, str(tmp_path), Training(max_epochs=1))
+    pairs = rows(sweep.predictions.where("setting = 1"), "cat_id", "predicted_cat_id")
+    assert len(pairs) == 245 and accuracy(pairs) > 0.9
+    assert_rows(
+        sweep.summary.select("setting", "train_rows", "f1_score", "is_best"),
+        [(0, 171, macro_f1(pairs), True), (1, 171, macro_f1(pairs), False)],
+    )
+
+
 class TestHeldOutAccuracy:
     @pytest.mark.parametrize(
         ("query", "least"),
