@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.operators.joins import tiled_join
 from shelfmark.operators.metrics import grade
 from shelfmark.sources.merged_table import MergedTable
-from shelfmark.streaming.runner import for_each_batch
+from shelfmark.streaming.runner import drop_redelivered, for_each_batch
 
 _ARRIVALS = "is_label boolean, id bigint, hash_id string, micros bigint, category bigint, batch bigint"
 _PAIRS = "prediction_id bigint, event_id bigint, hash_id string, cat_id bigint, predicted_cat_id bigint, score double"
@@ -48,7 +48,7 @@ def start_label_feedback(
         pairs = _pair_up(new, partners, horizon // timedelta(microseconds=1))
         _pairs(log.sparkSession, output).merge(grade(pairs, index).select(*pairs.columns, "score"), number)
 
-    return for_each_batch(predictions.union(labels).dropna().dropDuplicates(["is_label", "id"]), apply, output, every)
+    return for_each_batch(drop_redelivered(predictions.union(labels).dropna(), "is_label", "id"), apply, output, every)
 
 
 def read_feedback(spark: SparkSession, output: str) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfmark.operators.history import best_of_run, logged_value
 from shelfmark.operators.lookups import lookup, settle
 from shelfmark.operators.metrics import grade, answered
 from shelfmark.sources.merged_table import MergedTable
-from shelfmark.streaming.runner import for_each_batch
+from shelfmark.streaming.runner import drop_redelivered, for_each_batch
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -62,7 +62,6 @@ def start_daily_quality(log: DataFrame, index: DataFrame, output: str, every: st
         answered(log)
         .where("scored_at IS NOT NULL")
         .selectExpr("prediction_id", "deployment", utc_day, "cat_id", "predicted_cat_id")
-        .dropDuplicates(["prediction_id"])
     )
 
     def reduce(batch: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def start_daily_quality(log: DataFrame, index: DataFrame, output: str, every: st
             "misses / row_count AS no_match_rate",
         )
 
-    return _DAILY_QUALITY.start(predictions, reduce, finish, output, every)
+    return _DAILY_QUALITY.start(drop_redelivered(predictions, "prediction_id"), reduce, finish, output, every)
 
 
 def read_daily_quality(spark: SparkSession, output: str) -> DataFrame:
@@ -111,7 +110,6 @@ def start_unseen_categories(
         feed.where("is_deleted IS NOT TRUE AND cat_id IS NOT NULL")
         .join(lookup(known, "cat_id"), "cat_id", "left_anti")
         .select("event_id", "cat_id", "hash_id", "marketplace", "changed_at")
-        .dropDuplicates(["event_id"])
     )
 
     def reduce(batch: DataFrame) -> DataFrame:
@@ -130,7 +128,7 @@ def start_unseen_categories(
         unseen = sightings.groupBy("cat_id").agg(*totals)
         return unseen.join(lookup(listed), "cat_id", "left").fillna({"in_tree": False})
 
-    return _UNSEEN_CATEGORIES.start(events, reduce, finish, output, every)
+    return _UNSEEN_CATEGORIES.start(drop_redelivered(events, "event_id"), reduce, finish, output, every)
 
 
 def read_unseen_categories(spark: SparkSession, output: str) -> DataFrame:
@@ -181,7 +179,7 @@ def start_run_monitor(calls: DataFrame, output: str, patience: int = 3, every: s
             )
         )
 
-    return _RUN_STATES.start(signals.dropDuplicates(["run_id", "call_id"]), reduce, finish, output, every)
+    return _RUN_STATES.start(drop_redelivered(signals, "run_id", "call_id"), reduce, finish, output, every)
 
 
 def read_run_states(spark: SparkSession, output: str) -> DataFrame:

@@ -7,7 +7,10 @@ has seen, on disk in RocksDB. Sums and other results live in stored tables, not
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _STATE_ON_DISK = {
@@ -25,6 +28,26 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str, bytes_per_batch
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
+def thin_repeats(rows: DataFrame, *key: str) -> DataFrame:
+    """Keep one row per ``key`` within each Arrow batch, without a shuffle. Only the key enters Python."""
+
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        places = np.arange(len(keys))
+        groups = pa.Table.from_struct_array(keys).append_column("place", [places]).group_by(key, use_threads=False)
+        return pa.array(np.isin(places, groups.aggregate([("place", "min")])["place_min"]))
+
+    return rows.where(is_first.asNondeterministic()(F.struct(*key)))
+
+
+def drop_redelivered(stream: DataFrame, *key: str) -> DataFrame:
+    """Pass each ``key`` once, ever. Rows with equal keys must be copies.
+
+    On a stream ``dropDuplicates`` shuffles every row, so all copies of a flooded one would meet in one task.
+    """
+    return thin_repeats(stream, *key).dropDuplicates(list(key))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of the block. A stream keeps those it was started with."""

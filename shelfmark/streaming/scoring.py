@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.functions.predictions import prediction_schema
 from shelfmark.models.classifier import Classifier
 from shelfmark.operators.scoring import predict
-from shelfmark.streaming.runner import start
+from shelfmark.streaming.runner import drop_redelivered, start
 
 
 def start_scoring(
@@ -14,7 +14,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append the top ``k`` categories of every event that is no deletion, exactly once per ``event_id``."""
     events = feed.where("is_deleted IS NOT TRUE").select("event_id", "hash_id", *model.encoder.text_columns)
-    scored = predict(events.dropDuplicates(["event_id"]), model, k).drop(*model.encoder.text_columns)
+    scored = predict(drop_redelivered(events, "event_id"), model, k).drop(*model.encoder.text_columns)
     writer = scored.writeStream.format("parquet").option("path", f"{output}/predictions")
     return start(feed.sparkSession, writer, output, every)
 

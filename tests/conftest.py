@@ -16,6 +16,9 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny jobs are over before the optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

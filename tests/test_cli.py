@@ -52,6 +52,25 @@ def test_a_release_file_is_merged_and_its_bad_lines_are_located(spark, tree, tmp
     assert rows(rejected, "line_no", "status") == [(1, "header"), (3, "blank")]
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "follow-scores --feed {inbox} --model {data} --model-name version_7",
+        "follow-catalog --feed {inbox} --products {data}/labeled_products.parquet",
+        "follow-capped-set --products {inbox} --cap 5",
+        "follow-quality --log {inbox} --tree {tree}",
+        "follow-unseen --feed {inbox} --model {data} --model-name version_7 --tree {tree}",
+        "follow-feedback --log {inbox} --feed {inbox} --tree {tree}",
+        "follow-runs --log {inbox}",
+    ],
+)
+def test_a_stream_with_nothing_to_do_starts_and_stops(spark, odd_dir, tmp_path, line):
+    (tmp_path / "inbox").mkdir()
+    arguments = line.format(inbox=tmp_path / "inbox", data=odd_dir, tree=f"{odd_dir}/category_tree.parquet").split()
+    cli.main([*arguments, "--output", f"{tmp_path}/out"])
+    assert (tmp_path / "out/progress").is_dir() and not spark.streams.active
+
+
 def test_a_ready_made_query_is_written_whole(spark, data_dir, tmp_path):
     cli.main(["query", "--name", "model_text", "--data-dir", data_dir, "--output", f"{tmp_path}/out"])
     written, source = f"{tmp_path}/out", f"{data_dir}/labeled_products.parquet"

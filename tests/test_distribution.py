@@ -12,7 +12,7 @@ from shelfmark.operators.joins import tiled_join
 from shelfmark.operators.ranking import with_running_sums, with_totals
 from shelfmark.queries import evaluation, products, runs, scoring
 from shelfmark.sources.tables import fetch
-from shelfmark.streaming.runner import session_settings
+from shelfmark.streaming.runner import session_settings, thin_repeats
 from tests.support import assert_rows, rows, table
 
 
@@ -67,6 +67,14 @@ def test_tiled_join_equals_a_plain_join_but_spreads_the_hot_key(spark):
     assert max(pairs_per_task) < sum(pairs_per_task) / 3
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    flooded = spark.range(0, 60_000, 1, 2).selectExpr("'run' AS name", "IF(id % 3 = 0, -1, id) AS id")
+    thinned = thin_repeats(flooded, "name", "id")
+    assert "Exchange" not in plan_of(thinned)
+    assert thinned.where("id = -1").count() == 6
+    assert rows(thinned.distinct()) == rows(flooded.distinct())
+
+
 @pytest.mark.parametrize(
     ("query", "python_steps", "shuffles"),
     [
