@@ -35,7 +35,8 @@ def with_segment(
     """
     plan, names = settle(plan), [f"_cut{n}" for n in range(len(cuts))]
     sizes = [*by, f"{size} AS _size", *(f"{cut} AS {name}" for cut, name in zip(cuts, names))]
-    ordered = rows.withColumn("_draw", order)
+    no_id = F.expr("IF(hash_id IS NULL, raise_error('random draws need a hash_id on every row'), NULL)")
+    ordered = rows.withColumn("_draw", F.coalesce(no_id, order))
     placed = _attach(ordered, plan, by, sizes)
     if plan.where(" OR ".join(f"{cut} > 0 AND {cut} < {size}" for cut in cuts)).isEmpty():
         beyond = [f"{cut} = 0" for cut in names]
@@ -88,6 +89,4 @@ def _cutoffs(placed: DataFrame, by: Sequence[str], cuts: Sequence[str]) -> DataF
         cutoffs = settle(runs.groupBy(*group).agg(*columns(*last_rows)), row_bytes=128)
         if cutoffs.where(missed).isEmpty():
             return cutoffs
-        if cutoffs.where(f"({missed}) AND _size > {width**2}D").isEmpty():
-            raise ValueError("random draws need a hash_id on every row")
         width *= 8

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import columns
 from shelfmark.operators.lookups import lookup, settle
+from shelfmark.session import shuffle_partitions
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 2000) -> DataFrame:
@@ -35,7 +36,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
 
     tiles = [*on, "_left", "_right"]
     # A fixed number of partitions keeps adaptive execution from merging the small tiles into one task again.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
     sides = (spread(left, "_left", "_right"), spread(right, "_right", "_left"))
     first, second = (side.repartition(partitions, *tiles) for side in sides)
     return first.join(second, tiles).drop("_left", "_right")

@@ -89,9 +89,9 @@ def category_overlap(train: DataFrame, test: DataFrame) -> DataFrame:
     return with_totals(
         _rows_in_both(labeled(train), labeled(test)).withColumn("presence", F.expr(presence)),
         {
-            "train_categories": "sum(int(train_rows > 0))",
-            "test_categories": "sum(int(test_rows > 0))",
-            "common_categories": "sum(int(presence = 'both'))",
+            "train_categories": "count_if(train_rows > 0)",
+            "test_categories": "count_if(test_rows > 0)",
+            "common_categories": "count_if(presence = 'both')",
         },
     )
 

@@ -6,6 +6,8 @@ a table, and ``lookup`` broadcasts it only if it was found small. A larger one s
 shuffle join, whose hot keys adaptive execution splits.
 """
 
+from weakref import WeakSet
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +15,22 @@ from shelfmark.sources.storage import checkpoint
 
 SMALL_TABLE_BYTES = 16 << 20
 
+_found_large: WeakSet[DataFrame] = WeakSet()
+
 
 def settle(table: DataFrame, row_bytes: int = 64) -> DataFrame:
     """Compute ``table`` for repeated use: as a local relation if it is small, else as a reliable checkpoint.
 
     ``row_bytes`` is the widest row to expect; it limits how many rows the size check may fetch.
-    Afterwards ``isLocal()`` tells whether the table is known to be small.
+    Afterwards ``isLocal()`` tells whether the table is known to be small. Settling it again costs nothing.
     """
-    if table.isLocal():
+    if table in _found_large or table.isLocal():
         return table
     max_rows = SMALL_TABLE_BYTES // row_bytes
     rows = table.limit(max_rows + 1).toArrow()
     if rows.num_rows > max_rows or rows.nbytes > SMALL_TABLE_BYTES:
-        return checkpoint(table)
+        _found_large.add(stored := checkpoint(table))
+        return stored
     return table.sparkSession.createDataFrame(rows, table.schema)
 
 

@@ -17,6 +17,7 @@ from shelfmark.operators.metrics import QUALITY_METRICS, confusion_counts, grade
 from shelfmark.operators.ranking import with_totals
 from shelfmark.operators.scoring import best_categories, model_dictionary, predict
 from shelfmark.settings import DEFAULT_SEED
+from shelfmark.sources.storage import checkpoint
 
 
 def _model_classes(spark: SparkSession, heads: dict[str, Head]) -> DataFrame:
@@ -123,7 +124,8 @@ def category_mix(products: DataFrame, training_products: DataFrame, model: Class
             "avg(prediction_confidence) AS mean_confidence",
         )
     )
-    return with_totals(counts, {"labels": "sum(labeled_rows)", "predictions": "sum(predicted_rows)"}).selectExpr(
+    totals = {"labels": "sum(labeled_rows)", "predictions": "sum(predicted_rows)"}
+    return with_totals(checkpoint(counts), totals).selectExpr(
         "cat_id",
         "in_model",
         "labeled_rows",

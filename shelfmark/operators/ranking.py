@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import columns
-from shelfmark.operators.lookups import gathered, settle
+from shelfmark.operators.lookups import gathered
 from shelfmark.sources.storage import checkpoint
 
 
@@ -61,11 +61,10 @@ def with_rank(table: DataFrame, name: str, order_by: Sequence[Column | str], by:
 
 
 def with_totals(table: DataFrame, totals: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
-    """Repeat each ``name: aggregate`` of a per-category table, or of its groups, on every row."""
-    table = settle(table)
-    if table.isLocal():
-        group = Window.partitionBy(*by)
-        return gathered(table).withColumns({name: F.expr(total).over(group) for name, total in totals.items()})
+    """Repeat each ``name: aggregate`` of the table, or of its groups, on every row.
+
+    The table is read twice. If it is an aggregate and the totals use all of its values, Spark reuses its shuffle.
+    """
     aggregates = [f"{total} AS {name}" for name, total in totals.items()]
     if not by:
         overall = table.selectExpr(f"struct({', '.join(aggregates)})").scalar()

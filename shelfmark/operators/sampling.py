@@ -7,13 +7,13 @@ import math
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.draws import random_order, take_per_class, with_segment
 from shelfmark.operators.labels import class_counts, keep_categories
 from shelfmark.operators.lookups import gathered, settle
-from shelfmark.operators.ranking import with_running_sums
+from shelfmark.operators.ranking import with_running_sums, with_totals
 from shelfmark.settings import DEFAULT_SEED, check_split_sizes, require
 
 
@@ -56,27 +56,32 @@ def capped(size: str, cap: int | None) -> str:
 
 
 def cap_per_class(products: DataFrame, cap: int | None = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
-    """At most ``cap`` randomly chosen products of each category.
-
-    Capping parts of a table and then their union gives the same rows as capping the whole at once.
-    """
+    """At most ``cap`` randomly chosen products of each category."""
     order = random_order("cap", seed)
     return take_per_class(products, class_counts(products), "row_count", capped("row_count", cap), order)
 
 
+def extend_capped(kept: DataFrame, arrived: DataFrame, cap: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add new products to a result of ``cap_per_class``, giving the rows that capping all at once would."""
+    require(cap > 0, "cap must be positive")
+    # Both parts are capped already, so no window holds more than twice the cap.
+    order = Window.partitionBy("cat_id").orderBy(random_order("cap", seed), "hash_id")
+    candidates = kept.unionByName(cap_per_class(arrived, cap, seed))
+    return candidates.withColumn("_place", F.row_number().over(order)).where(f"_place <= {cap}").drop("_place")
+
+
 def cap_report(products: DataFrame, cap: int | None = 1000, examples: int = 5) -> DataFrame:
     """What ``cap_per_class`` would keep of each category. The capped ones with the lowest ids are examples."""
-    kept = capped("row_count", cap)
-    amounts = {"capped": f"int({kept} < row_count)", "categories": "1"}
-    return with_running_sums(settle(class_counts(products)), amounts, ["cat_id"]).selectExpr(
+    classes = class_counts(products).selectExpr(
         "cat_id",
         "row_count AS total_rows",
-        f"{kept} AS kept_rows",
+        f"{capped('row_count', cap)} AS kept_rows",
         "kept_rows < total_rows AS is_capped",
-        f"is_capped AND capped <= {examples} AS is_example",
-        "capped_total AS capped_categories",
-        "categories_total AS total_categories",
     )
+    last_example = classes.where("is_capped").orderBy("cat_id").limit(examples).selectExpr("max(cat_id)").scalar()
+    is_example = (F.col("is_capped") & (F.col("cat_id") <= last_example)).eqNullSafe(True)
+    totals = {"capped_categories": "count_if(is_capped)", "total_categories": "count(total_rows)"}
+    return with_totals(classes, totals).select(*classes.columns, is_example.alias("is_example"), *totals)
 
 
 def split_sizes(rows: int, test_size: float, val_size: float) -> tuple[int, int]:

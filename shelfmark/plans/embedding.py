@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.models.encoders import TextEncoder
 from shelfmark.operators.encoding import embedding
 from shelfmark.operators.products import stack_datasets, with_optional_columns
+from shelfmark.session import shuffle_partitions
 from shelfmark.sources.tables import read_products
 from shelfmark.sources.versions import publish_table
 
@@ -17,5 +18,6 @@ def embed_products(spark: SparkSession, paths: Mapping[str, str], encoder: TextE
         name: with_optional_columns(read_products(spark, path)).select("hash_id", *encoder.text_columns)
         for name, path in paths.items()
     }
-    vectors = stack_datasets(datasets).select("dataset", "hash_id", embedding(encoder).alias("embedding"))
-    return publish_table(vectors, output)
+    # A transformer costs far more per row than a shuffle does, so file sizes should not decide the parallelism.
+    texts = stack_datasets(datasets).repartition(shuffle_partitions(spark))
+    return publish_table(texts.select("dataset", "hash_id", embedding(encoder).alias("embedding")), output)

@@ -109,6 +109,7 @@ expectations AS (
     JOIN (SELECT predicted_cat_id, model_name, list(score ORDER BY label_index) AS credits FROM graded GROUP BY ALL)
     USING (model_name)
 )
-SELECT item AS hash_id, arg_max(predicted_cat_id, credit) AS predicted_label, max(credit) AS expected_credit
+SELECT item AS hash_id, first(predicted_cat_id ORDER BY credit DESC, predicted_cat_id) AS predicted_label,
+       max(credit) AS expected_credit
 FROM expectations GROUP BY item
 """

@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself works in any session."""
+"""Spark sessions. The command line builds its own; the library works in any."""
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +15,8 @@ _DEFAULTS = {
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults and ``settings``. Sizes and the master are left to the cluster."""
     return SparkSession.builder.config(map=_DEFAULTS | (settings or {})).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the cluster wants a large step to be cut."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.functions.sql import columns
 from shelfmark.operators.labels import labeled
 from shelfmark.operators.products import IS_APPLICABLE
-from shelfmark.operators.sampling import cap_per_class
+from shelfmark.operators.sampling import extend_capped
 from shelfmark.settings import DEFAULT_SEED
 from shelfmark.sources import schemas
 from shelfmark.sources.merged_table import MergedTable
@@ -77,7 +77,7 @@ def start_capped_set(
 
     def apply(arrived: DataFrame, number: int) -> None:
         before = read_capped_set(spark, output, number - 1)
-        publish_table(cap_per_class(before.union(arrived), cap, seed), f"{output}/kept", number)
+        publish_table(extend_capped(before, arrived, cap, seed), f"{output}/kept", number)
 
     return for_each_batch(labeled(products).select("hash_id", "source_name", "cat_id"), apply, output, every)
 

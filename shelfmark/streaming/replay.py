@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.session import shuffle_partitions
 from shelfmark.sources import storage
 from shelfmark.streaming.runner import read_arrivals, session_settings
 
@@ -30,7 +31,7 @@ def replay(tables: Sequence[DataFrame], start_job: Callable[..., StreamingQuery]
 
     # Streams do not adapt their number of partitions, and each one costs a state store.
     needed = math.ceil(storage.size_in_bytes(spark, folder) / _INPUT_BYTES_PER_PARTITION)
-    partitions = max(2, min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    partitions = max(2, min(needed, shuffle_partitions(spark)))
     for number in range(deliveries):
         for n in range(len(tables)):
             for files in storage.glob(spark, f"{folder}/waiting/{n}/delivery={number}"):

@@ -25,7 +25,9 @@ def test_only_measured_small_tables_are_broadcast(spark, monkeypatch):
     wide = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for side, is_small in ((spark.range(100), True), (spark.range(101), False), (wide, False)):
-            joined = spark.range(1000).join(lookups.lookup(lookups.settle(side)), "id")
+            settled = lookups.settle(side)
+            assert lookups.settle(settled) is settled
+            joined = spark.range(1000).join(lookups.lookup(settled), "id")
             assert ("BroadcastHashJoin" in plan_of(joined)) == is_small
             assert joined.count() == side.count()
 
@@ -48,7 +50,7 @@ def test_running_sums_carry_over_from_range_to_range(spark):
         assert_rows(with_running_sums(spread, {"so_far": "amount"}, [F.desc("place")], ["name"]), expected)
 
 
-def test_totals_of_the_table_and_of_null_groups(spark, either_size):
+def test_totals_of_the_table_and_of_null_groups(spark):
     values = table(spark, "name string, amount int", [("a", 1), ("a", 2), (None, 4), (None, 8)]).repartition(2)
     assert [row[2] for row in rows(with_totals(values, {"total": "sum(amount)"}))] == [15] * 4
     assert [row[2] for row in rows(with_totals(values, {"total": "sum(amount)"}, ["name"]))] == [3, 3, 12, 12]

@@ -68,6 +68,12 @@ def test_cap_keeps_the_start_of_the_random_order_even_if_the_band_misses(spark,
     assert rows(sampling.cap_per_class(products.repartition(5), 1500)) == expected
 
 
+def test_a_row_without_an_id_fails_the_draw(spark):
+    products = table(spark, "hash_id string, cat_id bigint", [("a", 1), (None, 1), ("b", 1)]).repartition(2)
+    with pytest.raises(Exception, match="need a hash_id on every row"):
+        sampling.cap_per_class(products, 2).count()
+
+
 @pytest.mark.parametrize("cap", [None, 0, -1])
 def test_cap_can_be_turned_off(spark, cap):
     assert counts_of(sampling.cap_per_class(products_of(spark, SIZES | {None: 1}), cap), "cat_id") == SIZES
