@@ -9,6 +9,7 @@ TILE_ROWS = 16
 
 
 def sizes(lists: pa.ListArray) -> np.ndarray:
+    """The length of each list."""
     return np.diff(lists.offsets.to_numpy())
 
 
@@ -31,6 +32,7 @@ def as_rows(values: np.ndarray) -> np.ndarray:
 
 
 def slices(length: int, step: int) -> Iterator[slice]:
+    """Consecutive slices of at most ``step`` that cover ``length``."""
     return (slice(start, min(start + step, length)) for start in range(0, length, step))
 
 

@@ -78,7 +78,7 @@ def _cutoffs(placed: DataFrame, by: Sequence[str], cuts: Sequence[str]) -> DataF
     width = BAND_DEVIATIONS
     while True:
         in_band = " OR ".join(
-            f"{_is_inside(cut)} AND abs({expected} - {cut}) <= {width}D * (sqrt({cut}) + {width}D)" for cut in cuts
+            f"{_is_inside(cut)} AND abs({expected} - {cut}) <= {width}D * (sqrt({cut}) + 2)" for cut in cuts
         )
         # Inside a band every row is a run of its own; the rows between two bands collapse into one run.
         runs = (

@@ -33,6 +33,7 @@ def map_batches(function: Callable[[pa.Array], pa.Array], column: Column, return
 
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    """Several result columns as the one array that an Arrow UDF returns."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 

@@ -59,6 +59,7 @@ def grade(pairs: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def graded_pairs(predictions: DataFrame, index: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``confusion_counts`` with the columns of ``grade``."""
     return grade(confusion_counts(predictions, by), index)
 
 

@@ -52,6 +52,7 @@ def parse_release(lines: DataFrame) -> DataFrame:
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """The typed rows of the lines whose status is 'ok'."""
     return parsed.where("status = 'ok'").select("line_no", "cat_id", "parent_id", "cat_name")
 
 

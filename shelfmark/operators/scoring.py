@@ -44,6 +44,7 @@ def best_categories(encoder: Encoder, heads: list[Head]) -> Column:
 
 
 def best_category(model: Classifier) -> Column:
+    """The likeliest category alone, which saves computing the probabilities."""
     return best_categories(model.encoder, [model.head])[0]
 
 

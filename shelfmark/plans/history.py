@@ -25,4 +25,5 @@ def load_metric_history(calls: DataFrame, root: str) -> DataFrame:
 
 
 def read_metric_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored numbers, with the epoch and time of the call that logged each."""
     return metric_history(_table(spark, root).read())

@@ -8,7 +8,7 @@ from shelfmark.plans import staging
 from shelfmark.queries.inputs import LIVE_DEPLOYMENT, PRODUCT_TABLES, vocabulary
 from shelfmark.sources.csv_files import publish_csv, read_latest_csv
 from shelfmark.sources.storage import scratch_folder
-from shelfmark.sources.tables import load, read_products, table_path
+from shelfmark.sources.tables import load, read_products, read_training_products, table_path
 
 
 def stage_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +29,9 @@ def stage_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the three product files and count what would disturb training or scoring in each."""
+    readers = dict.fromkeys(PRODUCT_TABLES, read_products) | {"labeled_products": read_training_products}
     return products.stack_datasets(
-        {name: products.profile(read_products(spark, table_path(data_dir, name))) for name in PRODUCT_TABLES}
+        {name: products.profile(read(spark, table_path(data_dir, name))) for name, read in readers.items()}
     )
 
 

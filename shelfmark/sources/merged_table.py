@@ -34,13 +34,13 @@ class MergedTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the first snapshot, which has one row per key, unless the table already has one."""
-        if not self._versions("snapshots"):
+        if not self._versions("snapshots").newest():
             self._write("snapshots", 0, rows)
 
     def merge(self, changes: DataFrame, number: int | None = None) -> DataFrame:
         """Store one row per changed key under a positive ``number``, by default the next; return those rows."""
         if number is None:
-            number = max([0, *self._versions("snapshots"), *self._versions("folded"), *self._versions("changes")]) + 1
+            number = max(self._versions(kind).last_number() for kind in ("snapshots", "folded", "changes")) + 1
         folder = self._write("changes", number, changes)
         if number % self.fold_every == 0:
             snapshot, pending = self._folders()
@@ -67,14 +67,15 @@ class MergedTable:
 
     def _folders(self) -> tuple[list[str], list[str]]:
         """The latest snapshot, if any, and the folders that hold every later change once."""
-        snapshots, folded = self._versions("snapshots"), self._versions("folded")
-        covered = max([0, *snapshots, *folded])
-        pending = [folded[covered]] if covered in folded and covered not in snapshots else []
-        pending += [folder for number, folder in self._versions("changes").items() if number > covered]
-        return list(snapshots.values())[-1:], pending
+        snapshot, folded = self._versions("snapshots").newest(), self._versions("folded").newest()
+        covered, pending = snapshot.number if snapshot else 0, []
+        if folded and folded.number > covered:
+            covered, pending = folded.number, [folded.folder]
+        pending += self._versions("changes").complete(after=covered).values()
+        return [snapshot.folder] if snapshot else [], pending
 
-    def _versions(self, kind: str) -> dict[int, str]:
-        return Versions(self.spark, f"{self.root}/{kind}").complete()
+    def _versions(self, kind: str) -> Versions:
+        return Versions(self.spark, f"{self.root}/{kind}")
 
     def _size(self, folders: list[str]) -> int:
         return sum(storage.size_in_bytes(self.spark, folder) for folder in folders)
@@ -91,7 +92,7 @@ class MergedTable:
         return rows.select(*names)
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> str:
-        with Versions(self.spark, f"{self.root}/{kind}").new(number) as folder:
+        with self._versions(kind).new(number) as folder:
             rows.selectExpr("*", f"{number}L AS _number").write.parquet(folder)
         return folder
 

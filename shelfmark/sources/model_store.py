@@ -114,6 +114,7 @@ def publish_model(spark: SparkSession, model: Classifier, registry: str, notes:
 
 
 def read_notes(spark: SparkSession, folder: str) -> dict:
+    """What was saved with the model in ``folder``, such as its run and metrics."""
     return storage.read_json(spark, f"{folder}/{_MANIFEST}")["notes"]
 
 

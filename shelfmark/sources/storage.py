@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,9 +23,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The matching paths in descending order. Each is fetched from the JVM only when it is asked for."""
     file_system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or ()))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -1,9 +1,12 @@
 """Numbered outputs that become visible only once they are complete."""
 
+import math
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,11 @@ from shelfmark.sources import storage
 COMPLETE_MARKER = "_COMPLETE"
 
 
+class Version(NamedTuple):
+    number: int
+    folder: str
+
+
 @dataclass(frozen=True)
 class Versions:
     """The subfolders ``<number>-<attempt>`` of one output folder, which has one writer at a time.
@@ -24,27 +32,40 @@ class Versions:
     spark: SparkSession
     root: str
 
-    def complete(self) -> dict[int, str]:
-        """One finished folder per version number, in ascending order."""
-        markers = storage.glob(self.spark, f"{self.root}/[0-9]*-*/{COMPLETE_MARKER}")
-        folders = (marker.rpartition("/")[0] for marker in markers)
-        return dict(sorted((int(folder.rpartition("/")[2].partition("-")[0]), folder) for folder in folders))
+    def complete(self, after: int = -1) -> dict[int, str]:
+        """One finished folder for each version number above ``after``, in ascending order."""
+        recent = takewhile(lambda version: version.number > after, self._newest_first())
+        return dict(sorted(filter(self._is_complete, recent)))
+
+    def newest(self, up_to: float = math.inf) -> Version | None:
+        """The finished version with the highest number, if there is any."""
+        return next((each for each in self._newest_first() if each.number <= up_to and self._is_complete(each)), None)
 
     def latest(self) -> str:
-        folders = self.complete()
-        if not folders:
-            raise FileNotFoundError(f"{self.root} holds no complete version")
-        return folders[max(folders)]
+        """The folder of the ``newest`` version, which must exist."""
+        if version := self.newest():
+            return version.folder
+        raise FileNotFoundError(f"{self.root} holds no complete version")
+
+    def last_number(self) -> int:
+        return version.number if (version := self.newest()) else 0
 
     @contextmanager
     def new(self, number: int | None = None) -> Iterator[str]:
         """Give a folder to fill, and publish it if the block succeeds. By default it takes the next number."""
         if number is None:
-            number = max(self.complete(), default=0) + 1
+            number = self.last_number() + 1
         folder = f"{self.root}/{number:08d}-{uuid.uuid4().hex[:12]}"
         yield folder
         storage.write_bytes(self.spark, f"{folder}/{COMPLETE_MARKER}", b"")
 
+    def _newest_first(self) -> Iterator[Version]:
+        folders = storage.glob(self.spark, f"{self.root}/{'[0-9]' * 8}-*")
+        return (Version(int(folder.rpartition("/")[2][:8]), folder) for folder in folders)
+
+    def _is_complete(self, version: Version) -> bool:
+        return storage.exists(self.spark, f"{version.folder}/{COMPLETE_MARKER}")
+
 
 def write_table(table: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write Parquet to a new folder and return the stored rows, so that later steps do not compute them again."""

@@ -1,5 +1,7 @@
 """Keeping the labeled catalog, and a capped training set, current as products and labels arrive."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,8 +84,7 @@ def start_capped_set(
     return for_each_batch(labeled(products).select("hash_id", "source_name", "cat_id"), apply, output, every)
 
 
-def read_capped_set(spark: SparkSession, output: str, after_batch: int | None = None) -> DataFrame:
+def read_capped_set(spark: SparkSession, output: str, after_batch: float = math.inf) -> DataFrame:
     """The kept products as of the given batch, by default the last."""
-    versions = Versions(spark, f"{output}/kept").complete()
-    folders = [folder for number, folder in versions.items() if after_batch is None or number <= after_batch]
-    return read_folders(spark, folders[-1:], _CAPPED)
+    version = Versions(spark, f"{output}/kept").newest(up_to=after_batch)
+    return read_folders(spark, [version.folder] if version else [], _CAPPED)

@@ -52,6 +52,7 @@ def start_label_feedback(
 
 
 def read_feedback(spark: SparkSession, output: str) -> DataFrame:
+    """All pairs so far; ``cat_id`` is the event's label and ``score`` the credit."""
     return _pairs(spark, output).read()
 
 

@@ -87,6 +87,7 @@ def start_daily_quality(log: DataFrame, index: DataFrame, output: str, every: st
 
 
 def read_daily_quality(spark: SparkSession, output: str) -> DataFrame:
+    """One row per deployment and day, the unfinished newest day included."""
     return _DAILY_QUALITY.report(spark, output).read()
 
 
@@ -132,6 +133,7 @@ def start_unseen_categories(
 
 
 def read_unseen_categories(spark: SparkSession, output: str) -> DataFrame:
+    """One row per category: how often, where and when it was seen, and whether the tree has it."""
     return _UNSEEN_CATEGORIES.report(spark, output).read()
 
 
@@ -183,4 +185,5 @@ def start_run_monitor(calls: DataFrame, output: str, patience: int = 3, every: s
 
 
 def read_run_states(spark: SparkSession, output: str) -> DataFrame:
+    """One row per run; ``stale_epochs`` counts the scored epochs after its best."""
     return _RUN_STATES.report(spark, output).read()

@@ -20,5 +20,6 @@ def start_scoring(
 
 
 def read_scored_events(spark: SparkSession, output: str, k: int = 3) -> DataFrame:
+    """The predictions of all finished batches."""
     schema = f"event_id bigint, hash_id string, {prediction_schema(k)}"
     return spark.read.schema(schema).parquet(f"{output}/predictions")

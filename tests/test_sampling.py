@@ -172,13 +172,15 @@ def test_batches_are_reshuffled_for_every_epoch(spark):
     assert assert_whole_batches(batches, 8, 3) == members
 
 
-def test_no_batch_is_cut_across_files(spark, tmp_path):
+def test_each_file_holds_whole_batches_in_order(spark, tmp_path):
     products_of(spark, SIZES).write.parquet(f"{tmp_path}/in")
     exported = export_training_batches(
         spark, f"{tmp_path}/in", f"{tmp_path}/out", Preparation(fraction=1), batch_size=8, epochs=2, batches_per_shard=4
     )
     placed = set(rows(exported.rows.select("split", "epoch", "batch_no", F.input_file_name())))
     assert len({row[:3] for row in placed}) == len(placed) > len({row[3] for row in placed}) == 8
+    files = spark.read.parquet(f"{exported.folder}/rows")
+    assert set(rows(files.selectExpr("_metadata.row_index = batch_no % 4 * 8 + slot"))) == {(True,)}
 
 
 @pytest.fixture(scope="module")

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from shelfmark.models.arrays import from_matrix
 from shelfmark.models.classifier import Classifier
@@ -75,6 +76,20 @@ def test_parameters_are_averaged_alike_in_one_block_or_many(products, untrained,
     assert_same_model(fitting.train_epoch(untrained, examples, Training(), 0), whole)
 
 
+def test_a_task_that_dies_half_way_does_not_change_the_model(products, untrained, monkeypatch):
+    examples, train_shard = fitting.Examples.of(products, untrained), fitting._train_shard
+    undisturbed = fitting.train_epoch(untrained, examples, Training(), 0)
+
+    def failing_once(*arguments):
+        for change in train_shard(*arguments):
+            yield change
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("a failure made up for this test")
+
+    monkeypatch.setattr(fitting, "_train_shard", failing_once)
+    assert_same_model(fitting.train_epoch(untrained, examples, Training(), 0), undisturbed)
+
+
 def test_a_part_common_to_all_vectors_does_not_change_what_is_learned():
     rng = np.random.default_rng(0)
     labels = rng.integers(3, size=64)
