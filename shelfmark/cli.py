@@ -228,8 +228,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfmark").setLevel(logging.INFO)
-    # Ending by an exception lets a training run record that it was killed.
-    signal.signal(signal.SIGTERM, lambda number, frame: sys.exit(128 + number))
+    # Treating termination like Ctrl-C lets a training run record that it was killed.
+    signal.signal(signal.SIGTERM, signal.default_int_handler)
     try:
         if "overrides" in options:
             options["settings"] = read_settings(options.pop("config"), options.pop("overrides"))

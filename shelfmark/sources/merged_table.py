@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from shelfmark.sources import storage
 from shelfmark.sources.versions import Versions, read_folders
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -53,17 +55,19 @@ class MergedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` in its columns, all of them keys.
 
-        Only keys that have changed are aggregated; the rest of the snapshot passes through.
+        While the changes are few enough to broadcast their keys, untouched rows of the snapshot are not shuffled.
         """
         snapshot, pending = self._folders()
         if not self.key or len(snapshot + pending) < 2:
             return self._scan(snapshot + pending, matching).drop("_number")
         stored, changes = self._scan(snapshot, matching), self._scan(pending, matching)
-        if not snapshot:
-            return self._combined(changes)
-        changed_keys = changes.select(*self.key)
-        merged = self._combined(_filter(stored, changed_keys, "left_semi").union(changes))
-        return _filter(stored, changed_keys, "left_anti").drop("_number").union(merged)
+        if not snapshot or changes.count() > MAX_BROADCAST_KEYS:
+            return self._combined(stored.union(changes))
+        # Hashes stand in for the keys. A row that collides is merely aggregated on its own.
+        changed = F.broadcast(changes.select(F.xxhash64(*self.key).alias("_hash")))
+        is_changed = F.xxhash64(*self.key) == F.col("_hash")
+        merged = self._combined(stored.join(changed, is_changed, "left_semi").union(changes))
+        return stored.join(changed, is_changed, "left_anti").drop("_number").union(merged)
 
     def _folders(self) -> tuple[list[str], list[str]]:
         """The latest snapshot, if any, and the folders that hold every later change once."""
@@ -82,7 +86,10 @@ class MergedTable:
 
     def _scan(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
         rows = read_folders(self.spark, folders, f"{self.schema}, _number bigint")
-        return rows if matching is None else _filter(rows, matching, "left_semi")
+        if matching is None:
+            return rows
+        wanted = matching.distinct().toDF(*(f"_{name}" for name in matching.columns))
+        return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _{name}" for name in matching.columns)), "left_semi")
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         names = [name for name in rows.columns if name != "_number"]
@@ -95,9 +102,3 @@ class MergedTable:
         with self._versions(kind).new(number) as folder:
             rows.selectExpr("*", f"{number}L AS _number").write.parquet(folder)
         return folder
-
-
-def _filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on all columns of ``keys``, in which null equals null."""
-    wanted = keys.distinct().toDF(*(f"_{name}" for name in keys.columns))
-    return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _{name}" for name in keys.columns)), how)

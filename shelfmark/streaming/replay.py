@@ -10,7 +10,8 @@ from shelfmark.session import shuffle_partitions
 from shelfmark.sources import storage
 from shelfmark.streaming.runner import read_arrivals, session_settings
 
-_INPUT_BYTES_PER_PARTITION = 1 << 20
+_SMALLEST_PARTITION_BYTES = 1 << 20
+_LARGEST_PARTITION_BYTES = 64 << 20
 
 
 def replay(tables: Sequence[DataFrame], start_job: Callable[..., StreamingQuery], deliveries: int = 3) -> None:
@@ -29,9 +30,7 @@ def replay(tables: Sequence[DataFrame], start_job: Callable[..., StreamingQuery]
         storage.make_folder(spark, f"{folder}/inbox/{n}")
         streams.append(read_arrivals(spark, f"{folder}/inbox/{n}", table.schema))
 
-    # Streams do not adapt their number of partitions, and each one costs a state store.
-    needed = math.ceil(storage.size_in_bytes(spark, folder) / _INPUT_BYTES_PER_PARTITION)
-    partitions = max(2, min(needed, shuffle_partitions(spark)))
+    partitions = _partitions_for(spark, storage.size_in_bytes(spark, folder))
     for number in range(deliveries):
         for n in range(len(tables)):
             for files in storage.glob(spark, f"{folder}/waiting/{n}/delivery={number}"):
@@ -39,3 +38,9 @@ def replay(tables: Sequence[DataFrame], start_job: Callable[..., StreamingQuery]
         with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             query = start_job(*streams)
         query.awaitTermination()
+
+
+def _partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """One per core, unless they get too small or too large. Streams do not adapt it, and each costs a state store."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / _SMALLEST_PARTITION_BYTES))
+    return min(shuffle_partitions(spark), max(2, busy_cores, math.ceil(input_bytes / _LARGEST_PARTITION_BYTES)))
