@@ -34,10 +34,9 @@ def settle(table: DataFrame, row_bytes: int = 64) -> DataFrame:
     return table.sparkSession.createDataFrame(rows, table.schema)
 
 
-def lookup(settled: DataFrame, *expressions: str, where: str | None = None) -> DataFrame:
-    """Rows and columns of a settled table as the side of a join, broadcast if the table is small."""
-    side = settled.where(where) if where else settled
-    side = side.selectExpr(*expressions) if expressions else side
+def lookup(settled: DataFrame, *expressions: str) -> DataFrame:
+    """A settled table, or ``expressions`` over it, as the side of a join; broadcast if the table is small."""
+    side = settled.selectExpr(*expressions) if expressions else settled
     return F.broadcast(side) if settled.isLocal() else side
 
 

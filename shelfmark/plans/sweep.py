@@ -43,7 +43,6 @@ def sweep_preparations(
     spark = products.sparkSession
     titles = products.select("hash_id", "source_name", "cat_id")
 
-    @inheritable_thread_target(spark)
     def fit_candidate(settings: Preparation) -> tuple[Classifier, int]:
         training_set = TrainingSet(titles, settings)
         train = training_set.rows.where("split = 'train'")
@@ -51,7 +50,9 @@ def sweep_preparations(
         return fitting.fit(model, train, training), train.count()
 
     with ThreadPoolExecutor(parallelism) as pool:
-        models, train_rows = zip(*pool.map(fit_candidate, candidates))
+        # Each wrapping makes its own copy of the job group and other local properties, which threads must not share.
+        fits = [pool.submit(inheritable_thread_target(spark)(fit_candidate), each) for each in candidates]
+    models, train_rows = zip(*(fit.result() for fit in fits))
 
     answers = F.posexplode(F.array(*map(best_category, models))).alias("setting", "predicted_cat_id")
     settings = spark.createDataFrame(

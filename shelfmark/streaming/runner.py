@@ -24,7 +24,8 @@ _STATE_ON_DISK = {
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """The Parquet files that appear anywhere under ``folder``, as a stream."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": bytes_per_batch}
+    # By default Spark would skip a late file whose time stamp is a week behind the newest.
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 

@@ -1,6 +1,7 @@
 """Every job gets late and repeated rows, and loses its last progress record after each delivery but the last."""
 
 import math
+import os
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -52,6 +53,9 @@ def deliver(spark, tmp_path, output):
                 record.unlink()
             for n, arrived in enumerate(tables):
                 arrived.write.parquet(f"{tmp_path}/in/{n}/{number}")
+                # Later deliveries look a month older, like files that were held up and then moved in.
+                for path in (tmp_path / f"in/{n}/{number}").iterdir():
+                    os.utime(path, (day(-30 * number).timestamp(),) * 2)
             inputs = [read_arrivals(spark, f"{tmp_path}/in/{n}", arrived.schema) for n, arrived in enumerate(tables)]
             settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "Asia/Tokyo"}
             with session_settings(spark, settings):
