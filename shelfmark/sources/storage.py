@@ -1,9 +1,10 @@
-"""Listings and small files on any file system Spark can reach. Nothing here deletes or overwrites."""
+"""Listings and small files on any file system Spark can reach. Only ``temporary_folder`` deletes: its own."""
 
 import json
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -104,6 +105,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute ``table`` into the shared folder, where it survives the loss of any executor."""
     shared_folder(table.sparkSession)
