@@ -175,11 +175,11 @@ def _store_order(blocks: DataFrame, k: int, bits: int, folder: str) -> DataFrame
 
 
 def _shorter_grams(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each distinct n-gram continues its suffix once, and adds its count to its context."""
+    """Each n-gram that occurs, as start marks alone do not, continues its suffix once and adds to its context."""
     k, size = len(grams) - 1, len(counts)
     records = np.zeros((k + 5, 2 * size), np.uint64)
     suffixes, contexts = records[:, :size], records[:, size:]
-    suffixes[:k], suffixes[k] = grams[1:], 1
+    suffixes[:k], suffixes[k] = grams[1:], counts > 0
     contexts[:k], contexts[k + 1] = grams[:-1], counts
     contexts[k + 2 :] = counts == 1, counts == 2, counts > 2
     return records
