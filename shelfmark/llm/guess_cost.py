@@ -14,10 +14,10 @@ MAX_PATTERN_CHARS = 24
 
 # Widely used passwords and placeholders, roughly from the most to the least common.
 COMMON_WORDS = (
-    "password admin secret test example changeme default none null true false token key your my the here pass user "
-    "root guest login welcome letmein master dummy sample demo placeholder redacted hidden required todo string "
-    "value api access private hello iloveyou monkey dragon football baseball sunshine princess shadow summer winter "
-    "spring autumn"
+    "password 123456 qwerty admin 123 1234 abc secret test example changeme default none null true false token key "
+    "your my the here pass user root guest login welcome letmein master dummy sample demo placeholder redacted "
+    "hidden required todo string value api access private hello iloveyou monkey dragon football baseball sunshine "
+    "princess shadow summer winter spring autumn"
 ).split()
 
 # The rows of a US keyboard, plain and shifted, each set half a key further right than the one above.
