@@ -11,7 +11,7 @@ import numpy as np
 
 from shelfmark.llm.batches import ranges, starts_of
 
-_LEAST_SPREAD = 0.05
+_LEAST_VARIANCE = 0.05**2
 
 
 @dataclass(frozen=True)
@@ -101,8 +101,9 @@ def fit_attention(instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray,
     }
     if not len(labels):
         return AttentionModel(np.zeros(width), np.ones(width), parameters)
-    spread = np.maximum(instances.std(axis=0).astype(np.float64), _LEAST_SPREAD)
-    model, starts = AttentionModel(instances.mean(axis=0, dtype=np.float64), spread, parameters), starts_of(sizes)
+    center = instances.mean(axis=0, dtype=np.float64)
+    variance = np.einsum("ij,ij->j", instances, instances, dtype=np.float64) / len(instances) - center**2
+    model, starts = AttentionModel(center, np.sqrt(np.maximum(variance, _LEAST_VARIANCE)), parameters), starts_of(sizes)
     for step in range(learning.steps):
         bags = random.integers(len(labels), size=min(learning.bags_per_step, len(labels)))
         gradients = model.gradients(instances[ranges(starts[bags], sizes[bags])], sizes[bags], labels[bags])

@@ -50,7 +50,7 @@ def fit_quality_classifier(
             yield pa.record_batch({"lot": slab["lot"], "size": counts, "bag": bags})
 
     bags = chosen.mapInArrow(describe, "lot bigint, size bigint, bag binary").toArrow().sort_by("lot")
-    instances = np.frombuffer(b"".join(bags["bag"].to_pylist()), np.float16).reshape(-1, WIDTH).astype(np.float32)
+    instances = np.frombuffer(b"".join(bags["bag"].to_pylist()), np.float16).reshape(-1, WIDTH)
     targets = np.array([sample[number] for number in bags["lot"].to_pylist()])
     return fit_attention(instances, bags["size"].to_numpy(), targets, learning)
 
