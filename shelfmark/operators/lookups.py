@@ -8,9 +8,11 @@ shuffle join, whose hot keys adaptive execution splits.
 
 from weakref import WeakSet
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.sources.bounded import rows_within
 from shelfmark.sources.storage import checkpoint
 
 SMALL_TABLE_BYTES = 16 << 20
@@ -26,12 +28,19 @@ def settle(table: DataFrame, row_bytes: int = 64) -> DataFrame:
     """
     if table in _found_large or table.isLocal():
         return table
-    max_rows = SMALL_TABLE_BYTES // row_bytes
-    rows = table.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows or rows.nbytes > SMALL_TABLE_BYTES:
-        _found_large.add(stored := checkpoint(table))
-        return stored
-    return table.sparkSession.createDataFrame(rows, table.schema)
+    rows = rows_within(table, SMALL_TABLE_BYTES // row_bytes, SMALL_TABLE_BYTES)
+    return _distributed(table) if rows is None else table.sparkSession.createDataFrame(rows, table.schema)
+
+
+def settled_rows(spark: SparkSession, rows: pa.Table) -> DataFrame:
+    """Rows that are already in memory, such as a model's classes, as a settled table."""
+    table = spark.createDataFrame(rows)
+    return table if rows.nbytes <= SMALL_TABLE_BYTES else _distributed(table)
+
+
+def _distributed(table: DataFrame) -> DataFrame:
+    _found_large.add(stored := checkpoint(table))
+    return stored
 
 
 def lookup(settled: DataFrame, *expressions: str) -> DataFrame:

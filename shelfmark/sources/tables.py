@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegralType, LongType, StructType
 
 from shelfmark.functions.text import category_id
 from shelfmark.sources import schemas
+from shelfmark.sources.bounded import rows_within
 from shelfmark.sources.csv_files import read_csv
 
 MAX_MODEL_BYTES = 512 << 20
@@ -29,11 +30,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def fetch(table: DataFrame, max_rows: int, what: str) -> pa.Table:
     """All rows of a table that becomes part of a model, and so has to fit into every task."""
-    rows = table.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
-        raise ValueError(f"{what} has more than {max_rows:,} rows, too many to send to every task")
-    if rows.nbytes > MAX_MODEL_BYTES:
-        raise ValueError(f"{what} takes {rows.nbytes:,} bytes, too many to send to every task")
+    rows = rows_within(table, max_rows, MAX_MODEL_BYTES)
+    if rows is None:
+        limits = f"{max_rows:,} rows or {MAX_MODEL_BYTES:,} bytes"
+        raise ValueError(f"{what} has more than {limits}, too many to send to every task")
     return rows
 
 
@@ -65,9 +65,10 @@ def read_table(spark: SparkSession, path: str, schema: str, required: Collection
     return conform(spark.read.parquet(path), schema, required, path)
 
 
-def read_products(spark: SparkSession, path: str) -> DataFrame:
-    """Products to score. Only the title is required: ids, attributes and labels may be absent."""
-    return read_table(spark, path, schemas.PRODUCTS, ["source_name"])
+def read_products(spark: SparkSession, path: str, model_input: Collection[str] = ("source_name",)) -> DataFrame:
+    """Products to score. Only the columns of the ``model_input`` are required: ids and labels may be absent."""
+    schema = f"{schemas.PRODUCT_VECTORS}, cat_id bigint" if "embedding" in model_input else schemas.PRODUCTS
+    return read_table(spark, path, schema, model_input)
 
 
 def read_training_products(
