@@ -15,6 +15,7 @@ from shelfmark.operators.labels import class_counts, keep_categories
 from shelfmark.operators.lookups import gathered, settle
 from shelfmark.operators.ranking import with_running_sums, with_totals
 from shelfmark.settings import DEFAULT_SEED, check_split_sizes, require
+from shelfmark.sources.storage import checkpoint
 
 
 def apportion(counts: DataFrame, size: str, total: int, places: int, name: str) -> DataFrame:
@@ -62,11 +63,18 @@ def cap_per_class(products: DataFrame, cap: int | None = 1000, seed: int = DEFAU
 
 
 def extend_capped(kept: DataFrame, arrived: DataFrame, cap: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add new products to a result of ``cap_per_class``, giving the rows that capping all at once would."""
+    """Add products to a result of ``cap_per_class``, giving the rows that capping all at once would.
+
+    A product that arrives again, in this batch or a later one, counts once.
+    """
     require(cap > 0, "cap must be positive")
+
+    def once(products: DataFrame) -> DataFrame:
+        return products.groupBy("hash_id").agg(F.min(F.struct("*")).alias("product")).select("product.*")
+
     # Both parts are capped already, so no window holds more than twice the cap.
     order = Window.partitionBy("cat_id").orderBy(random_order("cap", seed), "hash_id")
-    candidates = kept.unionByName(cap_per_class(arrived, cap, seed))
+    candidates = once(kept.unionByName(cap_per_class(checkpoint(once(arrived)), cap, seed)))
     return candidates.withColumn("_place", F.row_number().over(order)).where(f"_place <= {cap}").drop("_place")
 
 

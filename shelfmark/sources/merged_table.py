@@ -1,6 +1,6 @@
 """A stored table that takes small changes without being rewritten each time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ class MergedTable:
             take the value of the latest change set.
         fold_every: after this many change sets, all since the snapshot are folded into one.
         rewrite_share: they are folded into a new snapshot instead, once they have this share of its size.
+        partition: SQL for a whole number that is equal for rows with equal keys. Each value gets folders of its
+            own, so that a reader can leave the others unopened.
     """
 
     spark: SparkSession
@@ -33,6 +35,7 @@ class MergedTable:
     combine: Mapping[str, str] = field(default_factory=dict)
     fold_every: int = 32
     rewrite_share: float = 0.1
+    partition: str | None = None
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the first snapshot, which has one row per key, unless the table already has one."""
@@ -52,15 +55,17 @@ class MergedTable:
                 self._write("folded", number, self._combined(self._scan(pending)))
         return self._scan([folder]).drop("_number")
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in its columns, all of them keys.
+    def read(self, matching: DataFrame | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those in some ``partitions`` that agree with a row of ``matching`` in its columns.
 
-        While the changes are few enough to broadcast their keys, untouched rows of the snapshot are not shuffled.
+        If the table has a key, those columns must be part of it. While the rows of ``matching`` and the changes are
+        few enough to broadcast their hashes, no other stored row is shuffled.
         """
         snapshot, pending = self._folders()
+        select = _selection(matching)
         if not self.key or len(snapshot + pending) < 2:
-            return self._scan(snapshot + pending, matching).drop("_number")
-        stored, changes = self._scan(snapshot, matching), self._scan(pending, matching)
+            return select(self._scan(snapshot + pending, partitions)).drop("_number")
+        stored, changes = select(self._scan(snapshot, partitions)), select(self._scan(pending, partitions))
         if not snapshot or changes.count() > MAX_BROADCAST_KEYS:
             return self._combined(stored.union(changes))
         # Hashes stand in for the keys. A row that collides is merely aggregated on its own.
@@ -84,12 +89,11 @@ class MergedTable:
     def _size(self, folders: list[str]) -> int:
         return sum(storage.size_in_bytes(self.spark, folder) for folder in folders)
 
-    def _scan(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
-        rows = read_folders(self.spark, folders, f"{self.schema}, _number bigint")
-        if matching is None:
-            return rows
-        wanted = matching.distinct().toDF(*(f"_{name}" for name in matching.columns))
-        return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _{name}" for name in matching.columns)), "left_semi")
+    def _scan(self, folders: list[str], partitions: Collection[int] | None = None) -> DataFrame:
+        if self.partition:
+            found = (path for folder in folders for path in storage.glob(self.spark, f"{folder}/_partition=*"))
+            folders = [path for path in found if partitions is None or int(path.rpartition("=")[2]) in partitions]
+        return read_folders(self.spark, folders, f"{self.schema}, _number bigint")
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         names = [name for name in rows.columns if name != "_number"]
@@ -99,6 +103,26 @@ class MergedTable:
         return rows.select(*names)
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> str:
+        writer = (rows := rows.selectExpr("*", f"{number}L AS _number")).write
+        if self.partition:
+            rows = rows.withColumn("_partition", F.expr(self.partition))
+            writer = rows.hint("rebalance", "_partition").write.partitionBy("_partition")
         with self._versions(kind).new(number) as folder:
-            rows.selectExpr("*", f"{number}L AS _number").write.parquet(folder)
+            writer.parquet(folder)
         return folder
+
+
+def _selection(matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that agree with a row of ``matching``, nulls included."""
+    if matching is None:
+        return lambda rows: rows
+    key = F.struct(*matching.columns)
+    wanted = matching.select(key.alias("_wanted")).distinct()
+    hashes = F.broadcast(wanted.select(F.xxhash64("_wanted").alias("_hash")))
+    is_small = matching.count() <= MAX_BROADCAST_KEYS
+
+    def select(rows: DataFrame) -> DataFrame:
+        likely = rows.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi") if is_small else rows
+        return likely.join(wanted, key == F.col("_wanted"), "left_semi")
+
+    return select

@@ -1,7 +1,8 @@
 """Grading a deployment's predictions against the labels that arrive for the same product soon after.
 
 Either side may come arbitrarily late, so a stream-to-stream join would hold both in state for ever, with each
-product in a single task. Instead both are stored as tables, and every batch joins its new rows to them.
+product in a single task. Instead both are stored by kind and period. A batch opens only the periods in which its
+partners can lie, and shuffles only the stored rows of its own products.
 """
 
 from datetime import timedelta
@@ -13,9 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.operators.joins import tiled_join
 from shelfmark.operators.metrics import grade
 from shelfmark.sources.merged_table import MergedTable
+from shelfmark.sources.storage import checkpoint
 from shelfmark.streaming.runner import drop_redelivered, for_each_batch
 
 _ARRIVALS = "is_label boolean, id bigint, hash_id string, micros bigint, category bigint, batch bigint"
+_PARTITION = "2 * ({period}) + int(is_label)"
 _PAIRS = "prediction_id bigint, event_id bigint, hash_id string, cat_id bigint, predicted_cat_id bigint, score double"
 
 
@@ -29,7 +32,9 @@ def start_label_feedback(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each pair of a prediction and a label given at most ``horizon`` later, once, with its HDA credit."""
-    arrivals = MergedTable(log.sparkSession, f"{output}/arrivals", _ARRIVALS)
+    micros = horizon // timedelta(microseconds=1)
+    partition = _PARTITION.format(period=f"micros div {micros}")
+    arrivals = MergedTable(log.sparkSession, f"{output}/arrivals", _ARRIVALS, partition=partition)
     predictions = log.where(F.col("deployment") == deployment).selectExpr(
         "false AS is_label",
         "prediction_id AS id",
@@ -43,9 +48,7 @@ def start_label_feedback(
 
     def apply(batch: DataFrame, number: int) -> None:
         new = arrivals.merge(batch.selectExpr("*", f"{number}L AS batch"), number)
-        # A pair whose halves came together is found from its prediction only.
-        partners = arrivals.read().where(f"is_label OR batch < {number}")
-        pairs = _pair_up(new, partners, horizon // timedelta(microseconds=1))
+        pairs = _pair_up(new, arrivals, number, micros)
         _pairs(log.sparkSession, output).merge(grade(pairs, index).select(*pairs.columns, "score"), number)
 
     return for_each_batch(drop_redelivered(predictions.union(labels).dropna(), "is_label", "id"), apply, output, every)
@@ -60,19 +63,20 @@ def _pairs(spark: SparkSession, output: str) -> MergedTable:
     return MergedTable(spark, f"{output}/pairs", _PAIRS)
 
 
-def _pair_up(new: DataFrame, partners: DataFrame, horizon: int) -> DataFrame:
-    """Match each new prediction or label with the ``partners`` of the other kind, for the same product."""
+def _pair_up(new: DataFrame, arrivals: MergedTable, batch: int, horizon: int) -> DataFrame:
+    """Match each new prediction or label with the ``arrivals`` of the other kind, for the same product."""
     # A row's partners lie within one horizon from `earliest`, and so in that period or the next.
     new = new.selectExpr("*", f"IF(is_label, micros - {horizon}, micros) AS earliest")
-    first, last = new.selectExpr("coalesce(min(earliest), 0)", f"coalesce(max(earliest), 0) + {horizon}").first()
     seeking = new.selectExpr(
         "hash_id",
         "NOT is_label AS is_label",
         f"explode(sequence(earliest div {horizon}, (earliest + {horizon}) div {horizon})) AS period",
         "struct(id, micros, category) AS new",
     )
-    # The time range lets Parquet statistics skip the stored batches that cannot match.
-    stored = partners.where(f"micros >= {first} AND micros <= {last}").selectExpr(
+    partitions = {number for (number,) in seeking.selectExpr(_PARTITION.format(period="period")).distinct().collect()}
+    # A pair whose halves came together is found from its prediction only.
+    partners = arrivals.read(new.select("hash_id"), partitions).where(f"is_label OR batch < {batch}")
+    stored = checkpoint(partners).selectExpr(
         "hash_id", "is_label", f"micros div {horizon} AS period", "struct(id, micros, category) AS old"
     )
     return (

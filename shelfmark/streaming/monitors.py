@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.functions.sql import columns
 from shelfmark.operators.history import best_of_run, logged_value
 from shelfmark.operators.lookups import lookup, settle
-from shelfmark.operators.metrics import grade, answered
+from shelfmark.operators.metrics import answered, grade
 from shelfmark.sources.merged_table import MergedTable
+from shelfmark.sources.storage import checkpoint
 from shelfmark.streaming.runner import drop_redelivered, for_each_batch
 
 Step = Callable[[DataFrame], DataFrame]
@@ -91,50 +92,57 @@ def read_daily_quality(spark: SparkSession, output: str) -> DataFrame:
     return _DAILY_QUALITY.report(spark, output).read()
 
 
-_UNSEEN_CATEGORIES = _Monitor(
-    report_schema="""cat_id bigint, event_count bigint, product_count bigint, marketplace_count bigint,
-                     first_seen timestamp, last_seen timestamp, in_tree boolean""",
-    report_key=("cat_id",),
-    partial_schema="""cat_id bigint, hash_id string, marketplace string,
-                      event_count bigint, first_seen timestamp, last_seen timestamp""",
-    partial_key=("cat_id", "hash_id", "marketplace"),
-    combine={"event_count": "sum(event_count)", "first_seen": "min(first_seen)", "last_seen": "max(last_seen)"},
-)
+_SEEN_BUCKET = "pmod(hash(cat_id, kind, value), 16)"
+
+
+def _unseen_categories(spark: SparkSession, output: str) -> MergedTable:
+    schema = """cat_id bigint, event_count bigint, product_count bigint, marketplace_count bigint,
+                first_seen timestamp, last_seen timestamp, in_tree boolean"""
+    sums = {name: f"sum({name})" for name in ("event_count", "product_count", "marketplace_count")}
+    extremes = {"first_seen": "min(first_seen)", "last_seen": "max(last_seen)"}
+    return MergedTable(spark, f"{output}/counts", schema, ["cat_id"], sums | extremes)
 
 
 def start_unseen_categories(
     feed: DataFrame, known: DataFrame, tree: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Follow the labels in the feed that are not among a model's ``known`` categories: the signal to retrain."""
+    """Follow the labels in the feed that are not among a model's ``known`` categories: the signal to retrain.
+
+    A batch looks up only its own products and marketplaces among those seen, and adds the new ones to the counts.
+    """
     known, listed = settle(known), settle(tree.selectExpr("cat_id", "true AS in_tree").distinct())
     events = (
         feed.where("is_deleted IS NOT TRUE AND cat_id IS NOT NULL")
         .join(lookup(known, "cat_id"), "cat_id", "left_anti")
         .select("event_id", "cat_id", "hash_id", "marketplace", "changed_at")
     )
-
-    def reduce(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("cat_id", "hash_id", "marketplace").agg(
-            *columns("count(*) AS event_count", "min(changed_at) AS first_seen", "max(changed_at) AS last_seen")
-        )
-
-    def finish(sightings: DataFrame) -> DataFrame:
-        totals = columns(
-            "sum(event_count) AS event_count",
-            "count(DISTINCT hash_id) AS product_count",
-            "count(DISTINCT marketplace) AS marketplace_count",
-            "min(first_seen) AS first_seen",
-            "max(last_seen) AS last_seen",
+    schema = "cat_id bigint, kind string, value string, batch bigint"
+    seen = MergedTable(feed.sparkSession, f"{output}/seen", schema, partition=_SEEN_BUCKET)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        batch = checkpoint(batch)
+        both = "stack(2, 'product', hash_id, 'marketplace', marketplace) AS (kind, value)"
+        keys = checkpoint(batch.selectExpr("cat_id", both).where("value IS NOT NULL").distinct())
+        buckets = {bucket for (bucket,) in keys.selectExpr(_SEEN_BUCKET).distinct().collect()}
+        earlier = seen.read(keys, buckets).where(f"batch < {number}")
+        first = seen.merge(keys.join(earlier, keys.columns, "left_anti").selectExpr("*", f"{number}L AS batch"), number)
+        additions = columns(
+            "count_if(kind IS NULL) AS event_count",
+            "count_if(kind = 'product') AS product_count",
+            "count_if(kind = 'marketplace') AS marketplace_count",
+            "min(changed_at) AS first_seen",
+            "max(changed_at) AS last_seen",
         )
-        unseen = sightings.groupBy("cat_id").agg(*totals)
-        return unseen.join(lookup(listed), "cat_id", "left").fillna({"in_tree": False})
+        added = batch.unionByName(first, allowMissingColumns=True).groupBy("cat_id").agg(*additions)
+        added = added.join(lookup(listed), "cat_id", "left").fillna({"in_tree": False})
+        _unseen_categories(feed.sparkSession, output).merge(added, number)
 
-    return _UNSEEN_CATEGORIES.start(drop_redelivered(events, "event_id"), reduce, finish, output, every)
+    return for_each_batch(drop_redelivered(events, "event_id"), apply, output, every)
 
 
 def read_unseen_categories(spark: SparkSession, output: str) -> DataFrame:
     """One row per category: how often, where and when it was seen, and whether the tree has it."""
-    return _UNSEEN_CATEGORIES.report(spark, output).read()
+    return _unseen_categories(spark, output).read()
 
 
 _RUN_STATES = _Monitor(

@@ -23,18 +23,13 @@ def replay(tables: Sequence[DataFrame], start_job: Callable[..., StreamingQuery]
     """
     spark = tables[0].sparkSession
     folder = storage.scratch_folder(spark, "replay")
-    delivery = f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {deliveries}) AS delivery"
-    streams = []
-    for n, table in enumerate(tables):
-        table.selectExpr("*", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting/{n}")
-        storage.make_folder(spark, f"{folder}/inbox/{n}")
-        streams.append(read_arrivals(spark, f"{folder}/inbox/{n}", table.schema))
-
-    partitions = _partitions_for(spark, storage.size_in_bytes(spark, folder))
+    delivery = f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {deliveries})"
     for number in range(deliveries):
-        for n in range(len(tables)):
-            for files in storage.glob(spark, f"{folder}/waiting/{n}/delivery={number}"):
-                storage.rename(spark, files, f"{folder}/inbox/{n}/{number}")
+        for n, table in enumerate(tables):
+            table.where(f"{delivery} = {number}").write.parquet(f"{folder}/{n}/{number}")
+        if number == 0:
+            streams = [read_arrivals(spark, f"{folder}/{n}", table.schema) for n, table in enumerate(tables)]
+            partitions = _partitions_for(spark, deliveries * storage.size_in_bytes(spark, folder))
         with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             query = start_job(*streams)
         query.awaitTermination()

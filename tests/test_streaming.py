@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -14,6 +15,7 @@ from shelfmark.models.tokenizers import Words
 from shelfmark.operators.sampling import cap_per_class
 from shelfmark.queries import preparation, streams
 from shelfmark.sources import schemas
+from shelfmark.sources.merged_table import MergedTable
 from shelfmark.streaming import catalog, feedback, monitors, scoring
 from shelfmark.streaming.runner import read_arrivals, session_settings
 from tests.support import assert_rows, calls_of, products_of, rows, table
@@ -114,6 +116,12 @@ def test_capped_set_equals_the_batch_cap(spark, deliver, output):
     assert catalog.read_capped_set(spark, output, after_batch=1).where("cat_id = 1").count() == 10
 
 
+def test_capped_set_counts_a_redelivered_product_once(spark, deliver, output):
+    products = products_of(spark, {1: 30, 2: 4}).drop("attributes")
+    deliver(partial(catalog.start_capped_set, cap=10), [products.union(products)], [products])
+    assert rows(catalog.read_capped_set(spark, output)) == rows(cap_per_class(products, 10))
+
+
 def test_replayed_training_file_gives_the_batch_cap(spark, data_dir):
     at_once = preparation.cap_per_class(spark, data_dir).drop("attributes")
     assert rows(streams.stream_cap_per_class(spark, data_dir)) == rows(at_once)
@@ -179,3 +187,43 @@ def test_each_pair_is_graded_once_whichever_half_comes_first(spark, deliver, out
             (4, 2, "p", 20, 20, 1.0),
         ],
     )
+
+
+class TestASmallBatchAfterALongHistory:
+    @pytest.fixture
+    def lookups(self, monkeypatch):
+        """The stored rows that the batches have asked for."""
+        found, read = [], MergedTable.read
+
+        def recording(stored, *selection):
+            found.append(read(stored, *selection))
+            return found[-1] if selection else found.pop()
+
+        monkeypatch.setattr(MergedTable, "read", recording)
+        return found
+
+    @staticmethod
+    def assert_filtered_before_any_shuffle(frame):
+        with session_settings(frame.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plan = frame.select("*")._jdf.queryExecution().executedPlan().toString()
+        above_the_scan = plan.partition("FileScan")[0]
+        assert re.findall("Exchange|BroadcastHashJoin", above_the_scan)[-1] == "BroadcastHashJoin"
+
+    def test_feedback_reads_only_the_periods_and_products_of_the_batch(self, spark, deliver, output, index, lookups):
+        history = log_of(spark, *((n, "live", f"p{n % 50}", n // 10, None, 100) for n in range(1400)))
+        late = feed_of(spark, (1, "p0", 1, False, "", 100), (2, "p7", 139, False, "", 100))
+        deliver(partial(feedback.start_label_feedback, index=index), [history, feed_of(spark)], [log_of(spark), late])
+        assert rows(feedback.read_feedback(spark, output), "prediction_id", "event_id") == [(0, 1), (1357, 2)]
+        periods = {match[0] for file in lookups[-1].inputFiles() if (match := re.search(r"_partition=\d+", file))}
+        assert len(periods) <= 6 and {product for (product,) in rows(lookups[-1], "hash_id")} == {"p0", "p7"}
+        self.assert_filtered_before_any_shuffle(lookups[-1])
+
+    def test_unseen_categories_look_up_only_the_keys_of_the_batch(self, spark, deliver, output, tree, lookups):
+        history = feed_of(spark, *((n, f"p{n}", 5, False, "", 101) for n in range(500)))
+        late = feed_of(spark, (500, "p3", 1, False, "", 101), (502, "new", 6, False, "", 101))
+        known = table(spark, "cat_id bigint", [(100,)])
+        deliver(partial(monitors.start_unseen_categories, known=known, tree=tree), [history], [late])
+        assert rows(monitors.read_unseen_categories(spark, output)) == [(101, 502, 501, 2, day(1), day(6), True)]
+        assert rows(lookups[-1], "value") == [("market 0",), ("p3",)]
+        assert len({file.rpartition("/")[0] for file in lookups[-1].inputFiles()}) <= 3
+        self.assert_filtered_before_any_shuffle(lookups[-1])
