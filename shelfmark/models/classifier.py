@@ -85,7 +85,10 @@ class Classifier:
         return {**self.encoder.parameters, "head.weights": self.head.weights, "head.bias": self.head.bias}
 
     def trainable(self, frozen: tuple[str, ...]) -> dict[str, np.ndarray]:
-        """The parameters whose names start with none of the ``frozen`` prefixes."""
+        """The parameters whose names start with none of the ``frozen`` prefixes, each of which must match one."""
+        for prefix in frozen:
+            matches = any(name.startswith(prefix) for name in self.parameters)
+            require(matches, f"frozen names no parameter with {prefix!r}; there are {', '.join(self.parameters)}")
         return {name: values for name, values in self.parameters.items() if not name.startswith(tuple(frozen))}
 
     def parameter_count(self, frozen: tuple[str, ...] = ()) -> int:

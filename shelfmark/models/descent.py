@@ -1,5 +1,7 @@
 """The gradient steps that one task takes on its own copy of a model."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -30,15 +32,34 @@ class Descent:
     """Adagrad in single precision, with one step size per parameter row.
 
     ``values`` holds the trainable parameters, and ``squares`` is positive for the rows that have changed.
+    Rows of a lookup table are copied from the starting model only when a batch first reads them.
     """
 
     def __init__(self, start: Classifier, settings: Training, rng: np.random.Generator) -> None:
-        self.model = start.with_parameters({name: each.astype(np.float32) for name, each in start.parameters.items()})
+        self._start = start.parameters
+        self._copied = {name: np.zeros(len(self._start[name]), bool) for name in start.encoder.lookup_tables}
+        self._own = {
+            name: np.zeros(each.shape, np.float32) if name in self._copied else each.astype(np.float32)
+            for name, each in self._start.items()
+        }
+        self.model = start.with_parameters(self._own)
         self.values = {name: as_rows(each) for name, each in self.model.trainable(settings.frozen).items()}
         self.squares = {name: np.zeros(len(each), np.float32) for name, each in self.values.items()}
         self.settings, self.rng = settings, rng
 
+    def logits(self, features: pa.Array) -> np.ndarray:
+        """The class scores under the weights as they are now."""
+        self._copy_rows(features)
+        return self.model.head.logits(self.model.encoder.encode(features))
+
+    def changes(self) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """For each trainable parameter its name, the rows that have changed, and by how much."""
+        for name, values in self.values.items():
+            rows = np.flatnonzero(self.squares[name])
+            yield name, rows, values[rows] - as_rows(self._start[name])[rows]
+
     def step(self, features: pa.Array, labels: np.ndarray) -> None:
+        self._copy_rows(features)
         shape, dropout = (len(labels), self.model.encoder.width), self.settings.dropout
         keep = (self.rng.random(shape, np.float32) >= dropout) / np.float32(1 - dropout) if dropout else 1
         gradients, center = loss_gradients(self.model, features, labels, keep)
@@ -50,6 +71,11 @@ class Descent:
         change = self._move("head.weights", ALL_ROWS, of_weights - np.outer(of_bias, center))
         self._move("head.bias", ALL_ROWS, of_bias, shift=-as_rows(change @ center))
 
+    def _copy_rows(self, features: pa.Array) -> None:
+        for name, rows in self.model.encoder.rows_read(features).items():
+            rows = rows[~self._copied[name][rows]]
+            self._own[name][rows], self._copied[name][rows] = self._start[name][rows], True
+
     def _move(self, name: str, rows: np.ndarray | slice, gradient: np.ndarray, shift: np.ndarray = 0) -> np.ndarray:
         """Step against the gradient, unless the parameter is frozen, and return the change."""
         gradient = as_rows(gradient)

@@ -1,5 +1,7 @@
 """Encoders turn a product into one fixed-width vector."""
 
+import hashlib
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.logits import all_finite
 from shelfmark.functions.text import model_text
 from shelfmark.models.arrays import sizes, sum_rows, to_matrix
-from shelfmark.models.tokenizers import WordPieces, Words
+from shelfmark.models.tokenizers import Tokenizer
 
 # Per parameter name: the rows that have a gradient, and that gradient.
 Gradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
@@ -27,8 +29,14 @@ class Encoder(ABC):
 
     kind: ClassVar[str]
     feature_type: ClassVar[str]
+    lookup_tables: ClassVar[tuple[str, ...]] = ()
     parameters: dict[str, np.ndarray] = field(default_factory=dict)
 
+    @property
+    @abstractmethod
+    def input_columns(self) -> tuple[str, ...]:
+        """The columns that ``input`` reads."""
+
     @abstractmethod
     def input(self) -> Column:
         """The value to encode; null for a product that cannot be encoded."""
@@ -48,6 +56,10 @@ class Encoder(ABC):
     def vectors(self, inputs: pa.Array) -> np.ndarray:
         return self.encode(self.features(inputs))
 
+    def rows_read(self, features: pa.Array) -> dict[str, np.ndarray]:
+        """For each of the ``lookup_tables``, the rows that ``forward`` reads."""
+        return {}
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class CachedVectors(Encoder):
@@ -55,6 +67,7 @@ class CachedVectors(Encoder):
 
     kind = "cached_vectors"
     feature_type = "array<float>"
+    input_columns = ("embedding",)
     width: int
 
     def usable(self) -> Column:
@@ -75,7 +88,7 @@ class TextEncoder(Encoder):
     """An encoder of the tokens in ``text_columns``."""
 
     feature_type = "array<int>"
-    tokenizer: WordPieces | Words
+    tokenizer: Tokenizer
     text_columns: tuple[str, ...] = ("source_name",)
 
     @property
@@ -83,18 +96,33 @@ class TextEncoder(Encoder):
     def width(self) -> int:
         """The length of a vector."""
 
+    @property
+    def input_columns(self) -> tuple[str, ...]:
+        return self.text_columns
+
     def input(self) -> Column:
-        return model_text(*self.text_columns)
+        return self.tokenizer.input(model_text(*self.text_columns))
 
     def features(self, inputs: pa.Array) -> pa.Array:
         return self.tokenizer(inputs)
 
+    def digest(self) -> str:
+        """Tells encoders apart by their vocabulary, their text settings and all their weights."""
+        state = hashlib.sha256(json.dumps(self.tokenizer.__getstate__(), default=np.ndarray.tolist).encode())
+        for content in self._weights():
+            state.update(content)
+        return f"{self.kind}:{state.hexdigest()}"
+
+    def _weights(self) -> list[bytes]:
+        return [values.tobytes() for values in self.parameters.values()]
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class TokenAverage(TextEncoder):
     """The mean of the tokens' rows in the parameter ``embeddings``; zero for a text without tokens."""
 
     kind = "token_average"
+    lookup_tables = ("embeddings",)
 
     @property
     def width(self) -> int:
@@ -110,6 +138,9 @@ class TokenAverage(TextEncoder):
 
         return sum_rows(table, tokens, counts) / divisor, backward
 
+    def rows_read(self, features: pa.Array) -> dict[str, np.ndarray]:
+        return {"embeddings": features.flatten().to_numpy()}
+
 
 def embedding_gradient(tokens: np.ndarray, gradient: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens, and for each the sum of ``gradient[owners]`` over its occurrences."""

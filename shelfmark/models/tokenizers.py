@@ -1,7 +1,8 @@
 """Tokenizers from a batch of texts to lists of positions in a vocabulary. A null text is an empty one."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import unicodedata
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, fields
 from functools import cached_property, lru_cache
 from typing import ClassVar
 
@@ -9,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from shelfmark.models.arrays import sizes, to_lists
 from shelfmark.settings import require
@@ -20,16 +23,39 @@ MAX_TOKENS = 256
 
 # Unicode punctuation, and every visible ASCII character other than a letter or digit.
 _PUNCTUATION = r"[\p{P}!-/:-@\[-`{-~]"
-_NOT_A_WORD = r"[^\pL\pN\pM]+"
+_WORD_CHARACTERS = r"\pL\pN\pM"
+
+
+class Tokenizer:
+    """``input`` is the part of the work that the JVM does, and calling the tokenizer does the rest."""
+
+    kind: ClassVar[str]
+    token_type: ClassVar[pa.DataType] = pa.string()
+
+    def input(self, text: Column) -> Column:
+        return text
+
+    def __getstate__(self) -> dict:
+        """The settings without the lookup tables, which each worker builds for itself."""
+        return {each.name: getattr(self, each.name) for each in fields(self)}
+
+
+def fold_case(text: str) -> str:
+    """Decomposed, without nonspacing marks and in lower case, as uncased vocabularies expect it."""
+    return "".join(each for each in unicodedata.normalize("NFD", text) if unicodedata.category(each) != "Mn").lower()
 
 
 @dataclass(frozen=True, eq=False)
-class WordPieces:
-    """Case-sensitive subwords: words end at white space and punctuation, and are cut greedily from the left."""
+class WordPieces(Tokenizer):
+    """Subwords: words end at white space and punctuation, and are cut greedily from the left.
+
+    An ``uncased`` tokenizer first applies ``fold_case``.
+    """
 
     kind: ClassVar[str] = "word_pieces"
     tokens: list[str]
     max_length: int = MAX_TOKENS
+    uncased: bool = False
 
     def __post_init__(self) -> None:
         require(self.max_length >= 2, f"max_length must leave room for {START} and {END}")
@@ -46,10 +72,8 @@ class WordPieces:
         cutter.pre_tokenizer = splitters.Sequence(
             [splitters.WhitespaceSplit(), splitters.Split(tokenizers.Regex(_PUNCTUATION), "isolated")]
         )
-        return lru_cache(maxsize=1 << 18)(lambda text: cutter.encode(text).ids)
-
-    def __getstate__(self) -> dict:
-        return {"tokens": self.tokens, "max_length": self.max_length}
+        prepare = fold_case if self.uncased else str
+        return lru_cache(maxsize=1 << 18)(lambda text: cutter.encode(prepare(text)).ids)
 
     def pieces(self, texts: pa.Array) -> pa.ListArray:
         """All pieces of each text. Titles share most of their words, so each distinct word is cut only once."""
@@ -60,8 +84,10 @@ class WordPieces:
         return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
+        return self.frame(self.pieces(texts))
+
+    def frame(self, pieces: pa.ListArray) -> pa.ListArray:
         """[CLS], as many pieces as ``max_length`` allows, and [SEP]."""
-        pieces = self.pieces(texts)
         found = sizes(pieces)
         kept = np.minimum(found, self.max_length - 2)
         place = np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found)
@@ -71,15 +97,41 @@ class WordPieces:
         framed[framed < 0] = pieces.flatten().to_numpy()[place < self.max_length - 2]
         return to_lists(framed, kept + 2)
 
+    def count_unknown(self, tokens: pa.ListArray) -> np.ndarray:
+        is_unknown = tokens.flatten().to_numpy() == self.tokens.index(UNKNOWN)
+        return np.bincount(pc.list_parent_indices(tokens).to_numpy()[is_unknown], minlength=len(tokens))
+
+
+@dataclass(frozen=True, eq=False)
+class HashedWords(Tokenizer):
+    """Every lower-cased run of letters and digits, of any script, hashed to one of ``2 ** bits`` slots.
+
+    No word is ever cut from a vocabulary: however many there are, they at worst share slots. ``tokens`` lists the
+    slots that the training texts use, and only those have a row in the model. Words of other slots are skipped.
+    """
 
-def split_words(texts: pa.Array) -> pa.ListArray:
-    """Lower-cased runs of letters and digits of any script. A list may begin and end with an empty string."""
-    return pc.split_pattern_regex(pc.utf8_lower(texts.fill_null("")), _NOT_A_WORD)
+    kind: ClassVar[str] = "hashed_words"
+    token_type: ClassVar[pa.DataType] = pa.int32()
+    tokens: Sequence[int] = ()
+    bits: int = 20
+
+    def input(self, text: Column) -> Column:
+        words = F.regexp_extract_all(F.lower(text), F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
+        return F.transform(words, lambda word: F.shiftrightunsigned(F.xxhash64(word), 64 - self.bits).cast("int"))
+
+    @cached_property
+    def _positions(self) -> np.ndarray:
+        positions = np.full(1 << self.bits, -1, np.int32)
+        positions[np.asarray(self.tokens, np.int64)] = np.arange(len(self.tokens))
+        return positions
+
+    def __call__(self, slots: pa.ListArray) -> pa.ListArray:
+        return _known(slots, self._positions[slots.flatten().to_numpy()])
 
 
 @dataclass(frozen=True, eq=False)
-class Words:
-    """Whole words of the whole text, for vocabularies learned from a catalog. Unknown words are skipped."""
+class Words(Tokenizer):
+    """Whole lower-cased words from a given list, for models that come with one. Other words are skipped."""
 
     kind: ClassVar[str] = "words"
     tokens: list[str]
@@ -89,7 +141,11 @@ class Words:
         return pa.array(self.tokens, pa.string())
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        words = split_words(texts)
-        positions = pc.index_in(words.flatten(), self._vocabulary)
-        owners = pc.list_parent_indices(words).filter(positions.is_valid()).to_numpy()
-        return to_lists(positions.drop_null(), np.bincount(owners, minlength=len(texts)))
+        words = pc.split_pattern_regex(pc.utf8_lower(texts.fill_null("")), f"[^{_WORD_CHARACTERS}]+")
+        return _known(words, pc.index_in(words.flatten(), self._vocabulary).fill_null(-1).to_numpy())
+
+
+def _known(words: pa.ListArray, positions: np.ndarray) -> pa.ListArray:
+    """The ``positions`` of each text's words, without the negative ones."""
+    owners = np.repeat(np.arange(len(words)), sizes(words))[positions >= 0]
+    return to_lists(positions[positions >= 0], np.bincount(owners, minlength=len(words)))

@@ -45,6 +45,9 @@ class Transformer(TextEncoder):
     def __getstate__(self) -> dict:
         return {each.name: getattr(self, each.name) for each in fields(self)}
 
+    def _weights(self) -> list[bytes]:
+        return [self.graph, *(values.tobytes() for values in self.parameters.values())]
+
     def features(self, inputs: pa.Array) -> pa.Array:
         """The state of [CLS]. Texts of equal length run together, so no time is spent on padding."""
         tokens = self.tokenizer(inputs)

@@ -8,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfmark.models.arrays import slices
-
 CHANGES = "name string, first_row int, rows array<int>, change array<float>"
 
 # A block has at most BLOCK_NUMBERS numbers, and fewer if that is needed to keep the sum of all tasks' copies of
@@ -30,12 +28,12 @@ class Blocks:
         shapes = {name: values.shape for name, values in parameters.items()}
         return cls(shapes, min(BLOCK_NUMBERS, NUMBERS_PER_TASK // tasks))
 
-    def cut(self, name: str, change: np.ndarray, is_changed: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """One task's ``change`` to a parameter, leaving out the rows that it has not touched."""
-        for block in slices(len(change), self._block_shape(name)[0]):
-            rows = block.start + np.flatnonzero(is_changed[block])
-            if len(rows):
-                yield _record(name, block.start, rows, change[rows])
+    def cut(self, name: str, rows: np.ndarray, change: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """One task's ``change`` to some ascending ``rows`` of a parameter."""
+        height = self._block_shape(name)[0]
+        numbers, starts = np.unique(rows // height, return_index=True)
+        for number, start, stop in zip(numbers, starts, [*starts[1:], len(rows)]):
+            yield _record(name, number * height, rows[start:stop], change[start:stop])
 
     def apply(self, parameters: dict[str, np.ndarray], changes: DataFrame) -> dict[str, np.ndarray]:
         """Move each row by the mean over the tasks that changed it, so that rare words learn as fast as common."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from shelfmark.models.arrays import sum_rows
 from shelfmark.models.classifier import Classifier, softmax
-from shelfmark.operators.encoding import map_batches, struct_of
+from shelfmark.operators.encoding import map_batches, struct_of, with_result
 from shelfmark.operators.lookups import gathered
 from shelfmark.operators.scoring import model_dictionary
 from shelfmark.operators.taxonomy import with_path
@@ -74,7 +74,7 @@ def confident_ancestor(products: DataFrame, model: Classifier, index: DataFrame,
     require(threshold > 0.5, "threshold must exceed 0.5, or several branches could reach it")
     tree = _ClassTree.of(model, index)
 
-    def place(inputs: pa.Array) -> pa.Array:
+    def place(inputs: pa.Array, model: Classifier, tree: _ClassTree) -> pa.Array:
         nodes, masses = np.empty(len(inputs), np.int64), np.empty(len(inputs))
         for rows, logits in model.head.logit_blocks(model.encoder.vectors(inputs)):
             sums = tree.roll_up(softmax(logits))
@@ -87,15 +87,15 @@ def confident_ancestor(products: DataFrame, model: Classifier, index: DataFrame,
             mass=pa.array(masses, mask=unsure),
         )
 
-    placed = map_batches(place, model.encoder.input(), "node_id bigint, level int, mass double")
-    return products.withColumn("_placed", placed).selectExpr("* EXCEPT (_placed)", "_placed.*")
+    placed = map_batches(place, model.encoder.input(), "node_id bigint, level int, mass double", model, tree)
+    return with_result(products, "_placed", placed).selectExpr("* EXCEPT (_placed)", "_placed.*")
 
 
 def best_expected_credit(products: DataFrame, model: Classifier, index: DataFrame) -> DataFrame:
     """Add the class with the highest expected HDA credit as ``predicted_label``, and that ``expected_credit``."""
     tree, decay = _ClassTree.of(model, index), math.exp(-1)
 
-    def choose(inputs: pa.Array) -> pa.Array:
+    def choose(inputs: pa.Array, model: Classifier, tree: _ClassTree) -> pa.Array:
         labels, best = np.empty(len(inputs), np.int64), np.empty(len(inputs))
         for rows, logits in model.head.logit_blocks(model.encoder.vectors(inputs)):
             credits = tree.roll_up(softmax(logits), decay)
@@ -106,5 +106,5 @@ def best_expected_credit(products: DataFrame, model: Classifier, index: DataFram
             labels[rows], best[rows] = candidates.argmax(axis=0), candidates.max(axis=0)
         return struct_of(predicted_label=model.head.categories[labels], expected_credit=best)
 
-    chosen = map_batches(choose, model.encoder.input(), "predicted_label bigint, expected_credit double")
-    return products.withColumn("_chosen", chosen).selectExpr("* EXCEPT (_chosen)", "_chosen.*")
+    chosen = map_batches(choose, model.encoder.input(), "predicted_label bigint, expected_credit double", model, tree)
+    return with_result(products, "_chosen", chosen).selectExpr("* EXCEPT (_chosen)", "_chosen.*")

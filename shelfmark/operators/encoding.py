@@ -1,10 +1,9 @@
 """Tokenizing and encoding whole catalogs. Only the text crosses into Python, in Arrow batches, with no shuffle."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,24 +11,38 @@ from shelfmark.functions.sql import columns
 from shelfmark.functions.text import model_text
 from shelfmark.models.arrays import from_matrix, sizes, to_lists
 from shelfmark.models.encoders import Encoder, TokenAverage
-from shelfmark.models.tokenizers import MAX_WORD_LENGTH, PAD, UNKNOWN, WordPieces, Words, split_words
+from shelfmark.models.tokenizers import PAD, WordPieces
+from shelfmark.operators.shipping import ship
 
 
-def map_batches(function: Callable[[pa.Array], pa.Array], column: Column, return_type: str) -> Column:
-    """Apply ``function`` to Arrow batches of the non-null values. A repeated text is worked on once per batch."""
+def map_batches(function: Callable[..., pa.Array], column: Column, return_type: str, *models: object) -> Column:
+    """Call ``function(values, *models)`` on Arrow batches of the non-null values.
+
+    The ``models`` are broadcast, so ``function`` should not hold them. A repeated text is worked on once per batch.
+    """
+    handles = [ship(model) for model in models]
 
     @F.arrow_udf(return_type)
     def apply(values: pa.Array) -> pa.Array:
+        own = [handle.get() for handle in handles]
         if not pa.types.is_nested(values.type):
             distinct = values.dictionary_encode()
-            return function(distinct.dictionary).take(distinct.indices)
+            return function(distinct.dictionary, *own).take(distinct.indices)
         if not values.null_count:
-            return function(values)
+            return function(values, *own)
         missing = values.is_null().to_numpy(zero_copy_only=False)
-        return function(values.drop_null()).take(pa.array(np.cumsum(~missing) - 1, mask=missing))
+        return function(values.drop_null(), *own).take(pa.array(np.cumsum(~missing) - 1, mask=missing))
+
+    return apply(column)
 
-    # The result is repeatable. The flag stops the optimizer from copying the call into a pushed-down filter.
-    return apply.asNondeterministic()(column)
+
+def with_result(table: DataFrame, name: str, result: Column) -> DataFrame:
+    """Add a model's ``result`` so that it is computed once, after any filters on the input columns.
+
+    Given a plain column, the optimizer would copy the model call into every filter on its result. It does not
+    reach into a generator, here one of a single row, but still pushes other filters past it.
+    """
+    return table.withColumn(name, F.explode(F.array(result)))
 
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
@@ -49,12 +62,13 @@ def tokenize(
     """
     token_ids = np.arange(len(tokenizer.tokens)) if token_ids is None else token_ids
 
-    def to_ids(texts: pa.Array) -> pa.Array:
+    def to_ids(texts: pa.Array, tokenizer: WordPieces) -> pa.Array:
         tokens = tokenizer(texts)
         return to_lists(token_ids[tokens.flatten().to_numpy()], sizes(tokens))
 
     padding = f"{tokenizer.max_length} - size(_ids)"
-    return products.withColumn("_ids", map_batches(to_ids, model_text(*text_columns), "array<bigint>")).selectExpr(
+    ids = map_batches(to_ids, model_text(*text_columns), "array<bigint>", tokenizer)
+    return with_result(products, "_ids", ids).selectExpr(
         "* EXCEPT (_ids)",
         f"concat(_ids, array_repeat({token_ids[tokenizer.tokens.index(PAD)]}L, {padding})) AS input_ids",
         f"concat(array_repeat(1, size(_ids)), array_repeat(0, {padding})) AS attention_mask",
@@ -64,33 +78,34 @@ def tokenize(
 def encode_text(products: DataFrame, encoder: TokenAverage) -> DataFrame:
     """Add the ``token_count`` of each product's text and its ``embedding`` in double precision."""
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array, encoder: TokenAverage) -> pa.Array:
         tokens = encoder.features(texts)
         return struct_of(token_count=sizes(tokens), embedding=from_matrix(np.asarray(encoder.encode(tokens), float)))
 
-    encoded = map_batches(encode, encoder.input(), "token_count int, embedding array<double>")
-    return products.withColumn("_encoded", encoded).selectExpr("* EXCEPT (_encoded)", "_encoded.*")
+    encoded = map_batches(encode, encoder.input(), "token_count int, embedding array<double>", encoder)
+    return with_result(products, "_encoded", encoded).selectExpr("* EXCEPT (_encoded)", "_encoded.*")
 
 
 def embedding(encoder: Encoder) -> Column:
     """Each product's vector in single precision, the form in which vectors are cached."""
-    return map_batches(
-        lambda inputs: from_matrix(np.asarray(encoder.vectors(inputs), np.float32)), encoder.input(), "array<float>"
-    )
+
+    def encode(inputs: pa.Array, encoder: Encoder) -> pa.Array:
+        return from_matrix(np.asarray(encoder.vectors(inputs), np.float32))
+
+    return map_batches(encode, encoder.input(), "array<float>", encoder)
 
 
 def token_length_profile(products: DataFrame, tokenizer: WordPieces, by: Sequence[str] = ()) -> DataFrame:
     """A histogram of uncut title lengths in tokens, with the unknown words and what ``max_length`` would cut."""
 
-    def measure(texts: pa.Array) -> pa.Array:
+    def measure(texts: pa.Array, tokenizer: WordPieces) -> pa.Array:
         pieces = tokenizer.pieces(texts)
-        is_unknown = pieces.flatten().to_numpy() == tokenizer.tokens.index(UNKNOWN)
-        unknown = np.bincount(pc.list_parent_indices(pieces).to_numpy()[is_unknown], minlength=len(texts))
-        return struct_of(pieces=sizes(pieces), unknown=unknown)
+        return struct_of(pieces=sizes(pieces), unknown=tokenizer.count_unknown(pieces))
 
+    size = map_batches(measure, model_text("source_name"), "pieces int, unknown bigint", tokenizer)
     group = Window.partitionBy(*by)
     return (
-        products.withColumn("_size", map_batches(measure, model_text("source_name"), "pieces int, unknown bigint"))
+        with_result(products, "_size", size)
         .groupBy(*by, F.expr("_size.pieces + 2 AS token_count"))
         .agg(
             *columns(
@@ -107,26 +122,3 @@ def token_length_profile(products: DataFrame, tokenizer: WordPieces, by: Sequenc
             }
         )
     )
-
-
-def word_counts(products: DataFrame, text_columns: Sequence[str]) -> DataFrame:
-    """The ``occurrences`` of each ``word``. Batches are counted where they are read, so only counts shuffle."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = split_words(batch.column(0)).flatten().value_counts()
-            yield pa.record_batch(counted.flatten(), ["word", "occurrences"])
-
-    return (
-        products.select(model_text(*text_columns).alias("text"))
-        .mapInArrow(count, "word string, occurrences bigint")
-        .where(f"length(word) BETWEEN 1 AND {MAX_WORD_LENGTH}")
-        .groupBy("word")
-        .agg(*columns("sum(occurrences) AS occurrences"))
-    )
-
-
-def learn_vocabulary(products: DataFrame, text_columns: Sequence[str], size: int) -> Words:
-    """A tokenizer for the ``size`` commonest words."""
-    commonest = word_counts(products, text_columns).orderBy(F.desc("occurrences"), "word").limit(size)
-    return Words(commonest.toArrow()["word"].to_pylist())

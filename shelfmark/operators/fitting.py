@@ -4,36 +4,44 @@ The examples are tokenized once and dealt into random shards. In an epoch every
 mini-batch Adagrad, starting from the same model, and a shuffle averages the tasks' changes block by block.
 See McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", NAACL 2010.
 
-This takes a few passes where a full-batch solver takes dozens, and it can continue from any model. The shards
-depend only on the data and the seed, so a run is repeatable on a cluster of any size.
+This takes a few passes where a full-batch solver takes dozens, and it can continue from any model. The number of
+shards and the batch size are settings, so the same solver runs on any amount of data and on any cluster.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from shelfmark.models.arrays import as_rows, slices
+from shelfmark.functions.sql import columns
+from shelfmark.functions.text import model_text
+from shelfmark.models.arrays import from_matrix, slices
 from shelfmark.models.classifier import Classifier, Head
 from shelfmark.models.descent import Descent
 from shelfmark.models.encoders import TokenAverage
+from shelfmark.models.tokenizers import HashedWords
 from shelfmark.operators.averaging import CHANGES, Blocks
 from shelfmark.operators.draws import random_order
-from shelfmark.operators.encoding import learn_vocabulary, map_batches, struct_of
+from shelfmark.operators.encoding import map_batches, struct_of, with_result
 from shelfmark.operators.labels import categories
 from shelfmark.operators.lookups import lookup
 from shelfmark.operators.scoring import model_dictionary
+from shelfmark.operators.shipping import Shipped, ship
 from shelfmark.settings import DEFAULT_SEED, Training, require
 from shelfmark.sources.storage import checkpoint
 from shelfmark.sources.tables import fetch
 
 MAX_CLASSES = 1_000_000
 
+_BATCH_SCORES = "hash_id string, label int, logits array<float>, batch_no int, step bigint"
+
 
 def class_list(products: DataFrame) -> np.ndarray:
     """The categories of ``products`` in ascending order, which is the order of their labels."""
@@ -49,16 +57,17 @@ def new_text_classifier(
     train: DataFrame,
     classes: np.ndarray,
     text_columns: Sequence[str] = ("source_name",),
-    vocabulary_size: int = 250_000,
     width: int = 64,
     seed: int = DEFAULT_SEED,
 ) -> Classifier:
-    """An untrained bag-of-words model with one vector per word of ``train``.
+    """An untrained bag-of-words model with one vector per hash slot that the words of ``train`` use.
 
-    Its size is (words + classes) times ``width``, not words times classes. See Joulin et al., "Bag of Tricks
+    Its size is (slots + classes) times ``width``, not words times classes. See Joulin et al., "Bag of Tricks
     for Efficient Text Classification", EACL 2017.
     """
-    words = learn_vocabulary(train, text_columns, vocabulary_size)
+    words = HashedWords()
+    slots = train.select(F.explode(words.input(model_text(*text_columns))).alias("slot")).distinct()
+    words = replace(words, tokens=np.sort(fetch(slots, 1 << words.bits, "the list of slots")["slot"].to_numpy()))
     parameters = {"embeddings": np.zeros((len(words.tokens), width), np.float32)}
     encoder = TokenAverage(tokenizer=words, text_columns=tuple(text_columns), parameters=parameters)
     return Classifier(encoder, new_head(classes, width, spread=1.0, seed=seed))
@@ -79,82 +88,157 @@ class Examples:
     """Checkpointed ``(features, label)`` rows, one partition per shard, each in random order."""
 
     rows: DataFrame
-    count: int
-    shards: int
 
     @classmethod
-    def of(cls, products: DataFrame, model: Classifier, seed: int = DEFAULT_SEED) -> "Examples":
-        """Shard the products whose category the model knows. The model must be able to encode all of them."""
-        known = _with_label(products, model)
-        count = known.count()
-        # Both the work per task and the number of changes to average grow with the square root of the rows.
-        shards = 2 ** math.ceil(math.log2(max(2.0, math.sqrt(count) / 50)))
+    def of(
+        cls, products: DataFrame, model: Classifier, settings: Training = Training(), keep: Sequence[str] = ()
+    ) -> "Examples":
+        """Shard the products whose category the model knows, with their columns ``keep``.
+
+        The model must be able to encode all of them.
+        """
         dealt = (
-            known.withColumn("_draw", random_order("shards", seed))
-            .repartition(shards, "_draw")
+            _with_label(products, model)
+            .withColumn("_draw", random_order("shards", settings.seed))
+            .repartition(settings.shards, "_draw")
             .sortWithinPartitions("_draw")
         )
-        return cls(checkpoint(_features_and_label(dealt, model)), count, shards)
+        rows = checkpoint(_features_and_label(dealt, model, keep))
+        require(not rows.isEmpty(), "there are no labeled products to train on")
+        return cls(rows)
 
-    @property
-    def batch_size(self) -> int:
-        """As large as leaves a shard about fifty steps per epoch; larger batches cost less per row."""
-        return int(np.clip(self.count / self.shards / 50, 64, 1024))
+    @cached_property
+    def shard_sizes(self) -> np.ndarray:
+        shards, sizes = np.array(self.rows.groupBy(F.spark_partition_id()).count().collect()).T
+        return np.bincount(shards, sizes).astype(np.int64)
 
 
-def example_rows(products: DataFrame, model: Classifier) -> DataFrame:
+def example_rows(products: DataFrame, model: Classifier, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of ``Examples``, neither sharded nor stored, for products that are only evaluated."""
-    return _features_and_label(_with_label(products, model), model)
+    return _features_and_label(_with_label(products, model), model, keep)
 
 
 def _with_label(products: DataFrame, model: Classifier) -> DataFrame:
     return products.drop("label").join(lookup(model_dictionary(products.sparkSession, model.head)), "cat_id")
 
 
-def _features_and_label(products: DataFrame, model: Classifier) -> DataFrame:
-    features = map_batches(model.encoder.features, model.encoder.input(), model.encoder.feature_type)
-    return products.select(features.alias("features"), "label")
+def _features_and_label(products: DataFrame, model: Classifier, keep: Sequence[str]) -> DataFrame:
+    encoder = model.encoder
+    features = map_batches(lambda inputs, own: own.features(inputs), encoder.input(), encoder.feature_type, encoder)
+    return products.select(features.alias("features"), "label", *keep)
+
+
+@dataclass(frozen=True)
+class _Watch:
+    """Numbers the batches of a run in the order in which shards that work side by side get to them."""
+
+    batches_per_shard: np.ndarray
+    epoch: int
+    every: int
+
+    def scores(self, descent: Descent, batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
+        """The class scores of this shard's batch number ``place``, if its step is one to log."""
+        before = self.batches_per_shard[: TaskContext.get().partitionId()]
+        batch_no = int(np.minimum(self.batches_per_shard, place).sum() + (before > place).sum())
+        step = self.epoch * int(self.batches_per_shard.sum()) + batch_no
+        if (step + 1) % self.every == 0:
+            numbers = {"batch_no": np.full(len(batch), batch_no), "step": np.full(len(batch), step)}
+            logits = from_matrix(descent.logits(batch["features"]))
+            yield pa.record_batch({"hash_id": batch["hash_id"], "label": batch["label"], "logits": logits, **numbers})
 
 
 def train_epoch(model: Classifier, examples: Examples, settings: Training, epoch: int) -> Classifier:
     """One pass over all examples, continuing from ``model``."""
-    require(examples.count > 0, "there are no labeled products to train on")
-    settings = replace(settings, batch_size=settings.batch_size or examples.batch_size)
-    blocks = Blocks.of(model.parameters, examples.shards)
-    changes = examples.rows.mapInArrow(partial(_train_shard, model, settings, epoch, blocks), CHANGES)
+    blocks = Blocks.of(model.trainable(settings.frozen), settings.shards)
+    changes = examples.rows.mapInArrow(partial(_train_shard, ship(model), settings, epoch, blocks, None), CHANGES)
     return model.with_parameters(blocks.apply(model.parameters, changes))
 
 
+def train_watched_epoch(
+    model: Classifier, examples: Examples, settings: Training, epoch: int, every: int
+) -> tuple[Classifier, DataFrame]:
+    """``train_epoch``, and the class scores that each ``every``-th batch of the run had just before its step.
+
+    The examples must have kept ``hash_id``. ``batch_no`` counts from 0 within the epoch, ``step`` across epochs.
+    """
+    blocks = Blocks.of(model.trainable(settings.frozen), settings.shards)
+    watch = _Watch(batches_per_shard(examples, settings), epoch, every)
+    train = partial(_train_shard, ship(model), settings, epoch, blocks, watch)
+    fields = to_arrow_schema(schema := StructType.fromDDL(f"{CHANGES}, {_BATCH_SCORES}"))
+
+    def changes_and_scores(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in train(shard):
+            own = dict(zip(batch.schema.names, batch.columns))
+            yield pa.record_batch([own.get(name, pa.nulls(len(batch))) for name in fields.names], schema=fields)
+
+    both = checkpoint(examples.rows.mapInArrow(changes_and_scores, schema))
+    changes = both.where("name IS NOT NULL").select(*StructType.fromDDL(CHANGES).names)
+    scores = both.where("name IS NULL").drop(*changes.columns)
+    return model.with_parameters(blocks.apply(model.parameters, changes)), scores
+
+
+def batches_per_shard(examples: Examples, settings: Training) -> np.ndarray:
+    return -(-examples.shard_sizes // settings.batch_size)
+
+
 def _train_shard(
-    start: Classifier, settings: Training, epoch: int, blocks: Blocks, shard: Iterator[pa.RecordBatch]
+    start: Shipped,
+    settings: Training,
+    epoch: int,
+    blocks: Blocks,
+    watch: _Watch | None,
+    shard: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     rng = np.random.default_rng([settings.seed, epoch])
-    descent = Descent(start, settings, rng)
-    for batch in shard:
-        shuffled = batch.take(rng.permutation(len(batch)))
-        features, labels = shuffled["features"], shuffled["label"].to_numpy()
-        for rows in slices(len(batch), settings.batch_size):
-            descent.step(features[rows], labels[rows])
-    for name, values in descent.values.items():
-        yield from blocks.cut(name, values - as_rows(start.parameters[name]), descent.squares[name] > 0)
+    descent = Descent(start.get(), settings, rng)
+    shuffled = (rows.take(rng.permutation(len(rows))) for rows in shard)
+    for place, batch in enumerate(_in_batches(shuffled, settings.batch_size)):
+        if watch:
+            yield from watch.scores(descent, batch, place)
+        descent.step(batch["features"], batch["label"].to_numpy())
+    for change in descent.changes():
+        yield from blocks.cut(*change)
+
+
+def _in_batches(parts: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``; only the last may be shorter."""
+    rest = None
+    for part in parts:
+        part = pa.concat_batches([rest, part]) if rest else part
+        whole = len(part) - len(part) % size
+        yield from (part[rows] for rows in slices(whole, size))
+        rest = part[whole:]
+    if rest:
+        yield rest
 
 
 def fit(model: Classifier, products: DataFrame, settings: Training = Training()) -> Classifier:
     """Train for ``settings.max_epochs`` epochs without validation."""
-    examples = Examples.of(products, model, settings.seed)
+    examples = Examples.of(products, model, settings)
     for epoch in range(settings.max_epochs):
         model = train_epoch(model, examples, settings, epoch)
     return model
 
 
+def with_logits(model: Classifier, examples: DataFrame) -> DataFrame:
+    """Example rows with their raw class scores in single precision, as ``logits``, instead of their features."""
+
+    def score(features: pa.Array, model: Classifier) -> pa.Array:
+        return from_matrix(model.head.logits(model.encoder.encode(features)).astype(np.float32))
+
+    logits = map_batches(score, F.col("features"), "array<float>", model)
+    return with_result(examples, "logits", logits).drop("features")
+
+
 def outcomes(model: Classifier, examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every example row as a pair of true and predicted category with its loss, as ``metrics.quality`` takes it."""
+    """The counted pairs of true and predicted category with their mean loss, as ``metrics.quality`` takes them."""
 
-    @F.arrow_udf("cat_id bigint, predicted_cat_id bigint, mean_loss double")
-    def outcome(features: pa.Array, labels: pa.Array) -> pa.Array:
-        truth = labels.to_numpy()
-        predicted, losses = model.head.outcomes(model.encoder.encode(features), truth)
-        return struct_of(cat_id=model.head.categories[truth], predicted_cat_id=predicted, mean_loss=losses)
+    def judge(rows: pa.StructArray, model: Classifier) -> pa.Array:
+        truth = rows.field("label").to_numpy()
+        predicted, losses = model.head.outcomes(model.encoder.encode(rows.field("features")), truth)
+        return struct_of(cat_id=model.head.categories[truth], predicted_cat_id=predicted, loss=losses)
 
-    scored = examples.withColumn("_outcome", outcome.asNondeterministic()("features", "label"))
-    return scored.selectExpr(*by, "_outcome.*", "1L AS row_count")
+    kind = "cat_id bigint, predicted_cat_id bigint, loss double"
+    judged = with_result(examples, "_outcome", map_batches(judge, F.struct("features", "label"), kind, model))
+    pairs = judged.select(*by, "_outcome.*").groupBy(*by, "cat_id", "predicted_cat_id")
+    return pairs.agg(*columns("count(*) AS row_count", "avg(loss) AS mean_loss"))

@@ -1,6 +1,7 @@
 """Reports on stored heads that share an encoder. Each scans and encodes the products once for all heads."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import columns
+from shelfmark.models.arrays import from_matrix, sizes
 from shelfmark.models.classifier import Classifier, Head
 from shelfmark.models.encoders import Encoder
 from shelfmark.operators.draws import random_order
-from shelfmark.operators.labels import class_counts, labeled
-from shelfmark.operators.lookups import lookup, settle
+from shelfmark.operators.encoding import map_batches, struct_of, with_result
+from shelfmark.operators.labels import class_counts, keep_categories, labeled
+from shelfmark.operators.lookups import lookup, settle, settled_rows
 from shelfmark.operators.metrics import QUALITY_METRICS, confusion_counts, grade, quality
 from shelfmark.operators.ranking import with_totals
 from shelfmark.operators.scoring import best_categories, model_dictionary, predict
@@ -24,9 +27,8 @@ def _model_classes(spark: SparkSession, heads: dict[str, Head]) -> DataFrame:
     """A settled table ``(model_name, model_no, cat_id)``; ``model_no`` is the head's place in ``heads``."""
     numbers = np.repeat(np.arange(len(heads), dtype=np.int32), [len(head.categories) for head in heads.values()])
     categories = np.concatenate([head.categories for head in heads.values()])
-    return spark.createDataFrame(
-        pa.table({"model_name": pa.array(list(heads)).take(numbers), "model_no": numbers, "cat_id": categories})
-    )
+    names = pa.array(list(heads)).take(numbers)
+    return settled_rows(spark, pa.table({"model_name": names, "model_no": numbers, "cat_id": categories}))
 
 
 def _eligible_rows(products: DataFrame, classes: DataFrame) -> DataFrame:
@@ -43,8 +45,7 @@ def _eligible_rows(products: DataFrame, classes: DataFrame) -> DataFrame:
 def _answers(products: DataFrame, encoder: Encoder, heads: dict[str, Head], classes: DataFrame) -> DataFrame:
     """One row per product and model that knows its category, with the model's ``predicted_cat_id``."""
     return (
-        labeled(products)
-        .withColumn("_best", best_categories(encoder, list(heads.values())))
+        with_result(labeled(products), "_best", best_categories(encoder, list(heads.values())))
         .join(lookup(classes), "cat_id")
         .withColumn("predicted_cat_id", F.expr("_best[model_no]"))
     )
@@ -94,7 +95,7 @@ def estimate_head_quality(
 
 def prediction_changes(products: DataFrame, encoder: Encoder, old: Head, new: Head, index: DataFrame) -> DataFrame:
     """How many products move between each two categories when ``new`` replaces ``old``, and how those relate."""
-    both = products.select(best_categories(encoder, [old, new]).alias("best"))
+    both = with_result(products, "best", best_categories(encoder, [old, new]))
     moves = confusion_counts(both.selectExpr("best[0] AS cat_id", "best[1] AS predicted_cat_id"))
     return grade(moves, index).selectExpr(
         "cat_id AS old_cat_id",
@@ -108,6 +109,47 @@ def prediction_changes(products: DataFrame, encoder: Encoder, old: Head, new: He
     )
 
 
+def compare_text_settings(
+    products: DataFrame, models: Sequence[Classifier], default: int, index: DataFrame
+) -> DataFrame:
+    """Tokens, changed predictions and quality of subword models that differ only in their text settings.
+
+    One row per model, over the products whose category it knows; ``changed_rows`` is against ``models[default]``.
+    """
+    spark = products.sparkSession
+    measures = ("predicted_cat_id", "truncated_rows", "total_tokens", "unknown_tokens")
+
+    def measure(texts: pa.Array, *models: Classifier) -> pa.Array:
+        found = np.empty((len(measures), len(texts), len(models)), np.int64)
+        for place, model in enumerate(models):
+            tokenizer = model.encoder.tokenizer
+            tokens = tokenizer.frame(pieces := tokenizer.pieces(texts))
+            best = model.head.best(model.encoder.encode(tokens))
+            found[..., place] = best, sizes(pieces) + 2 > sizes(tokens), sizes(tokens), tokenizer.count_unknown(tokens)
+        return struct_of(**dict(zip(measures, map(from_matrix, found))))
+
+    kind = ", ".join(f"{name} array<bigint>" for name in measures)
+    known = keep_categories(products, model_dictionary(spark, models[default].head))
+    measured = with_result(known, "_each", map_batches(measure, models[default].encoder.input(), kind, *models))
+    rows = measured.selectExpr("cat_id", "_each", f"explode(sequence(0, {len(models) - 1})) AS model_no").selectExpr(
+        "cat_id",
+        "model_no",
+        *(f"_each.{name}[model_no] AS {name}" for name in measures),
+        f"bigint(predicted_cat_id != _each.predicted_cat_id[{default}]) AS changed_rows",
+    )
+    counts = (*measures[1:], "changed_rows")
+    sums = [F.sum(name).alias(name) for name in counts]
+    pairs = rows.groupBy("model_no", "cat_id", "predicted_cat_id")
+    pairs = checkpoint(pairs.agg(F.count("*").alias("row_count"), *sums))
+    settings = [(n, each.encoder.tokenizer.max_length, each.encoder.tokenizer.uncased) for n, each in enumerate(models)]
+    report = spark.createDataFrame(settings, "model_no int, max_length int, uncased boolean")
+    report = report.join(pairs.groupBy("model_no").agg(*sums), "model_no", "left")
+    report = report.join(quality(grade(pairs, index), ["model_no"]), "model_no", "left")
+    return report.fillna(0, ["row_count", "hda_score", *counts]).selectExpr(
+        "max_length", "uncased", "row_count AS evaluated_rows", *counts, "accuracy", "f1_score", "hda_score"
+    )
+
+
 def category_mix(products: DataFrame, training_products: DataFrame, model: Classifier) -> DataFrame:
     """Each category's share of the predictions for ``products``, beside its share of the training labels."""
     mentions = (

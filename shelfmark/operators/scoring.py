@@ -1,6 +1,6 @@
 """Applying classifiers to products.
 
-A model goes to the tasks as a few arrays, and each Arrow batch is scored by matrix products and at once reduced
+A model is broadcast as a few arrays, and each Arrow batch is scored by matrix products and at once reduced
 to its answer. There is no shuffle, and no table of products times classes ever exists.
 """
 
@@ -13,7 +13,8 @@ from shelfmark.functions.predictions import prediction_columns, prediction_names
 from shelfmark.models.arrays import from_matrix
 from shelfmark.models.classifier import Classifier, Head
 from shelfmark.models.encoders import Encoder
-from shelfmark.operators.encoding import map_batches, struct_of
+from shelfmark.operators.encoding import map_batches, struct_of, with_result
+from shelfmark.operators.lookups import settled_rows
 
 _CANDIDATES = "categories array<bigint>, confidences array<double>"
 
@@ -21,26 +22,27 @@ _CANDIDATES = "categories array<bigint>, confidences array<double>"
 def model_dictionary(spark: SparkSession, head: Head) -> DataFrame:
     """The head's label dictionary as a settled table ``(cat_id, label)``."""
     labels = np.arange(len(head.categories), dtype=np.int32)
-    return spark.createDataFrame(pa.table({"cat_id": head.categories, "label": labels}))
+    return settled_rows(spark, pa.table({"cat_id": head.categories, "label": labels}))
 
 
 def linear_logits(model: Classifier) -> Column:
     """The raw score of every class, in label order; null for a product that the model cannot encode."""
     return map_batches(
-        lambda inputs: from_matrix(model.head.logits(model.encoder.vectors(inputs))),
+        lambda inputs, model: from_matrix(model.head.logits(model.encoder.vectors(inputs))),
         model.encoder.input(),
         "array<double>",
+        model,
     )
 
 
 def best_categories(encoder: Encoder, heads: list[Head]) -> Column:
     """An array with each head's likeliest category. Products are encoded once for all heads."""
 
-    def choose(inputs: pa.Array) -> pa.Array:
+    def choose(inputs: pa.Array, encoder: Encoder, *heads: Head) -> pa.Array:
         vectors = encoder.vectors(inputs)
         return from_matrix(np.column_stack([head.best(vectors) for head in heads]))
 
-    return map_batches(choose, encoder.input(), "array<bigint>")
+    return map_batches(choose, encoder.input(), "array<bigint>", encoder, *heads)
 
 
 def best_category(model: Classifier) -> Column:
@@ -56,26 +58,26 @@ def predict(products: DataFrame, model: Classifier, k: int = 3, only: Column | N
     Earlier predictions in ``products`` are replaced.
     """
 
-    def rank(inputs: pa.Array) -> pa.Array:
+    def rank(inputs: pa.Array, model: Classifier) -> pa.Array:
         categories, confidences = model.head.top(model.encoder.vectors(inputs), k)
         return struct_of(categories=from_matrix(categories), confidences=from_matrix(confidences))
 
     inputs = model.encoder.input() if only is None else F.when(only, model.encoder.input())
-    top = map_batches(rank, inputs, _CANDIDATES)
+    top = map_batches(rank, inputs, _CANDIDATES, model)
     ranks = prediction_columns("get(_top.categories, {rank})", "get(_top.confidences, {rank})", k)
-    return products.withColumn("_top", top).drop(*prediction_names(k)).selectExpr("* EXCEPT (_top)", *ranks)
+    return with_result(products, "_top", top).drop(*prediction_names(k)).selectExpr("* EXCEPT (_top)", *ranks)
 
 
 def predict_with_each(products: DataFrame, encoder: Encoder, heads: dict[str, Head]) -> DataFrame:
     """One row per product and head, with ``model_name``, ``predicted_label`` and ``prediction_confidence``."""
 
-    def choose(inputs: pa.Array) -> pa.Array:
+    def choose(inputs: pa.Array, encoder: Encoder, *heads: Head) -> pa.Array:
         vectors = encoder.vectors(inputs)
-        categories, confidences = map(np.hstack, zip(*(head.top(vectors, 1) for head in heads.values())))
+        categories, confidences = map(np.hstack, zip(*(head.top(vectors, 1) for head in heads)))
         return struct_of(categories=from_matrix(categories), confidences=from_matrix(confidences))
 
     return (
-        products.withColumn("_best", map_batches(choose, encoder.input(), _CANDIDATES))
+        with_result(products, "_best", map_batches(choose, encoder.input(), _CANDIDATES, encoder, *heads.values()))
         .select("*", F.posexplode(F.lit(list(heads))).alias("_model", "model_name"))
         .selectExpr(
             "* EXCEPT (_best, _model)", *prediction_columns("_best.categories[_model]", "_best.confidences[_model]", 1)

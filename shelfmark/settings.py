@@ -2,8 +2,8 @@
 
 import json
 import tomllib
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from pathlib import Path
 from typing import NamedTuple
 
@@ -57,9 +57,10 @@ class Training:
 
     Attributes:
         max_epochs: most passes over the training rows.
-        batch_size: rows per gradient step; None lets it grow with the shards.
+        shards: the tasks that train side by side and whose changes are averaged; raise it with the cluster.
+        batch_size: rows per gradient step.
         dropout: share of the encoder's outputs that is zeroed in each step.
-        frozen: prefixes of the parameter names that stay as they are.
+        frozen: prefixes of the parameter names that stay as they are; each must match one.
         monitor, mode: the metric that picks the best epoch, and whether its 'max' or 'min' is best.
         patience: training stops after this many epochs in a row without a new best.
         plateau_patience, plateau_factor: the learning rate is multiplied by the factor whenever
@@ -68,7 +69,8 @@ class Training:
 
     max_epochs: int = 10
     learning_rate: float = 0.2
-    batch_size: int | None = None
+    shards: int = 8
+    batch_size: int = 64
     dropout: float = 0.1
     frozen: tuple[str, ...] = ()
     monitor: str = "val_f1"
@@ -82,14 +84,36 @@ class Training:
         direction(self.mode)
         require(self.max_epochs >= 1 and self.patience >= 1, "max_epochs and patience must be at least 1")
         require(self.learning_rate > 0, "learning_rate must be positive")
-        require(self.batch_size is None or self.batch_size >= 1, "batch_size must be at least 1")
+        require(self.shards >= 1 and self.batch_size >= 1, "shards and batch_size must be at least 1")
         require(0 <= self.dropout < 1, "dropout must be at least 0 and below 1")
         require(not isinstance(self.frozen, str), "frozen must be a list of name prefixes")
 
 
+@dataclass(frozen=True)
+class Tracking:
+    """What a training run records. None of it changes the weights.
+
+    Attributes:
+        log_every: log the metrics of one batch in so many, and dump the raw class scores of those batches and of
+            the validation and test products. None logs only a summary of each epoch.
+        keep_best: keep only so many best checkpoints, and the last. None keeps all.
+        tags: free-form labels of the run.
+    """
+
+    log_every: int | None = None
+    keep_best: int | None = None
+    tags: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        require(self.log_every is None or self.log_every >= 1, "log_every must be at least 1")
+        require(self.keep_best is None or self.keep_best >= 1, "keep_best must be at least 1")
+        require(isinstance(self.tags, Mapping), "tags must map names to values")
+
+
 class Settings(NamedTuple):
     preparation: Preparation
     training: Training
+    tracking: Tracking
 
 
 def read_settings(config: str | None = None, overrides: Sequence[str] = ()) -> Settings:
@@ -110,6 +134,6 @@ def read_settings(config: str | None = None, overrides: Sequence[str] = ()) -> S
     unknown = sections.keys() - set(Settings._fields)
     require(not unknown, f"unknown sections of settings: {', '.join(sorted(unknown))}")
     try:
-        return Settings(Preparation(**sections.get("preparation", {})), Training(**sections.get("training", {})))
+        return Settings(*(kind(**sections.get(name, {})) for name, kind in Settings.__annotations__.items()))
     except TypeError as error:
         raise ValueError(f"a setting is unknown or has the wrong type: {error}") from error

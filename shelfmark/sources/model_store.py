@@ -1,6 +1,6 @@
 """Models on storage: self-contained model folders, and the shared vocabulary and head tables of a data folder."""
 
-from dataclasses import fields
+from dataclasses import fields, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 from shelfmark.models.arrays import from_matrix, to_matrix
 from shelfmark.models.classifier import Classifier, Head
 from shelfmark.models.encoders import CachedVectors, TextEncoder, TokenAverage
-from shelfmark.models.tokenizers import MAX_TOKENS, WordPieces, Words
+from shelfmark.models.tokenizers import MAX_TOKENS, HashedWords, WordPieces, Words
 from shelfmark.models.transformer import Transformer
 from shelfmark.settings import require
 from shelfmark.sources import storage
 from shelfmark.sources.tables import fetch, load
-from shelfmark.sources.versions import Versions
+from shelfmark.sources.versions import Version, Versions
 
 MAX_MODEL_ROWS = 1_000_000
 
-_MANIFEST = "model.json"
+_MANIFEST, _PROMOTION = "model.json", "promotion.json"
 _STORED_APART = ("parameters", "tokenizer", "tokens", "graph")
 _ENCODERS = {encoder.kind: encoder for encoder in (CachedVectors, TokenAverage, Transformer)}
-_TOKENIZERS = {tokenizer.kind: tokenizer for tokenizer in (WordPieces, Words)}
+_TOKENIZERS = {tokenizer.kind: tokenizer for tokenizer in (HashedWords, WordPieces, Words)}
 
 
 class Vocabulary(NamedTuple):
@@ -68,6 +68,17 @@ def on_cached_vectors(head: Head) -> Classifier:
     return Classifier(CachedVectors(width=head.weights.shape[1]), head)
 
 
+def with_text_settings(model: Classifier, max_length: int | None = None, uncased: bool | None = None) -> Classifier:
+    """A subword model with another token limit or case handling. What is not given stays as it is."""
+    given = {"max_length": max_length, "uncased": uncased}
+    changes = {name: value for name, value in given.items() if value is not None}
+    if not changes:
+        return model
+    tokenizer = getattr(model.encoder, "tokenizer", None)
+    require(isinstance(tokenizer, WordPieces), "only subword models have a token limit and a case setting")
+    return replace(model, encoder=replace(model.encoder, tokenizer=replace(tokenizer, **changes)))
+
+
 def _settings(part: object) -> dict:
     plain = (field.name for field in fields(part) if field.name not in _STORED_APART)
     return {"kind": part.kind, **{name: getattr(part, name) for name in plain}}
@@ -92,7 +103,7 @@ def save_model(spark: SparkSession, model: Classifier, folder: str, notes: dict
     }
     if isinstance(encoder, TextEncoder):
         manifest["tokenizer"] = _settings(encoder.tokenizer)
-        tables["vocabulary"] = {"token": pa.array(encoder.tokenizer.tokens, pa.string())}
+        tables["vocabulary"] = {"token": pa.array(encoder.tokenizer.tokens, encoder.tokenizer.token_type)}
         tables["encoder"] = {
             "name": list(encoder.parameters),
             "type": [values.dtype.str for values in encoder.parameters.values()],
@@ -118,8 +129,34 @@ def read_notes(spark: SparkSession, folder: str) -> dict:
     return storage.read_json(spark, f"{folder}/{_MANIFEST}")["notes"]
 
 
+def promote(spark: SparkSession, registry: str, number: int) -> None:
+    """Make a complete version the registry's production model. Every promotion stays on record."""
+    require(number in Versions(spark, registry).complete(after=number - 1), f"{registry} has no version {number}")
+    with _promotions(spark, registry).new() as folder:
+        storage.write_json(spark, f"{folder}/{_PROMOTION}", {"version": number})
+
+
+def promoted_versions(spark: SparkSession, registry: str) -> list[int]:
+    """The numbers of the versions that have been in production, in that order."""
+    records = _promotions(spark, registry).complete().values()
+    return [storage.read_json(spark, f"{folder}/{_PROMOTION}")["version"] for folder in records]
+
+
+def production_version(spark: SparkSession, registry: str) -> Version:
+    """The version that was last promoted or, in a registry without promotions, the latest."""
+    promoted = promoted_versions(spark, registry)
+    version = Versions(spark, registry).newest(*promoted[-1:])
+    if version is None:
+        raise FileNotFoundError(f"{registry} holds no complete version")
+    return version
+
+
+def _promotions(spark: SparkSession, registry: str) -> Versions:
+    return Versions(spark, f"{registry}/production")
+
+
 def load_model(spark: SparkSession, path: str, name: str | None = None) -> Classifier:
-    """Load a saved model, or the latest version if ``path`` is a registry.
+    """Load a saved model, or the ``production_version`` if ``path`` is a registry.
 
     With a ``name``, ``path`` is a data folder, and the model is that head on top of the folder's text encoder.
     """
@@ -127,7 +164,7 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Class
         head = read_head(load(spark, path, "classifier_heads"), name)
         return Classifier(read_vocabulary(load(spark, path, "encoder_vocab")).encoder, head)
 
-    folder = path if storage.exists(spark, f"{path}/{_MANIFEST}") else Versions(spark, path).latest()
+    folder = path if storage.exists(spark, f"{path}/{_MANIFEST}") else production_version(spark, path).folder
     manifest = storage.read_json(spark, f"{folder}/{_MANIFEST}")
     encoder = {key: tuple(value) if isinstance(value, list) else value for key, value in manifest["encoder"].items()}
     if tokenizer := manifest.get("tokenizer"):

@@ -11,13 +11,21 @@ from shelfmark.settings import require
 from shelfmark.sources import storage
 from shelfmark.sources.tables import MAX_MODEL_BYTES
 
+_CONFIG = "tokenizer_config.json"
+
 # The pooler's tensors in a BERT checkpoint.
 _POOLER = {"pooler.weights": "pooler.dense.weight", "pooler.bias": "pooler.dense.bias"}
 _NUMBER_TYPES = {"F16": "<f2", "F32": "<f4", "F64": "<f8"}
 
 
-def load_transformer(spark: SparkSession, folder: str, max_length: int = MAX_TOKENS) -> Transformer:
-    """Load ``model.onnx``, the case-sensitive ``vocab.txt``, and the pooler from ``model.safetensors``."""
+def load_transformer(
+    spark: SparkSession, folder: str, max_length: int = MAX_TOKENS, uncased: bool | None = None
+) -> Transformer:
+    """Load ``model.onnx``, ``vocab.txt``, and the pooler from ``model.safetensors``.
+
+    Unless ``uncased`` is given, ``tokenizer_config.json`` says whether the model is. Without that file, only a
+    vocabulary that has capitals is taken to be cased, and any other is refused.
+    """
 
     def read(name: str) -> bytes:
         path = f"{folder}/{name}"
@@ -25,9 +33,21 @@ def load_transformer(spark: SparkSession, folder: str, max_length: int = MAX_TOK
         return storage.read_bytes(spark, path)
 
     tokens = read("vocab.txt").decode().replace("\r\n", "\n").removesuffix("\n").split("\n")
+    config = json.loads(read(_CONFIG)) if storage.exists(spark, f"{folder}/{_CONFIG}") else {}
+    longest = config.get("model_max_length", max_length)
+    require(max_length <= longest, f"the model takes at most {longest} tokens")
+    tokenizer = WordPieces(tokens, max_length, _is_uncased(config, tokens) if uncased is None else uncased)
     weights = read("model.safetensors")
     parameters = {name: _tensor(weights, suffix) for name, suffix in _POOLER.items()}
-    return Transformer(tokenizer=WordPieces(tokens, max_length), graph=read("model.onnx"), parameters=parameters)
+    return Transformer(tokenizer=tokenizer, graph=read("model.onnx"), parameters=parameters)
+
+
+def _is_uncased(config: dict, tokens: list[str]) -> bool:
+    has_capitals = any(token != token.lower() for token in tokens if not token.startswith("["))
+    require("do_lower_case" in config or has_capitals, f"the vocabulary looks uncased, but no {_CONFIG} confirms it")
+    uncased = config.get("do_lower_case", False)
+    require(config.get("strip_accents") in (None, uncased), "lower case and stripped accents only come together")
+    return uncased
 
 
 def _tensor(content: bytes, suffix: str) -> np.ndarray:

@@ -1,17 +1,24 @@
 """The building blocks that keep large or skewed inputs spread over many tasks."""
 
+import os
 import random
 import re
+import uuid
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.operators import lookups
+from shelfmark.operators.encoding import map_batches
 from shelfmark.operators.joins import tiled_join
 from shelfmark.operators.ranking import with_running_sums, with_totals
-from shelfmark.queries import evaluation, products, runs, scoring
-from shelfmark.sources.tables import fetch
+from shelfmark.operators.scoring import predict
+from shelfmark.operators.shipping import ship
+from shelfmark.queries import evaluation, inputs, products, runs, scoring
+from shelfmark.sources.bounded import rows_within
+from shelfmark.sources.tables import fetch, load
 from shelfmark.streaming.runner import session_settings, thin_repeats
 from tests.support import assert_rows, rows, table
 
@@ -37,6 +44,34 @@ def test_model_tables_beyond_the_bound_are_refused(spark):
         fetch(spark.range(6), 5, "the vocabulary")
 
 
+@pytest.mark.parametrize("wide", ["text", "array(text)", "struct(id, array(binary(text)))", "map(id, text)"])
+def test_wide_rows_are_measured_before_they_are_fetched(spark, monkeypatch, wide):
+    values = spark.range(10).selectExpr("id", "repeat('x', 1000 * int(id)) AS text").selectExpr("id", f"{wide} AS wide")
+    fetched, to_arrow = [], type(values).toArrow
+    monkeypatch.setattr(type(values), "toArrow", lambda frame: fetched.append(to_arrow(frame)) or fetched[-1])
+    assert rows_within(values, max_rows=10, max_bytes=20_000) is None
+    assert sum(part.nbytes for part in fetched) < 20_000
+    assert rows_within(values, max_rows=100, max_bytes=50_000).to_pylist() == to_arrow(values).to_pylist()
+
+
+def test_input_filters_reach_the_scan_and_result_filters_do_not_repeat_the_model(spark, data_dir):
+    scored = predict(load(spark, data_dir, "holdout_products"), inputs.title_model(spark, data_dir))
+    plan = plan_of(scored.where("cat_id = 5 AND prediction_confidence > 0.5"))
+    assert re.search(r"PushedFilters: \[.*EqualTo\(cat_id,5\)", plan) and plan.count("ArrowEvalPython") == 1
+
+
+def test_a_model_is_broadcast_once_and_built_once_per_worker(spark, data_dir):
+    def identify(values, model):
+        mark = vars(model).setdefault("mark", uuid.uuid4().hex)
+        return pa.array([{"worker": os.getpid(), "copy": mark}] * len(values))
+
+    model = inputs.vector_model(spark, data_dir)
+    assert ship(model) is ship(model)
+    marks = map_batches(identify, F.col("id"), "worker bigint, copy string", model)
+    copies = rows(spark.range(0, 60, 1, 60).select(marks.alias("mark")).select("mark.*").distinct())
+    assert len(copies) == len(dict(copies)) < 60
+
+
 def test_running_sums_carry_over_from_range_to_range(spark):
     rng = random.Random(3)
     values = [(rng.choice(["hot"] * 8 + ["cold", None]), place, rng.randrange(9)) for place in range(2000)]
