@@ -5,14 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.models.encoders import TextEncoder
 from shelfmark.operators.labels import category_coverage, keep_known_categories
 from shelfmark.operators.metrics import confusion_counts, evaluate, quality
 from shelfmark.operators.products import has_labels
 from shelfmark.operators.scoring import model_dictionary, predict
 from shelfmark.operators.taxonomy import index_tree
 from shelfmark.sources import storage
-from shelfmark.sources.csv_files import write_csv
-from shelfmark.sources.model_store import load_model
+from shelfmark.sources.csv_files import publish_csv
+from shelfmark.sources.model_store import load_model, with_text_settings
 from shelfmark.sources.tables import read_category_tree, read_products
 from shelfmark.sources.versions import Versions, write_table
 
@@ -38,19 +39,25 @@ def run_inference(
     top_k: int = 3,
     compute_metrics: bool = True,
     export_csv: bool = True,
+    max_length: int | None = None,
+    uncased: bool | None = None,
 ) -> Inference:
-    """Score a product file, labeled or not, and publish the results as a new version of ``output``.
+    """Score a file of titles or of cached vectors, labeled or not, and publish a new version of ``output``.
 
-    ``model_path`` and ``model_name`` are those of ``load_model``. The version holds ``predictions.parquet`` and
-    ``predictions.csv``, with every input column and the prediction columns, and ``report.json``.
+    ``model_path`` and ``model_name`` are those of ``load_model``; the file needs only the columns that this model
+    reads. ``max_length`` and ``uncased`` override a subword model's own text settings.
 
-    If the file has labels, products of categories that the model does not know are dropped, and the report
-    counts them and gives the quality metrics; the tree-aware ones need ``tree_path``.
+    The version holds ``predictions.parquet``, with every input column and the prediction columns, and
+    ``report.json``. The folder ``predictions.csv`` directly under ``output`` always holds just the latest export.
+
+    The report counts the ``unusable_rows``, which the model cannot encode and whose predictions are null. If the
+    file has labels, products of categories that the model does not know are dropped, and the report counts them
+    and gives the quality metrics; the tree-aware ones need ``tree_path``.
     """
-    products = read_products(spark, products_path)
+    model = with_text_settings(load_model(spark, model_path, model_name), max_length, uncased)
+    products = read_products(spark, products_path, model.encoder.input_columns)
     measured = compute_metrics and has_labels(products)
     index = index_tree(read_category_tree(spark, tree_path)) if measured and tree_path else None
-    model = load_model(spark, model_path, model_name)
     report = {"products_path": products_path, "model_path": model_path, "model_name": model_name}
 
     if has_labels(products):
@@ -60,12 +67,14 @@ def run_inference(
 
     with Versions(spark, output).new() as folder:
         predictions = write_table(predict(products, model, top_k), f"{folder}/predictions.parquet")
-        if export_csv:
-            write_csv(predictions, f"{folder}/predictions.csv")
+        reads_text = isinstance(model.encoder, TextEncoder)
+        report["unusable_rows"] = 0 if reads_text else predictions.where("predicted_label IS NULL").count()
         if measured:
             answers = predictions.selectExpr("cat_id", "predicted_label AS predicted_cat_id")
             metrics = quality(confusion_counts(answers)) if index is None else evaluate(answers, index)
             report["metrics"] = metrics.first().asDict()
         storage.write_json(spark, f"{folder}/report.json", report)
+        if export_csv:
+            publish_csv(predictions, f"{output}/predictions.csv")
     log.info("published %s: %s", folder, report)
     return Inference(folder, predictions, report)

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """CSV if the path ends in ``.csv``, else Parquet."""
-    return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    return read_csv(spark, path, keep_empty=True) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 def stage_datasets(

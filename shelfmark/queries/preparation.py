@@ -1,7 +1,5 @@
 """Labels, samples and splits of the training file."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ from shelfmark.sources.storage import scratch_folder
 from shelfmark.sources.tables import load, table_path
 from shelfmark.sources.versions import publish_table
 
-log = logging.getLogger(__name__)
-
 
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each training category a dense class index, and store that dictionary."""
@@ -56,12 +52,10 @@ def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout products that are unlabeled or have a category seen in training."""
+    """The holdout products that are unlabeled or have a category seen in training; the counts are stored."""
     holdout = load(spark, data_dir, "holdout_products")
-    known = settle(labels.categories(load(spark, data_dir, "labeled_products")))
-    coverage = labels.category_coverage(holdout, known).first()
-    log.info("keeping %d of %d products", coverage.kept_rows, coverage.input_rows)
-    return labels.keep_known_categories(holdout, known)
+    known = labels.categories(load(spark, data_dir, "labeled_products"))
+    return preparation.filter_known_categories(holdout, known, scratch_folder(spark, "known-categories"))
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:

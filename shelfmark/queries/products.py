@@ -6,7 +6,7 @@ from shelfmark.functions import text
 from shelfmark.operators import encoding, products
 from shelfmark.plans import staging
 from shelfmark.queries.inputs import LIVE_DEPLOYMENT, PRODUCT_TABLES, vocabulary
-from shelfmark.sources.csv_files import publish_csv, read_latest_csv
+from shelfmark.sources.csv_files import publish_csv, read_csv
 from shelfmark.sources.storage import scratch_folder
 from shelfmark.sources.tables import load, read_products, read_training_products, table_path
 
@@ -40,9 +40,7 @@ def write_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = products.with_latest_prediction(
         load(spark, data_dir, "holdout_products"), load(spark, data_dir, "prediction_log"), LIVE_DEPLOYMENT
     )
-    export = scratch_folder(spark, "export")
-    publish_csv(rows, export)
-    return read_latest_csv(spark, export, rows.schema)
+    return read_csv(spark, publish_csv(rows, f"{scratch_folder(spark, 'export')}/predictions.csv"), rows.schema)
 
 
 def model_text(spark: SparkSession, data_dir: str) -> DataFrame:

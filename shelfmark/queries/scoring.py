@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.models.classifier import Classifier
 from shelfmark.models.encoders import CachedVectors
+from shelfmark.models.tokenizers import MAX_TOKENS
 from shelfmark.operators import decoding, model_comparison, scoring
 from shelfmark.plans import rescoring
 from shelfmark.plans.inference import run_inference
 from shelfmark.queries import inputs
+from shelfmark.sources.model_store import load_model, publish_model, with_text_settings
 from shelfmark.sources.storage import scratch_folder
 from shelfmark.sources.tables import load, table_path
+from shelfmark.sources.versions import publish_table
 
 
 def _infer(spark: SparkSession, data_dir: str, products: str) -> DataFrame:
@@ -79,6 +82,16 @@ def predicted_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_text_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the current model under three token limits, cased and uncased, and measure each on the holdout file."""
+    settings = [(max_length, uncased) for max_length in (16, MAX_TOKENS, 512) for uncased in (False, True)]
+    model, registry = inputs.title_model(spark, data_dir), scratch_folder(spark, "models")
+    stored = [load_model(spark, publish_model(spark, with_text_settings(model, *each), registry)) for each in settings]
+    holdout, index = load(spark, data_dir, "holdout_products"), inputs.tree_index(spark, data_dir)
+    summary = model_comparison.compare_text_settings(holdout, stored, settings.index((MAX_TOKENS, False)), index)
+    return publish_table(summary, scratch_folder(spark, "text-settings"))
+
+
 def rescore_changed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store predictions for the holdout products, then bring them up to date with the feed."""
     model, table = inputs.title_model(spark, data_dir), scratch_folder(spark, "predictions")

@@ -1,12 +1,16 @@
 """CSV as RFC 4180 describes it, which Spark's defaults are not: they trim text and escape with backslashes."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.functions.sql import quoted
-from shelfmark.sources.versions import Versions
+from shelfmark.sources import storage
 
+_EXPORT_MARKER = "_EXPORT"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -30,18 +34,31 @@ def write_csv(table: DataFrame, path: str) -> None:
     table.withColumns(cells).write.options(**_DIALECT).csv(path, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV with a header; fields may span lines. Empty fields are null, and without a schema all are text."""
-    return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, mode="FAILFAST")
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, keep_empty: bool = False
+) -> DataFrame:
+    """Read CSV with a header; fields may span lines, and without a schema all are text.
 
+    Empty fields are null. With ``keep_empty``, one written as ``""`` is empty text instead.
+    """
+    # Spark takes a quoted empty field for null unless null is given another spelling, here one that never occurs.
+    null = uuid.uuid4().hex if keep_empty else ""
+    return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, mode="FAILFAST", nullValue=null)
 
-def publish_csv(table: DataFrame, root: str) -> str:
-    """Export ``table`` under ``root`` and return its folder. Once complete, it replaces the earlier export."""
-    with Versions(table.sparkSession, root).new() as folder:
-        write_csv(table, folder)
-    return folder
 
+def publish_csv(table: DataFrame, path: str) -> str:
+    """Export ``table`` so that the folder ``path`` holds just these CSV files, for any reader; return ``path``.
 
-def read_latest_csv(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame:
-    """The current export under ``root``."""
-    return read_csv(spark, Versions(spark, root).latest(), schema)
+    The files are written beside it and swapped in once complete. An earlier export is kept under
+    ``<path>.history``. A folder that holds anything else is refused.
+    """
+    spark, path = table.sparkSession, path.rstrip("/")
+    if any(storage.glob(spark, f"{path}/*")) and not storage.exists(spark, f"{path}/{_EXPORT_MARKER}"):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
+    attempt = f"{path}.history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    write_csv(table, f"{attempt}-pending")
+    storage.write_bytes(spark, f"{attempt}-pending/{_EXPORT_MARKER}", b"")
+    if storage.exists(spark, path):
+        storage.rename(spark, path, f"{attempt}-replaced")
+    storage.rename(spark, f"{attempt}-pending", path)
+    return path

@@ -1,4 +1,4 @@
-"""Listings and small files on any file system Spark can reach. Only ``temporary_folder`` deletes: its own."""
+"""Listings and small files on any file system Spark can reach. Only an ``OwnFolder`` is ever deleted."""
 
 import json
 import tempfile
@@ -105,16 +105,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+class OwnFolder:
+    """A folder that did not exist before this object made it, and which it alone may therefore remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if exists(spark, path):
+            raise FileExistsError(path)
+        self.path = path
+        self._file_system, self._location = _resolve(spark, path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder inside the shared one, and remove it when the block ends."""
-    folder = scratch_folder(spark, purpose)
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
+    folder = OwnFolder(spark, scratch_folder(spark, purpose))
     try:
-        yield folder
+        yield folder.path
     finally:
-        file_system.delete(location, True)
+        folder.remove()
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
