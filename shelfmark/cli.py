@@ -13,13 +13,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark import queries
+from shelfmark.models.tokenizers import MAX_TOKENS
 from shelfmark.operators.releases import accepted_lines
 from shelfmark.operators.scoring import model_dictionary
 from shelfmark.operators.taxonomy import index_tree
-from shelfmark.plans import embedding, evaluation, inference, preparation, releases, staging, training
+from shelfmark.plans import embedding, evaluation, inference, preparation, promotion, releases, staging, training
 from shelfmark.session import build_session
 from shelfmark.settings import Settings, read_settings, require
-from shelfmark.sources import schemas
+from shelfmark.sources import model_store, schemas
 from shelfmark.sources.model_store import load_model
 from shelfmark.sources.pretrained import load_transformer
 from shelfmark.sources.tables import read_category_tree, read_training_products
@@ -57,6 +58,7 @@ def train(
     registry: str | None = None,
     experiment: str | None = None,
     transformer: str | None = None,
+    max_length: int = MAX_TOKENS,
     with_attributes: bool = False,
 ) -> None:
     """Train a classifier with early stopping, test its best epoch and publish it. A stopped run resumes."""
@@ -68,9 +70,10 @@ def train(
         settings.preparation,
         settings.training,
         text_columns=("source_name", "attributes") if with_attributes else ("source_name",),
-        encoder=load_transformer(spark, transformer) if transformer else None,
+        encoder=load_transformer(spark, transformer, max_length) if transformer else None,
         registry=registry,
         experiment=experiment,
+        tracking=settings.tracking,
     )
     _print({"model": trained.model_folder, "best_epoch": trained.best_epoch, **trained.test_metrics})
 
@@ -85,15 +88,35 @@ def infer(
     top_k: int = 3,
     no_metrics: bool = False,
     no_csv: bool = False,
+    max_length: int | None = None,
+    uncased: bool | None = None,
 ) -> None:
-    """Predict the likeliest categories of a product file, and evaluate them if it has labels."""
-    done = inference.run_inference(spark, products, model, output, model_name, tree, top_k, not no_metrics, not no_csv)
+    """Predict the likeliest categories of a file of titles or cached vectors, and evaluate them if it has labels."""
+    options = top_k, not no_metrics, not no_csv, max_length, uncased
+    done = inference.run_inference(spark, products, model, output, model_name, tree, *options)
     _print({"folder": done.folder, **done.report})
 
 
-def embed(spark: SparkSession, products: list[str], transformer: str, output: str) -> None:
+def retrain(
+    spark: SparkSession, products: str, holdout: str, tree: str, registry: str, cycle: str, settings: Settings
+) -> None:
+    """Train a candidate, and put it into production if it has the higher F1. A stopped cycle resumes."""
+    tables = read_training_products(spark, products), read_training_products(spark, holdout)
+    index = index_tree(read_category_tree(spark, tree))
+    _print(promotion.retrain_and_promote(*tables, index, registry, cycle, settings.training).report)
+
+
+def promote(spark: SparkSession, registry: str, version: int) -> None:
+    """Make a published version the production model, for example to roll back."""
+    model_store.promote(spark, registry, version)
+
+
+def embed(
+    spark: SparkSession, products: list[str], transformer: str, output: str, max_length: int = MAX_TOKENS
+) -> None:
     """Store a pretrained transformer's pooled vector for every product."""
-    embedding.embed_products(spark, {path: path for path in products}, load_transformer(spark, transformer), output)
+    encoder = load_transformer(spark, transformer, max_length)
+    embedding.embed_products(spark, {path: path for path in products}, encoder, output)
 
 
 def hda(spark: SparkSession, predictions: str, tree: str, output: str) -> None:
@@ -178,7 +201,7 @@ def follow_runs(spark: SparkSession, log: str, output: str, patience: int = 3, e
 
 
 COMMANDS = (
-    *(stage, prepare, export_batches, train, infer, embed, hda, release, query),
+    *(stage, prepare, export_batches, train, infer, retrain, promote, embed, hda, release, query),
     *(follow_scores, follow_catalog, follow_capped_set, follow_quality, follow_unseen, follow_feedback, follow_runs),
 )
 
@@ -213,14 +236,16 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
     if kind is Settings:
-        command.add_argument("--config", help="a TOML file with the tables [preparation] and [training]")
+        command.add_argument("--config", help="a TOML file with the tables [preparation], [training] and [tracking]")
         command.add_argument("overrides", nargs="*", metavar="SECTION.NAME=VALUE", help="as in training.patience=5")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
-    elif parameter.default is parameter.empty:
-        command.add_argument(flag, required=True, nargs="+" if kind == list[str] else None)
+    elif kind == bool | None:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction)
     else:
-        command.add_argument(flag, type=int if kind is int else str, default=parameter.default)
+        parse, nargs = int if kind in (int, int | None) else str, "+" if kind == list[str] else None
+        required = parameter.default is parameter.empty
+        command.add_argument(flag, type=parse, nargs=nargs, required=required, default=parameter.default)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -1,5 +1,7 @@
 """Fitting classifiers on the training file. Holdout products never influence a model's weights."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ from shelfmark.operators import fitting
 from shelfmark.operators.labels import encode_labels, keep_categories, labeled
 from shelfmark.operators.lookups import lookup
 from shelfmark.operators.scoring import best_categories, best_category, model_dictionary, predict
-from shelfmark.plans import training
+from shelfmark.plans import promotion, training
 from shelfmark.plans.inference import run_inference
+from shelfmark.plans.recording import examine_run
 from shelfmark.plans.sweep import sweep_preparations
-from shelfmark.queries import inputs
-from shelfmark.settings import Preparation, Training
-from shelfmark.sources.model_store import publish_model
+from shelfmark.queries import inputs, streams
+from shelfmark.queries.inputs import on_cluster
+from shelfmark.settings import Preparation, Tracking, Training
+from shelfmark.sources.model_store import load_model, publish_model
 from shelfmark.sources.run_store import Run
 from shelfmark.sources.storage import checkpoint, scratch_folder
 from shelfmark.sources.tables import load, table_path
@@ -29,9 +33,10 @@ _EXTENDED_HEAD = Training(max_epochs=3, learning_rate=0.6, dropout=0.0)
 _PREDICTION = ("predicted_label", "prediction_confidence")
 
 
-def _train(spark: SparkSession, data_dir: str, registry: str | None = None) -> training.Trained:
+def _train(spark: SparkSession, data_dir: str, run: str | None = None, **settings) -> training.Trained:
     products, tree = table_path(data_dir, "labeled_products"), table_path(data_dir, "category_tree")
-    return training.train(spark, products, tree, scratch_folder(spark, "run"), registry=registry)
+    run = run or scratch_folder(spark, "run")
+    return training.train(spark, products, tree, run, training=on_cluster(spark), **settings)
 
 
 def train_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,15 +47,46 @@ def train_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_publish_and_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and publish a model, then score the holdout file from the published files alone."""
     registry = scratch_folder(spark, "models")
-    _train(spark, data_dir, registry)
+    _train(spark, data_dir, registry=registry)
     holdout, tree = table_path(data_dir, "holdout_products"), table_path(data_dir, "category_tree")
     inference = run_inference(spark, holdout, registry, scratch_folder(spark, "inference"), tree_path=tree)
     return inference.predictions.drop("source_name", "attributes")
 
 
+def train_tracked_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the whole labeled file, logging every 50th batch and keeping the three best checkpoints and the last.
+
+    Gives the run's dumped products beside the metrics that it logged for them.
+    """
+    run = Run(spark, scratch_folder(spark, "run"))
+    everything = Preparation(min_class_rows=1, fraction=1, class_cap=None)
+    tracking = Tracking(log_every=50, keep_best=3, tags={"task": "product categorization", "input": "titles"})
+    _train(spark, data_dir, run.root, preparation=everything, tracking=tracking)
+    return examine_run(run)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the catalog that the feed has updated, and let the better of both models serve the holdout file."""
+    registry = scratch_folder(spark, "models")
+    publish_model(spark, inputs.title_model(spark, data_dir), registry, {"name": inputs.CURRENT_MODEL})
+    predictions, report = promotion.retrain_and_promote(
+        streams.stream_catalog_upsert(spark, data_dir),
+        load(spark, data_dir, "holdout_products"),
+        inputs.tree_index(spark, data_dir),
+        registry,
+        scratch_folder(spark, "cycle"),
+        on_cluster(spark, _FROM_WORDS),
+    )
+    metrics = ("current_f1", "candidate_f1", "current_hda", "candidate_hda")
+    kinds = {"train_rows": "bigint"} | dict.fromkeys(metrics, "double") | {"promoted": "boolean"}
+    served = predictions.withColumn("served_label", best_category(load_model(spark, registry))).drop("source_name")
+    return served.withColumns({name: F.lit(report[name]).cast(kind) for name, kind in kinds.items()})
+
+
 def _fit_on_text(spark: SparkSession, data_dir: str, *text_columns: str) -> DataFrame:
     train = labeled(load(spark, data_dir, "labeled_products"))
-    model = fitting.fit(fitting.new_text_classifier(train, fitting.class_list(train), text_columns), train, _FROM_WORDS)
+    untrained = fitting.new_text_classifier(train, fitting.class_list(train), text_columns)
+    model = fitting.fit(untrained, train, on_cluster(spark, _FROM_WORDS))
     return predict(load(spark, data_dir, "holdout_products"), model, k=1).select("hash_id", "cat_id", *_PREDICTION)
 
 
@@ -74,16 +110,32 @@ def _with_vectors(spark: SparkSession, data_dir: str, encoder: CachedVectors) ->
     return checkpoint(labeled(train)), holdout
 
 
-def fit_head_on_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and publish a linear head on cached vectors, and predict the holdout products."""
+def _publish_vector_head(spark: SparkSession, data_dir: str, registry: str) -> tuple[Classifier, DataFrame]:
+    """A new head on the cached vectors, and the holdout products that it can score."""
     encoder = CachedVectors(width=inputs.CACHED_VECTOR_WIDTH)
     train, holdout = _with_vectors(spark, data_dir, encoder)
     untrained = Classifier(encoder, fitting.new_head(fitting.class_list(train), encoder.width))
-    model = fitting.fit(untrained, train, _NEW_HEAD)
-    publish_model(spark, model, scratch_folder(spark, "models"))
+    model = fitting.fit(untrained, train, settings := on_cluster(spark, _NEW_HEAD))
+    publish_model(spark, model, registry, {"training": asdict(settings)})
+    return model, holdout
+
+
+def fit_head_on_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and publish a linear head on cached vectors, and predict the holdout products."""
+    model, holdout = _publish_vector_head(spark, data_dir, scratch_folder(spark, "models"))
     return predict(holdout, model, k=1).drop("embedding")
 
 
+def publish_and_infer_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a head on cached vectors, then run the inference job on a file of all vectors, without titles."""
+    registry, vector_file = scratch_folder(spark, "models"), scratch_folder(spark, "vectors")
+    _publish_vector_head(spark, data_dir, registry)
+    known = load(spark, data_dir, "holdout_products").select("hash_id", "cat_id")
+    load(spark, data_dir, "product_vectors").join(known, "hash_id", "left").write.parquet(vector_file)
+    output, tree = scratch_folder(spark, "inference"), table_path(data_dir, "category_tree")
+    return run_inference(spark, vector_file, registry, output, tree_path=tree).predictions.drop("embedding")
+
+
 def fit_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a head on cached vectors, validating on the holdout products; give every epoch's predictions."""
     encoder = CachedVectors(width=inputs.CACHED_VECTOR_WIDTH)
@@ -91,7 +143,7 @@ def fit_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     untrained = Classifier(encoder, fitting.new_head(fitting.class_list(train), encoder.width))
     validation = checkpoint(keep_categories(holdout, model_dictionary(spark, untrained.head)))
     run = Run(spark, scratch_folder(spark, "run"))
-    history = training.fit_with_validation(untrained, train, validation, run, _VALIDATED_HEAD)
+    history = training.fit_with_validation(untrained, train, validation, run, on_cluster(spark, _VALIDATED_HEAD))
 
     per_epoch = best_categories(encoder, [run.model(epoch).head for epoch in range(len(history))])
     return validation.select("*", F.posexplode(per_epoch).alias("epoch", "predicted_label")).select(
@@ -110,7 +162,7 @@ def fit_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 def finetune_token_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and publish the current model's token vectors and head; compare both models on the holdout file."""
     baseline = inputs.title_model(spark, data_dir)
-    tuned = fitting.fit(baseline, load(spark, data_dir, "labeled_products"), _FINE_TUNING)
+    tuned = fitting.fit(baseline, load(spark, data_dir, "labeled_products"), on_cluster(spark, _FINE_TUNING))
     publish_model(spark, tuned, scratch_folder(spark, "models"), {"tuned_from": inputs.CURRENT_MODEL})
     holdout = keep_categories(load(spark, data_dir, "holdout_products"), model_dictionary(spark, tuned.head))
     compared = predict(holdout, tuned, k=1).withColumn("baseline_label", best_category(baseline))
@@ -122,7 +174,7 @@ def warm_start_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = inputs.vector_model(spark, data_dir)
     train, holdout = _with_vectors(spark, data_dir, baseline.encoder)
     head = fitting.extend_head(baseline.head, fitting.class_list(train))
-    extended = fitting.fit(Classifier(baseline.encoder, head), train, _EXTENDED_HEAD)
+    extended = fitting.fit(Classifier(baseline.encoder, head), train, on_cluster(spark, _EXTENDED_HEAD))
     publish_model(spark, extended, scratch_folder(spark, "models"), {"extended_from": inputs.CURRENT_MODEL})
     kind = f"""CASE WHEN cat_id IS NULL THEN 'unlabeled'
                     WHEN label IS NULL THEN 'unseen'
@@ -144,7 +196,7 @@ def preparation_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "holdout_products"),
         [Preparation(fraction=fraction, class_cap=cap) for fraction in (0.1, 1.0) for cap in (1000, 5000)],
         scratch_folder(spark, "sweep"),
-        _FROM_WORDS,
+        on_cluster(spark, _FROM_WORDS),
     )
     return sweep.predictions.join(lookup(sweep.summary), "setting").selectExpr(
         "int(rint(fraction * 100)) AS sample_percent",

@@ -3,19 +3,21 @@ import json
 import pytest
 
 from shelfmark import cli
-from shelfmark.settings import Preparation, Training, read_settings
+from shelfmark.settings import Preparation, Tracking, Training, read_settings
 from shelfmark.sources import schemas
+from shelfmark.sources.model_store import production_version
 from shelfmark.sources.versions import Versions, read_latest
 from tests.support import rows, table
 
 
 def test_overrides_win_over_the_file_and_the_file_over_defaults(tmp_path):
     config = tmp_path / "run.toml"
-    config.write_text("[preparation]\nfraction = 0.5\n[training]\nmax_epochs = 4\npatience = 2\n")
+    config.write_text("preparation.fraction = 0.5\ntracking.keep_best = 3\n[training]\nmax_epochs = 4\npatience = 2\n")
     overrides = ["training.max_epochs=20", "training.monitor=val_hda", "preparation.class_cap=null"]
     assert read_settings(str(config), overrides) == (
         Preparation(fraction=0.5, class_cap=None),
         Training(max_epochs=20, patience=2, monitor="val_hda"),
+        Tracking(keep_best=3),
     )
 
 
@@ -41,6 +43,12 @@ def test_from_staging_to_predictions(spark, tree, tmp_path, capsys):
     assert trained["test_hda"] == 1
     assert run(f"infer {inputs} --model ~/models --output ~/out")["metrics"]["accuracy"] == 1
 
+    table(spark, schemas.PRODUCTS, values[:10]).write.parquet(f"{tmp_path}/holdout")
+    cycle = run(f"retrain {inputs} --holdout ~/holdout --registry ~/models --cycle ~/cycle training.max_epochs=1")
+    assert (cycle["train_rows"], cycle["candidate_f1"], cycle["promoted"]) == (90, 1, False)
+    cli.main(["promote", "--registry", f"{tmp_path}/models", "--version", "2"])
+    assert production_version(spark, f"{tmp_path}/models").number == 2
+
 
 def test_a_release_file_is_merged_and_its_bad_lines_are_located(spark, tree, tmp_path, capsys):
     tree.write.parquet(f"{tmp_path}/tree")

@@ -12,18 +12,21 @@ from shelfmark.models.classifier import Classifier
 from shelfmark.models.descent import Descent
 from shelfmark.models.encoders import CachedVectors, TokenAverage
 from shelfmark.models.tokenizers import Words
-from shelfmark.operators import averaging, fitting, history
+from shelfmark.operators import averaging, dumped_scores, fitting, history
 from shelfmark.operators.scoring import predict
-from shelfmark.plans import training
+from shelfmark.plans import promotion, training
+from shelfmark.plans.recording import examine_run
 from shelfmark.plans.sweep import sweep_preparations
 from shelfmark.queries import training as queries
 from shelfmark.queries.shared_sql import CACHED_VECTORS
-from shelfmark.settings import Preparation, Training
+from shelfmark.settings import Preparation, Tracking, Training
 from shelfmark.sources import model_store, schemas
 from shelfmark.sources.run_store import Run, read_metric_log
 from shelfmark.sources.tables import SchemaError
+from shelfmark.sources.versions import Versions
+from shelfmark.streaming.runner import session_settings
 from tests.odd_tables import MODELS
-from tests.support import accuracy, assert_gradients, assert_rows, duckdb_rows, macro_f1, rows, table
+from tests.support import accuracy, assert_gradients, assert_rows, credit, duckdb_rows, macro_f1, rows, table
 
 NOUNS = {100: "чехол", 101: "Кабель", 20: "lamp", 2**40: "стул"}
 
@@ -109,6 +112,39 @@ def test_frozen_parameters_do_not_change(products, untrained):
     assert (model.head.weights == untrained.head.weights).all() and model.encoder.parameters["embeddings"].any()
 
 
+def test_a_frozen_name_that_matches_nothing_is_refused(products, untrained):
+    with pytest.raises(ValueError, match="embedings"):
+        fitting.fit(untrained, products, Training(frozen=("head", "embedings")))
+
+
+def test_rare_cyrillic_words_count_among_very_many_latin_codes(spark):
+    codes = spark.range(13_000).selectExpr(
+        "concat('c', id) AS hash_id",
+        "array_join(transform(sequence(0, 19), n -> concat('a', 20 * id + n)), ' ') AS source_name",
+        "0L AS cat_id",
+    )
+    word = "translate(string(1000 + id), '0123456789', 'абвгдежзик')"
+    rare = spark.range(200).selectExpr("concat('r', id) AS hash_id", f"{word} AS source_name", "1 + id % 4 AS cat_id")
+    train = codes.union(rare)
+    start = fitting.new_text_classifier(train, fitting.class_list(train), width=16)
+    assert len(start.encoder.tokenizer.tokens) > 220_000
+    model = fitting.fit(start, train, Training(max_epochs=3))
+    assert accuracy(rows(predict(rare, model), "cat_id", "predicted_label")) >= 0.98
+
+
+def test_the_solver_is_the_same_whatever_the_number_of_rows(spark, untrained):
+    settings = Training(shards=3, batch_size=50)
+    for count in (10_000, 10_001):
+        train = spark.range(count).selectExpr("string(id) AS hash_id", "'lamp' AS source_name", "20L AS cat_id")
+        examples = fitting.Examples.of(train, untrained, settings, keep=["hash_id"])
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "777"}):
+            _, scores = fitting.train_watched_epoch(untrained, examples, settings, epoch=0, every=1)
+        steps, sizes = zip(*rows(scores.groupBy("step").count()))
+        assert len(examples.shard_sizes) == 3 and steps == tuple(range(len(steps)))
+        assert max(sizes) == 50 and sizes.count(50) >= len(sizes) - 3
+        assert sum(sizes) == scores.select("hash_id").distinct().count() == count
+
+
 def test_titles_without_words_learn_the_commonest_class(spark):
     blank = table(spark, schemas.PRODUCTS, [(f"p{n}", None, None, min(n, 1)) for n in range(20)])
     model = fitting.fit(fitting.new_text_classifier(blank, fitting.class_list(blank)), blank, Training(max_epochs=1))
@@ -159,11 +195,11 @@ class TestTrainingJob:
         products.write.parquet(f"{tmp_path}/products")
         tree.write.parquet(f"{tmp_path}/tree")
 
-        def run(products="products", **changes):
-            settings = replace(Training(max_epochs=2), **changes)
+        def run(products="products", tracking=Tracking(), **changes):
+            settings = Preparation(fraction=1), replace(Training(max_epochs=2), **changes)
             paths = (f"{tmp_path}/{name}" for name in (products, "tree", "run"))
             registry = f"{tmp_path}/models"
-            return training.train(spark, *paths, Preparation(fraction=1), settings, registry=registry, experiment="e")
+            return training.train(spark, *paths, *settings, registry=registry, experiment="e", tracking=tracking)
 
         return run
 
@@ -182,6 +218,28 @@ class TestTrainingJob:
         with pytest.raises(ValueError, match="other settings"):
             train(dropout=0.5)
 
+    def test_a_tracked_run_feeds_the_run_reports(self, spark, train, index, tmp_path):
+        tracking = Tracking(log_every=5, keep_best=1, tags={"team": "search"})
+        trained, run = train(tracking=tracking, max_epochs=3, shards=2, batch_size=16), Run(spark, f"{tmp_path}/run")
+        calls, recorded = read_metric_log(spark, run.root), run.status()["settings"]
+        assert recorded["tracking"]["tags"] == {"team": "search"} and recorded["training"]["shards"] == 2
+        kept = [epoch for (epoch,) in rows(history.top_checkpoints(calls, k=1), "epoch")]
+        assert run.checkpoint_epochs() == kept and len(kept) < 3 and all(map(run.model, kept))
+
+        groups = defaultdict(list)
+        for epoch, split, step, _, truth, prediction, loss, *logged, is_kept in rows(examine_run(run)):
+            assert is_kept == (epoch in kept)
+            groups[epoch, split, step, *logged].append((truth, prediction, loss))
+        for key, members in groups.items():
+            pairs = [member[:2] for member in members]
+            loss, hda = np.mean([member[2] for member in members]), np.mean([credit(*pair) for pair in pairs])
+            assert key[3:] == pytest.approx((loss, accuracy(pairs), macro_f1(pairs), hda))
+        assert sorted(key[2] for key in groups if key[1] == "train") == list(range(4, run.history()[-1]["steps"], 5))
+        whole = {key[:2] for key in groups if key[2] is None}
+        assert whole == {(0, "val"), (1, "val"), (2, "val"), (trained.best_epoch, "test")}
+        report = dumped_scores.split_metrics(run.scores(), run.dictionary(), index, ["epoch", "split", "step"])
+        assert_rows(report.select("epoch", "split", "step", "loss", "accuracy", "f1_score", "hda_score"), groups)
+
     def test_a_failed_run_says_so(self, spark, train, tmp_path):
         with pytest.raises(SchemaError, match="source_name"):
             train(products="tree")
@@ -210,6 +268,34 @@ def test_odd_rows_neither_get_lost_nor_spoil_a_model(spark, odd_dir, query, scor
     assert accuracy([row[1:] for row in found]) >= 0.75
 
 
+def test_only_a_better_candidate_is_promoted_and_only_once(spark, products, untrained, index, tmp_path, monkeypatch):
+    registry, holdout = f"{tmp_path}/models", products.where("hash_id LIKE 'p1_' OR cat_id IS NULL")
+    model_store.publish_model(spark, untrained, registry)
+
+    def cycle(name):
+        return promotion.retrain_and_promote(products, holdout, index, registry, f"{tmp_path}/{name}", Training(2))
+
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(promotion, "evaluate", stop)
+        cycle("first")
+    assert_same_model(model_store.load_model(spark, registry), untrained)
+    predictions, report = cycle("first")
+    assert cycle("first").report == report
+    assert (report["train_rows"], report["held_out_rows"], report["promoted"]) == (235, 10, True)
+    for role in ("current", "candidate"):
+        assert report[f"{role}_f1"] == pytest.approx(macro_f1(rows(predictions, "cat_id", f"{role}_label")))
+    assert list(Versions(spark, registry).complete()) == model_store.promoted_versions(spark, registry) == [1, 2]
+
+    tied = cycle("second").report
+    assert tied["candidate_f1"] == tied["current_f1"] and not tied["promoted"] and tied["candidate_version"] == 3
+    assert model_store.production_version(spark, registry).number == 2
+    with pytest.raises(ValueError, match="no version 4"):
+        model_store.promote(spark, registry, 4)
+
+
 def test_equal_settings_tie_and_the_earlier_wins(products, tmp_path):
     candidates = [Preparation(fraction=1, class_cap=cap) for cap in (1000, None)]
     sweep = sweep_preparations(products, products, candidates, str(tmp_path), Training(max_epochs=1))
@@ -249,6 +335,16 @@ class TestHeldOutAccuracy:
             assert row[5] >= row[7] >= row[9] and sum(row[5::2]) <= 1
         assert accuracy([row[1:3] for row in found]) >= 0.35
 
+    def test_published_vector_head(self, spark, data_dir):
+        found = rows(queries.publish_and_infer_vectors(spark, data_dir).where("predicted_label IS NOT NULL"))
+        assert all(row[2:4] == row[4:6] and row[5] >= row[7] >= row[9] for row in found)
+        assert accuracy([row[1:3] for row in found]) >= 0.45
+
+    def test_retrained_candidate(self, spark, data_dir):
+        found = queries.retrain_and_promote(spark, data_dir).collect()
+        assert all(row.served_label == (row.candidate_label if row.promoted else row.current_label) for row in found)
+        assert accuracy([(row.cat_id, row.candidate_label) for row in found]) >= 0.65
+
     def test_early_stopping(self, spark, data_dir):
         epochs = defaultdict(list)
         for epoch, _, truth, prediction, *summary in rows(queries.fit_with_early_stopping(spark, data_dir)):

@@ -10,11 +10,13 @@ import pytest
 from shelfmark.models.classifier import Classifier
 from shelfmark.operators import fitting
 from shelfmark.operators.scoring import predict
+from shelfmark.plans import training
 from shelfmark.plans.embedding import embed_products
+from shelfmark.queries import transformer as queries
 from shelfmark.settings import Training
 from shelfmark.sources import model_store, schemas
 from shelfmark.sources.pretrained import load_transformer
-from tests.support import accuracy, assert_gradients, rows, table
+from tests.support import accuracy, assert_gradients, duckdb_rows, rows, table
 
 pytest.importorskip("onnxruntime")
 
@@ -64,9 +66,46 @@ def encoder(spark, tmp_path):
     (tmp_path / "model.safetensors").write_bytes(weights)
     (tmp_path / "model.onnx").write_bytes(onnx_model())
     (tmp_path / "vocab.txt").write_text("\n".join(TOKENS) + "\n", encoding="utf-8")
+    (tmp_path / "tokenizer_config.json").write_text('{"do_lower_case": false, "model_max_length": 512}')
     return load_transformer(spark, str(tmp_path), max_length=6)
 
 
+def test_the_model_s_own_text_settings_are_honoured_or_refused(spark, encoder, tmp_path):
+    titles, config = pa.array(["LÁMP lamp"]), tmp_path / "tokenizer_config.json"
+    assert encoder.tokenizer(titles).to_pylist() == [[2, 1, 6, 3]]
+    with pytest.raises(ValueError, match="at most 512 tokens"):
+        load_transformer(spark, str(tmp_path), max_length=513)
+    config.write_text('{"do_lower_case": true}')
+    assert load_transformer(spark, str(tmp_path)).tokenizer(titles).to_pylist() == [[2, 6, 6, 3]]
+    refusals = {"{}": "looks uncased", '{"do_lower_case": true, "strip_accents": false}': "accents"}
+    for content, reason in refusals.items():
+        config.write_text(content)
+        with pytest.raises(ValueError, match=reason):
+            load_transformer(spark, str(tmp_path))
+
+
+def test_a_run_is_not_resumed_with_another_encoder(spark, encoder, odd_dir, tmp_path):
+    def train(encoder):
+        paths = f"{odd_dir}/labeled_products.parquet", f"{odd_dir}/category_tree.parquet", f"{tmp_path}/run"
+        return training.train(spark, *paths, training=Training(max_epochs=1), encoder=encoder)
+
+    train(encoder)
+    for change in ({"max_length": 7}, {"tokens": [*TOKENS[:-1], "desk"]}):
+        with pytest.raises(ValueError, match="other settings"):
+            train(replace(encoder, tokenizer=replace(encoder.tokenizer, **change)))
+    with pytest.raises(ValueError, match="other settings"):
+        train(replace(encoder, graph=encoder.graph.replace(b"sum", b"add")))
+    assert load_transformer(spark, str(tmp_path), max_length=6).digest() == encoder.digest()
+
+
+def test_the_queries_run_on_a_supplied_model_folder(spark, encoder, odd_dir, tmp_path):
+    vectors = queries.encode_with_transformer(spark, odd_dir, str(tmp_path)).where("size(embedding) = 4")
+    ids = "SELECT hash_id FROM labeled_products UNION ALL SELECT hash_id FROM unlabeled_products"
+    assert rows(vectors, "hash_id") == duckdb_rows(odd_dir, ids)
+    tuned = rows(queries.tune_transformer_pooler(spark, odd_dir, str(tmp_path)), "split", "prediction_confidence")
+    assert {split for split, _ in tuned} == {"train", "val", "test"} and all(0 < share <= 1 for _, share in tuned)
+
+
 def test_every_product_gets_its_pooled_vector(spark, encoder, tmp_path):
     pieces = {None: [], "чайник": [4, 5], "lamp ?": [6, 1], "lamp " * 9: [6] * 4, " ": []}
     values = [(f"p{n}", title) for n, title in enumerate(pieces)]
