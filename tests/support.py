@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -78,8 +79,8 @@ def assert_rows(frame, expected):
 def duckdb_table(data_dir, sql):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 
