@@ -94,7 +94,8 @@ class Exchange:
         for dealt in range(self.fan_out_bits, self.bits, self.fan_out_bits):
             # A repeated task may cut its records into other blocks, but it sends them down the same lane.
             lane = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(1 << (self.bits - dealt)))
-            blocks = blocks.withColumn("lane", lane).groupBy("shard", "lane").applyInArrow(self._next_step(dealt), BLOCKS)
+            lanes = blocks.withColumn("lane", lane).groupBy("shard", "lane")
+            blocks = lanes.applyInArrow(self._next_step(dealt), BLOCKS)
         return blocks.groupBy("shard")
 
     def _next_step(self, dealt: int) -> Callable[[pa.Table], pa.Table]:

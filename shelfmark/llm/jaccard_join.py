@@ -53,7 +53,8 @@ def _classes(documents: DataFrame, similarity: Similarity, count_links: bool) ->
     with workspace(documents.sparkSession, "jaccard") as work:
         profiles = profile_documents(work, documents, similarity)
         first = F.min(F.struct("doc", "doc_id")).alias("first")
-        nodes = work.store(profiles.groupBy("digest").agg(F.min("member").alias("node"), F.count("*").alias("n"), first))
+        copies = profiles.groupBy("digest")
+        nodes = work.store(copies.agg(F.min("member").alias("node"), F.count("*").alias("n"), first))
         join = _Join(work, profiles.withColumnRenamed("member", "node"), nodes, similarity.percent)
         links = join.all_links() if count_links else None
         roots = connected_components(work, links) if count_links else join.components()

@@ -111,7 +111,8 @@ def _near_repeats(work: Workspace, texts: DataFrame, distinct: DataFrame) -> Dat
     variants = gaps.join(suspects.select("line_id", "place"), "line_id")
     earliest = work.store(variants.groupBy("key").agg(F.min_by("line_id", "place").alias("other_id")))
     pairs = gaps.join(earliest, "key").where("line_id != other_id").dropDuplicates(["line_id", "other_id"])
-    pairs = pairs.join(suspects, "line_id").join(suspects.selectExpr("line_id AS other_id", "line AS other"), "other_id")
+    others = suspects.selectExpr("line_id AS other_id", "line AS other")
+    pairs = pairs.join(suspects, "line_id").join(others, "other_id")
     # Equal ends are compared directly, which keeps the distance computation short on lines of any length.
     same_ends = "left(line, first) = left(other, first) AND right(line, size - first) = right(other, size - first)"
     middles = (F.substr(side, F.col("first") + 1, F.length(side) - F.col("size")) for side in ("line", "other"))

@@ -61,7 +61,8 @@ def mix_sources(documents: DataFrame, mixture: Mixture = DEFAULT_MIXTURE, tokens
         blocks = sizes.join(plan, "origin").groupBy("origin", block.alias("block"), "supply", "budget")
         schedule = keep(_permuted_blocks(blocks.agg(F.sum("tokens").alias("held")), mixture.seed), "block-order")
 
-    drawn = rows.join(plan, "origin").withColumn("block", block).join(schedule.hint("shuffle_hash"), ["origin", "block"])
+    drawn = rows.join(plan, "origin").withColumn("block", block)
+    drawn = drawn.join(schedule.hint("shuffle_hash"), ["origin", "block"])
     within = Window.partitionBy("origin", "block", "epoch").orderBy(F.xxhash64("doc", "lot"), "doc", "tokens")
     end = F.col("block_offset") + F.sum("tokens").over(within.rowsBetween(Window.unboundedPreceding, 0))
     drawn = drawn.withColumn("offset", end - F.col("tokens")).where("tokens > 0 AND offset + tokens <= budget")

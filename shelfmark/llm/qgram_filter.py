@@ -97,7 +97,8 @@ class PatternIndex:
         text = text[found]
         first, last = np.maximum(start[found], texts.bounds[text]), np.minimum(end[found], texts.bounds[text + 1]) - 1
         shift = texts.original_starts[text]
-        return Matches(text, pattern[found], edits[found], texts.origins[first] - shift, texts.origins[last] + 1 - shift)
+        start, end = texts.origins[first] - shift, texts.origins[last] + 1 - shift
+        return Matches(text, pattern[found], edits[found], start, end)
 
     def _hits(self, texts: Folded) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Shared q-grams as text, position and index entry, a bounded number at a time."""

@@ -30,9 +30,10 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format transcripts, with digests of the turns and of the text under the loss mask as read back from the result."""
+    """Format transcripts, and digest the turns and the text under the loss mask as read back from the result."""
+    formatted = F.col("formatted")
     chats = format_best_paths(link_turns(turns)).withColumns(
-        {"turns": DEFAULT_TEMPLATE.parse(F.col("formatted")), "loss": loss_text(F.col("formatted"), F.col("loss_spans"))}
+        {"turns": DEFAULT_TEMPLATE.parse(formatted), "loss": loss_text(formatted, F.col("loss_spans"))}
     )
     return chats.selectExpr(
         "conv_id",

@@ -76,5 +76,6 @@ def edit_distance(pattern, text, anywhere=False):
 def edited(text, edits, chance, alphabet="xyq"):
     for _ in range(edits):
         at = chance.randrange(len(text))
-        text = text[:at] + chance.choice(["", chance.choice(alphabet), chance.choice(alphabet) + text[at]]) + text[at + 1 :]
+        replacement = chance.choice(["", chance.choice(alphabet), chance.choice(alphabet) + text[at]])
+        text = text[:at] + replacement + text[at + 1 :]
     return text

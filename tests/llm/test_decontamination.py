@@ -23,7 +23,8 @@ def test_the_filter_finds_exactly_what_full_alignment_finds(monkeypatch, q, hits
         return "".join(chance.choices("abcé", k=chance.randrange(most)))
 
     patterns = [noise(50) + "abcéabcéba" for _ in range(12)] + ["a" * 24]
-    texts = [noise(15) + edited(chance.choice(patterns), chance.randrange(8), chance, "abc") + noise(15) for _ in range(90)]
+    copies = [edited(chance.choice(patterns), chance.randrange(8), chance, "abc") for _ in range(90)]
+    texts = [noise(15) + copy + noise(15) for copy in copies]
     texts += ["", "a" * 70]
     items = fold(pa.array(patterns), folding)
     lengths = np.diff(items.bounds)
@@ -51,7 +52,8 @@ def test_edited_reformatted_and_partial_leaks_are_found_block_by_block(spark, mo
         (5, f"{second} {first}"),
     ]
     clean = [(10, first[:60]), (11, " ".join(sorted(second.split()))), *odd_documents()]
-    documents, benchmark = cluttered(corpus(spark, leaking + clean)), cluttered(table(spark, SCHEMAS["benchmark"], items))
+    documents = cluttered(corpus(spark, leaking + clean))
+    benchmark = cluttered(table(spark, SCHEMAS["benchmark"], items))
     result = find_leaks(documents, benchmark)
     found = by_id(result)
     assert result.count() == len(leaking + clean)
@@ -67,7 +69,8 @@ def test_edited_reformatted_and_partial_leaks_are_found_block_by_block(spark, mo
 @pytest.mark.parametrize("items", [[], [(1, "short")]])
 def test_nothing_leaks_from_a_benchmark_without_usable_items(spark, items):
     benchmark = table(spark, SCHEMAS["benchmark"], items)
-    assert rows(find_leaks(corpus(spark, [(1, "a short text"), (2, None)]), benchmark)) == [(1, False, []), (2, False, [])]
+    found = find_leaks(corpus(spark, [(1, "a short text"), (2, None)]), benchmark)
+    assert rows(found) == [(1, False, []), (2, False, [])]
 
 
 def test_an_empty_corpus_has_no_leaks(spark):

@@ -69,7 +69,8 @@ def test_an_edit_is_found_anywhere_in_very_long_lines(spark, monkeypatch):
 
 def test_different_texts_under_one_id_are_separate_documents(spark):
     found = dedup_lines(corpus(spark, [(1, "first line\nshared"), (1, "shared\nsecond line")]), max_edits=0)
-    assert sorted("\n".join(text for (text,) in rows(found, "text")).split("\n")) == ["first line", "second line", "shared"]
+    lines = [line for (text,) in rows(found, "text") for line in text.split("\n")]
+    assert sorted(lines) == ["first line", "second line", "shared"]
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -8,7 +8,7 @@ from shelfmark.llm import queries
 from shelfmark.llm.corpus import load
 from shelfmark.llm.mixing import Mixture, mix_sources
 from tests.llm.support import cluttered, corpus, odd_documents, prose, words
-from tests.support import rows
+from tests.support import assert_rows, rows
 
 SIZES = {"hot": 400, "middle": 80, None: 30, "rare": 6}
 
@@ -26,7 +26,8 @@ def check_streams(result, documents):
     for _, text, _, source, *_ in documents:
         supply[source] += len(words(text))
     (exponent,) = {stream[0]["exponent"] for stream in streams.values()}
-    weights = {source: size**exponent / sum(each**exponent for each in supply.values()) for source, size in supply.items()}
+    total = sum(size**exponent for size in supply.values())
+    weights = {source: size**exponent / total for source, size in supply.items()}
     for source, weight in weights.items():
         stream, budget = streams[source], round(weight * supply.total())
         own = {row[0]: len(words(row[1])) for row in documents if row[3] == source}
@@ -62,7 +63,7 @@ def test_the_repetition_limit_overrides_the_entropy_also_without_broadcasts(spar
 def test_at_natural_weights_every_row_with_tokens_is_drawn_once(spark):
     documents = odd_documents()
     result = mix_sources(corpus(spark, documents), Mixture(target_entropy=0))
-    assert rows(result, "doc_id", "text") == rows(corpus(spark, [row for row in documents if words(row[1])]), "doc_id", "text")
+    assert_rows(result.select("doc_id", "text"), [row[:2] for row in documents if words(row[1])])
 
 
 def test_a_given_budget_and_token_column(spark):

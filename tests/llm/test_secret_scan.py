@@ -110,6 +110,7 @@ def test_the_query_digests_the_stored_documents(spark, data_dir):
     expected = []
     for n, text in rows(load(spark, data_dir, "documents"), "doc_id", "text"):
         listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in by_shape(text))
-        expected.append((n, *(listing.count(kind) for kind, *_ in SHAPES), hashlib.sha256(listing.encode()).hexdigest()))
+        counts = (listing.count(kind) for kind, *_ in SHAPES)
+        expected.append((n, *counts, hashlib.sha256(listing.encode()).hexdigest()))
     found = queries.secret_spans(spark, data_dir)
     assert_rows(found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256"), expected)

@@ -28,7 +28,7 @@ def library_count(path):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_counts_are_those_of_the_library_on_odd_rows(spark, tmp_path, name):
     chance = random.Random(1)
-    pieces = [" ", " ", "  ", "\n", "\t", "a", "The", "7", "é", "ж", "'s", "<|endoftext|>", "\u00a0", "\u2003", "😀", "."]
+    pieces = [*"  \n\ta7éж\u00a0\u2003😀.", "  ", "The", "'s", "<|endoftext|>"]
     tricky = [(n, "".join(chance.choices(pieces, k=chance.randrange(14)))) for n in range(800)]
     documents, count = odd_documents() + tricky, library_count(tokenizer_file(name))
     found = count_tokens(cluttered(corpus(spark, documents)), tokenizer_file(name), str(tmp_path / "cache"))
@@ -66,5 +66,6 @@ def test_an_empty_table_leaves_the_cache_alone(spark, tmp_path):
 
 def test_the_query_counts_every_stored_document(spark, data_dir):
     count = library_count(tokenizer_file())
-    sizes = [(n, len(text.encode()), count(text)) for n, text in rows(load(spark, data_dir, "documents"), "doc_id", "text")]
+    documents = rows(load(spark, data_dir, "documents"), "doc_id", "text")
+    sizes = [(n, len(text.encode()), count(text)) for n, text in documents]
     assert_rows(queries.token_counts(spark, data_dir), [(*size, size[2] > 1024) for size in sizes])
