@@ -21,7 +21,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that lose all their words by it. Null and blank texts pass as they are."""
+    """Remove repeated lines, and the documents that lose all their words by it. Null and blank texts just pass."""
     emptied = F.expr("n_exact_lines + n_near_lines > 0") & ~F.col("text").rlike(WORD)
     return queries.without_repeated_lines(docs).where(~emptied).drop("n_exact_lines", "n_near_lines")
 
