@@ -13,7 +13,8 @@ whose key meets another line's are split further, down to single variants. That
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.corpus import document_key, keyed_rows, unpack_rows
+from shelfmark.functions.sql import let
+from shelfmark.llm.corpus import WORD, document_key, keyed_rows, unpack_rows
 from shelfmark.llm.workspace import Workspace, keep, workspace
 
 GAP_FAN_OUT = 32
@@ -31,8 +32,31 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     substitutions of a code point. Lines of any length take part, except blank ones, which always stay.
 
     Every row is returned. A null text stays null, and a text may end up empty. Rows equal in id and text are one
-    document, so they get the same result; different texts under one id are ordered by their hash.
+    document, so they get the same result; different texts under one id are ordered by their hash. A column
+    ``n_chars`` is brought up to date for the texts that changed.
     """
+    rows = _with_removals(documents, max_edits)
+    removed, near = F.zeroifnull(F.array_size("numbers")), F.zeroifnull("near")
+    return unpack_rows(rows, _rewritten(documents) | {"n_exact_lines": removed - near, "n_near_lines": near})
+
+
+def drop_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
+    """``dedup_lines`` without the counts, and without the documents that it leaves with no word."""
+    changes = _rewritten(documents)
+    rows = _with_removals(documents, max_edits).where(F.isnull("numbers") | changes["text"].rlike(WORD))
+    return unpack_rows(rows, changes)
+
+
+def _rewritten(documents: DataFrame) -> dict[str, Column]:
+    rest = "transform(array_except(sequence(0, size(lines) - 1), numbers), number -> lines[number])"
+    shortened = F.expr(let("lines", r"split(row.text, '\n')", rf"array_join({rest}, '\n')"))
+    changes = {"text": shortened} | ({"n_chars": F.length(shortened)} if "n_chars" in documents.columns else {})
+    changes = {name: value.cast(documents.schema[name].dataType) for name, value in changes.items()}
+    return {name: F.when(F.isnull("numbers"), F.col("row")[name]).otherwise(value) for name, value in changes.items()}
+
+
+def _with_removals(documents: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``row`` with the ``numbers`` of its lines to remove, or null, and how many of them are only ``near``."""
     if max_edits not in (0, 1):
         raise ValueError("max_edits must be 0 or 1")
     texts = documents.select(document_key().alias("doc"), "text")
@@ -53,17 +77,7 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
         numbers = F.collect_set("place.number").alias("numbers"), F.count_if(~F.col("exact")).alias("near")
         removed = keep(removed.groupBy(_doc_of_place()).agg(*numbers), "removed-lines")
 
-    rows = keyed_rows(documents).join(removed.hint("shuffle_hash"), "doc", "left")
-    rest = "transform(array_except(sequence(0, size(lines) - 1), numbers), number -> lines[number])"
-    shortened = F.expr(f"transform(array(split(row.text, '\\n')), lines -> array_join({rest}, '\\n'))[0]")
-    return unpack_rows(
-        rows,
-        {
-            "text": F.when(F.isnull("numbers"), F.col("row.text")).otherwise(shortened),
-            "n_exact_lines": F.zeroifnull(F.size("numbers") - F.col("near")),
-            "n_near_lines": F.zeroifnull("near"),
-        },
-    )
+    return keyed_rows(documents).join(removed.hint("shuffle_hash"), "doc", "left")
 
 
 def _doc_of_place() -> Column:

@@ -89,15 +89,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", _quality_held_out().alias("held_out"), "score", predicted, *attention)
 
 
-def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``dedup_lines`` with ``n_chars`` brought up to date for the texts that changed."""
-    n_chars = F.expr("IF(n_exact_lines + n_near_lines > 0, length(text), n_chars)")
-    return dedup_lines(documents).withColumn("n_chars", n_chars)
-
-
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are within one edit of an earlier line."""
-    return without_repeated_lines(load(spark, data_dir, "documents"))
+    return dedup_lines(load(spark, data_dir, "documents"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
