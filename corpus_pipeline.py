@@ -1,15 +1,18 @@
 """From raw documents to a training mixture, in five stages that are each stored before the next one reads them."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmark.llm import queries
-from shelfmark.llm.corpus import WORD, load
+from shelfmark.llm.corpus import load
 from shelfmark.llm.decontamination import drop_contaminated
 from shelfmark.llm.jaccard_join import drop_near_duplicates
+from shelfmark.llm.line_dedup import drop_repeated_lines
 from shelfmark.llm.mixing import mix_sources
 from shelfmark.llm.quality_classifier import drop_low_quality
 from shelfmark.llm.workspace import keep
+from shelfmark.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,8 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines, and the documents that lose all their words by it. Null and blank texts just pass."""
-    emptied = F.expr("n_exact_lines + n_near_lines > 0") & ~F.col("text").rlike(WORD)
-    return queries.without_repeated_lines(docs).where(~emptied).drop("n_exact_lines", "n_near_lines")
+    return drop_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = keep(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mixture")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
