@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.corpus import bind
 
+_PAGE_CHARS = 1024
+
 
 def _literal(text: str) -> str:
     """A Java regular expression that matches just ``text``."""
@@ -83,5 +85,15 @@ def unescape(text: Column) -> Column:
 
 def loss_text(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    pieces = F.transform(spans, lambda span: F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
-    return unescape(F.array_join(pieces, ""))
+
+    def pieces(pages: Column) -> Column:
+        def piece(span: Column) -> Column:
+            numbers = F.sequence(*(F.floor(span[side] / _PAGE_CHARS).cast("int") for side in ("start", "end")))
+            around = F.array_join(F.transform(numbers, lambda number: F.get(pages, number)), "")
+            return F.substr(around, span["start"] % _PAGE_CHARS + 1, span["end"] - span["start"])
+
+        return F.transform(spans, piece)
+
+    # Seeking a code point walks a text from its start, so a long one is first cut into pages.
+    pages = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    return unescape(F.array_join(bind(pages, pieces), ""))
