@@ -7,6 +7,7 @@ once in 250 million lookups. An ``exact`` shard keeps all bits instead.
 
 import io
 import mmap
+import os
 import uuid
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -88,6 +89,11 @@ def _map_shard(path: str) -> _Shard:
     return _Shard(*arrays)
 
 
+def _affordable_mappings() -> int:
+    """Each mapping holds a file descriptor, and a process has several tables open."""
+    return min(os.sysconf("SC_OPEN_MAX") // 16, 8192)
+
+
 @dataclass
 class MappedTable:
     """A task's view of a table. ``files`` has the path of each shard, or None for an empty one.
@@ -98,7 +104,7 @@ class MappedTable:
 
     files: list[str | None]
     width: int
-    max_mapped: int = 256
+    max_mapped: int = field(default_factory=_affordable_mappings)
     _mapped: dict[int, _Shard] = field(default_factory=dict)
 
     def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,6 @@ from shelfmark.llm.hash_arrays import MappedTable, mounted_path, write_shard
 from shelfmark.llm.workspace import Workspace, scalar, workspace
 from shelfmark.sources import storage
 
-RECORDS_PER_SHARD = 1 << 20
 MAX_COPIED_BYTES = 64 << 30
 
 # Token ids below those of the words. The end of a text counts as a word, under a hash of its own.
@@ -82,12 +81,15 @@ def load_model(spark: SparkSession, folder: str) -> NgramModel:
     return NgramModel(vocabulary, levels)
 
 
-def count_ngrams(documents: DataFrame, folder: str, order: int = 3) -> NgramModel:
+def count_ngrams(documents: DataFrame, folder: str, order: int = 3, shard_size: int = 1 << 20) -> NgramModel:
     """Count all n-grams up to ``order`` in the whole ``text`` of every row, and store the model in a new ``folder``.
 
     Tokens are the words, with A to Z in lower case, and one end token. A null or blank text has only the end token,
     repeated rows count each time, and no rows give a model that knows nothing. Executors write to ``folder``
     themselves, so it must lie on a shared mount or in a store that PyArrow can write to.
+
+    A task needs about 200 bytes for each of the ``shard_size`` n-grams of a shard. Scoring slows down beyond a few
+    thousand shards, so give a large corpus shards as large as the executors allow.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -98,8 +100,8 @@ def count_ngrams(documents: DataFrame, folder: str, order: int = 3) -> NgramMode
         storage.make_folder(spark, f"{folder}/{k}")
     texts = documents.select(or_empty().alias("text"))
     with workspace(spark, "ngrams") as work:
-        vocabulary = _count_words(work, texts, f"{folder}/0")
-        bits = shard_bits(spark, vocabulary.total, RECORDS_PER_SHARD)
+        vocabulary = _count_words(work, texts, f"{folder}/0", shard_size)
+        bits = shard_bits(spark, vocabulary.total, shard_size)
         blocks, levels = _highest_order(texts, vocabulary, order, bits), []
         for k in range(order, 0, -1):
             rows = work.store(_store_order(blocks, k, bits, f"{folder}/{k}"))
@@ -124,10 +126,10 @@ def tokenize(texts: pa.Array, vocabulary: MappedTable, order: int) -> tuple[np.n
     return ids, places, entries[:, 0][rows], lengths
 
 
-def _count_words(work: Workspace, texts: DataFrame, folder: str) -> StoredTable:
+def _count_words(work: Workspace, texts: DataFrame, folder: str, shard_size: int) -> StoredTable:
     """Count the words and number them, the frequent ones of each shard first: small ids compress well."""
     # After the sums within a batch, about one record is left for each 32 bytes of text.
-    bits = shard_bits(texts.sparkSession, scalar(texts, F.sum(F.octet_length("text"))), 32 * RECORDS_PER_SHARD)
+    bits = shard_bits(texts.sparkSession, scalar(texts, F.sum(F.octet_length("text"))), 32 * shard_size)
     exchange = _summing(bits, 1)
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

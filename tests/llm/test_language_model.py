@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from shelfmark.llm import queries
+from shelfmark.llm import ngram_counts, queries
 from shelfmark.llm.corpus import load
 from shelfmark.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, score_documents
 from shelfmark.llm.ngram_counts import count_ngrams, load_model
@@ -81,6 +81,17 @@ def test_a_model_of_no_rows_knows_nothing(spark, tmp_path):
     assert score_documents(corpus(spark, []), model).count() == 0
 
 
+def test_a_model_in_a_remote_store_is_copied_to_the_executors_unless_too_large(spark, tmp_path, monkeypatch):
+    documents = corpus(spark, [(1, "a b a"), (2, "b c")])
+    model = count_ngrams(documents, str(tmp_path), order=1)
+    in_place = rows(score_documents(documents, model))
+    monkeypatch.setattr(ngram_counts, "mounted_path", lambda folder: None)
+    assert rows(score_documents(documents, model)) == in_place
+    monkeypatch.setattr(ngram_counts, "MAX_COPIED_BYTES", 10)
+    with pytest.raises(ValueError, match="shared mount"):
+        score_documents(documents, model)
+
+
 def test_the_query_learns_from_nine_tenths_of_the_stored_documents(spark, data_dir):
     documents = rows(load(spark, data_dir, "documents"), "doc_id", "text")
     held_out = {n for n, _ in documents if zlib.crc32(str(n).encode()) % 10 == 0}

@@ -40,7 +40,7 @@ def by_shape(text):
         ("xq7xq7xq7xq7", ["repeat"]),
         ("zxcvbnm,./", ["walk"]),
         ("k9#Tz", ["brute"]),
-        ("Marmalade24061987qwertyzzzzzzzz", ["word", "date", "walk", "repeat"]),
+        ("Marmalade24061987poiuytzzzzzzzz", ["word", "date", "walk", "repeat"]),
         ("", []),
     ],
 )
