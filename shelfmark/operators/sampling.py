@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.draws import random_order, take_per_class, with_segment
 from shelfmark.operators.labels import class_counts, keep_categories
-from shelfmark.operators.lookups import gathered, settle
+from shelfmark.operators.lookups import settle
 from shelfmark.operators.ranking import with_running_sums, with_totals
 from shelfmark.settings import DEFAULT_SEED, check_split_sizes, require
 from shelfmark.sources.storage import checkpoint
@@ -41,7 +41,7 @@ def sample_quotas(counts: DataFrame, size: str, fraction: float, name: str) -> D
     """Apportion ``floor(total * fraction)`` places, or all of them if ``fraction`` is 1 or more."""
     require(fraction >= 0, "fraction must not be negative")
     counts = settle(counts)
-    total = gathered(counts).selectExpr(f"coalesce(sum({size}), 0)").first()[0]
+    total = _Pool.of(counts, size).rows
     return apportion(counts, size, total, int(total * fraction), name)
 
 
@@ -139,7 +139,7 @@ def stratified_split(
 
 
 class _Pool(NamedTuple):
-    """The rows that one stage of a split draws from."""
+    """The rows that a sample or one stage of a split draws from."""
 
     rows: int
     classes: int
@@ -147,8 +147,12 @@ class _Pool(NamedTuple):
 
     @classmethod
     def of(cls, counts: DataFrame, size: str) -> "_Pool":
-        present = gathered(counts).where(f"{size} > 0")
-        return cls(*present.selectExpr(f"coalesce(sum({size}), 0)", "count(*)", f"min({size})").first())
+        """From settled counts. Those that were small enough to fetch are summed without a job."""
+        present = counts.selectExpr(f"{size} AS size").where("size > 0")
+        if not counts.isLocal():
+            return cls(*present.selectExpr("coalesce(sum(size), 0)", "count(*)", "min(size)").first())
+        sizes = [row.size for row in present.collect()]
+        return cls(sum(sizes), len(sizes), min(sizes, default=None))
 
     def can_stratify(self, places: int) -> bool:
         """Whether both the drawn rows and the others have room for every class."""
