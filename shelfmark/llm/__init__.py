@@ -4,6 +4,7 @@ The operators share these rules:
 
 - A document is its integer ``doc_id`` and its ``text``. Rows equal in both get equal results, one for each row.
   A null id is an id like any other and sorts last. A null text is empty.
+- Bytes that are not UTF-8 stop no job. Operators that decode a text read them as U+FFFD.
 - A word is a run of characters other than the ASCII space, tab and line breaks.
 - Further input columns never disturb an operator. Where it returns the input's columns, its own results replace
   those of the same name.

@@ -69,8 +69,9 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    texts = documents.select(document_key().alias("doc"), or_empty().alias("text"))
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text != ''").distinct()
+    texts = documents.select(document_key().alias("doc"), F.make_valid_utf8(or_empty()).alias("text"))
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
+    items = items.where("text != ''").distinct()
     if not items.where(F.octet_length("text") > MAX_ITEM_BYTES).isEmpty():
         raise ValueError(f"a benchmark item exceeds {MAX_ITEM_BYTES:,} bytes, too many to send to every task")
     lot = F.xxhash64("item_id", "text")

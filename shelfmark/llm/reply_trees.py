@@ -70,7 +70,7 @@ def _path_steps(work: Workspace, nodes: DataFrame) -> DataFrame:
     links = nodes.selectExpr("node", "parent AS ancestor").where("ancestor IS NOT NULL")
     jumps = [work.store(links.join(nodes.selectExpr("node AS ancestor"), "ancestor", "left_semi"))]
     before, left = None, jumps[0].count()
-    # In a forest every doubling leaves fewer jumps. Those that stay go round a cycle.
+    # In a forest every doubling leaves fewer jumps. Those that stay lead into a cycle.
     while left not in (0, before):
         first, second = jumps[-1].selectExpr("node", "ancestor AS via"), jumps[-1].selectExpr("node AS via", "ancestor")
         jumps.append(work.store(first.join(second, "via").drop("via")))

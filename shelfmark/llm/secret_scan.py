@@ -75,7 +75,7 @@ def scan_secrets(documents: DataFrame, dictionary: Sequence[str] = (), min_log10
                     found[row] += _hard(text, spans, guesser, min_log10_guesses) if kind == "credential" else spans
             yield pa.array([sorted(spans, key=lambda span: span["start"]) for spans in found], _SECRETS)
 
-    return documents.withColumn("secrets", scan(or_empty()))
+    return documents.withColumn("secrets", scan(F.make_valid_utf8(or_empty())))
 
 
 def _hard(text: str, spans: list[dict], guesser: Guesser, min_cost: float) -> Iterator[dict]:

@@ -54,6 +54,11 @@ def corpus(spark, rows):
     return table(spark, SCHEMAS["documents"], rows).repartition(3)
 
 
+def undecodable(spark, text):
+    """One document whose text follows a byte that is not UTF-8."""
+    return spark.sql("SELECT 1L AS doc_id, concat(string(X'FF'), :text) AS text", {"text": text})
+
+
 def cluttered(frame):
     """``frame`` with a text column for every clashing name."""
     return frame.select("*", *(F.lit("clutter").alias(name) for name in CLASHING if name not in frame.columns))

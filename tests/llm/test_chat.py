@@ -51,8 +51,8 @@ def test_odd_trees_have_defined_paths(spark):
         (1, 4, 1, "assistant", "unscored", float("nan")),
         (2, 5, 77, "user", "orphan", None),
         (2, 5, 77, "user", "orphan", None),
-        (3, 1, 2, "user", "round", 1.0),
-        (3, 2, 1, "user", "and round", 1.0),
+        (3, 1, 2, "user", "chicken", 1.0),
+        (3, 2, 1, "user", "egg", 1.0),
         (3, 3, 2, "user", "below the cycle", 1.0),
         (3, 4, 4, "user", "own parent", 1.0),
         (None, 1, None, None, "top", None),

@@ -12,7 +12,7 @@ from shelfmark.llm import queries
 from shelfmark.llm.corpus import load
 from shelfmark.llm.guess_cost import Guesser, character_cost
 from shelfmark.llm.secret_scan import frequent_words, scan_secrets
-from tests.llm.support import by_id, cluttered, corpus, odd_documents
+from tests.llm.support import by_id, cluttered, corpus, odd_documents, undecodable
 from tests.support import assert_rows, rows
 
 SHAPES = [
@@ -99,6 +99,10 @@ def test_hard_values_in_a_credential_context_are_added_and_placeholders_are_not(
         assert all(span["log10_guesses"] >= 6 and span["segments"] for span in added)
 
 
+def test_an_undecodable_byte_counts_as_one_character(spark):
+    assert rows(scan_secrets(undecodable(spark, "0" * 16)), "secrets.start", "secrets.end") == [([1], [17])]
+
+
 def test_the_dictionary_ranks_the_words_of_all_texts(spark):
     documents = corpus(spark, [(1, "Pear pear, plum fig"), (2, None), (3, "plum PEAR fig once of of")])
     assert frequent_words(documents) == ["pear", "fig", "plum"]
