@@ -2,7 +2,10 @@
 
 import hashlib
 import json
+import os
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial
 from importlib.metadata import version
 from pathlib import Path
 
@@ -10,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm import batches
 from shelfmark.llm.corpus import or_empty
 from shelfmark.llm.workspace import keep, workspace
+from shelfmark.operators.shipping import ship
 from shelfmark.sources import storage
 from shelfmark.sources.versions import read_folders
 
@@ -23,8 +27,8 @@ CACHE = "content_digest binary, n_tokens bigint, tokenizer_digest string"
 MAX_TOKENIZER_BYTES = 64 << 20
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_SLAB_BYTES = 32 << 20
-_ENCODED_AT_ONCE_BYTES = 256 << 10
+_SLAB_BYTES = 16 << 20
+_ENCODED_AT_ONCE_BYTES = 32 << 10
 
 
 def count_tokens(
@@ -44,8 +48,8 @@ def count_tokens(
     change, so a stopped or repeated append does no harm. An empty table gives no rows and leaves the cache alone.
     """
     spark = documents.sparkSession
-    library, definition = _read_tokenizer(Path(tokenizer_file))
-    tokenizer_digest = hashlib.sha256(f"{library} {version(library)}\n".encode() + definition).hexdigest()
+    tokenizer = _Tokenizer.read(Path(tokenizer_file))
+    tokenizer_digest = tokenizer.digest()
     contents = documents.select("doc_id", F.coalesce(normalize(or_empty()), F.lit("")).alias("text")).withColumns(
         {"content_digest": F.unhex(F.sha2("text", 256)), "tokenizer_digest": F.lit(tokenizer_digest)}
     )
@@ -62,48 +66,63 @@ def count_tokens(
         misses = distinct.where("n_tokens IS NULL").select(copy)
         if not misses.isEmpty():
             texts = contents.select(copy, *key, "text").join(misses.hint("shuffle_hash"), "copy")
-            count = _counter(spark, library, definition)
-            fresh = work.store(texts.select(*key, count("text").alias("n_tokens")).dropDuplicates(key))
+            fresh = work.store(texts.select(*key, _token_count(tokenizer).alias("n_tokens")).dropDuplicates(key))
             fresh.hint("rebalance").write.partitionBy("tokenizer_digest").mode("append").parquet(cache_dir)
             counts = counts.unionByName(fresh.withColumn("cached", F.lit(False)))
         counts = keep(counts, "token-counts")
     return digests.join(counts, key).select("doc_id", "n_bytes", "n_tokens", "cached")
 
 
-def _read_tokenizer(file: Path) -> tuple[str, bytes]:
-    if file.suffix not in _LIBRARIES:
-        raise ValueError(f"{file} is neither a .json nor a .model tokenizer")
-    if file.stat().st_size > MAX_TOKENIZER_BYTES:
-        raise ValueError(f"{file} is too large to send to every task")
-    return _LIBRARIES[file.suffix], file.read_bytes()
+@dataclass(frozen=True, eq=False)
+class _Tokenizer:
+    library: str
+    definition: bytes
 
+    @classmethod
+    def read(cls, file: Path) -> "_Tokenizer":
+        if file.suffix not in _LIBRARIES:
+            raise ValueError(f"{file} is neither a .json nor a .model tokenizer")
+        if file.stat().st_size > MAX_TOKENIZER_BYTES:
+            raise ValueError(f"{file} is too large to send to every task")
+        return cls(_LIBRARIES[file.suffix], file.read_bytes())
 
-def _counter(spark: SparkSession, library: str, definition: bytes) -> Callable[[str], Column]:
-    shipped = spark.sparkContext.broadcast(definition)
-    word_starts = _independent_word_starts(json.loads(definition)) if library == "tokenizers" else None
+    def digest(self) -> str:
+        return hashlib.sha256(f"{self.library} {version(self.library)}\n".encode() + self.definition).hexdigest()
 
-    @F.arrow_udf("bigint")
-    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = _encoder(library, shipped.value)
+    def count(self, texts: pa.Array) -> np.ndarray:
+        if self._word_starts is None:
+            return self._lengths(texts)
+        return _sum_over_words(texts, self._word_starts, self._lengths)
 
-        def lengths(texts: pa.Array) -> np.ndarray:
-            parts = batches.text_slabs([texts], _ENCODED_AT_ONCE_BYTES)
-            return np.array([len(tokens) for part in parts for tokens in encode(part.to_pylist())], np.int64)
+    def _lengths(self, texts: pa.Array) -> np.ndarray:
+        parts = batches.text_slabs([texts], _ENCODED_AT_ONCE_BYTES)
+        return np.array([len(tokens) for part in parts for tokens in self._encode(part.to_pylist())], np.int64)
 
-        for texts in batches.text_slabs(columns, _SLAB_BYTES):
-            yield pa.array(lengths(texts) if word_starts is None else _sum_over_words(texts, word_starts, lengths))
+    @cached_property
+    def _word_starts(self) -> np.ndarray | None:
+        return _independent_word_starts(json.loads(self.definition)) if self.library == "tokenizers" else None
+
+    @cached_property
+    def _encode(self) -> Callable[[list[str]], list]:
+        if self.library == "sentencepiece":
+            return partial(sentencepiece.SentencePieceProcessor(model_proto=self.definition).encode, num_threads=1)
+        # Spark already runs one task per core, and every further thread would keep a word cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = tokenizers.Tokenizer.from_buffer(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return partial(tokenizer.encode_batch_fast, add_special_tokens=False)
 
-    return count
 
+def _token_count(tokenizer: _Tokenizer) -> Column:
+    shipped = ship(tokenizer)
+
+    @F.arrow_udf("bigint")
+    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches.text_slabs(columns, _SLAB_BYTES):
+            yield pa.array(shipped.get().count(texts))
 
-def _encoder(library: str, definition: bytes) -> Callable[[list[str]], list]:
-    if library == "sentencepiece":
-        processor = sentencepiece.SentencePieceProcessor(model_proto=definition)
-        return lambda texts: processor.encode(texts, num_threads=1)
-    tokenizer = tokenizers.Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return count(F.make_valid_utf8("text"))
 
 
 def _independent_word_starts(settings: dict) -> np.ndarray | None:
