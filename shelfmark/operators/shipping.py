@@ -1,6 +1,7 @@
 """Sending models to the tasks: one size-checked broadcast each, unpacked once by every worker process."""
 
 import pickle
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, cloudpickle
@@ -29,11 +30,13 @@ class Shipped:
 
 
 _handles: WeakKeyDictionary[object, Shipped] = WeakKeyDictionary()
+_lock = Lock()
 
 
 def ship(value: object) -> Shipped:
     """The handle of ``value``, which must not change afterwards. It is broadcast only the first time."""
     context = SparkSession.active().sparkContext
-    if value not in _handles or _handles[value].application != context.applicationId:
-        _handles[value] = Shipped(context, value)
-    return _handles[value]
+    with _lock:
+        if value not in _handles or _handles[value].application != context.applicationId:
+            _handles[value] = Shipped(context, value)
+        return _handles[value]

@@ -9,6 +9,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs more than many small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Epochs and micro-batches repeat their plans, whose generated code should be compiled only once. An application
+    # has one user, so its sessions need no class loaders of their own.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -167,6 +167,9 @@ def test_stopping_rule_and_learning_rate_schedule():
     assert training.best_epoch(epochs, Training(monitor="val_loss", mode="min")) == 4
     assert [training.next_learning_rate(epochs[:n], Training(learning_rate=1)) for n in range(9)] == [1] * 8 + [0.5]
     assert training.best_epoch([{"val_f1": None}] * 2, Training()) == 0
+    for measured, ahead in {0: 2, 2: 2, 3: 1, 4: 0, 7: 0}.items():
+        certain = [training.is_next_epoch_certain(epochs[:measured], n, Training()) for n in range(1, 5)]
+        assert certain == [n <= ahead for n in range(1, 5)]
 
 
 def test_resuming_gives_the_same_model_and_logs_each_epoch_once(spark, products, untrained, tmp_path, monkeypatch):
