@@ -3,8 +3,10 @@
 Similar sets share a prefix token under every global order. Candidates come from the buckets of the first order,
 must also share a prefix token under each further one, and only then are their sets intersected.
 
-A family of near copies would fill its buckets with all its pairs. So each bucket's members are first compared with
-one hub, and afterwards only pairs that no chain of links connects yet are looked at. The components are exactly
+A family of near copies would fill its buckets with all its pairs. So twins (see ``shingle_sets``) enter as one node,
+each bucket's members are first compared with one hub, and afterwards only pairs that no chain of links connects yet
+are looked at. Positions and bitmaps (Sandes et al., 2020) bound a pair's overlap in a few instructions, so the
+members of a family just under the threshold are passed over without being paired up. The components are exactly
 those of the full join, up to collisions of 64-bit shingle hashes.
 """
 
@@ -13,9 +15,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.functions.sql import columns
 from shelfmark.llm.components import connected_components
 from shelfmark.llm.corpus import keyed_rows
-from shelfmark.llm.shingle_sets import Similarity, profile_documents
+from shelfmark.llm.shingle_sets import BITMAP_WORDS, Similarity, profile_documents
 from shelfmark.llm.workspace import Workspace, keep, workspace
 from shelfmark.operators.joins import tiled_join
 
@@ -60,18 +63,21 @@ def _classes(documents: DataFrame, similarity: Similarity, count_links: bool) ->
         roots = connected_components(work, links) if count_links else join.components()
 
         nodes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        totals = work.store(nodes.groupBy("root").agg(F.min("first").alias("head"), F.sum("n").alias("total")))
-        nodes = nodes.join(totals, "root")
+        totals = nodes.groupBy("root").agg(*columns("min(first) AS head", "sum(n) AS total", "count(*) AS n_nodes"))
+        nodes = nodes.join(work.store(totals), "root")
         if count_links:
             nodes = nodes.join(_linked_rows(links, nodes), "node", "left")
+        # Twins that share too little with each other stay apart, unless a link to another set connects them all.
+        mutual = f"size > 0 AND {100 + similarity.percent} * n_shared >= {2 * similarity.percent} * size"
+        together = f"{mutual} OR n_nodes > 1"
         classes = profiles.join(nodes, "digest").selectExpr(
             "doc",
             "head.doc AS first_doc",
             "doc_id",
             "size AS n_shingles",
-            "head.doc_id AS component_id",
-            "total AS component_size",
-            *["n - 1 + coalesce(linked, 0) AS n_links"] * count_links,
+            f"IF({together}, head.doc_id, doc_id) AS component_id",
+            f"IF({together}, total, 1) AS component_size",
+            *[f"IF({mutual}, n - 1, 0) + coalesce(linked, 0) AS n_links"] * count_links,
         )
         return keep(classes, "similarity-classes")
 
@@ -87,7 +93,7 @@ def _as_other(table: DataFrame) -> DataFrame:
 
 
 class _Join:
-    """Finds links between distinct sets, called nodes.
+    """Finds links between nodes, each of which stands for a set and its twins.
 
     A posting is a prefix ``token`` of a ``node`` of some ``size``, with the number of shingles that ``remain`` from
     that token on and the ``root`` of the node's component so far.
@@ -96,9 +102,9 @@ class _Join:
     def __init__(self, work: Workspace, sets: DataFrame, nodes: DataFrame, percent: int):
         self._work, self._percent = work, percent
         self._sets = sets.where("size(prefix) > 0")
-        prefixes = self._sets.selectExpr("node", "size", "size(shared) AS n_shared", "prefix")
+        prefixes = self._sets.select("node", "size", "n_shared", "bitmap", "prefix")
         postings = prefixes.join(nodes, "node", "left_semi").select("*", F.posexplode("prefix").alias("at", "token"))
-        self._postings = work.store(postings.selectExpr("token", "node", "size", "n_shared - at AS remain"))
+        self._postings = work.store(postings.selectExpr("* EXCEPT (prefix, at)", "n_shared - at AS remain"))
 
     def all_links(self) -> DataFrame:
         postings = self._postings.withColumn("root", F.col("node"))
@@ -114,7 +120,7 @@ class _Join:
             if pairs <= _PAIRS_WORTH_A_NEW_HUB * members or pairs > 0.9 * pairs_before:
                 break
             pairs_before = pairs
-            stray_first = F.struct("in_majority", F.xxhash64("node", F.lit(attempt)))
+            stray_first = F.struct("in_majority", ~self._can_lead(), F.xxhash64("token", "node", F.lit(attempt)))
             roots = self._merged(roots, self._hub_links(postings, stray_first))
         if not pairs:
             return roots
@@ -126,9 +132,9 @@ class _Join:
         return roots if links.isEmpty() else connected_components(self._work, roots.union(links))
 
     def _hub_links(self, postings: DataFrame, preference: Column) -> DataFrame:
-        best = F.min(F.struct(preference.alias("preference"), "node", "size", "remain", "root"))
+        best = F.min(F.struct(preference.alias("preference"), *postings.columns))
         hubs = postings.groupBy("token").agg(best.alias("hub"), F.count("*").alias("members")).where("members > 1")
-        hubs = self._work.store(hubs.select("token", "hub.*").drop("preference"))
+        hubs = self._work.store(hubs.select("hub.*").drop("preference"))
         return self._verified(postings.join(_as_other(hubs), "token"))
 
     def _undecided(self, postings: DataFrame, roots: DataFrame) -> tuple[DataFrame, int, float]:
@@ -136,7 +142,7 @@ class _Join:
 
         ``in_majority`` marks the postings of each bucket's largest component.
         """
-        labelled = postings.select("token", "node", "size", "remain").join(roots, "node", "left")
+        labelled = postings.drop("root", "in_majority").join(roots, "node", "left")
         labelled = labelled.withColumn("root", F.coalesce("root", "node"))
         parts = labelled.groupBy("token", "root").agg(F.count("*").alias("n"), F.max(self._can_lead()).alias("leads"))
         buckets = parts.groupBy("token").agg(
@@ -158,7 +164,7 @@ class _Join:
 
     def _pairs(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
         pairs = tiled_join(smaller.where(self._can_lead()), _as_other(larger), ["token"])
-        return pairs.where("size <= other_size")
+        return pairs.where("size < other_size OR size = other_size AND node < other_node")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The links (``node``, ``other_node``) among pairs of postings that share a token."""
@@ -170,7 +176,10 @@ class _Join:
             side = self._sets.select("node", *names)
             return candidates.join(side, "node").join(_as_other(side), "other_node")
 
-        candidates = pairs.where(f"root != other_root AND {is_enough('least(remain, other_remain)')}")
+        # Each differing bit proves a shingle that only one of the two has.
+        differing = " + ".join(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])" for word in range(BITMAP_WORDS))
+        bounds = "least(remain, other_remain)", f"((n_shared + other_n_shared - ({differing})) DIV 2)"
+        candidates = pairs.where(" AND ".join(["root != other_root", *map(is_enough, bounds)]))
         ends = F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("other_node")
         in_all_orders = "forall(zip_with(filters, other_filters, (a, b) -> arrays_overlap(a, b)), shares -> shares)"
         candidates = with_both(candidates.select(*ends).distinct(), "filters").where(in_all_orders)

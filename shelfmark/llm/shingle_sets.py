@@ -3,6 +3,9 @@
 All orders put rarer shingles first, by the binary order of magnitude of their document frequency in the whole
 corpus, and each shuffles the shingles of one magnitude differently. Shingles that only one document has come first
 of all. They can match nothing, so they are only counted, and a document whose prefix holds nothing else drops out.
+
+Sets of one size that differ only in such shingles are *twins*: exact copies, or one template filled with different
+ids. Every other set is equally similar to all of them, so one stands for the rest.
 """
 
 from dataclasses import dataclass
@@ -17,9 +20,12 @@ from shelfmark.llm.blocks import BLOCKS, Exchange, gather, shard_bits
 from shelfmark.llm.corpus import document_key, or_empty
 from shelfmark.llm.workspace import Workspace, scalar
 
+BITMAP_WORDS = 4
+
 _PROFILE = (
-    "doc struct<id: bigint, text_hash: int>, doc_id bigint, member bigint, size bigint,"
-    " digest struct<low: bigint, high: bigint>, shared array<bigint>, prefix array<bigint>, filters array<array<int>>"
+    "doc struct<id: bigint, text_hash: int>, doc_id bigint, member bigint, size bigint, n_shared bigint,"
+    " digest struct<low: bigint, high: bigint>, shared array<bigint>, prefix array<bigint>, filters array<array<int>>,"
+    " bitmap array<bigint>"
 )
 
 
@@ -37,11 +43,12 @@ class Similarity:
 
 
 def profile_documents(work: Workspace, documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each input row, with a unique ``member`` number and the ``size`` and 128-bit ``digest`` of its set.
+    """A row for each input row: a unique ``member`` number, its set's ``size``, and ``n_shared`` with any other set.
 
-    Where the set could be linked to another, the lowest member with that digest also has ``shared``, the hashes of
-    the shingles that other documents have too, their ``prefix`` in the first order, and as ``filters`` short hashes
-    of their prefixes in the other orders. Elsewhere these may be empty. No two empty sets have the same digest.
+    Twins that could be linked to some set have the same 128-bit ``digest``; all other rows have their own. The
+    lowest member of such twins also has ``shared``, the hashes of those shingles, their ``prefix`` in the first
+    order, as ``filters`` short hashes of their prefixes in the other orders, and a ``bitmap`` in which each of them
+    flips one bit. Elsewhere these may be empty.
     """
     texts = documents.select(document_key().alias("doc"), F.col("doc_id").cast("bigint"), or_empty().alias("text"))
     bits = shard_bits(texts.sparkSession, scalar(texts, F.sum(F.octet_length("text") + 64)), batches.SLAB_BYTES)
@@ -105,19 +112,20 @@ def _profiles(
     rows = group.num_rows
     members = (group["group"][0].as_py() << 32) + np.arange(rows)
     sizes = np.bincount(owners, minlength=rows)
-    digests = np.zeros((2, rows), np.uint64)
-    digests[0, sizes == 0] = members[sizes == 0]
-    np.add.at(digests[0], owners, shingles)
-    np.add.at(digests[1], owners, batches.scramble(shingles))
-    is_first = np.zeros(rows, bool)
-    is_first[np.unique(digests, axis=1, return_index=True)[1]] = True
-
-    shared_sizes = np.bincount(owners[magnitudes > 0], minlength=rows)
+    n_shared = np.bincount(owners[is_shared := magnitudes > 0], minlength=rows)
     least_overlap = -(-sizes * similarity.percent // 100)
-    linkable = is_first & (shared_sizes >= np.maximum(least_overlap, 1))
-    shared_sizes, prefix_sizes = shared_sizes * linkable, (shared_sizes - least_overlap + 1) * linkable
-    kept = (magnitudes > 0) & linkable[owners]
+    linkable = n_shared >= np.maximum(least_overlap, 1)
+
+    digests = np.stack([sizes, np.where(linkable, -1, members)]).view(np.uint64)
+    np.add.at(digests[0], owners[is_shared], shingles[is_shared])
+    np.add.at(digests[1], owners[is_shared], batches.scramble(shingles[is_shared]))
+    leads = linkable & np.isin(np.arange(rows), np.unique(digests, axis=1, return_index=True)[1])
+
+    shared_sizes, prefix_sizes = n_shared * leads, (n_shared - least_overlap + 1) * leads
+    kept = is_shared & leads[owners]
     shingles, owners, magnitudes = shingles[kept], owners[kept], magnitudes[kept]
+    bitmaps = np.zeros((rows, BITMAP_WORDS), np.uint64)
+    np.bitwise_xor.at(bitmaps, (owners, (shingles >> 6) % BITMAP_WORDS), np.uint64(1) << (shingles & 63))
 
     def in_order(number: int) -> np.ndarray:
         order = batches.sort_order(magnitudes << 58 | batches.scramble(shingles + np.uint64(number)) >> 6)
@@ -134,10 +142,12 @@ def _profiles(
             "doc_id": group["doc_id"],
             "member": members,
             "size": sizes,
+            "n_shared": n_shared,
             "digest": batches.struct_array(low=digests[0].view(np.int64), high=digests[1].view(np.int64)),
             "shared": _lists(shared, shared_sizes),
             "prefix": _lists(shared[batches.ranges(starts, prefix_sizes)], prefix_sizes),
             "filters": _lists(_lists(filters, filter_sizes), np.full(rows, len(others))),
+            "bitmap": _lists(bitmaps.view(np.int64).ravel(), np.full(rows, BITMAP_WORDS)),
         }
     )
 
