@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfmark.llm.corpus import or_empty
 from shelfmark.llm.guess_cost import MAX_PATTERN_CHARS, Guesser
+from shelfmark.llm.workspace import workspace
 
 MAX_DICTIONARY_BYTES = 8 << 20
 
@@ -42,8 +44,14 @@ def frequent_words(documents: DataFrame, size: int = 30_000) -> list[str]:
     """The attacker's dictionary: the ``size`` most frequent runs of three or more letters, counted over all texts."""
     runs = F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{3,{MAX_PATTERN_CHARS}}}"), 0)
     counts = documents.select(F.explode(runs).alias("word")).groupBy("word").count()
-    # A word seen once may well be a piece of the very secret that is to be judged.
-    return [row.word for row in counts.where("count > 1").orderBy(F.desc("count"), "word").limit(size).collect()]
+    with workspace(documents.sparkSession, "word-counts") as work:
+        # A word seen once may well be a piece of the very secret that is to be judged.
+        counts = work.store(counts.where("count > 1"))
+        # A plain top-k would fetch ``size`` words from every partition, so first find the count that they need.
+        levels = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).take(size)
+        reached = accumulate(level.words for level in levels)
+        needed = next((level["count"] for level, words in zip(levels, reached) if words >= size), 0)
+        return [row.word for row in counts.where(F.col("count") >= needed).orderBy(F.desc("count"), "word").take(size)]
 
 
 def scan_secrets(documents: DataFrame, dictionary: Sequence[str] = (), min_log10_guesses: float = 6.0) -> DataFrame:

@@ -106,6 +106,7 @@ def test_an_undecodable_byte_counts_as_one_character(spark):
 def test_the_dictionary_ranks_the_words_of_all_texts(spark):
     documents = corpus(spark, [(1, "Pear pear, plum fig"), (2, None), (3, "plum PEAR fig once of of")])
     assert frequent_words(documents) == ["pear", "fig", "plum"]
+    assert frequent_words(documents, size=2) == ["pear", "fig"]
     assert frequent_words(corpus(spark, [])) == []
     assert scan_secrets(corpus(spark, [])).count() == 0
 
