@@ -24,7 +24,8 @@ from shelfmark.sources.storage import checkpoint, scratch_folder
 from shelfmark.sources.tables import load, table_path
 
 # Token vectors converge within a few passes. A head alone takes larger steps and needs no dropout.
-_FROM_WORDS = Training(max_epochs=3)
+_FROM_WORDS = Training(max_epochs=3, batch_size=256)
+_FROM_LONG_TEXTS = Training(max_epochs=3)
 _FINE_TUNING = Training(max_epochs=2)
 _VALIDATED_HEAD = Training(learning_rate=2.0, dropout=0.0)
 _NEW_HEAD = Training(max_epochs=4, learning_rate=2.0, dropout=0.0)
@@ -83,21 +84,21 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.withColumns({name: F.lit(report[name]).cast(kind) for name, kind in kinds.items()})
 
 
-def _fit_on_text(spark: SparkSession, data_dir: str, *text_columns: str) -> DataFrame:
+def _fit_on_text(spark: SparkSession, data_dir: str, settings: Training, *text_columns: str) -> DataFrame:
     train = labeled(load(spark, data_dir, "labeled_products"))
     untrained = fitting.new_text_classifier(train, fitting.class_list(train), text_columns)
-    model = fitting.fit(untrained, train, on_cluster(spark, _FROM_WORDS))
+    model = fitting.fit(untrained, train, on_cluster(spark, settings))
     return predict(load(spark, data_dir, "holdout_products"), model, k=1).select("hash_id", "cat_id", *_PREDICTION)
 
 
 def fit_name_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a classifier on all labeled titles and predict the holdout products."""
-    return _fit_on_text(spark, data_dir, "source_name")
+    return _fit_on_text(spark, data_dir, _FROM_WORDS, "source_name")
 
 
 def fit_name_attribute_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same from titles and attributes. Attributes are read as words, so their format does not matter."""
-    return _fit_on_text(spark, data_dir, "source_name", "attributes")
+    return _fit_on_text(spark, data_dir, _FROM_LONG_TEXTS, "source_name", "attributes")
 
 
 def _with_vectors(spark: SparkSession, data_dir: str, encoder: CachedVectors) -> tuple[DataFrame, DataFrame]:
