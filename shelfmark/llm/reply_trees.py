@@ -1,11 +1,17 @@
-"""Turn trees of replies into conversations: the best paths from a first message down to a last one."""
+"""Turn trees of replies into conversations: the best paths from a first message down to a last one.
+
+Paths are found and ranked on ids, scores and digests alone. The texts join them last, and are never stored.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.chat_template import DEFAULT_TEMPLATE, ChatTemplate
 from shelfmark.llm.corpus import or_empty, with_fields
-from shelfmark.llm.workspace import Workspace, keep, workspace
+from shelfmark.llm.workspace import Workspace, broadcast_if_small, keep, workspace
+
+# The messages of a tree within both limits may be gathered in one row.
+SMALL_TREE_ROWS, SMALL_TREE_BYTES = 256, 4 << 20
 
 
 def link_turns(turns: DataFrame) -> DataFrame:
@@ -34,26 +40,25 @@ def format_best_paths(
     messages on or below a cycle reach no root and lie on no path. Of rows that share both ids the best-scored counts.
     Null is an id like any other, and a null role or text is empty. No messages give no rows.
     """
+    role, text = or_empty("role"), or_empty()
     parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType)
     rows = messages.select(
+        F.struct("conv_id").alias("tree"),
         _node(F.col("message_id")).alias("node"),
         F.when(parent_id.isNotNull(), _node(parent_id)).alias("parent"),
         F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
-        or_empty("role").alias("role"),
-        or_empty().alias("text"),
+        F.unhex(F.md5(F.concat_ws(":", F.octet_length(role), role, text))).alias("digest"),
+        F.struct(role.alias("role"), text.alias("text")).alias("turn"),
     )
-    version = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "parent", "role", "text"))
-    nodes = keep(rows.withColumn("version", version).where("version = 1").drop("version"), "messages")
     with workspace(messages.sparkSession, "reply-trees") as work:
+        nodes = work.store(_nodes(rows))
         steps = work.store(_path_steps(work, nodes))
-        chosen = keep(steps.join(_ranked_paths(steps, nodes, branches), "leaf"), "paths")
+        steps = steps.join(nodes.select("node", "tree", "score", "digest"), "node")
+        chosen = keep(steps.join(work.store(_ranked_paths(steps, branches)), "leaf").drop("node", "score"), "paths")
+        large_trees = keep(_large_trees(nodes), "large-trees")
 
-    paths = (
-        chosen.join(nodes.select("node", "role", "text"), "node")
-        .groupBy("leaf", "branch", "path_score")
-        .agg(F.sort_array(F.collect_list(F.struct("height", "role", "text")), asc=False).alias("turns"))
-        .selectExpr("leaf.conv_id", "branch", "leaf.message_id AS leaf_id", "path_score", "turns")
-    )
+    paths = _with_turns(chosen, rows.select("tree", "digest", "turn"), large_trees)
+    paths = paths.selectExpr("leaf.conv_id", "branch", "leaf.message_id AS leaf_id", "path_score", "turns")
     return with_fields(paths, template.render(F.col("turns"))).drop("turns")
 
 
@@ -61,6 +66,19 @@ def _node(message_id: Column) -> Column:
     return F.struct("conv_id", message_id.alias("message_id"))
 
 
+def _nodes(rows: DataFrame) -> DataFrame:
+    """The best-scored version of each ``node`` without its text, and the rows and bytes of all its versions."""
+    best = F.max(F.struct("score", "parent", "digest")).alias("best")
+    n_bytes = F.sum(F.octet_length("turn.role") + F.octet_length("turn.text")).alias("n_bytes")
+    nodes = rows.groupBy("tree", "node").agg(best, F.count("*").alias("n_rows"), n_bytes)
+    return nodes.select("tree", "node", "best.*", "n_rows", "n_bytes")
+
+
+def _large_trees(nodes: DataFrame) -> DataFrame:
+    is_large = (F.sum("n_rows") > SMALL_TREE_ROWS) | (F.sum("n_bytes") > SMALL_TREE_BYTES)
+    return nodes.groupBy("tree").agg(is_large.alias("is_large")).where("is_large").select("tree")
+
+
 def _path_steps(work: Workspace, nodes: DataFrame) -> DataFrame:
     """Each ``leaf`` with every ``node`` on its path and that node's ``height`` above it.
 
@@ -84,11 +102,34 @@ def _path_steps(work: Workspace, nodes: DataFrame) -> DataFrame:
     return steps
 
 
-def _ranked_paths(steps: DataFrame, nodes: DataFrame, branches: int | None) -> DataFrame:
+def _ranked_paths(steps: DataFrame, branches: int | None) -> DataFrame:
     # Decimal sums do not depend on the order of rows, so equal paths tie exactly.
     score = F.expr("CAST(CASE WHEN score > 1e15 THEN 1e15 WHEN score < -1e15 THEN -1e15 ELSE score END AS DEC(28, 12))")
-    paths = steps.join(nodes.select("node", "score"), "node").groupBy("leaf")
-    paths = paths.agg(F.avg(score).cast("double").alias("path_score"), F.count("*").alias("length"))
+    paths = steps.groupBy("leaf").agg(F.avg(score).cast("double").alias("path_score"), F.count("*").alias("length"))
     best_first = Window.partitionBy("leaf.conv_id").orderBy(F.desc("path_score"), F.desc("length"), "leaf.message_id")
     ranked = paths.select("leaf", "path_score", F.row_number().over(best_first).alias("branch"))
     return ranked if branches is None else ranked.where(F.col("branch") <= branches)
+
+
+def _with_turns(steps: DataFrame, texts: DataFrame, large_trees: DataFrame) -> DataFrame:
+    """A row for each path of ``steps``, with its ``turns`` from the root down.
+
+    A small tree's texts are shuffled once, to one row that its paths read. A large tree is spread over all tasks by
+    digest instead, and only the texts on one path come together.
+    """
+    large_trees = broadcast_if_small(large_trees, F.octet_length(F.to_json("tree")) + 32)
+    small_steps, small_texts = (side.join(large_trees, "tree", "left_anti") for side in (steps, texts))
+    large_steps, large_texts = (side.join(large_trees, "tree", "left_semi") for side in (steps, texts))
+
+    by_digest = F.map_from_entries(F.collect_set(F.struct("digest", "turn"))).alias("by_digest")
+    small = _paths_of(small_steps, "digest").hint("shuffle_hash")
+    small = small.join(small_texts.groupBy("tree").agg(by_digest), "tree")
+    small = small.selectExpr("* EXCEPT (digests, by_digest)", "transform(digests, own -> by_digest[own]) AS turns")
+    large = large_steps.join(large_texts.distinct(), ["tree", "digest"])
+    return small.unionByName(_paths_of(large, "turn"))
+
+
+def _paths_of(steps: DataFrame, name: str) -> DataFrame:
+    """A row for each path, with the values of the column ``name`` from the root down as the array ``{name}s``."""
+    downwards = F.sort_array(F.collect_list(F.struct("height", name)), asc=False)[name]
+    return steps.groupBy("tree", "leaf", "branch", "path_score").agg(downwards.alias(f"{name}s"))

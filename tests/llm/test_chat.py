@@ -7,10 +7,11 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.llm import reply_trees, workspace
 from shelfmark.llm.chat_template import DEFAULT_TEMPLATE, ChatTemplate, loss_text
 from shelfmark.llm.corpus import SCHEMAS
 from shelfmark.llm.queries import chat_digests
-from shelfmark.llm.reply_trees import format_best_paths
+from shelfmark.llm.reply_trees import format_best_paths, link_turns
 from tests.llm.support import cluttered
 from tests.support import assert_rows, rows, table
 
@@ -26,7 +27,12 @@ def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_all_paths_of_random_trees_are_ranked_as_by_brute_force(spark):
+@pytest.fixture(params=[reply_trees.SMALL_TREE_ROWS, 1], ids=["gathered", "spread"])
+def any_tree_size(request, monkeypatch):
+    monkeypatch.setattr(reply_trees, "SMALL_TREE_ROWS", request.param)
+
+
+def test_all_paths_of_random_trees_are_ranked_as_by_brute_force(spark, any_tree_size):
     chance, messages, expected = random.Random(2), [], []
     for tree, size in enumerate([1, 2, 9, 60]):
         parents = [None] + [chance.randrange(max(0, n - 3), n) for n in range(1, size)]
@@ -42,7 +48,7 @@ def test_all_paths_of_random_trees_are_ranked_as_by_brute_force(spark):
     assert_rows(paths_of(format_best_paths(table(spark, MESSAGES, messages), branches=None)), expected)
 
 
-def test_odd_trees_have_defined_paths(spark):
+def test_odd_trees_have_defined_paths(spark, any_tree_size):
     messages = [
         (1, 1, None, "user", "ask", None),
         (1, 2, 1, "assistant", "worse", 0.2),
@@ -63,6 +69,16 @@ def test_odd_trees_have_defined_paths(spark):
     assert_rows(paths_of(found), [*expected, (None, 1, None, 1e15, "top ")])
 
 
+def test_texts_are_neither_stored_nor_numbered_again(spark, monkeypatch):
+    stored, write = [], workspace.write_table
+    monkeypatch.setattr(workspace, "write_table", lambda frame, path: stored.append(frame) or write(frame, path))
+    turns = table(spark, SCHEMAS["conversations"], [(1, 0, "user", "hi"), (1, 1, "assistant", "hello")])
+    found = format_best_paths(link_turns(turns))
+    assert stored and not any("string" in frame.schema.simpleString() for frame in stored)
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert_rows(paths_of(found), [(1, 1, 2, None, "hi hello")])
+
+
 def test_no_messages_give_no_conversations(spark):
     assert chat_digests(table(spark, SCHEMAS["conversations"], [])).count() == 0
 
