@@ -12,7 +12,7 @@ those of the full join, up to collisions of 64-bit shingle hashes.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import columns
@@ -44,12 +44,15 @@ def similarity_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
-    """One row of each class of ``similarity_classes``, that with the smallest id. Blank texts all stay."""
+    """One row of each class of ``similarity_classes``, that with the smallest id. Blank texts all stay.
+
+    Repeats of that row are thinned out within each task, so that they never all meet in one.
+    """
     classes = _classes(documents, similarity, count_links=False).where("component_size > 1")
-    verdicts = classes.selectExpr("doc", "doc = first_doc AS is_first").distinct()
-    rows = keyed_rows(documents).join(verdicts, "doc", "left")
-    rows = rows.withColumn("repeat", F.row_number().over(Window.partitionBy("doc").orderBy("doc")))
-    return rows.where("is_first IS NULL OR is_first AND repeat = 1").select("row.*")
+    rows = keyed_rows(documents)
+    alone = rows.join(classes.select("doc").distinct(), "doc", "left_anti")
+    firsts = rows.join(classes.where("doc = first_doc").select("doc").distinct(), "doc", "left_semi")
+    return alone.union(firsts.dropDuplicates(["doc"])).select("row.*")
 
 
 def _classes(documents: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
