@@ -16,11 +16,11 @@ from shelfmark.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier, trained on the labelled part of ``docs``, rejects. Null texts are judged as empty.
+    """Drop what the classifier, trained on the folder's labelled documents, rejects. Null texts are judged as empty.
 
-    If none of ``docs`` has a label, no score reaches the threshold and nothing stays.
+    ``docs`` need no labels of their own. If the folder has none, nothing is rejected.
     """
-    return drop_low_quality(docs, queries.quality_model(spark, docs, sf_dir), queries.QUALITY_THRESHOLD)
+    return drop_low_quality(docs, queries.quality_model(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

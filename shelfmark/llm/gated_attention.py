@@ -44,6 +44,7 @@ class AttentionModel:
     center: np.ndarray
     spread: np.ndarray
     parameters: dict[str, np.ndarray]
+    training_bags: int
 
     def predict(self, instances: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of label 1 for each bag, and each instance's attention weight. No bag may be empty."""
@@ -100,10 +101,11 @@ def fit_attention(instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray,
         "head_bias": np.zeros(1),
     }
     if not len(labels):
-        return AttentionModel(np.zeros(width), np.ones(width), parameters)
+        return AttentionModel(np.zeros(width), np.ones(width), parameters, training_bags=0)
     center = instances.mean(axis=0, dtype=np.float64)
     variance = np.einsum("ij,ij->j", instances, instances, dtype=np.float64) / len(instances) - center**2
-    model, starts = AttentionModel(center, np.sqrt(np.maximum(variance, _LEAST_VARIANCE)), parameters), starts_of(sizes)
+    spread = np.sqrt(np.maximum(variance, _LEAST_VARIANCE))
+    model, starts = AttentionModel(center, spread, parameters, training_bags=len(labels)), starts_of(sizes)
     for step in range(learning.steps):
         bags = random.integers(len(labels), size=min(learning.bags_per_step, len(labels)))
         gradients = model.gradients(instances[ranges(starts[bags], sizes[bags])], sizes[bags], labels[bags])

@@ -1,5 +1,6 @@
 """Learn document quality from document labels, letting attention decide which passages matter."""
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,8 @@ from shelfmark.llm.corpus import or_empty, with_fields
 from shelfmark.llm.gated_attention import AttentionModel, Learning, fit_attention
 from shelfmark.llm.passages import WIDTH, describe_passages
 
+log = logging.getLogger(__name__)
+
 DEFAULT_LEARNING = Learning()
 
 _SLAB_BYTES = 1 << 20
@@ -65,7 +68,10 @@ def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
 
 
 def drop_low_quality(documents: DataFrame, model: AttentionModel, threshold: float) -> DataFrame:
-    """The rows whose ``score_quality`` is at least ``threshold``."""
+    """The rows whose ``score_quality`` is at least ``threshold``. A model that has seen no label rejects nothing."""
+    if not model.training_bags:
+        log.warning("the quality classifier has seen no labelled document, so every document is kept")
+        return documents
     return documents.where(_scorer(model)(or_empty())["score"] >= threshold)
 
 

@@ -74,16 +74,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", F.size("leaks").cast("bigint").alias("n_items"), leaks)
 
 
-def quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> AttentionModel:
-    """The quality classifier, learned from the folder's labels outside the held-out quarter."""
+def quality_model(spark: SparkSession, data_dir: str) -> AttentionModel:
+    """The quality classifier, learned from the folder's labelled documents outside the held-out quarter."""
     labels = load(spark, data_dir, "labels").where(~_quality_held_out()).selectExpr("doc_id", "quality AS label")
-    return quality_classifier.fit_quality_classifier(documents, labels)
+    return quality_classifier.fit_quality_classifier(load(spark, data_dir, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality; ``held_out`` marks the quarter whose labels the model has not seen."""
-    documents = load(spark, data_dir, "documents")
-    scores = quality_classifier.score_quality(documents, quality_model(spark, documents, data_dir))
+    scores = quality_classifier.score_quality(load(spark, data_dir, "documents"), quality_model(spark, data_dir))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     attention = "n_passages", "top_passage", "top_attention"
     return scores.select("doc_id", _quality_held_out().alias("held_out"), "score", predicted, *attention)

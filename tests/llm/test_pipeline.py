@@ -22,7 +22,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, tmp_path):
         "benchmark_decontamination": [(203, f"{prose(203, 90)} {item}", "en", "web")],
     }
     labels = [(row[0], 1) for row in clean] + [(row[0], 0) for row in junk]
-    write_tables(spark, tmp_path, labels=labels, benchmark=[(1, item)])
+    write_tables(spark, tmp_path, documents=clean + junk, labels=labels, benchmark=[(1, item)])
     docs = cluttered(corpus(spark, clean + odd_documents(5000) + [row for own in planted.values() for row in own]))
     columns, left = docs.columns, {row[0] for row in clean} | {row[0] for own in planted.values() for row in own}
 
@@ -40,6 +40,24 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, tmp_path):
     assert drawn["books"] > 2 * 16 * 150 and sum(drawn.values()) <= sum(len(words(text)) for _, text in texts)
 
 
+def test_new_documents_are_judged_by_what_the_stored_ones_teach(spark, tmp_path):
+    def text(seed, good):
+        return prose(seed, 150) if good else prose(seed, 150).upper().replace(" ", "!! ")
+
+    labels = [(n, n % 2) for n in range(80)]
+    write_tables(spark, tmp_path, documents=[(n, text(n, good)) for n, good in labels], labels=labels)
+    docs = corpus(spark, [(n, text(n, n % 2)) for n in range(500, 510)])
+    kept = corpus_pipeline.filter_quality(spark, docs, str(tmp_path))
+    assert rows(kept, "doc_id") == [(n,) for n in range(501, 510, 2)]
+
+
+def test_without_labels_the_quality_stage_keeps_every_document(spark, tmp_path, caplog):
+    write_tables(spark, tmp_path, documents=[], labels=[])
+    docs = corpus(spark, [(1, prose(1, 150)), (2, None)])
+    assert rows(corpus_pipeline.filter_quality(spark, docs, str(tmp_path)), "doc_id") == [(1,), (2,)]
+    assert "no labelled document" in caplog.text
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     write_tables(spark, tmp_path, documents=[], labels=[], benchmark=[])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
