@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm import batches
 from shelfmark.llm.corpus import document_key, keyed_rows, or_empty
-from shelfmark.llm.qgram_filter import Folded, PatternIndex, fold, folding_table
+from shelfmark.llm.passage_filter import PassageIndex, Stretches
+from shelfmark.llm.qgram_filter import Folded, fold, folding_table
 from shelfmark.llm.workspace import keep, workspace
 from shelfmark.operators.ranking import with_running_sums
 
@@ -31,9 +32,10 @@ class Matching:
     """What counts as a leak. Texts are compared in lower case, with one space for each run of other than alphanumerics.
 
     An item leaks if a document holds it with at most ``edit_percent`` edits per hundred characters. So does any of its
-    passages of ``passage_chars``, which overlap by half; items beyond ``whole_item_chars`` are sought by their
-    passages alone. A pattern's budget is lowered where it would not leave one ``q``-gram intact. Items under
-    ``min_item_chars`` occur by chance and prove nothing.
+    passages, wherever it begins: any ``passage_words`` consecutive words or any ``passage_chars`` characters,
+    whichever is shorter. Edited copies of items beyond ``whole_item_chars`` are found by their passages alone. A budget
+    is lowered where it would not leave one ``q``-gram intact. Items and runs of words under ``min_item_chars`` occur
+    by chance and prove nothing.
     """
 
     edit_percent: int = 10
@@ -41,10 +43,13 @@ class Matching:
     passage_chars: int = 128
     min_item_chars: int = 20
     whole_item_chars: int = 2048
+    passage_words: int = 13
 
     def __post_init__(self):
         if not 1 <= self.q <= min(self.min_item_chars, self.passage_chars // 2) or self.edit_percent < 0:
             raise ValueError("q must fit into the shortest item and half a passage, and edits cannot be negative")
+        if self.passage_words < 1:
+            raise ValueError("a passage needs at least one word")
 
 
 DEFAULT_MATCHING = Matching()
@@ -54,8 +59,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     """``doc_id``, ``contaminated`` and ``leaks`` for every row, given a benchmark of ``item_id`` and ``text``.
 
     ``leaks`` has one entry per leaked item, in ascending order: ``item_id``, and ``start``, ``end`` and ``edits`` of
-    its longest and then first match, in code points of the original text. Null and blank texts leak nothing and
-    match nothing, repeated items count once, and against an empty benchmark every document is clean.
+    its longest and then first match, in code points of the original text. Where only passages match, overlapping ones
+    are joined and their unlike ends are left off. Null and blank texts leak nothing and match nothing, repeated items
+    count once, and against an empty benchmark every document is clean.
     """
     ids = documents.select(document_key().alias("doc"), "doc_id")
     found = ids.join(_leaks(documents, benchmark, matching), "doc", "left")
@@ -94,9 +100,8 @@ def _search(texts: DataFrame, block: pa.Table, matching: Matching) -> DataFrame:
         table = folding_table()
         item_ids, item_texts = (shipped.value[name].combine_chunks() for name in ("item_id", "text"))
         items = fold(item_texts, table)
-        owners, starts, lengths = np.array(list(_patterns(items, matching)), np.int64).reshape(-1, 3).T
-        budgets = np.minimum(lengths * matching.edit_percent // 100, lengths // matching.q - 1)
-        index = PatternIndex(items.codes, starts, lengths, budgets, matching.q)
+        owners, patterns, passages = _patterns(items, matching)
+        index = PassageIndex(items.codes, patterns, passages, matching.q)
         for slab in batches.slabs(rows, _SLAB_BYTES):
             found = index.search(fold(slab["text"], table))
             columns = slab["doc"].take(found.text), item_ids.take(owners[found.pattern]), found.start, found.end
@@ -105,12 +110,25 @@ def _search(texts: DataFrame, block: pa.Table, matching: Matching) -> DataFrame:
     return texts.mapInArrow(search, _MATCH)
 
 
-def _patterns(items: Folded, matching: Matching) -> Iterator[tuple[int, int, int]]:
-    """Item, start and length of each whole item and passage."""
-    passage = matching.passage_chars
+def _patterns(items: Folded, matching: Matching) -> tuple[np.ndarray, Stretches, Stretches]:
+    """The numbers of the items that are long enough to be sought, those items, and all their passages."""
+    chars, words = matching.passage_chars, matching.passage_words
+    whole, passages = [], [np.empty((2, 0), np.int64)]
     for item, (start, end) in enumerate(zip(items.bounds[:-1].tolist(), items.bounds[1:].tolist())):
         end -= end > start and int(items.codes[end - 1]) == ord(" ")
-        if matching.min_item_chars <= end - start <= max(matching.whole_item_chars, passage):
-            yield item, start, end - start
-        if end - start > passage:
-            yield from ((item, at, passage) for at in (*range(start, end - passage, passage // 2), end - passage))
+        if end - start >= matching.min_item_chars:
+            whole.append((item, start, end - start))
+            spaces = start + np.flatnonzero(items.codes[start:end] == ord(" "))
+            word_starts = np.concatenate([[start], spaces + 1, [end + 1]])
+            by_words = np.stack([word_starts[:-words], word_starts[words:] - word_starts[:-words] - 1])
+            offsets = np.arange(start, end - chars + 1)
+            passages.append(by_words[:, (by_words[1] >= matching.min_item_chars) & (by_words[1] < chars)])
+            passages.append(np.stack([offsets, np.full(len(offsets), chars)]))
+
+    def budgeted(starts: np.ndarray, lengths: np.ndarray) -> Stretches:
+        budgets = np.minimum(lengths * matching.edit_percent // 100, lengths // matching.q - 1)
+        return Stretches(starts, lengths, budgets * (lengths <= max(matching.whole_item_chars, chars)))
+
+    owners, starts, lengths = np.array(whole, np.int64).reshape(-1, 3).T
+    passages = np.concatenate(passages, axis=1)
+    return owners, budgeted(starts, lengths), budgeted(*passages[:, np.argsort(passages[0], kind="stable")])

@@ -5,7 +5,8 @@ m - q + 1 - k * q of its q-grams, and those lie on at most k + 1 adjacent diagon
 of diagonals therefore misses nothing, and only the few bands that reach the bound are aligned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ _SPACE = np.uint32(ord(" "))
 _NO_CHARACTER = np.uint32(0xFFFFFFFF)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _EDIT = 1 << 32
+# In a local alignment each character gains one point, and each edit costs this many.
+_LOCAL_PENALTY = 3
 
 
 class Folded(NamedTuple):
@@ -42,6 +45,16 @@ class Matches(NamedTuple):
     end: np.ndarray
 
 
+class Bands(NamedTuple):
+    """Stretches ``codes[start : start + length]`` to align with a ``text`` on ``width`` diagonals from ``diagonal``."""
+
+    text: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    diagonal: np.ndarray
+    width: np.ndarray
+
+
 def folding_table() -> np.ndarray:
     """For each code point below U+10000 its lower case, or a space if it is no letter or digit; others stay."""
     table = np.arange(0x110000, dtype=np.uint32)
@@ -89,16 +102,14 @@ class PatternIndex:
 
     def search(self, texts: Folded) -> Matches:
         """The best alignment within the budget in each retained band. An occurrence may be listed twice."""
-        text, pattern, diagonal = self._retained_bands(texts)
-        edits, start, end = np.empty((3, len(text)), np.int64)
-        for part in self._alike_in_length(pattern):
-            edits[part], start[part], end[part] = self._align(texts, text[part], pattern[part], diagonal[part])
-        found = edits <= self._budgets[pattern]
-        text = text[found]
-        first, last = np.maximum(start[found], texts.bounds[text]), np.minimum(end[found], texts.bounds[text + 1]) - 1
-        shift = texts.original_starts[text]
-        start, end = texts.origins[first] - shift, texts.origins[last] + 1 - shift
-        return Matches(text, pattern[found], edits[found], start, end)
+        return self._whole_matches(texts, self._hits(texts))
+
+    def _whole_matches(self, texts: Folded, hits: Iterable[tuple]) -> Matches:
+        text, pattern, diagonal = self._retained_bands(texts, hits)
+        bands = Bands(text, self._starts[pattern], self._lengths[pattern], diagonal, 2 * (self._budgets[pattern] + 1))
+        alignments = align(self._codes, texts, bands)
+        found = alignments[0] <= self._budgets[pattern]
+        return located(texts, text[found], pattern[found], *alignments[:, found])
 
     def _hits(self, texts: Folded) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Shared q-grams as text, position and index entry, a bounded number at a time."""
@@ -113,12 +124,12 @@ class PatternIndex:
             equal = np.flatnonzero(self._hashes[entries] == hashes[positions[probes]])
             yield owners[probes[equal]], positions[probes[equal]], entries[equal]
 
-    def _retained_bands(self, texts: Folded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _retained_bands(self, texts: Folded, shared: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, pattern and first diagonal of the bands with enough hits. A band is two bins of k + 1 diagonals."""
         margin, patterns = int(self._lengths.max(initial=0)) + 1, max(len(self._starts), 1)
         bins = len(texts.codes) + margin + 1
         tallies = [np.empty((2, 0), np.int64)]
-        for text, position, entry in self._hits(texts):
+        for text, position, entry in shared:
             pattern = self._patterns[entry]
             diagonal = position - texts.bounds[text] - self._offsets[entry]
             cell = (text * patterns + pattern) * bins + margin + diagonal // (self._budgets[pattern] + 1)
@@ -137,30 +148,95 @@ class PatternIndex:
         text, pattern = np.divmod(pair, patterns)
         return text, pattern, texts.bounds[text] + (first_bin - margin) * (self._budgets[pattern] + 1)
 
-    def _alike_in_length(self, pattern: np.ndarray) -> Iterator[np.ndarray]:
-        """Groups of bands to align together, each with its longest pattern first."""
-        order = np.argsort(-self._lengths[pattern], kind="stable")
-        lengths = self._lengths[pattern[order]]
-        for group in np.split(np.arange(len(order)), batches.run_starts(np.frexp(lengths)[1] // 2)[1:]):
-            yield from (order[group[part]] for part in batches.slices_by_weight(lengths[group], MAX_CELLS_AT_ONCE // 4))
-
-    def _align(self, texts: Folded, text: np.ndarray, pattern: np.ndarray, diagonal: np.ndarray) -> tuple:
-        """Edits, start and end of each pattern's best alignment within its band, for all bands row by row.
-
-        A cell holds its cost in the high bits and the diagonal on which its path began in the low ones.
-        """
-        lengths, widths = self._lengths[pattern], 2 * (self._budgets[pattern] + 1)
-        lanes = np.arange(width := int(widths.max()))
-        positions = diagonal[:, None] + np.arange(lengths[0] + width)
-        inside = (positions >= texts.bounds[text, None]) & (positions < texts.bounds[text + 1, None])
-        regions = np.where(inside, texts.codes.take(positions, mode="clip"), _NO_CHARACTER)
-        wanted = self._codes.take(self._starts[pattern, None] + np.arange(lengths[0]), mode="clip")
-        outside = (lanes >= widths[:, None]) * (1 << 62)
-        cells, ramp = lanes + outside, lanes * _EDIT
-        for row, active in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
-            above = cells[:active]
-            best = above + (regions[:active, row : row + width] != wanted[:active, row, None]) * _EDIT
-            np.minimum(best[:, :-1], above[:, 1:] + _EDIT, out=best[:, :-1])
-            cells[:active] = np.maximum(np.minimum.accumulate(best - ramp, axis=1) + ramp, outside[:active])
+
+def located(
+    texts: Folded, text: np.ndarray, pattern: np.ndarray, edits: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> Matches:
+    """Alignments in the folded texts as matches in the original ones."""
+    first, last = np.maximum(start, texts.bounds[text]), np.minimum(end, texts.bounds[text + 1]) - 1
+    shift = texts.original_starts[text]
+    return Matches(text, pattern, edits, texts.origins[first] - shift, texts.origins[last] + 1 - shift)
+
+
+def align(codes: np.ndarray, texts: Folded, bands: Bands) -> np.ndarray:
+    """Edits, start and end of each stretch's best alignment within its band, for many bands row by row.
+
+    A cell holds its cost in the high bits and the diagonal on which its path began in the low ones.
+    """
+    result = np.empty((3, len(bands.text)), np.int64)
+    for part, group in _alike_in_length(bands):
+        outside = _outside(group)
+        cells = np.arange(outside.shape[1]) + outside
+        for differs in _mismatches(codes, texts, group):
+            _advance(cells[: len(differs)], differs, outside, _EDIT)
         edits, first_lane = np.divmod(cells.min(axis=1), _EDIT)
-        return edits, diagonal + first_lane, diagonal + lengths + cells.argmin(axis=1)
+        result[:, part] = edits, group.diagonal + first_lane, group.diagonal + group.length + cells.argmin(axis=1)
+    return result
+
+
+def distances(codes: np.ndarray, texts: Folded, bands: Bands) -> np.ndarray:
+    """The edits of ``align`` alone, for bands of one width. Small cells, laid out by diagonal, make it far faster."""
+    result = np.empty(len(bands.text), np.int64)
+    for part, group in _alike_in_length(bands):
+        cells = np.zeros((group.width[0], len(part)), np.min_scalar_type(group.length[0] + 1))
+        for differs in _mismatches(codes, texts, group):
+            active = cells[:, : len(differs)]
+            deleted = active[1:] + 1
+            active += differs.T
+            np.minimum(active[:-1], deleted, out=active[:-1])
+            for left, lane in pairwise(active):
+                np.minimum(lane, left + 1, out=lane)
+        result[part] = cells.min(axis=0)
+    return result
+
+
+def trim(codes: np.ndarray, texts: Folded, bands: Bands) -> Bands:
+    """The part of each stretch that has the best local alignment. A cell's low bits hold its path's first row."""
+    skipped, stop = np.empty((2, len(bands.text)), np.int64)
+    for part, group in _alike_in_length(bands):
+        outside = _outside(group)
+        cells, (best, ends) = outside.copy(), np.zeros((2, len(part)), np.int64)
+        for row, differs in enumerate(_mismatches(codes, texts, group)):
+            active = cells[: len(differs)]
+            np.minimum(active, outside[: len(active)] + row, out=active)
+            active -= _EDIT
+            _advance(active, differs, outside, _LOCAL_PENALTY * _EDIT)
+            better = np.flatnonzero((lowest := active.min(axis=1)) < best[: len(active)])
+            best[better], ends[better] = lowest[better], row + 1
+        skipped[part], stop[part] = best % _EDIT, ends
+    return bands._replace(start=bands.start + skipped, length=stop - skipped, diagonal=bands.diagonal + skipped)
+
+
+def _alike_in_length(bands: Bands) -> Iterator[tuple[np.ndarray, Bands]]:
+    """Groups of bands to align together, each with its longest stretch first, and their places in ``bands``."""
+    order = np.argsort(-bands.length, kind="stable")
+    lengths = bands.length[order]
+    for group in np.split(np.arange(len(order)), batches.run_starts(np.frexp(lengths)[1] // 2)[1:]):
+        for part in batches.slices_by_weight(lengths[group], MAX_CELLS_AT_ONCE // 4):
+            places = order[group[part]]
+            yield places, Bands(*(field[places] for field in bands))
+
+
+def _outside(bands: Bands) -> np.ndarray:
+    """A prohibitive cost for the diagonals by which a band is narrower than the widest, and zero for its own."""
+    return (np.arange(bands.width.max()) >= bands.width[:, None]) * (1 << 62)
+
+
+def _mismatches(codes: np.ndarray, texts: Folded, bands: Bands) -> Iterator[np.ndarray]:
+    """Row by row, on which diagonals text and stretch differ, for the stretches that have not ended yet."""
+    longest, width = int(bands.length[0]), int(bands.width.max())
+    positions = bands.diagonal + np.arange(longest + width)[:, None]
+    regions = texts.codes.take(positions, mode="clip")
+    regions[(positions < texts.bounds[bands.text]) | (positions >= texts.bounds[bands.text + 1])] = _NO_CHARACTER
+    wanted = codes.take(bands.start + np.arange(longest)[:, None], mode="clip")
+    for row, active in enumerate(np.searchsorted(-bands.length, -np.arange(longest)).tolist()):
+        yield (regions[row : row + width, :active] != wanted[row, :active]).T
+
+
+def _advance(cells: np.ndarray, differs: np.ndarray, outside: np.ndarray, edit: int) -> None:
+    """Turn one row of cells into the next, where each edit costs ``edit``."""
+    ramp = np.arange(cells.shape[1]) * edit
+    best = cells + differs * edit
+    np.minimum(best[:, :-1], cells[:, 1:] + edit, out=best[:, :-1])
+    cells[:] = np.minimum.accumulate(best - ramp, axis=1) + ramp
+    np.copyto(cells, outside[: len(cells)], where=outside[: len(cells)] > 0)

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfmark.llm import decontamination, qgram_filter, queries
+from shelfmark.llm import decontamination, passage_filter, qgram_filter, queries
 from shelfmark.llm.corpus import SCHEMAS, load
 from shelfmark.llm.decontamination import drop_contaminated, find_leaks
+from shelfmark.llm.passage_filter import PassageIndex, Stretches
 from shelfmark.llm.qgram_filter import PatternIndex, fold, folding_table
 from tests.llm.support import by_id, cluttered, corpus, edit_distance, edited, odd_documents, prose
 from tests.support import rows, table
@@ -39,6 +40,47 @@ def test_the_filter_finds_exactly_what_full_alignment_finds(monkeypatch, q, hits
     assert found == {pair: edits for pair, edits in distances.items() if edits <= budgets[pair[1]]}
 
 
+@pytest.mark.parametrize(("q", "at_once"), [(2, 1 << 20), (3, 20), (5, 3)])
+def test_the_sliding_window_finds_exactly_what_aligning_every_passage_finds(monkeypatch, q, at_once):
+    monkeypatch.setattr(qgram_filter, "MAX_HITS_AT_ONCE", at_once)
+    monkeypatch.setattr(passage_filter, "MAX_PASSAGES_AT_ONCE", 10 * at_once)
+    chance, folding = random.Random(q), folding_table()
+
+    def noise(length):
+        return "".join(chance.choices("abcé", k=length))
+
+    patterns = [noise(40), noise(40), "ab" * 20]
+    joined = "".join(patterns)
+    quotes = [joined[at : at + chance.randrange(14, 26)] for at in range(0, 105, 2)]
+    texts = [noise(n % 5) + edited(quote, n % 4, chance, "abc") + noise(n % 3) for n, quote in enumerate(quotes)] + [""]
+    passages = [(at, size, size // 7) for at in range(120) for size in [16 + at % 7] if at % 40 + size <= 40]
+    whole = Stretches(np.arange(3) * 40, np.full(3, 40), np.zeros(3, np.int64))
+    index = PassageIndex(fold(pa.array(patterns), folding).codes, whole, Stretches(*np.array(passages).T), q)
+    matches = index.search(fold(pa.array(texts), folding))
+    assert set(zip(matches.text, matches.pattern)) == {
+        (n, at // 40)
+        for n, text in enumerate(texts)
+        for at, size, budget in passages
+        if edit_distance(joined[at : at + size], text, True) <= budget
+    }
+
+
+def test_a_passage_is_found_at_every_offset(spark):
+    item, unspaced = prose("quoted", 80), prose("unspaced", 80).replace(" ", "")
+    words, chance = item.split(), random.Random(2)
+    quotes = [" ".join(words[at : at + size]) for size in (13, 20) for at in range(len(words) - size + 1)]
+    quotes += [text[at : at + n] for text in (item, unspaced) for n in (128, 150) for at in range(len(text) - n + 1)]
+    disguised = [edited(quote, min(len(quote), 128) // 16, chance) for quote in quotes]
+    too_short = [" ".join(words[at : at + 8]) for at in range(len(words) - 7)]
+    texts = [f"0{'0' * (n % 29)}{quote}{'0' * (n % 17)}" for n, quote in enumerate(quotes + disguised + too_short)]
+    benchmark = table(spark, SCHEMAS["benchmark"], [(1, item), (2, unspaced)])
+    found = by_id(find_leaks(corpus(spark, list(enumerate(texts))), benchmark))
+    assert {n for n, row in found.items() if row["contaminated"]} == set(range(2 * len(quotes)))
+    for n, quote in enumerate(quotes):
+        leak = {"item_id": 1 if quote in item else 2, "start": 1 + n % 29, "end": 1 + n % 29 + len(quote), "edits": 0}
+        assert found[n]["leaks"] == [leak]
+
+
 def test_edited_reformatted_and_partial_leaks_are_found_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 2000)
     first, second, long = prose("first", 40), prose("second", 60), prose("long item", 600)
