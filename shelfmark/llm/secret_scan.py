@@ -12,13 +12,19 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfmark.llm.corpus import or_empty
 from shelfmark.llm.guess_cost import MAX_PATTERN_CHARS, Guesser
-from shelfmark.llm.workspace import workspace
+from shelfmark.llm.workspace import Workspace, broadcast_if_small, workspace
 
 MAX_DICTIONARY_BYTES = 8 << 20
 
+_CONTEXT = r"pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret|private|auth)[-_ ]?key"
+# Read by both Python and Java. Groups 1, 5 and 7 announce a value, and the others are that value.
+_CREDENTIAL = (
+    rf"""((?:{_CONTEXT})["']?(?:[ \t]*+(?:=>|:=|[:=])[ \t]*+|[ ]is[ ](?=["'])))"""
+    r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))|(?<!\w)(bearer +)([\w.~+/=-]{8,})|(://[^\s:/@]++:)([^\s/@]++)@"""
+)
+
 # Each kind's pattern, whose last matching group is the secret; the fewest characters of that group; and a quick test
 # that every text with a match passes.
-_CONTEXT = r"pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret|private|auth)[-_ ]?key"
 _KINDS = {
     "assign": (
         r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -27,12 +33,7 @@ _KINDS = {
     ),
     "access": ("(AKIA[A-Z0-9]+)", 18, "AKIA"),
     "hex": ("([0-9a-f]{16,})", 16, "[0-9a-f]{16}"),
-    "credential": (
-        rf"""(?ai)(?:{_CONTEXT})["']?(?:[ \t]*+(?:=>|:=|[:=])[ \t]*+|[ ]is[ ](?=["']))"""
-        r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))|\bbearer +([\w.~+/=-]{8,})|://[^\s:/@]++:([^\s/@]++)@""",
-        1,
-        f"(?i){_CONTEXT}|bearer |://[^ /@]+@",
-    ),
+    "credential": (f"(?ai){_CREDENTIAL}", 1, f"(?i){_CONTEXT}|bearer |://[^ /@]+@"),
 }
 _TEMPLATE = re.compile(r"\$\{?\w+\}?|\{\{?\w*\}?\}?|<[\w -]+>|%\w+%")
 
@@ -41,10 +42,14 @@ _SECRETS = pa.list_(pa.struct(_SPAN | {"log10_guesses": pa.float64(), "segments"
 
 
 def frequent_words(documents: DataFrame, size: int = 30_000) -> list[str]:
-    """The attacker's dictionary: the ``size`` most frequent runs of three or more letters, counted over all texts."""
-    runs = F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{3,{MAX_PATTERN_CHARS}}}"), 0)
-    counts = documents.select(F.explode(runs).alias("word")).groupBy("word").count()
+    """The attacker's dictionary: the ``size`` most frequent runs of three or more letters in the distinct texts.
+
+    Values in a credential's place are not counted, so a secret does not pass for a common word by leaking often.
+    """
+    prose = F.regexp_replace("text", f"(?i){_CREDENTIAL}", "$1$5$7 ")
+    runs = F.regexp_extract_all(F.lower(prose), F.lit(rf"\p{{L}}{{3,{MAX_PATTERN_CHARS}}}"), 0)
     with workspace(documents.sparkSession, "word-counts") as work:
+        counts = _distinct_texts(work, documents).select(F.explode(runs).alias("word")).groupBy("word").count()
         # A word seen once may well be a piece of the very secret that is to be judged.
         counts = work.store(counts.where("count > 1"))
         # A plain top-k would fetch ``size`` words from every partition, so first find the count that they need.
@@ -54,6 +59,13 @@ def frequent_words(documents: DataFrame, size: int = 30_000) -> list[str]:
         return [row.word for row in counts.where(F.col("count") >= needed).orderBy(F.desc("count"), "word").take(size)]
 
 
+def _distinct_texts(work: Workspace, documents: DataFrame) -> DataFrame:
+    """Each ``text`` once. While the hashes that repeat are few enough to broadcast, no other text is shuffled."""
+    texts = documents.select(F.xxhash64("text").alias("hash"), "text")
+    repeated = broadcast_if_small(work.store(texts.groupBy("hash").count().where("count > 1").select("hash")), 32)
+    return texts.join(repeated, "hash", "left_anti").union(texts.join(repeated, "hash", "left_semi").distinct())
+
+
 def scan_secrets(documents: DataFrame, dictionary: Sequence[str] = (), min_log10_guesses: float = 6.0) -> DataFrame:
     """``documents`` with ``secrets``, the spans found in the whole text, by start and then in this order of kinds:
 

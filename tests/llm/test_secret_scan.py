@@ -111,6 +111,23 @@ def test_the_dictionary_ranks_the_words_of_all_texts(spark):
     assert scan_secrets(corpus(spark, [])).count() == 0
 
 
+def test_copies_of_a_text_count_once_in_the_dictionary(spark):
+    texts = ["pear plum plum plum"] + ["pear quince"] * 20
+    assert frequent_words(corpus(spark, list(enumerate(texts)))) == ["plum", "pear"]
+
+
+def test_a_secret_keeps_its_span_however_often_it_leaks(spark):
+    secret = "qzvhtrkwpxnmbd"  # Made up for the test.
+    forms = ["passphrase: {}", "PWD is '{}'", 'token = "{}"', "éBearer {}", "ftp://app:{}@host"]
+    leaks = [forms[0].format(secret)] * 20 + [f"{n} {form.format(secret)}" for form in forms for n in range(3)]
+    documents = corpus(spark, list(enumerate([*leaks, "password: marmalade", "marmalade on marmalade"])))
+    dictionary = frequent_words(documents)
+    assert secret not in dictionary and {"passphrase", "app", "marmalade"} <= set(dictionary)
+    for row in by_id(scan_secrets(documents, dictionary)).values():
+        values = [row["text"][span["start"] : span["end"]] for span in row["secrets"] if span["kind"] == "credential"]
+        assert values == [secret] * (row["doc_id"] < len(leaks))
+
+
 def test_the_query_digests_the_stored_documents(spark, data_dir):
     expected = []
     for n, text in rows(load(spark, data_dir, "documents"), "doc_id", "text"):
