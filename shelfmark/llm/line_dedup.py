@@ -1,4 +1,4 @@
-"""Remove the lines that repeat an earlier line of the corpus, exactly or with one edit. No Python runs on executors.
+"""Remove the lines that repeat an earlier line of the corpus, exactly or with few edits. No Python runs on executors.
 
 This is a deletion-neighbourhood join (Bocek, Hunt and Stiller, 2007). Two lines are one edit apart just if they
 become the same string when, at one position, one character is deleted from either or both. Every such variant is a
@@ -8,8 +8,12 @@ earliest is found by an aggregate, and no group is expanded into pairs.
 Emitting a key for every character of the corpus would multiply its size. So the variants of a whole range of
 positions, a *gap*, first travel under one key: the text before and after the range, which they all share. Only gaps
 whose key meets another line's are split further, down to single variants. That loses no match.
+
+A bound of k edits takes k positions, and so k gaps under each key. The number of keys grows exponentially with k.
 """
 
+from itertools import accumulate, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +32,7 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     r"""``documents`` without the repeated lines in ``text``, counted in ``n_exact_lines`` and ``n_near_lines``.
 
     Lines end at ``\n`` and are ordered by ``doc_id`` and then position. A line goes if any earlier line, of the same
-    document or another and whether that stays or not, is within ``max_edits`` (0 or 1) insertions, deletions or
+    document or another and whether that stays or not, is within ``max_edits`` insertions, deletions or
     substitutions of a code point. Lines of any length take part, except blank ones, which always stay.
 
     Every row is returned. A null text stays null, and a text may end up empty. Rows equal in id and text are one
@@ -57,12 +61,12 @@ def _rewritten(documents: DataFrame) -> dict[str, Column]:
 
 def _with_removals(documents: DataFrame, max_edits: int) -> DataFrame:
     """Each ``row`` with the ``numbers`` of its lines to remove, or null, and how many of them are only ``near``."""
-    if max_edits not in (0, 1):
-        raise ValueError("max_edits must be 0 or 1")
+    if max_edits < 0:
+        raise ValueError("max_edits cannot be negative")
     texts = documents.select(document_key().alias("doc"), "text")
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.where(F.ltrim("line", F.lit(_WHITE_SPACE)) != "").withColumn("length", F.length("line"))
-    keys = {f"key_{cut}_{half}": _gap_key(*_half(cut, half)) for cut, half in _HALVES if max_edits}
+    keys = {f"key_{cut}_{half}": _gap_key(*_half(cut, half)) for cut, half in _HALVES if max_edits == 1}
     place = F.struct("doc.id", "doc.text_hash", "number").alias("place")
     lines = lines.withColumns(keys).select(place, F.unhex(F.md5("line")).alias("digest"), "length", *keys)
 
@@ -73,7 +77,8 @@ def _with_removals(documents: DataFrame, max_edits: int) -> DataFrame:
         originals = distinct.where("n > 1").selectExpr("digest", "place AS earliest").hint("shuffle_hash")
         removed = lines.join(originals, "digest").where("place != earliest").selectExpr("place", "true AS exact")
         if max_edits:
-            removed = removed.union(_near_repeats(work, texts, distinct).selectExpr("place", "false"))
+            near = _near_repeats(work, texts, distinct) if max_edits == 1 else _within(work, texts, distinct, max_edits)
+            removed = removed.union(near.selectExpr("place", "false"))
         numbers = F.collect_set("place.number").alias("numbers"), F.count_if(~F.col("exact")).alias("near")
         removed = keep(removed.groupBy(_doc_of_place()).agg(*numbers), "removed-lines")
 
@@ -133,6 +138,54 @@ def _near_repeats(work: Workspace, texts: DataFrame, distinct: DataFrame) -> Dat
     return pairs.where(F.expr(same_ends) & (F.levenshtein(*middles) <= 1)).select("place").distinct()
 
 
+def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
+    """The first ``place`` of each distinct line that is at most ``max_edits`` edits away from an earlier one.
+
+    Lines closer than the bound would meet wherever their spare gaps lie. So each line is compared with the earliest
+    under its key at every step, and a key is split only while one of its later lines has no match yet.
+    """
+    lines = work.store(_fetch_lines(texts, distinct))
+    others = lines.selectExpr("line_id AS other_id", "line AS other")
+    shifts = F.array(*(F.lit(list(accumulate(cuts))) for cuts in product((0, 1), repeat=max_edits)))
+    wide = lines.withColumn("shifts", F.explode(shifts)).withColumn("size", F.length("line") - F.array_max("shifts"))
+    wide = wide.where("size >= 0").withColumns({"firsts": F.lit([0] * max_edits), "width": F.col("size") + 1})
+    matched = lines.select("line_id", "place").limit(0)
+
+    while True:
+        parts = _split_gaps(wide, max_edits)
+        meets = (F.min("line_id") != F.max("line_id")).alias("meets")
+        earliest = parts.groupBy("key").agg(F.min_by("line_id", "place").alias("other_id"), meets)
+        earliest = work.store(earliest.where("meets").drop("meets"))
+        gaps = work.store(parts.drop("place").join(earliest.hint("shuffle_hash"), "key"))
+        later = gaps.where("line_id != other_id")
+        pairs = later.select("line_id", "other_id").distinct().join(matched, "line_id", "left_anti")
+        close = pairs.join(lines, "line_id").join(others, "other_id")
+        close = close.where(F.levenshtein("line", "other", max_edits) >= 0)
+        matched = work.store(matched.union(close.select("line_id", "place").distinct()))
+        unsettled = work.store(later.where("width > 1").join(matched, "line_id", "left_anti").select("key").distinct())
+        if unsettled.isEmpty():
+            return matched.select("place")
+        wide = work.store(gaps.join(unsettled.hint("shuffle_hash"), "key")).join(lines, "line_id")
+
+
+def _split_gaps(wide: DataFrame, count: int) -> DataFrame:
+    """Cut each of a row's ``count`` gaps into ``count + 1`` parts, and give every ascending choice of parts a ``key``.
+
+    The gaps cover ``width`` positions from ``firsts`` on; ``shifts`` counts the characters deleted up to each one.
+    """
+    parts = wide.withColumn("step", F.expr(f"int((width + {count}) DIV {count + 1})"))
+    firsts = [F.col(f"first_{n}") for n in range(count)]
+    for n in range(count):
+        starts = F.expr(f"sequence(firsts[{n}], least(firsts[{n}] + width - 1, size), step)")
+        parts = parts.withColumn(f"first_{n}", F.explode(starts)).where(firsts[n] >= firsts[max(n - 1, 0)])
+    outside = [F.left("line", firsts[0])]
+    for n, (first, following) in enumerate(zip(firsts, [*firsts[1:], F.col("size")])):
+        last = first + F.col("step") - 1
+        outside.append(F.substr("line", last + F.col("shifts")[n] + 1, following - last))
+    narrowed = {"key": F.xxhash64("size", *firsts, *outside), "firsts": F.array(*firsts), "width": F.col("step")}
+    return parts.withColumns(narrowed).select("line_id", "place", "shifts", "size", *narrowed)
+
+
 def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``line_id``, ``place`` and the ``line`` itself for the ``wanted`` lines."""
     by_doc = wanted.groupBy(_doc_of_place()).agg(F.collect_list(F.struct("line_id", "place")).alias("wanted"))

@@ -58,6 +58,23 @@ def test_removed_lines_equal_brute_force(spark, assert_no_python, max_edits):
     assert_no_python(found)
 
 
+@pytest.mark.parametrize("max_edits", [2, 3])
+def test_larger_bounds_equal_brute_force(spark, assert_no_python, max_edits):
+    # The lines and their corrupted copies are made up for the test.
+    chance = random.Random(max_edits)
+    lines = ["".join(chance.choices("abc😀", k=chance.randrange(1, 12))) for _ in range(60)]
+    lines += [edited(prose(n % 10, 3 + n % 10), chance.randrange(5), chance) for n in range(70)]
+    lines = list(dict.fromkeys(lines + ["=" * length for length in (40, 42, 45, 49)]))
+    chance.shuffle(lines)
+    near = [
+        any(abs(len(line) - len(other)) <= max_edits and edit_distance(line, other) <= max_edits for other in lines[:n])
+        for n, line in enumerate(lines)
+    ]
+    found = dedup_lines(corpus(spark, list(enumerate(lines))), max_edits)
+    assert_rows(found.select(*RESULT), [(n, "" if near[n] else line, 0, int(near[n])) for n, line in enumerate(lines)])
+    assert_no_python(found)
+
+
 def test_an_edit_is_found_anywhere_in_very_long_lines(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "GAP_FAN_OUT", 64)
     long, run = prose(1, 30_000), "=" * 150_000
@@ -75,8 +92,9 @@ def test_different_texts_under_one_id_are_separate_documents(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(corpus(spark, [])).count() == 0
+    assert dedup_lines(corpus(spark, []), max_edits=2).count() == 0
     with pytest.raises(ValueError):
-        dedup_lines(corpus(spark, []), max_edits=2)
+        dedup_lines(corpus(spark, []), max_edits=-1)
 
 
 def test_the_query_cleans_the_stored_documents(spark, small_data_dir):
