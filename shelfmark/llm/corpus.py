@@ -1,5 +1,6 @@
 """The corpus tables, and the column expressions that several operators need."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "pages": "page_id bigint, url string, html string",
 }
 
 
@@ -26,6 +29,11 @@ def or_empty(name: str = "text") -> Column:
     return F.coalesce(name, F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z in lower case. Unlike full case folding, this is the same in every locale and language."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def document_key() -> Column:
     """Orders documents by id and tells them apart even if ids are null or repeated. It is never null itself."""
     return F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.hash(or_empty()).alias("text_hash"))
