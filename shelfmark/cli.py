@@ -23,6 +23,7 @@ from shelfmark.settings import Settings, read_settings, require
 from shelfmark.sources import model_store, schemas
 from shelfmark.sources.model_store import load_model
 from shelfmark.sources.pretrained import load_transformer
+from shelfmark.sources.run_store import Stopped
 from shelfmark.sources.tables import read_category_tree, read_training_products
 from shelfmark.streaming import catalog, feedback, monitors, scoring
 from shelfmark.streaming.runner import read_arrivals
@@ -60,6 +61,7 @@ def train(
     transformer: str | None = None,
     max_length: int = MAX_TOKENS,
     with_attributes: bool = False,
+    stop_after: int | None = None,
 ) -> None:
     """Train a classifier with early stopping, test its best epoch and publish it. A stopped run resumes."""
     trained = training.train(
@@ -74,6 +76,7 @@ def train(
         registry=registry,
         experiment=experiment,
         tracking=settings.tracking,
+        stop_after=stop_after,
     )
     _print({"model": trained.model_folder, "best_epoch": trained.best_epoch, **trained.test_metrics})
 
@@ -236,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
     if kind is Settings:
-        command.add_argument("--config", help="a TOML file with the tables [preparation], [training] and [tracking]")
+        command.add_argument("--config", help=f"a TOML file with some of the tables {', '.join(Settings._fields)}")
         command.add_argument("overrides", nargs="*", metavar="SECTION.NAME=VALUE", help="as in training.patience=5")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
@@ -261,3 +264,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.pop("command")(build_session(), **options)
     except ValueError as error:
         parser.exit(2, f"shelfmark: {error}\n")
+    except Stopped as stop:
+        parser.exit(3, f"shelfmark: {stop}\n")

@@ -9,7 +9,7 @@ from shelfmark.models.arrays import TILE_ROWS, affine, slices
 from shelfmark.models.encoders import Encoder
 from shelfmark.settings import require
 
-# A model is sent to every task, so its size has to be bounded.
+# A classifier is sent to every task, so its size has to be bounded. A PartitionedModel has no such limit.
 MAX_PARAMETERS = 1 << 27
 
 # Scores are made and reduced in blocks of about this many, which fit the processor's cache.
@@ -24,6 +24,13 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
+def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Minus the logarithm of the probability of each row's label. The scores are overwritten."""
+    logits -= logits.max(axis=1, keepdims=True)
+    own = logits[np.arange(len(logits)), labels]
+    return np.log(np.exp(logits, out=logits).sum(axis=1)) - own
+
+
 @dataclass(frozen=True, eq=False)
 class Head:
     """Row ``i`` of each array belongs to label ``i``: its ``cat_id``, its weights and its bias."""
@@ -64,9 +71,7 @@ class Head:
         found, losses = np.empty(len(vectors), np.int64), np.empty(len(vectors))
         for rows, logits in self.logit_blocks(vectors):
             found[rows] = self.categories[logits.argmax(axis=1)]
-            logits -= logits.max(axis=1, keepdims=True)
-            own = logits[np.arange(len(logits)), labels[rows]]
-            losses[rows] = np.log(np.exp(logits, out=logits).sum(axis=1)) - own
+            losses[rows] = cross_entropy(logits, labels[rows])
         return found, losses
 
 
@@ -78,7 +83,7 @@ class Classifier:
     def __post_init__(self) -> None:
         require(len(self.head.categories) > 0, "a classifier needs at least one category")
         count = self.parameter_count()
-        require(count <= MAX_PARAMETERS, f"a model of {count:,} parameters is too large to send to every task")
+        require(count <= MAX_PARAMETERS, f"{count:,} parameters are too large to send to every task; partition them")
 
     @property
     def parameters(self) -> dict[str, np.ndarray]:

@@ -1,6 +1,7 @@
 """The gradient steps that one task takes on its own copy of a model."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,34 +15,67 @@ from shelfmark.settings import Training
 _INITIAL_SQUARES = 0.1
 
 
+class Candidates(NamedTuple):
+    """The rows of the head that a step scores, what is added to their scores, and where each true class is."""
+
+    rows: np.ndarray | slice
+    offsets: np.ndarray | int
+    truth: np.ndarray
+
+
+class ClassPool(NamedTuple):
+    """The ``rows`` of a head that are a uniform sample of all ``total`` classes, or all of them."""
+
+    rows: np.ndarray
+    total: int
+
+    def candidates(self, labels: np.ndarray, wanted: int, rng: np.random.Generator) -> Candidates:
+        """A batch's own classes and ``wanted`` random ones, for a sampled softmax.
+
+        Each of the others stands for ``total / wanted`` classes, which estimates the sum of all exponentials without
+        bias. See Jean et al., "On Using Very Large Target Vocabulary for Neural Machine Translation", ACL 2015.
+        """
+        if wanted >= self.total:
+            return Candidates(ALL_ROWS, 0, labels)
+        own, truth = np.unique(labels, return_inverse=True)
+        others = np.setdiff1d(rng.choice(self.rows, wanted, replace=False), own, assume_unique=True)
+        offsets = np.repeat(np.float32([0, np.log(self.total / wanted)]), [len(own), len(others)])
+        return Candidates(np.concatenate([own, others]), offsets, truth)
+
+
 def loss_gradients(
-    model: Classifier, features: pa.Array, labels: np.ndarray, keep: np.ndarray | int = 1
+    model: Classifier, features: pa.Array, classes: Candidates, keep: np.ndarray | int = 1
 ) -> tuple[Gradients, np.ndarray]:
     """The gradient of a batch's summed cross-entropy under the dropout factors ``keep``, and its mean vector."""
     vectors, backward = model.encoder.forward(features)
-    vectors = vectors * keep
-    logits = vectors @ model.head.weights.T
-    logits += model.head.bias
+    vectors, weights = vectors * keep, model.head.weights[classes.rows]
+    logits = vectors @ weights.T
+    logits += model.head.bias[classes.rows] + classes.offsets
     errors = softmax(logits)
-    errors[np.arange(len(labels)), labels] -= 1
-    head = {"head.weights": (ALL_ROWS, errors.T @ vectors), "head.bias": (ALL_ROWS, errors.sum(axis=0))}
-    return backward((errors @ model.head.weights) * keep) | head, vectors.mean(axis=0)
+    errors[np.arange(len(errors)), classes.truth] -= 1
+    head = {"head.weights": (classes.rows, errors.T @ vectors), "head.bias": (classes.rows, errors.sum(axis=0))}
+    return backward((errors @ weights) * keep) | head, vectors.mean(axis=0)
 
 
 class Descent:
     """Adagrad in single precision, with one step size per parameter row.
 
     ``values`` holds the trainable parameters, and ``squares`` is positive for the rows that have changed.
-    Rows of a lookup table are copied from the starting model only when a batch first reads them.
+    Rows of a lookup table are copied from the starting model only when a batch first reads them. If that model has
+    only some classes of a larger one, ``pool`` says which of them may be sampled.
     """
 
-    def __init__(self, start: Classifier, settings: Training, rng: np.random.Generator) -> None:
+    def __init__(
+        self, start: Classifier, settings: Training, rng: np.random.Generator, pool: ClassPool | None = None
+    ) -> None:
         self._start = start.parameters
         self._copied = {name: np.zeros(len(self._start[name]), bool) for name in start.encoder.lookup_tables}
         self._own = {
             name: np.zeros(each.shape, np.float32) if name in self._copied else each.astype(np.float32)
             for name, each in self._start.items()
         }
+        self._pool = pool or ClassPool(np.arange(len(start.head.bias)), len(start.head.bias))
+        self._rates = {name: settings.rate_of(name) for name in self._start}
         self.model = start.with_parameters(self._own)
         self.values = {name: as_rows(each) for name, each in self.model.trainable(settings.frozen).items()}
         self.squares = {name: np.zeros(len(each), np.float32) for name, each in self.values.items()}
@@ -62,14 +96,15 @@ class Descent:
         self._copy_rows(features)
         shape, dropout = (len(labels), self.model.encoder.width), self.settings.dropout
         keep = (self.rng.random(shape, np.float32) >= dropout) / np.float32(1 - dropout) if dropout else 1
-        gradients, center = loss_gradients(self.model, features, labels, keep)
+        classes = self._pool.candidates(labels, self.settings.sampled_classes, self.rng)
+        gradients, center = loss_gradients(self.model, features, classes, keep)
         (_, of_weights), (_, of_bias) = gradients.pop("head.weights"), gradients.pop("head.bias")
         for name, (rows, gradient) in gradients.items():
             self._move(name, rows, gradient)
         # The vectors of a pretrained encoder share a large common part, which would drown their differences.
         # So the head learns as if they were centered, and the bias makes up for what its step does at the center.
-        change = self._move("head.weights", ALL_ROWS, of_weights - np.outer(of_bias, center))
-        self._move("head.bias", ALL_ROWS, of_bias, shift=-as_rows(change @ center))
+        change = self._move("head.weights", classes.rows, of_weights - np.outer(of_bias, center))
+        self._move("head.bias", classes.rows, of_bias, shift=-as_rows(change @ center))
 
     def _copy_rows(self, features: pa.Array) -> None:
         for name, rows in self.model.encoder.rows_read(features).items():
@@ -83,6 +118,6 @@ class Descent:
             return np.zeros_like(gradient)
         squares = self.squares[name]
         squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-        change = shift - gradient * as_rows(self.settings.learning_rate / np.sqrt(_INITIAL_SQUARES + squares[rows]))
+        change = shift - gradient * as_rows(self._rates[name] / np.sqrt(_INITIAL_SQUARES + squares[rows]))
         self.values[name][rows] += change
         return change

@@ -1,16 +1,17 @@
-"""Averaging the changes that many tasks have made to their copies of a model, by a shuffle."""
+"""Averaging the changes that many shards have made to their copies of a model, by a shuffle."""
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-CHANGES = "name string, first_row int, rows array<int>, change array<float>"
+CHANGES = "name string, first_row int, shard int, rows array<int>, change array<float>"
 
-# A block has at most BLOCK_NUMBERS numbers, and fewer if that is needed to keep the sum of all tasks' copies of
+# A block has at most BLOCK_NUMBERS numbers, and fewer if that is needed to keep the sum of all shards' copies of
 # it, which one task has to add up, below NUMBERS_PER_TASK.
 BLOCK_NUMBERS = 1 << 15
 NUMBERS_PER_TASK = 1 << 25
@@ -24,49 +25,50 @@ class Blocks:
     numbers: int
 
     @classmethod
-    def of(cls, parameters: dict[str, np.ndarray], tasks: int) -> "Blocks":
+    def of(cls, parameters: dict[str, np.ndarray], shards: int) -> "Blocks":
         shapes = {name: values.shape for name, values in parameters.items()}
-        return cls(shapes, min(BLOCK_NUMBERS, NUMBERS_PER_TASK // tasks))
+        return cls(shapes, min(BLOCK_NUMBERS, NUMBERS_PER_TASK // shards))
 
-    def cut(self, name: str, rows: np.ndarray, change: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """One task's ``change`` to some ascending ``rows`` of a parameter."""
+    def cut(self, shard: int, name: str, rows: np.ndarray, change: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """One shard's ``change`` to some ascending ``rows`` of a parameter."""
         height = self._block_shape(name)[0]
         numbers, starts = np.unique(rows // height, return_index=True)
         for number, start, stop in zip(numbers, starts, [*starts[1:], len(rows)]):
-            yield _record(name, number * height, rows[start:stop], change[start:stop])
+            yield _record(name, number * height, shard, rows[start:stop], change[start:stop])
 
     def apply(self, parameters: dict[str, np.ndarray], changes: DataFrame) -> dict[str, np.ndarray]:
-        """Move each row by the mean over the tasks that changed it, so that rare words learn as fast as common."""
-        means = changes.repartition("name", "first_row").mapInArrow(self.average, CHANGES)
+        """Move each row by the mean over the shards that changed it, so that rare words learn as fast as common.
+
+        Changes are added in the order of their shards, so not even rounding depends on which task ran when.
+        """
+        ordered = changes.repartition("name", "first_row").sortWithinPartitions("name", "first_row", "shard")
         moved = {name: values.copy() for name, values in parameters.items()}
         # There is now one change per parameter, so this fetches no more than the size of the model.
-        for name, _, rows, change in _entries(means.toArrow().to_batches()):
+        for name, _, rows, change in _entries(ordered.mapInArrow(self.average, CHANGES).toArrow().to_batches()):
             moved[name][rows] += change.reshape(-1, *self.shapes[name][1:])
         return moved
 
     def average(self, changes: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, tasks = {}, {}
-        for name, first_row, rows, change in _entries(changes):
-            key, (height, width) = (name, first_row), self._block_shape(name)
-            if key not in sums:
-                sums[key], tasks[key] = np.zeros((height, width)), np.zeros((height, 1))
-            sums[key][rows - first_row] += change.reshape(-1, width)
-            tasks[key][rows - first_row] += 1
-        for (name, first_row), counts in tasks.items():
-            rows = np.flatnonzero(counts)
-            yield _record(name, first_row, first_row + rows, sums[name, first_row][rows] / counts[rows])
+        for (name, first_row), entries in groupby(_entries(changes), lambda entry: entry[:2]):
+            height, width = self._block_shape(name)
+            sums, shards = np.zeros((height, width)), np.zeros((height, 1))
+            for *_, rows, change in entries:
+                sums[rows - first_row] += change.reshape(-1, width)
+                shards[rows - first_row] += 1
+            changed = np.flatnonzero(shards)
+            yield _record(name, first_row, 0, first_row + changed, sums[changed] / shards[changed])
 
     def _block_shape(self, name: str) -> tuple[int, int]:
         width = math.prod(self.shapes[name][1:])
         return max(1, self.numbers // width), width
 
 
-def _record(name: str, first_row: int, rows: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
-    values = [[name], np.int32([first_row]), [rows.astype(np.int32)], [change.astype(np.float32).ravel()]]
-    return pa.record_batch(values, ["name", "first_row", "rows", "change"])
+def _record(name: str, first_row: int, shard: int, rows: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    place = {"name": [name], "first_row": np.int32([first_row]), "shard": np.int32([shard])}
+    return pa.record_batch(place | {"rows": [rows.astype(np.int32)], "change": [change.astype(np.float32).ravel()]})
 
 
 def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for name, first_row, rows, change in zip(*batch.columns):
+        for name, first_row, _, rows, change in zip(*batch.columns):
             yield name.as_py(), first_row.as_py(), rows.values.to_numpy(), change.values.to_numpy()

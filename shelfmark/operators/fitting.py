@@ -1,20 +1,20 @@
 """Data-parallel training of classifiers by local gradient descent and model averaging.
 
-The examples are tokenized once and dealt into random shards. In an epoch every task streams its shard through
-mini-batch Adagrad, starting from the same model, and a shuffle averages the tasks' changes block by block.
+The examples are tokenized once, and every epoch deals them into new random shards. Each shard is streamed through
+mini-batch Adagrad, starting from the same model, and a shuffle averages the shards' changes block by block.
 See McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", NAACL 2010.
 
-This takes a few passes where a full-batch solver takes dozens, and it can continue from any model. The number of
-shards and the batch size are settings, so the same solver runs on any amount of data and on any cluster.
+This takes a few passes where a full-batch solver takes dozens, and it can continue from any model. The weights
+depend on the data and the settings alone, never on the cluster or on how the input is partitioned.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,25 +22,27 @@ from pyspark.sql.types import StructType
 
 from shelfmark.functions.sql import columns
 from shelfmark.functions.text import model_text
-from shelfmark.models.arrays import from_matrix, slices
-from shelfmark.models.classifier import Classifier, Head
+from shelfmark.models.arrays import from_matrix
+from shelfmark.models.classifier import Classifier, Head, cross_entropy
 from shelfmark.models.descent import Descent
 from shelfmark.models.encoders import TokenAverage
 from shelfmark.models.tokenizers import HashedWords
 from shelfmark.operators.averaging import CHANGES, Blocks
-from shelfmark.operators.draws import random_order
+from shelfmark.operators.dealing import Deal, shard_batches
 from shelfmark.operators.encoding import map_batches, struct_of, with_result
 from shelfmark.operators.labels import categories
 from shelfmark.operators.lookups import lookup
 from shelfmark.operators.scoring import model_dictionary
 from shelfmark.operators.shipping import Shipped, ship
-from shelfmark.settings import DEFAULT_SEED, Training, require
+from shelfmark.session import shuffle_partitions
+from shelfmark.settings import DEFAULT_SEED, Tracking, Training, require
 from shelfmark.sources.storage import checkpoint
 from shelfmark.sources.tables import fetch
 
 MAX_CLASSES = 1_000_000
 
-_BATCH_SCORES = "hash_id string, label int, logits array<float>, batch_no int, step bigint"
+_WATCHED = """hash_id string, batch_no int, step bigint, label int,
+              cat_id bigint, predicted_cat_id bigint, loss double, logits array<float>"""
 
 
 def class_list(products: DataFrame) -> np.ndarray:
@@ -83,143 +85,135 @@ def extend_head(head: Head, classes: np.ndarray) -> Head:
     )
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Checkpointed ``(features, label)`` rows, one partition per shard, each in random order."""
+class Examples(NamedTuple):
+    """Checkpointed ``example_rows``, and their number."""
 
     rows: DataFrame
+    size: int
 
     @classmethod
-    def of(
-        cls, products: DataFrame, model: Classifier, settings: Training = Training(), keep: Sequence[str] = ()
-    ) -> "Examples":
-        """Shard the products whose category the model knows, with their columns ``keep``.
-
-        The model must be able to encode all of them.
-        """
-        dealt = (
-            _with_label(products, model)
-            .withColumn("_draw", random_order("shards", settings.seed))
-            .repartition(settings.shards, "_draw")
-            .sortWithinPartitions("_draw")
-        )
-        rows = checkpoint(_features_and_label(dealt, model, keep))
-        require(not rows.isEmpty(), "there are no labeled products to train on")
-        return cls(rows)
-
-    @cached_property
-    def shard_sizes(self) -> np.ndarray:
-        shards, sizes = np.array(self.rows.groupBy(F.spark_partition_id()).count().collect()).T
-        return np.bincount(shards, sizes).astype(np.int64)
-
-
-def example_rows(products: DataFrame, model: Classifier, keep: Sequence[str] = ()) -> DataFrame:
-    """The rows of ``Examples``, neither sharded nor stored, for products that are only evaluated."""
-    return _features_and_label(_with_label(products, model), model, keep)
+    def of(cls, products: DataFrame, model: Classifier) -> "Examples":
+        """The model must be able to encode every product whose category it knows."""
+        # Encoding can cost far more than a shuffle, so file sizes should not decide its parallelism.
+        spread = _with_label(products, model).repartition(shuffle_partitions(products.sparkSession), "hash_id")
+        rows = checkpoint(_encoded(spread, model))
+        require((size := rows.count()) > 0, "there are no labeled products to train on")
+        return cls(rows, size)
+
+
+def example_rows(products: DataFrame, model: Classifier) -> DataFrame:
+    """``hash_id``, ``features`` and ``label`` of the products whose category the model knows."""
+    return _encoded(_with_label(products, model), model)
 
 
 def _with_label(products: DataFrame, model: Classifier) -> DataFrame:
     return products.drop("label").join(lookup(model_dictionary(products.sparkSession, model.head)), "cat_id")
 
 
-def _features_and_label(products: DataFrame, model: Classifier, keep: Sequence[str]) -> DataFrame:
+def _encoded(products: DataFrame, model: Classifier) -> DataFrame:
     encoder = model.encoder
     features = map_batches(lambda inputs, own: own.features(inputs), encoder.input(), encoder.feature_type, encoder)
-    return products.select(features.alias("features"), "label", *keep)
+    return products.select("hash_id", features.alias("features"), "label")
+
+
+class WatchedEpoch(NamedTuple):
+    """The ``model`` after an epoch, what was seen of its ``batches``, and the number of ``steps`` up to its end."""
+
+    model: Classifier
+    batches: DataFrame
+    steps: int
 
 
 @dataclass(frozen=True)
 class _Watch:
-    """Numbers the batches of a run in the order in which shards that work side by side get to them."""
+    """Numbers an epoch's batches in the order in which shards that work side by side would get to them."""
 
+    tracking: Tracking
     batches_per_shard: np.ndarray
-    epoch: int
-    every: int
-
-    def scores(self, descent: Descent, batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
-        """The class scores of this shard's batch number ``place``, if its step is one to log."""
-        before = self.batches_per_shard[: TaskContext.get().partitionId()]
-        batch_no = int(np.minimum(self.batches_per_shard, place).sum() + (before > place).sum())
-        step = self.epoch * int(self.batches_per_shard.sum()) + batch_no
-        if (step + 1) % self.every == 0:
+    first_step: int
+
+    def rows(self, descent: Descent, batch: pa.RecordBatch, shard: int, place: int) -> Iterator[pa.RecordBatch]:
+        """What is to be recorded of a shard's batch number ``place``, before the step that learns from it."""
+        batch_no = int(np.minimum(self.batches_per_shard, place).sum() + (self.batches_per_shard[:shard] > place).sum())
+        step, every = self.first_step + batch_no, self.tracking.log_every
+        seen = self._scores(descent, batch) if every and (step + 1) % every == 0 else {}
+        if seen or self.tracking.record_steps:
             numbers = {"batch_no": np.full(len(batch), batch_no), "step": np.full(len(batch), step)}
-            logits = from_matrix(descent.logits(batch["features"]))
-            yield pa.record_batch({"hash_id": batch["hash_id"], "label": batch["label"], "logits": logits, **numbers})
+            yield pa.record_batch({"hash_id": batch["hash_id"], **numbers, **seen})
+
+    def _scores(self, descent: Descent, batch: pa.RecordBatch) -> dict:
+        logits, labels = descent.logits(batch["features"]), batch["label"].to_numpy()
+        truth, predicted = descent.model.head.categories[[labels, logits.argmax(axis=1)]]
+        loss = cross_entropy(logits.astype(np.float64), labels)
+        scores = {"label": labels, "cat_id": truth, "predicted_cat_id": predicted, "loss": loss}
+        return scores | ({"logits": from_matrix(logits)} if self.tracking.dump_scores else {})
 
 
 def train_epoch(model: Classifier, examples: Examples, settings: Training, epoch: int) -> Classifier:
     """One pass over all examples, continuing from ``model``."""
-    blocks = Blocks.of(model.trainable(settings.frozen), settings.shards)
-    changes = examples.rows.mapInArrow(partial(_train_shard, ship(model), settings, epoch, blocks, None), CHANGES)
+    deal = Deal.of(examples.rows.sparkSession, examples.size, settings, epoch)
+    blocks = Blocks.of(model.trainable(settings.frozen), deal.shards)
+    train = partial(_train_shards, ship(model), settings, deal, blocks, None)
+    changes = deal.ordered(examples.rows).drop("hash_id").mapInArrow(train, CHANGES)
     return model.with_parameters(blocks.apply(model.parameters, changes))
 
 
 def train_watched_epoch(
-    model: Classifier, examples: Examples, settings: Training, epoch: int, every: int
-) -> tuple[Classifier, DataFrame]:
-    """``train_epoch``, and the class scores that each ``every``-th batch of the run had just before its step.
+    model: Classifier, examples: Examples, settings: Training, epoch: int, tracking: Tracking, first_step: int = 0
+) -> WatchedEpoch:
+    """``train_epoch``, reporting on the batches that the solver really took.
 
-    The examples must have kept ``hash_id``. ``batch_no`` counts from 0 within the epoch, ``step`` across epochs.
+    Each product of a logged batch has its ``label`` and ``cat_id``, and the ``predicted_cat_id`` and ``loss`` that it
+    had just before that step; with ``dump_scores`` also its ``logits``. With ``record_steps`` all other products are
+    listed too. ``batch_no`` counts from 0 within the epoch, and ``step`` from ``first_step``.
     """
-    blocks = Blocks.of(model.trainable(settings.frozen), settings.shards)
-    watch = _Watch(batches_per_shard(examples, settings), epoch, every)
-    train = partial(_train_shard, ship(model), settings, epoch, blocks, watch)
-    fields = to_arrow_schema(schema := StructType.fromDDL(f"{CHANGES}, {_BATCH_SCORES}"))
-
-    def changes_and_scores(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in train(shard):
+    deal = Deal.of(examples.rows.sparkSession, examples.size, settings, epoch)
+    blocks = Blocks.of(model.trainable(settings.frozen), deal.shards)
+    watch = _Watch(tracking, -(-deal.shard_sizes(examples.rows) // settings.batch_size), first_step)
+    train = partial(_train_shards, ship(model), settings, deal, blocks, watch)
+    fields = to_arrow_schema(schema := StructType.fromDDL(f"{CHANGES}, {_WATCHED}"))
+
+    def changes_and_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in train(rows):
             own = dict(zip(batch.schema.names, batch.columns))
-            yield pa.record_batch([own.get(name, pa.nulls(len(batch))) for name in fields.names], schema=fields)
+            yield pa.record_batch([own.get(each.name, pa.nulls(len(batch), each.type)) for each in fields], fields)
 
-    both = checkpoint(examples.rows.mapInArrow(changes_and_scores, schema))
+    both = checkpoint(deal.ordered(examples.rows).mapInArrow(changes_and_batches, schema))
     changes = both.where("name IS NOT NULL").select(*StructType.fromDDL(CHANGES).names)
-    scores = both.where("name IS NULL").drop(*changes.columns)
-    return model.with_parameters(blocks.apply(model.parameters, changes)), scores
-
-
-def batches_per_shard(examples: Examples, settings: Training) -> np.ndarray:
-    return -(-examples.shard_sizes // settings.batch_size)
+    trained = model.with_parameters(blocks.apply(model.parameters, changes))
+    steps = first_step + int(watch.batches_per_shard.sum())
+    return WatchedEpoch(trained, both.where("name IS NULL").drop(*changes.columns), steps)
 
 
-def _train_shard(
-    start: Shipped,
-    settings: Training,
-    epoch: int,
-    blocks: Blocks,
-    watch: _Watch | None,
-    shard: Iterator[pa.RecordBatch],
+def _train_shards(
+    start: Shipped, settings: Training, deal: Deal, blocks: Blocks, watch: _Watch | None, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rng = np.random.default_rng([settings.seed, epoch])
-    descent = Descent(start.get(), settings, rng)
-    shuffled = (rows.take(rng.permutation(len(rows))) for rows in shard)
-    for place, batch in enumerate(_in_batches(shuffled, settings.batch_size)):
-        if watch:
-            yield from watch.scores(descent, batch, place)
-        descent.step(batch["features"], batch["label"].to_numpy())
-    for change in descent.changes():
-        yield from blocks.cut(*change)
-
-
-def _in_batches(parts: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of ``size``; only the last may be shorter."""
-    rest = None
-    for part in parts:
-        part = pa.concat_batches([rest, part]) if rest else part
-        whole = len(part) - len(part) % size
-        yield from (part[rows] for rows in slices(whole, size))
-        rest = part[whole:]
-    if rest:
-        yield rest
+    for shard, batches in shard_batches(rows, settings.batch_size):
+        descent = Descent(start.get(), settings, deal.generator(shard))
+        for place, batch in enumerate(batches):
+            if watch:
+                yield from watch.rows(descent, batch, shard, place)
+            descent.step(batch["features"], batch["label"].to_numpy())
+        for change in descent.changes():
+            yield from blocks.cut(shard, *change)
 
 
 def fit(model: Classifier, products: DataFrame, settings: Training = Training()) -> Classifier:
     """Train for ``settings.max_epochs`` epochs without validation."""
-    examples = Examples.of(products, model, settings)
+    examples = Examples.of(products, model)
     for epoch in range(settings.max_epochs):
         model = train_epoch(model, examples, settings, epoch)
     return model
 
 
+def fit_text_classifier(
+    products: DataFrame, settings: Training = Training(), text_columns: Sequence[str] = ("source_name",)
+) -> Classifier:
+    """``fit`` a new bag-of-words model whose words and classes are those of the labeled ``products``."""
+    untrained = new_text_classifier(products, class_list(products), text_columns, seed=settings.seed)
+    return fit(untrained, products, settings)
+
+
 def with_logits(model: Classifier, examples: DataFrame) -> DataFrame:
     """Example rows with their raw class scores in single precision, as ``logits``, instead of their features."""
 

@@ -14,7 +14,7 @@ from shelfmark.operators.metrics import evaluate
 from shelfmark.operators.scoring import best_category
 from shelfmark.settings import Training
 from shelfmark.sources import model_store, storage
-from shelfmark.sources.versions import Versions, write_table
+from shelfmark.sources.versions import Version, Versions, write_table
 
 log = logging.getLogger(__name__)
 
@@ -59,10 +59,8 @@ def retrain_and_promote(
                 return number
         rows = spark.read.schema("hash_id string, source_name string, cat_id bigint, role string")
         rows = rows.parquet(f"{data_folder}/rows").where("role = 'train'")
-        untrained = fitting.new_text_classifier(rows, fitting.class_list(rows), seed=training.seed)
-        model = fitting.fit(untrained, rows, training)
-        model_store.publish_model(spark, model, registry, data | {"training": asdict(training)})
-        return Versions(spark, registry).last_number()
+        model, notes = fitting.fit_text_classifier(rows, training), data | {"training": asdict(training)}
+        return Version.of(model_store.publish_model(spark, model, registry, notes)).number
 
     def compare(folder: str) -> dict:
         report = data | {"candidate_version": publish_candidate()}

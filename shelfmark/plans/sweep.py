@@ -1,10 +1,9 @@
 """Choosing the sample fraction and the class cap by training one title classifier per setting."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from shelfmark.operators.metrics import confusion_counts, quality
 from shelfmark.operators.preparation import TrainingSet
 from shelfmark.operators.ranking import with_rank
 from shelfmark.operators.scoring import best_category
+from shelfmark.session import side_by_side
 from shelfmark.settings import Preparation, Training
 from shelfmark.sources.versions import Versions, write_table
 
@@ -49,10 +49,7 @@ def sweep_preparations(
         model = fitting.new_text_classifier(train, fitting.class_list(training_set.plan), seed=training.seed)
         return fitting.fit(model, train, training), train.count()
 
-    with ThreadPoolExecutor(parallelism) as pool:
-        # Each wrapping makes its own copy of the job group and other local properties, which threads must not share.
-        fits = [pool.submit(inheritable_thread_target(spark)(fit_candidate), each) for each in candidates]
-    models, train_rows = zip(*(fit.result() for fit in fits))
+    models, train_rows = zip(*side_by_side(spark, (partial(fit_candidate, each) for each in candidates), parallelism))
 
     answers = F.posexplode(F.array(*map(best_category, models))).alias("setting", "predicted_cat_id")
     settings = spark.createDataFrame(

@@ -1,12 +1,9 @@
 """Inputs that several queries derive from a data folder."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.models.classifier import Classifier, Head
 from shelfmark.operators.taxonomy import index_tree
-from shelfmark.settings import Training
 from shelfmark.sources import model_store
 from shelfmark.sources.tables import load
 
@@ -17,11 +14,6 @@ LIVE_DEPLOYMENT = "live"
 CACHED_VECTOR_WIDTH = 32
 
 
-def on_cluster(spark: SparkSession, settings: Training = Training()) -> Training:
-    """``settings`` with at least one shard for each core of the cluster."""
-    return replace(settings, shards=max(settings.shards, spark.sparkContext.defaultParallelism))
-
-
 def tree_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_tree(load(spark, data_dir, "category_tree"))
 

@@ -1,6 +1,8 @@
 """Fitting classifiers on the training file. Holdout products never influence a model's weights."""
 
-from dataclasses import asdict
+from contextlib import suppress
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +10,19 @@ from pyspark.sql import functions as F
 from shelfmark.models.classifier import Classifier
 from shelfmark.models.encoders import CachedVectors
 from shelfmark.operators import fitting
+from shelfmark.operators.history import logged_value
 from shelfmark.operators.labels import encode_labels, keep_categories, labeled
 from shelfmark.operators.lookups import lookup
 from shelfmark.operators.scoring import best_categories, best_category, model_dictionary, predict
 from shelfmark.plans import promotion, training
 from shelfmark.plans.inference import run_inference
-from shelfmark.plans.recording import examine_run
+from shelfmark.plans.recording import examine_run, steps_by_product
 from shelfmark.plans.sweep import sweep_preparations
 from shelfmark.queries import inputs, streams
-from shelfmark.queries.inputs import on_cluster
+from shelfmark.session import side_by_side
 from shelfmark.settings import Preparation, Tracking, Training
 from shelfmark.sources.model_store import load_model, publish_model
-from shelfmark.sources.run_store import Run
+from shelfmark.sources.run_store import Run, Stopped, read_metric_log
 from shelfmark.sources.storage import checkpoint, scratch_folder
 from shelfmark.sources.tables import load, table_path
 
@@ -31,13 +34,14 @@ _VALIDATED_HEAD = Training(learning_rate=2.0, dropout=0.0)
 _NEW_HEAD = Training(max_epochs=4, learning_rate=2.0, dropout=0.0)
 _EXTENDED_HEAD = Training(max_epochs=3, learning_rate=0.6, dropout=0.0)
 
+_EVERYTHING = Preparation(min_class_rows=1, fraction=1, class_cap=None)
 _PREDICTION = ("predicted_label", "prediction_confidence")
 
 
 def _train(spark: SparkSession, data_dir: str, run: str | None = None, **settings) -> training.Trained:
     products, tree = table_path(data_dir, "labeled_products"), table_path(data_dir, "category_tree")
     run = run or scratch_folder(spark, "run")
-    return training.train(spark, products, tree, run, training=on_cluster(spark), **settings)
+    return training.train(spark, products, tree, run, **settings)
 
 
 def train_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +64,52 @@ def train_tracked_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives the run's dumped products beside the metrics that it logged for them.
     """
     run = Run(spark, scratch_folder(spark, "run"))
-    everything = Preparation(min_class_rows=1, fraction=1, class_cap=None)
-    tracking = Tracking(log_every=50, keep_best=3, tags={"task": "product categorization", "input": "titles"})
-    _train(spark, data_dir, run.root, preparation=everything, tracking=tracking)
+    tags = {"task": "product categorization", "input": "titles"}
+    tracking = Tracking(log_every=50, dump_scores=True, keep_best=3, tags=tags)
+    _train(spark, data_dir, run.root, preparation=_EVERYTHING, tracking=tracking)
     return examine_run(run)
 
 
+def resume_training_run(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Training = Training(),
+    tracking: Tracking = Tracking(log_every=50, keep_best=1),
+    stop_after: int = 2,
+) -> DataFrame:
+    """Train on the whole labeled file twice: unbroken, and with a stop and a resume on fewer tasks.
+
+    Gives both runs' predictions for every product. Beside them stands what the resumed run's folder says: the steps
+    that used the product, the epochs whose checkpoints remain, and the number of logged batches.
+    """
+    run = Run(spark, scratch_folder(spark, "run"))
+    train = partial(_train, spark, data_dir, preparation=_EVERYTHING, training=settings, tracking=tracking)
+
+    def stop_and_resume() -> training.Trained:
+        recorded = partial(train, run.root, tracking=replace(tracking, record_steps=True))
+        with suppress(Stopped):
+            recorded(stop_after=stop_after)
+        return recorded(training=replace(settings, tasks=spark.sparkContext.defaultParallelism // 2 + 1))
+
+    unbroken, resumed = side_by_side(spark, [train, stop_and_resume])
+    logged_steps = read_metric_log(spark, run.root).where(logged_value("train_loss").isNotNull()).count()
+    answers = "predicted_label AS unbroken_label", "prediction_confidence AS unbroken_confidence"
+    both = resumed.predictions().join(unbroken.predictions().selectExpr("hash_id", *answers), "hash_id")
+    return both.join(steps_by_product(run), "hash_id", "left").select(
+        "hash_id",
+        "cat_id",
+        "split",
+        F.coalesce("train_steps", F.array()).alias("train_steps"),
+        "best_epoch",
+        "last_epoch",
+        F.lit(run.checkpoint_epochs()).alias("kept_epochs"),
+        F.lit(logged_steps).cast("bigint").alias("logged_steps"),
+        *_PREDICTION,
+        "unbroken_label",
+        "unbroken_confidence",
+    )
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on the catalog that the feed has updated, and let the better of both models serve the holdout file."""
     registry = scratch_folder(spark, "models")
@@ -76,7 +120,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.tree_index(spark, data_dir),
         registry,
         scratch_folder(spark, "cycle"),
-        on_cluster(spark, _FROM_WORDS),
+        _FROM_WORDS,
     )
     metrics = ("current_f1", "candidate_f1", "current_hda", "candidate_hda")
     kinds = {"train_rows": "bigint"} | dict.fromkeys(metrics, "double") | {"promoted": "boolean"}
@@ -85,9 +129,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_on_text(spark: SparkSession, data_dir: str, settings: Training, *text_columns: str) -> DataFrame:
-    train = labeled(load(spark, data_dir, "labeled_products"))
-    untrained = fitting.new_text_classifier(train, fitting.class_list(train), text_columns)
-    model = fitting.fit(untrained, train, on_cluster(spark, settings))
+    model = fitting.fit_text_classifier(labeled(load(spark, data_dir, "labeled_products")), settings, text_columns)
     return predict(load(spark, data_dir, "holdout_products"), model, k=1).select("hash_id", "cat_id", *_PREDICTION)
 
 
@@ -116,8 +158,8 @@ def _publish_vector_head(spark: SparkSession, data_dir: str, registry: str) -> t
     encoder = CachedVectors(width=inputs.CACHED_VECTOR_WIDTH)
     train, holdout = _with_vectors(spark, data_dir, encoder)
     untrained = Classifier(encoder, fitting.new_head(fitting.class_list(train), encoder.width))
-    model = fitting.fit(untrained, train, settings := on_cluster(spark, _NEW_HEAD))
-    publish_model(spark, model, registry, {"training": asdict(settings)})
+    model = fitting.fit(untrained, train, _NEW_HEAD)
+    publish_model(spark, model, registry, {"training": asdict(_NEW_HEAD)})
     return model, holdout
 
 
@@ -144,7 +186,7 @@ def fit_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     untrained = Classifier(encoder, fitting.new_head(fitting.class_list(train), encoder.width))
     validation = checkpoint(keep_categories(holdout, model_dictionary(spark, untrained.head)))
     run = Run(spark, scratch_folder(spark, "run"))
-    history = training.fit_with_validation(untrained, train, validation, run, on_cluster(spark, _VALIDATED_HEAD))
+    history = training.fit_with_validation(untrained, train, validation, run, _VALIDATED_HEAD)
 
     per_epoch = best_categories(encoder, [run.model(epoch).head for epoch in range(len(history))])
     return validation.select("*", F.posexplode(per_epoch).alias("epoch", "predicted_label")).select(
@@ -163,7 +205,7 @@ def fit_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 def finetune_token_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and publish the current model's token vectors and head; compare both models on the holdout file."""
     baseline = inputs.title_model(spark, data_dir)
-    tuned = fitting.fit(baseline, load(spark, data_dir, "labeled_products"), on_cluster(spark, _FINE_TUNING))
+    tuned = fitting.fit(baseline, load(spark, data_dir, "labeled_products"), _FINE_TUNING)
     publish_model(spark, tuned, scratch_folder(spark, "models"), {"tuned_from": inputs.CURRENT_MODEL})
     holdout = keep_categories(load(spark, data_dir, "holdout_products"), model_dictionary(spark, tuned.head))
     compared = predict(holdout, tuned, k=1).withColumn("baseline_label", best_category(baseline))
@@ -175,7 +217,7 @@ def warm_start_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = inputs.vector_model(spark, data_dir)
     train, holdout = _with_vectors(spark, data_dir, baseline.encoder)
     head = fitting.extend_head(baseline.head, fitting.class_list(train))
-    extended = fitting.fit(Classifier(baseline.encoder, head), train, on_cluster(spark, _EXTENDED_HEAD))
+    extended = fitting.fit(Classifier(baseline.encoder, head), train, _EXTENDED_HEAD)
     publish_model(spark, extended, scratch_folder(spark, "models"), {"extended_from": inputs.CURRENT_MODEL})
     kind = f"""CASE WHEN cat_id IS NULL THEN 'unlabeled'
                     WHEN label IS NULL THEN 'unseen'
@@ -197,7 +239,7 @@ def preparation_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "holdout_products"),
         [Preparation(fraction=fraction, class_cap=cap) for fraction in (0.1, 1.0) for cap in (1000, 5000)],
         scratch_folder(spark, "sweep"),
-        on_cluster(spark, _FROM_WORDS),
+        _FROM_WORDS,
     )
     return sweep.predictions.join(lookup(sweep.summary), "setting").selectExpr(
         "int(rint(fraction * 100)) AS sample_percent",

@@ -1,5 +1,9 @@
 """Spark sessions. The command line builds its own; the library works in any."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -24,3 +28,16 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks the cluster wants a large step to be cut."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, pieces: int) -> int:
+    """The tasks for so many pieces of work: one each, up to the cluster's cores or shuffle partitions."""
+    return min(pieces, max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]], at_once: int = 4) -> list:
+    """The results of independent ``jobs``, several of which share the cluster at a time."""
+    with ThreadPoolExecutor(at_once) as pool:
+        # Each wrapping makes its own copy of the job group and other local properties, which threads must not share.
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

@@ -57,10 +57,15 @@ class Training:
 
     Attributes:
         max_epochs: most passes over the training rows.
-        shards: the tasks that train side by side and whose changes are averaged; raise it with the cluster.
+        shards, shard_rows: each epoch deals the rows into shards that train side by side and whose changes are
+            averaged. There are ``shards`` of them, or as many as it takes to give each about ``shard_rows``.
+        tasks: how many tasks work through the shards; by default, enough for the cluster. It never changes a weight.
         batch_size: rows per gradient step.
+        sampled_classes: a step scores its batch's own classes and a random sample of so many, or all if there are
+            no more. Reported losses always cover all classes.
         dropout: share of the encoder's outputs that is zeroed in each step.
         frozen: prefixes of the parameter names that stay as they are; each must match one.
+        rate_factors: factors on the learning rate by prefix of a parameter's name; the longest prefix counts.
         monitor, mode: the metric that picks the best epoch, and whether its 'max' or 'min' is best.
         patience: training stops after this many epochs in a row without a new best.
         plateau_patience, plateau_factor: the learning rate is multiplied by the factor whenever
@@ -70,9 +75,13 @@ class Training:
     max_epochs: int = 10
     learning_rate: float = 0.2
     shards: int = 8
+    shard_rows: int = 250_000
+    tasks: int | None = None
     batch_size: int = 64
+    sampled_classes: int = 1024
     dropout: float = 0.1
     frozen: tuple[str, ...] = ()
+    rate_factors: Mapping[str, float] = field(default_factory=dict)
     monitor: str = "val_f1"
     mode: str = "max"
     patience: int = 3
@@ -84,9 +93,17 @@ class Training:
         direction(self.mode)
         require(self.max_epochs >= 1 and self.patience >= 1, "max_epochs and patience must be at least 1")
         require(self.learning_rate > 0, "learning_rate must be positive")
-        require(self.shards >= 1 and self.batch_size >= 1, "shards and batch_size must be at least 1")
+        for name in ("shards", "shard_rows", "batch_size", "sampled_classes"):
+            require(getattr(self, name) >= 1, f"{name} must be at least 1")
+        require(self.tasks is None or self.tasks >= 1, "tasks must be at least 1")
         require(0 <= self.dropout < 1, "dropout must be at least 0 and below 1")
         require(not isinstance(self.frozen, str), "frozen must be a list of name prefixes")
+        require(isinstance(self.rate_factors, Mapping), "rate_factors must map name prefixes to numbers")
+
+    def rate_of(self, parameter: str) -> float:
+        """The learning rate of the parameter with this name."""
+        prefix = max(filter(parameter.startswith, self.rate_factors), key=len, default=None)
+        return self.learning_rate * self.rate_factors.get(prefix, 1)
 
 
 @dataclass(frozen=True)
@@ -94,13 +111,16 @@ class Tracking:
     """What a training run records. None of it changes the weights.
 
     Attributes:
-        log_every: log the metrics of one batch in so many, and dump the raw class scores of those batches and of
-            the validation and test products. None logs only a summary of each epoch.
+        log_every: log the metrics of one batch in so many, instead of those of the whole train split in each epoch.
+        dump_scores: store the raw class scores of the logged batches and of the validation and test products.
+        record_steps: store at which step every product was used in every epoch.
         keep_best: keep only so many best checkpoints, and the last. None keeps all.
         tags: free-form labels of the run.
     """
 
     log_every: int | None = None
+    dump_scores: bool = False
+    record_steps: bool = False
     keep_best: int | None = None
     tags: Mapping[str, str] = field(default_factory=dict)
 
@@ -110,10 +130,27 @@ class Tracking:
         require(isinstance(self.tags, Mapping), "tags must map names to values")
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """The shape of a model whose weights stay spread over the cluster.
+
+    Attributes:
+        width: the length of a term's vector.
+        part_rows: about the most term vectors or classes that one task holds, and the most in one stored file.
+    """
+
+    width: int = 32
+    part_rows: int = 1 << 18
+
+    def __post_init__(self) -> None:
+        require(self.width >= 1 and self.part_rows >= 1, "width and part_rows must be at least 1")
+
+
 class Settings(NamedTuple):
     preparation: Preparation
     training: Training
     tracking: Tracking
+    partitioning: Partitioning
 
 
 def read_settings(config: str | None = None, overrides: Sequence[str] = ()) -> Settings:

@@ -1,10 +1,11 @@
-"""Listings and small files on any file system Spark can reach. Only an ``OwnFolder`` is ever deleted."""
+"""Listings and small files on any file system Spark can reach. A job deletes only folders that it made."""
 
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -24,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute address of ``path``, with the scheme of the default file system if it has none."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The matching paths in descending order. Each is fetched from the JVM only when it is asked for."""
     file_system, location = _resolve(spark, pattern)
@@ -119,6 +126,32 @@ class OwnFolder:
         self._file_system.delete(self._location, True)
 
 
+@dataclass(frozen=True)
+class OwnSubfolders:
+    """The subfolders that one resumable job has made in ``parent``, and which it alone may therefore remove.
+
+    An empty file of the same name under ``_made`` is written before each, so the job still knows them after a stop at
+    any moment. The record holds names, not paths: nothing outside ``parent`` can be reached through it.
+    """
+
+    spark: SparkSession
+    parent: str
+
+    def claim(self, name: str) -> None:
+        """Record a folder that does not exist yet and is about to be written."""
+        if exists(self.spark, f"{self.parent}/{name}"):
+            raise FileExistsError(f"{self.parent}/{name}")
+        write_bytes(self.spark, f"{self.parent}/_made/{name}", b"")
+
+    def remove_except(self, kept: Collection[str], first: str) -> None:
+        """Remove the recorded folders that are not ``kept``, in each the file ``first`` before all others."""
+        for record in glob(self.spark, f"{self.parent}/_made/*"):
+            if (name := record.rpartition("/")[2]) not in kept:
+                for path in (f"{self.parent}/{name}/{first}", f"{self.parent}/{name}", record):
+                    file_system, location = _resolve(self.spark, path)
+                    file_system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder inside the shared one, and remove it when the block ends."""

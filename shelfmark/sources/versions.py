@@ -20,6 +20,14 @@ class Version(NamedTuple):
     number: int
     folder: str
 
+    @classmethod
+    def of(cls, folder: str) -> "Version":
+        return cls(int(folder.rpartition("/")[2][:8]), folder)
+
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -60,8 +68,7 @@ class Versions:
         storage.write_bytes(self.spark, f"{folder}/{COMPLETE_MARKER}", b"")
 
     def _newest_first(self) -> Iterator[Version]:
-        folders = storage.glob(self.spark, f"{self.root}/{'[0-9]' * 8}-*")
-        return (Version(int(folder.rpartition("/")[2][:8]), folder) for folder in folders)
+        return map(Version.of, storage.glob(self.spark, f"{self.root}/{'[0-9]' * 8}-*"))
 
     def _is_complete(self, version: Version) -> bool:
         return storage.exists(self.spark, f"{version.folder}/{COMPLETE_MARKER}")

@@ -1,12 +1,14 @@
 import os
+import random
 
 import pytest
 
-from shelfmark.operators import lookups
+from shelfmark.operators import fitting, lookups
 from shelfmark.operators.taxonomy import index_tree
 from shelfmark.session import build_session
+from shelfmark.sources import schemas
 from tests.odd_tables import write_odd_tables
-from tests.support import PARENTS, table
+from tests.support import NOUNS, PARENTS, table
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +54,20 @@ def index(tree):
     return index_tree(tree)
 
 
+@pytest.fixture(scope="session")
+def products(spark):
+    rng = random.Random(0)
+    adjectives = ["новый", "red", ""]
+    titles = [(f"{rng.choice(adjectives)} {noun} {n % 7}", key) for n in range(60) for key, noun in NOUNS.items()]
+    titles += [(None, 100), ("", 101), (" ", 20), ("🎁" * 500, 20), ("чехол", None), ("чехол", 20)]
+    return table(spark, schemas.PRODUCTS, [(f"p{n}", title, None, cat_id) for n, (title, cat_id) in enumerate(titles)])
+
+
+@pytest.fixture(scope="session")
+def untrained(products):
+    return fitting.new_text_classifier(products, fitting.class_list(products), width=8)
+
+
 @pytest.fixture
 def nothing_is_small(monkeypatch):
     """Make every size check fail, so that operators take their fully distributed way."""

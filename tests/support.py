@@ -11,12 +11,15 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfmark.models.descent import loss_gradients
+from shelfmark.models.descent import Candidates, loss_gradients
 from shelfmark.sources.schemas import TABLES
 
 # Two roots and five levels. Parent 70 has no row of its own, and 999 is nowhere in the tree.
 PARENTS = {1: None, 2: None, 10: 1, 11: 1, 100: 10, 101: 10, 110: 11, 1000: 100, 10000: 1000, 20: 2, 71: 70, 72: 70}
 
+# The word that gives away each category of the small training set.
+NOUNS = {100: "чехол", 101: "Кабель", 20: "lamp", 2**40: "стул"}
+
 
 def arrow_table(schema, values):
     struct = StructType.fromDDL(schema)
@@ -114,10 +117,16 @@ def macro_f1(pairs):
     return sum(2 * hits[category] / count for category, count in mentions.items()) / len(mentions)
 
 
+def assert_same_model(left, right):
+    assert left.parameters.keys() == right.parameters.keys()
+    for name, values in left.parameters.items():
+        np.testing.assert_array_equal(values, right.parameters[name])
+
+
 def assert_gradients(model, inputs, labels):
     """Compare every parameter's gradient with central differences of the loss along a random direction."""
     rng, step = np.random.default_rng(0), 1e-6
-    gradients, _ = loss_gradients(model, model.encoder.features(inputs), labels)
+    gradients, _ = loss_gradients(model, model.encoder.features(inputs), Candidates(slice(None), 0, labels))
 
     def loss(name, values):
         moved = model.with_parameters(model.parameters | {name: values})

@@ -1,4 +1,3 @@
-import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -26,29 +25,18 @@ from shelfmark.sources.tables import SchemaError
 from shelfmark.sources.versions import Versions
 from shelfmark.streaming.runner import session_settings
 from tests.odd_tables import MODELS
-from tests.support import accuracy, assert_gradients, assert_rows, credit, duckdb_rows, macro_f1, rows, table
-
-NOUNS = {100: "чехол", 101: "Кабель", 20: "lamp", 2**40: "стул"}
-
-
-@pytest.fixture(scope="module")
-def products(spark):
-    rng = random.Random(0)
-    adjectives = ["новый", "red", ""]
-    titles = [(f"{rng.choice(adjectives)} {noun} {n % 7}", key) for n in range(60) for key, noun in NOUNS.items()]
-    titles += [(None, 100), ("", 101), (" ", 20), ("🎁" * 500, 20), ("чехол", None), ("чехол", 20)]
-    return table(spark, schemas.PRODUCTS, [(f"p{n}", title, None, cat_id) for n, (title, cat_id) in enumerate(titles)])
-
-
-@pytest.fixture(scope="module")
-def untrained(products):
-    return fitting.new_text_classifier(products, fitting.class_list(products), width=8)
-
-
-def assert_same_model(left, right):
-    assert left.parameters.keys() == right.parameters.keys()
-    for name, values in left.parameters.items():
-        np.testing.assert_array_equal(values, right.parameters[name])
+from tests.support import (
+    NOUNS,
+    accuracy,
+    assert_gradients,
+    assert_rows,
+    assert_same_model,
+    credit,
+    duckdb_rows,
+    macro_f1,
+    rows,
+    table,
+)
 
 
 def test_gradients_match_finite_differences():
@@ -80,7 +68,7 @@ def test_parameters_are_averaged_alike_in_one_block_or_many(products, untrained,
 
 
 def test_a_task_that_dies_half_way_does_not_change_the_model(products, untrained, monkeypatch):
-    examples, train_shard = fitting.Examples.of(products, untrained), fitting._train_shard
+    examples, train_shard = fitting.Examples.of(products, untrained), fitting._train_shards
     undisturbed = fitting.train_epoch(untrained, examples, Training(), 0)
 
     def failing_once(*arguments):
@@ -89,7 +77,7 @@ def test_a_task_that_dies_half_way_does_not_change_the_model(products, untrained
             if TaskContext.get().attemptNumber() == 0:
                 raise OSError("a failure made up for this test")
 
-    monkeypatch.setattr(fitting, "_train_shard", failing_once)
+    monkeypatch.setattr(fitting, "_train_shards", failing_once)
     assert_same_model(fitting.train_epoch(untrained, examples, Training(), 0), undisturbed)
 
 
@@ -136,11 +124,11 @@ def test_the_solver_is_the_same_whatever_the_number_of_rows(spark, untrained):
     settings = Training(shards=3, batch_size=50)
     for count in (10_000, 10_001):
         train = spark.range(count).selectExpr("string(id) AS hash_id", "'lamp' AS source_name", "20L AS cat_id")
-        examples = fitting.Examples.of(train, untrained, settings, keep=["hash_id"])
+        examples = fitting.Examples.of(train, untrained)
         with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "777"}):
-            _, scores = fitting.train_watched_epoch(untrained, examples, settings, epoch=0, every=1)
+            _, scores, total = fitting.train_watched_epoch(untrained, examples, settings, 0, Tracking(log_every=1))
         steps, sizes = zip(*rows(scores.groupBy("step").count()))
-        assert len(examples.shard_sizes) == 3 and steps == tuple(range(len(steps)))
+        assert steps == tuple(range(total))
         assert max(sizes) == 50 and sizes.count(50) >= len(sizes) - 3
         assert sum(sizes) == scores.select("hash_id").distinct().count() == count
 
@@ -222,7 +210,7 @@ class TestTrainingJob:
             train(dropout=0.5)
 
     def test_a_tracked_run_feeds_the_run_reports(self, spark, train, index, tmp_path):
-        tracking = Tracking(log_every=5, keep_best=1, tags={"team": "search"})
+        tracking = Tracking(log_every=5, dump_scores=True, keep_best=1, tags={"team": "search"})
         trained, run = train(tracking=tracking, max_epochs=3, shards=2, batch_size=16), Run(spark, f"{tmp_path}/run")
         calls, recorded = read_metric_log(spark, run.root), run.status()["settings"]
         assert recorded["tracking"]["tags"] == {"team": "search"} and recorded["training"]["shards"] == 2
