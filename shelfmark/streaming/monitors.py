@@ -16,7 +16,6 @@ from shelfmark.operators.history import best_of_run, logged_value
 from shelfmark.operators.lookups import lookup, settle
 from shelfmark.operators.metrics import answered, grade
 from shelfmark.sources.merged_table import MergedTable
-from shelfmark.sources.storage import checkpoint
 from shelfmark.streaming.runner import drop_redelivered, for_each_batch
 
 Step = Callable[[DataFrame], DataFrame]
@@ -92,9 +91,6 @@ def read_daily_quality(spark: SparkSession, output: str) -> DataFrame:
     return _DAILY_QUALITY.report(spark, output).read()
 
 
-_SEEN_BUCKET = "pmod(hash(cat_id, kind, value), 16)"
-
-
 def _unseen_categories(spark: SparkSession, output: str) -> MergedTable:
     schema = """cat_id bigint, event_count bigint, product_count bigint, marketplace_count bigint,
                 first_seen timestamp, last_seen timestamp, in_tree boolean"""
@@ -108,36 +104,23 @@ def start_unseen_categories(
 ) -> StreamingQuery:
     """Follow the labels in the feed that are not among a model's ``known`` categories: the signal to retrain.
 
-    A batch looks up only its own products and marketplaces among those seen, and adds the new ones to the counts.
+    An event is a sighting of three things in its category: itself, its product and its marketplace. Keyed stream state
+    passes only the first sighting of each, so a batch looks up just its own keys and adds what is new to the counts.
     """
     known, listed = settle(known), settle(tree.selectExpr("cat_id", "true AS in_tree").distinct())
-    events = (
-        feed.where("is_deleted IS NOT TRUE AND cat_id IS NOT NULL")
-        .join(lookup(known, "cat_id"), "cat_id", "left_anti")
-        .select("event_id", "cat_id", "hash_id", "marketplace", "changed_at")
-    )
-    schema = "cat_id bigint, kind string, value string, batch bigint"
-    seen = MergedTable(feed.sparkSession, f"{output}/seen", schema, partition=_SEEN_BUCKET)
+    events = feed.where("is_deleted IS NOT TRUE AND cat_id IS NOT NULL")
+    things = """stack(3, 'event', string(event_id), changed_at, 'product', hash_id, NULL,
+                         'marketplace', marketplace, NULL) AS (kind, value, changed_at)"""
+    sightings = events.join(lookup(known, "cat_id"), "cat_id", "left_anti").selectExpr("cat_id", things)
+    firsts = drop_redelivered(sightings.where("value IS NOT NULL"), "cat_id", "kind", "value")
 
     def apply(batch: DataFrame, number: int) -> None:
-        batch = checkpoint(batch)
-        both = "stack(2, 'product', hash_id, 'marketplace', marketplace) AS (kind, value)"
-        keys = checkpoint(batch.selectExpr("cat_id", both).where("value IS NOT NULL").distinct())
-        buckets = {bucket for (bucket,) in keys.selectExpr(_SEEN_BUCKET).distinct().collect()}
-        earlier = seen.read(keys, buckets).where(f"batch < {number}")
-        first = seen.merge(keys.join(earlier, keys.columns, "left_anti").selectExpr("*", f"{number}L AS batch"), number)
-        additions = columns(
-            "count_if(kind IS NULL) AS event_count",
-            "count_if(kind = 'product') AS product_count",
-            "count_if(kind = 'marketplace') AS marketplace_count",
-            "min(changed_at) AS first_seen",
-            "max(changed_at) AS last_seen",
-        )
-        added = batch.unionByName(first, allowMissingColumns=True).groupBy("cat_id").agg(*additions)
-        added = added.join(lookup(listed), "cat_id", "left").fillna({"in_tree": False})
-        _unseen_categories(feed.sparkSession, output).merge(added, number)
+        counts = (f"count_if(kind = '{kind}') AS {kind}_count" for kind in ("event", "product", "marketplace"))
+        additions = columns(*counts, "min(changed_at) AS first_seen", "max(changed_at) AS last_seen")
+        added = batch.groupBy("cat_id").agg(*additions).join(lookup(listed), "cat_id", "left")
+        _unseen_categories(feed.sparkSession, output).merge(added.fillna({"in_tree": False}), number)
 
-    return for_each_batch(drop_redelivered(events, "event_id"), apply, output, every)
+    return for_each_batch(firsts, apply, output, every)
 
 
 def read_unseen_categories(spark: SparkSession, output: str) -> DataFrame:

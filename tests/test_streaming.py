@@ -5,6 +5,7 @@ import os
 import re
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -218,12 +219,26 @@ class TestASmallBatchAfterALongHistory:
         assert len(periods) <= 6 and {product for (product,) in rows(lookups[-1], "hash_id")} == {"p0", "p7"}
         self.assert_filtered_before_any_shuffle(lookups[-1])
 
-    def test_unseen_categories_look_up_only_the_keys_of_the_batch(self, spark, deliver, output, tree, lookups):
-        history = feed_of(spark, *((n, f"p{n}", 5, False, "", 101) for n in range(500)))
-        late = feed_of(spark, (500, "p3", 1, False, "", 101), (502, "new", 6, False, "", 101))
-        known = table(spark, "cat_id bigint", [(100,)])
-        deliver(partial(monitors.start_unseen_categories, known=known, tree=tree), [history], [late])
-        assert rows(monitors.read_unseen_categories(spark, output)) == [(101, 502, 501, 2, day(1), day(6), True)]
-        assert rows(lookups[-1], "value") == [("market 0",), ("p3",)]
-        assert len({file.rpartition("/")[0] for file in lookups[-1].inputFiles()}) <= 3
-        self.assert_filtered_before_any_shuffle(lookups[-1])
+    def test_unseen_categories_read_no_more_after_ten_times_the_history(self, spark, tmp_path, output, tree):
+        def bytes_read():
+            statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+            return sum(each.getBytesRead() for each in statistics)
+
+        def cost_of(first, last):
+            events = feed_of(spark, *((n, f"p{n % 19_000}", 5, False, "", 101) for n in range(first, last)))
+            events.coalesce(1).write.parquet(f"{tmp_path}/staged/{first}")
+            before = bytes_read()
+            (tmp_path / f"staged/{first}").rename(tmp_path / f"in/{first}")
+            query.processAllAvailable()
+            return bytes_read() - before
+
+        (tmp_path / "in").mkdir()
+        feed, known = read_arrivals(spark, f"{tmp_path}/in", schemas.PRODUCT_FEED), table(spark, "cat_id bigint", [])
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            query = monitors.start_unseen_categories(feed, known, tree, output, every="100 milliseconds")
+        try:
+            _, early, _, late = [cost_of(*ends) for ends in pairwise([0, 2000, 2100, 20_000, 20_100])]
+        finally:
+            query.stop()
+        assert 0 < late < 1.2 * early
+        assert rows(monitors.read_unseen_categories(spark, output)) == [(101, 20_100, 19_000, 2, day(5), day(5), True)]
