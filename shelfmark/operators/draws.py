@@ -2,10 +2,12 @@
 
 A seeded hash of its unique id gives every row a place in a random order, independent of partitioning and of
 task retries. Taking the first ``q`` rows of a group then only needs the hash of the ``q``-th row. Hashes are
-uniform, so that row lies within a few ``sqrt(q)`` places of where the hash value predicts it. One aggregation
-counts the rows on either side of this band and lists just those inside, which pins the cut-off exactly, even
-in a group that holds most of the table. See Meng, "Scalable Simple Random Sampling and Stratified Sampling",
-ICML 2013.
+uniform, so that row lies within a few ``sqrt(q)`` places of where the hash value predicts it (Meng, "Scalable
+Simple Random Sampling and Stratified Sampling", ICML 2013).
+
+One aggregation counts the rows on either side of this band and in a fixed number of bins across it. If the cut
+falls inside a bin, the next aggregation spreads the bins across that one. Nearly always one pass pins the cut-off
+exactly; a group of billions takes two. No task ever holds more of a group than its bins.
 """
 
 from collections.abc import Sequence
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from shelfmark.functions.sql import columns, quoted
 from shelfmark.operators.lookups import lookup, settle
 
-# Half the width of the band, in standard deviations. Should it ever miss, the search is repeated more widely.
+# Half the width of the first band, in standard deviations. Should it ever miss, that only costs more passes.
 BAND_DEVIATIONS = 6.0
+BINS = 1 << 16
 
 
 def random_order(stage: str, seed: int, *salts: str) -> Column:
@@ -37,12 +40,12 @@ def with_segment(
     sizes = [*by, f"{size} AS _size", *(f"{cut} AS {name}" for cut, name in zip(cuts, names))]
     no_id = F.expr("IF(hash_id IS NULL, raise_error('random draws need a hash_id on every row'), NULL)")
     ordered = rows.withColumn("_draw", F.coalesce(no_id, order))
-    placed = _attach(ordered, plan, by, sizes)
     if plan.where(" OR ".join(f"{cut} > 0 AND {cut} < {size}" for cut in cuts)).isEmpty():
-        beyond = [f"{cut} = 0" for cut in names]
+        placed, beyond = _attach(ordered, plan, by, sizes), [f"{cut} = 0" for cut in names]
     else:
-        placed = _attach(ordered, _cutoffs(placed, by, names), by, ["*"])
-        beyond = [f"IF({_is_inside(cut)}, (_draw, hash_id) > ({cut}_draw, {cut}_id), {cut} = 0)" for cut in names]
+        placed = _attach(ordered, _cutoffs(ordered, plan, by, sizes, names), by, ["*"])
+        later = "_draw > {0}_draw OR (_draw = {0}_draw AND hash_id > {0}_id) IS TRUE"
+        beyond = [f"IF({_is_inside(cut)}, {later.format(cut)}, {cut} = 0)" for cut in names]
     segment = " + ".join(f"int({test})" for test in beyond)
     return placed.selectExpr(*map(quoted, rows.columns), f"{segment} AS segment")
 
@@ -59,34 +62,57 @@ def _is_inside(cut: str) -> str:
 def _attach(rows: DataFrame, plan: DataFrame, by: Sequence[str], expressions: Sequence[str]) -> DataFrame:
     if by:
         return rows.join(lookup(plan, *expressions), list(by))
-    only_group = plan.selectExpr(*expressions).first()
-    return rows.withColumns({name: F.lit(value) for name, value in only_group.asDict().items()})
+    only_group = plan.selectExpr(*expressions)
+    values = zip(only_group.schema, only_group.first())
+    return rows.withColumns({field.name: F.lit(value).cast(field.dataType) for field, value in values})
 
 
-def _cutoffs(placed: DataFrame, by: Sequence[str], cuts: Sequence[str]) -> DataFrame:
-    """A settled table of the groups with ``<cut>_draw`` and ``<cut>_id``, which mark the last row before a cut."""
-    group = [*by, "_size", *cuts]
-    expected = "(_draw / pow(2, 64) + 0.5) * _size"
-    zone = " + ".join(f"int({expected} > {cut})" for cut in cuts)
-    so_far = Window.partitionBy(*by).orderBy("_first", "_id").rowsBetween(Window.unboundedPreceding, 0)
-    last_rows = [
-        f"max(IF(_before < {cut}, struct(_first AS draw, _id AS id), NULL)).{part} AS {cut}_{part}"
-        for cut in cuts
-        for part in ("draw", "id")
-    ]
-    missed = " OR ".join(f"{_is_inside(cut)} AND {cut}_id IS NULL" for cut in cuts)
-    width = BAND_DEVIATIONS
+def _cutoffs(
+    ordered: DataFrame, plan: DataFrame, by: Sequence[str], sizes: Sequence[str], cuts: Sequence[str]
+) -> DataFrame:
+    """A settled table of the groups with ``<cut>_draw``, the draw of the last row before each cut.
+
+    If the cut separates rows with that same draw, ``<cut>_id`` is that row's id; otherwise it may be null.
+    """
+
+    def band_edge(cut: str, side: str) -> str:
+        share = f"try_divide({cut} {side} {BAND_DEVIATIONS}D * (sqrt({cut}) + 2), _size)"
+        return f"bigint(greatest(-1, least(1, 2 * {share} - 1)) * {2**63 - 1024}D)"
+
+    edges = [f"{band_edge(cut, side)} AS {cut}_{end}" for cut in cuts for side, end in (("-", "low"), ("+", "high"))]
+    banded = _attach(ordered, plan, by, [*sizes, *edges])
     while True:
-        in_band = " OR ".join(
-            f"{_is_inside(cut)} AND abs({expected} - {cut}) <= {width}D * (sqrt({cut}) + 2)" for cut in cuts
-        )
-        # Inside a band every row is a run of its own; the rows between two bands collapse into one run.
-        runs = (
-            placed.groupBy(*group, *columns(f"{zone} AS _zone", f"IF({in_band}, hash_id, NULL) AS _id"))
-            .agg(*columns("count(*) AS _length", "min(_draw) AS _first"))
-            .withColumn("_before", F.sum("_length").over(so_far) - F.col("_length"))
-        )
-        cutoffs = settle(runs.groupBy(*group).agg(*columns(*last_rows)), row_bytes=128)
-        if cutoffs.where(missed).isEmpty():
+        cutoffs = settle(_narrowed(_histogram(banded, by, cuts), by, cuts), row_bytes=128)
+        if cutoffs.where(" OR ".join(f"{_is_inside(cut)} AND {cut}_draw IS NULL" for cut in cuts)).isEmpty():
             return cutoffs
-        width *= 8
+        banded = _attach(ordered, cutoffs, by, ["*"])
+
+
+def _histogram(banded: DataFrame, by: Sequence[str], cuts: Sequence[str]) -> DataFrame:
+    """Runs of consecutive rows: about ``BINS`` from ``<cut>_low`` to ``<cut>_high``, and one for each stretch between.
+
+    Only where a band has shrunk to one draw are the rows with that draw told apart by their ``_id``.
+    """
+
+    def bin_number(cut: str) -> str:
+        width = f"((CAST({cut}_high AS DECIMAL(20, 0)) - {cut}_low) DIV {BINS} + 1)"
+        inside = f"_draw DIV {width} - {cut}_low DIV {width}"
+        return f"CASE WHEN _draw < {cut}_low THEN -1 WHEN _draw > {cut}_high THEN {BINS + 1} ELSE {inside} END"
+
+    number = " + ".join(f"IF({_is_inside(cut)}, {bin_number(cut)}, 0)" for cut in cuts)
+    is_tied = " OR ".join(f"_draw = {cut}_low AND _draw = {cut}_high" for cut in cuts)
+    runs = banded.groupBy(*by, "_size", *cuts, *columns(f"{number} AS _bin", f"IF({is_tied}, hash_id, NULL) AS _id"))
+    return runs.agg(*columns("count(*) AS _length", "min(_draw) AS _first", "max(_draw) AS _last"))
+
+
+def _narrowed(runs: DataFrame, by: Sequence[str], cuts: Sequence[str]) -> DataFrame:
+    """Each cut's next band: the run that holds the last row before it. That row is known if it ends or halves it."""
+    so_far = Window.partitionBy(*by).orderBy("_first", "_id").rowsBetween(Window.unboundedPreceding, 0)
+    runs, found = runs.withColumn("_end", F.sum("_length").over(so_far)), []
+    for cut in cuts:
+        draw = f"IF(_end = {cut} OR _id IS NOT NULL, _last, IF(_length = 2 AND _first < _last, _first, NULL))"
+        values = {"low": "_first", "high": "_last", "draw": draw, "id": "_id"}
+        holds_cut = f"_end - _length < {cut} AND {cut} <= _end"
+        found += [f"max(IF({holds_cut}, {value}, NULL)) AS {cut}_{name}" for name, value in values.items()]
+    groups = runs.groupBy(*by, "_size", *cuts).agg(*columns(*found, "sum(_length) AS _rows"))
+    return groups.where("_rows = _size OR boolean(raise_error('a group is not of its planned size'))").drop("_rows")

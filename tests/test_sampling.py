@@ -68,6 +68,25 @@ def test_cap_keeps_the_start_of_the_random_order_even_if_the_band_misses(spark,
     assert rows(sampling.cap_per_class(products.repartition(5), 1500)) == expected
 
 
+@pytest.mark.parametrize("order", ["xxhash64(hash_id)", "xxhash64(hash_id) % 9"], ids=["uniform", "tied"])
+def test_refining_few_bins_finds_the_same_rows(spark, monkeypatch, order):
+    histograms, histogram = [], draws._histogram
+    monkeypatch.setattr(draws, "BINS", 8)
+    monkeypatch.setattr(draws, "_histogram", lambda *given: histograms.append(histogram(*given)) or histograms[-1])
+    products = spark.range(30_000).selectExpr("string(id) AS hash_id", "least(id % 3, 1) AS cat_id")
+    plan = table(spark, "cat_id bigint, size bigint", [(0, 10_000), (1, 20_000)])
+    found = draws.with_segment(products, plan, ["cat_id"], "size", ["3000", "10000"], F.expr(order))
+    place = f"row_number() OVER (PARTITION BY cat_id ORDER BY {order}, hash_id)"
+    assert rows(found) == rows(products.selectExpr("*", f"int({place} > 3000) + int({place} > 10000)"))
+    assert len(histograms) > 1
+    assert all(runs.where("cat_id = 1 AND _id IS NULL").count() <= 2 * 8 + 5 for runs in histograms)
+
+
+def test_a_plan_with_a_wrong_size_fails_the_draw(spark):
+    with pytest.raises(Exception, match="not of its planned size"):
+        sampling.random_split(products_of(spark, SIZES), row_count=5000)
+
+
 def test_a_row_without_an_id_fails_the_draw(spark):
     products = table(spark, "hash_id string, cat_id bigint", [("a", 1), (None, 1), ("b", 1)]).repartition(2)
     with pytest.raises(Exception, match="need a hash_id on every row"):
