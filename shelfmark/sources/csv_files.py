@@ -50,9 +50,11 @@ def publish_csv(table: DataFrame, path: str) -> str:
     """Export ``table`` so that the folder ``path`` holds just these CSV files, for any reader; return ``path``.
 
     The files are written beside it and swapped in once complete. An earlier export is kept under
-    ``<path>.history``. A folder that holds anything else is refused.
+    ``<path>.history``. A folder that holds anything else is refused. If an earlier job stopped in the middle of
+    its swap, that swap is finished first, so the folder is there even if this export fails.
     """
     spark, path = table.sparkSession, path.rstrip("/")
+    finish_swap(spark, path)
     if any(storage.glob(spark, f"{path}/*")) and not storage.exists(spark, f"{path}/{_EXPORT_MARKER}"):
         raise FileExistsError(f"{path} holds something other than an earlier export")
     attempt = f"{path}.history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
@@ -62,3 +64,13 @@ def publish_csv(table: DataFrame, path: str) -> str:
         storage.rename(spark, path, f"{attempt}-replaced")
     storage.rename(spark, f"{attempt}-pending", path)
     return path
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Put a complete export in place whose job stopped just after it had moved the earlier one away."""
+    if storage.exists(spark, path):
+        return
+    for marker in storage.glob(spark, f"{path}.history/*-pending/{_EXPORT_MARKER}"):
+        attempt = marker.removesuffix(f"-pending/{_EXPORT_MARKER}")
+        if storage.exists(spark, f"{attempt}-replaced"):
+            return storage.rename(spark, f"{attempt}-pending", path)
