@@ -17,14 +17,25 @@ from shelfmark.models.tokenizers import MAX_TOKENS
 from shelfmark.operators.releases import accepted_lines
 from shelfmark.operators.scoring import model_dictionary
 from shelfmark.operators.taxonomy import index_tree
-from shelfmark.plans import embedding, evaluation, inference, preparation, promotion, releases, staging, training
+from shelfmark.plans import (
+    cross_validation,
+    embedding,
+    evaluation,
+    inference,
+    preparation,
+    promotion,
+    releases,
+    self_training,
+    staging,
+    training,
+)
 from shelfmark.session import build_session
 from shelfmark.settings import Settings, read_settings, require
 from shelfmark.sources import model_store, schemas
 from shelfmark.sources.model_store import load_model
 from shelfmark.sources.pretrained import load_transformer
 from shelfmark.sources.run_store import Stopped
-from shelfmark.sources.tables import read_category_tree, read_training_products
+from shelfmark.sources.tables import read_category_tree, read_products, read_training_products
 from shelfmark.streaming import catalog, feedback, monitors, scoring
 from shelfmark.streaming.runner import read_arrivals
 
@@ -81,6 +92,44 @@ def train(
     _print({"model": trained.model_folder, "best_epoch": trained.best_epoch, **trained.test_metrics})
 
 
+def train_large(spark: SparkSession, products: str, registry: str, settings: Settings) -> None:
+    """Train and publish a classifier of every word and word pair, whose weights need not fit one machine."""
+    _print({"model": training.train_large_model(spark, products, registry, settings.training, settings.partitioning)})
+
+
+def cross_validate(
+    spark: SparkSession,
+    products: str,
+    tree: str,
+    output: str,
+    settings: Settings,
+    folds: int = 5,
+    min_confidence: float = 0.9,
+) -> None:
+    """Measure how stable the title classifier's quality is, and list the labels that a person should review."""
+    inputs = read_training_products(spark, products), index_tree(read_category_tree(spark, tree))
+    done = cross_validation.cross_validate(*inputs, output, folds, min_confidence, settings.training)
+    _print({"folder": done.folder, **done.report})
+
+
+def self_train(
+    spark: SparkSession,
+    products: str,
+    unlabeled: str,
+    holdout: str,
+    tree: str,
+    registry: str,
+    output: str,
+    settings: Settings,
+    min_confidence: float = 0.9,
+) -> None:
+    """Train again with a first model's confident answers for unlabeled products, compare both, and publish."""
+    files = read_training_products(spark, products), read_products(spark, unlabeled), read_products(spark, holdout)
+    index = index_tree(read_category_tree(spark, tree))
+    done = self_training.self_train(*files, index, registry, output, min_confidence, settings.training)
+    _print({"folder": done.folder, **done.report})
+
+
 def infer(
     spark: SparkSession,
     products: str,
@@ -93,9 +142,10 @@ def infer(
     no_csv: bool = False,
     max_length: int | None = None,
     uncased: bool | None = None,
+    keep_unknown: bool = False,
 ) -> None:
     """Predict the likeliest categories of a file of titles or cached vectors, and evaluate them if it has labels."""
-    options = top_k, not no_metrics, not no_csv, max_length, uncased
+    options = top_k, not no_metrics, not no_csv, max_length, uncased, keep_unknown
     done = inference.run_inference(spark, products, model, output, model_name, tree, *options)
     _print({"folder": done.folder, **done.report})
 
@@ -204,7 +254,8 @@ def follow_runs(spark: SparkSession, log: str, output: str, patience: int = 3, e
 
 
 COMMANDS = (
-    *(stage, prepare, export_batches, train, infer, retrain, promote, embed, hda, release, query),
+    *(stage, prepare, export_batches, train, train_large, cross_validate, self_train),
+    *(infer, retrain, promote, embed, hda, release, query),
     *(follow_scores, follow_catalog, follow_capped_set, follow_quality, follow_unseen, follow_feedback, follow_runs),
 )
 
@@ -246,7 +297,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind == bool | None:
         command.add_argument(flag, action=argparse.BooleanOptionalAction)
     else:
-        parse, nargs = int if kind in (int, int | None) else str, "+" if kind == list[str] else None
+        parse, nargs = {int: int, int | None: int, float: float}.get(kind, str), "+" if kind == list[str] else None
         required = parameter.default is parameter.empty
         command.add_argument(flag, type=parse, nargs=nargs, required=required, default=parameter.default)
 

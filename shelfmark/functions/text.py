@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmark.functions.sql import quoted
+from shelfmark.functions.sql import let, quoted
 
 _CATEGORY_ID = r"\A *(-?[0-9]+)(?:\.0+)? *\z"
 
@@ -13,6 +13,17 @@ def model_text(*text_columns: str) -> Column:
     return F.concat_ws(" ", *(F.col(quoted(name)).cast("string") for name in text_columns))
 
 
+def term_set(*text_columns: str) -> Column:
+    """The distinct words of the columns and the pairs of consecutive words within each, in ascending order.
+
+    A word is a run of letters and numbers in any script, exactly as written. A null text has none.
+    """
+    pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> word || ' ' || next)"
+    words = (rf"regexp_extract_all(nvl(string({quoted(name)}), ''), r'[\pL\pN]+', 0)" for name in text_columns)
+    terms = (F.expr(let("words", own, f"concat(words, array_compact({pairs}))")) for own in words)
+    return F.sort_array(F.array_distinct(F.concat(*terms)))
+
+
 def category_id(text: Column | str) -> Column:
     """The whole number that ``text`` spells, also as ``12.0``; null for other text and beyond 64 bits."""
     return F.regexp_extract(text, _CATEGORY_ID, 1).try_cast("bigint")

@@ -31,6 +31,15 @@ def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.log(np.exp(logits, out=logits).sum(axis=1)) - own
 
 
+def best_columns(logits: np.ndarray, k: int) -> np.ndarray:
+    """Where each row has its ``k`` highest scores, or all if fewer, ties to the left. The scores are overwritten."""
+    best = np.empty((len(logits), min(k, logits.shape[1])), np.int64)
+    for rank in range(best.shape[1]):
+        best[:, rank] = logits.argmax(axis=1)
+        logits[np.arange(len(logits)), best[:, rank]] = -np.inf
+    return best
+
+
 @dataclass(frozen=True, eq=False)
 class Head:
     """Row ``i`` of each array belongs to label ``i``: its ``cat_id``, its weights and its bias."""
@@ -59,11 +68,8 @@ class Head:
         shape = (len(vectors), min(k, len(self.categories)))
         labels, confidences = np.empty(shape, np.int64), np.empty(shape)
         for rows, logits in self.logit_blocks(vectors):
-            each, probabilities = np.arange(len(logits)), softmax(logits.copy())
-            for rank in range(shape[1]):
-                labels[rows, rank] = best = logits.argmax(axis=1)
-                confidences[rows, rank] = probabilities[each, best]
-                logits[each, best] = -np.inf
+            labels[rows] = best_columns(logits.copy(), k)
+            confidences[rows] = np.take_along_axis(softmax(logits), labels[rows], axis=1)
         return self.categories[labels], confidences
 
     def outcomes(self, vectors: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

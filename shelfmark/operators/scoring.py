@@ -6,12 +6,13 @@ to its answer. There is no shuffle, and no table of products times classes ever
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.predictions import prediction_columns, prediction_names
 from shelfmark.models.arrays import from_matrix
-from shelfmark.models.classifier import Classifier, Head
+from shelfmark.models.classifier import Classifier, Head, softmax
 from shelfmark.models.encoders import Encoder
 from shelfmark.operators.encoding import map_batches, struct_of, with_result
 from shelfmark.operators.lookups import settled_rows
@@ -50,22 +51,48 @@ def best_category(model: Classifier) -> Column:
     return best_categories(model.encoder, [model.head])[0]
 
 
-def predict(products: DataFrame, model: Classifier, k: int = 3, only: Column | None = None) -> DataFrame:
+def predict(
+    products: DataFrame, model: Classifier, k: int = 3, only: Column | None = None, vector_column: str | None = None
+) -> DataFrame:
     """Add ``predicted_label`` and ``prediction_confidence`` and, if ``k`` > 1, the top ``k`` with confidences.
 
     Predictions are ``cat_id`` values, ties going to the lower label. They are null beyond the model's number of
-    classes, for products that it cannot encode, and where the condition ``only`` does not hold.
-    Earlier predictions in ``products`` are replaced.
+    classes, for products that it cannot encode, and where the condition ``only`` does not hold. A ``vector_column``
+    receives the encoder's output. Earlier predictions in ``products`` are replaced.
     """
 
     def rank(inputs: pa.Array, model: Classifier) -> pa.Array:
-        categories, confidences = model.head.top(model.encoder.vectors(inputs), k)
-        return struct_of(categories=from_matrix(categories), confidences=from_matrix(confidences))
+        categories, confidences = model.head.top(vectors := model.encoder.vectors(inputs), k)
+        kept = {"vector": from_matrix(vectors.astype(np.float64))} if vector_column else {}
+        return struct_of(categories=from_matrix(categories), confidences=from_matrix(confidences), **kept)
 
     inputs = model.encoder.input() if only is None else F.when(only, model.encoder.input())
-    top = map_batches(rank, inputs, _CANDIDATES, model)
+    top = map_batches(rank, inputs, _CANDIDATES + (", vector array<double>" if vector_column else ""), model)
+    ranked = with_result(products, "_top", top).drop(*prediction_names(k))
+    if vector_column:
+        ranked = ranked.withColumn(vector_column, F.col("_top.vector"))
     ranks = prediction_columns("get(_top.categories, {rank})", "get(_top.confidences, {rank})", k)
-    return with_result(products, "_top", top).drop(*prediction_names(k)).selectExpr("* EXCEPT (_top)", *ranks)
+    return ranked.selectExpr("* EXCEPT (_top)", *ranks)
+
+
+def check_labels(products: DataFrame, model: Classifier) -> DataFrame:
+    """``predict`` the best class of labeled products, and add ``label_probability``: that of their own ``cat_id``.
+
+    It is 0 for a category that the model lacks.
+    """
+
+    def check(rows: pa.StructArray, model: Classifier) -> pa.Array:
+        own = pc.index_in(rows.field("cat_id"), pa.array(model.head.categories)).fill_null(-1).to_numpy()
+        best, chances = np.empty(len(rows), np.int64), np.empty((2, len(rows)))
+        for part, logits in model.head.logit_blocks(model.encoder.vectors(rows.field("input"))):
+            best[part] = logits.argmax(axis=1)
+            chances[:, part] = softmax(logits)[np.arange(len(logits)), [best[part], own[part]]]
+        answer = {"predicted_label": model.head.categories[best], "prediction_confidence": chances[0]}
+        return struct_of(**answer, label_probability=np.where(own < 0, 0, chances[1]))
+
+    kind = "predicted_label bigint, prediction_confidence double, label_probability double"
+    checked = map_batches(check, F.struct(model.encoder.input().alias("input"), "cat_id"), kind, model)
+    return with_result(products, "_checked", checked).selectExpr("* EXCEPT (_checked)", "_checked.*")
 
 
 def predict_with_each(products: DataFrame, encoder: Encoder, heads: dict[str, Head]) -> DataFrame:

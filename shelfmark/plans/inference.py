@@ -2,18 +2,22 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.models.encoders import TextEncoder
+from shelfmark.models.partitioned import PartitionedModel
+from shelfmark.operators import partitioned
 from shelfmark.operators.labels import category_coverage, keep_known_categories
 from shelfmark.operators.metrics import confusion_counts, evaluate, quality
 from shelfmark.operators.products import has_labels
 from shelfmark.operators.scoring import model_dictionary, predict
 from shelfmark.operators.taxonomy import index_tree
+from shelfmark.settings import require
 from shelfmark.sources import storage
 from shelfmark.sources.csv_files import publish_csv
-from shelfmark.sources.model_store import load_model, with_text_settings
+from shelfmark.sources.model_store import load_any_model, with_text_settings
 from shelfmark.sources.tables import read_category_tree, read_products
 from shelfmark.sources.versions import Versions, write_table
 
@@ -41,40 +45,50 @@ def run_inference(
     export_csv: bool = True,
     max_length: int | None = None,
     uncased: bool | None = None,
+    keep_unknown: bool = False,
+    vector_column: str | None = None,
 ) -> Inference:
     """Score a file of titles or of cached vectors, labeled or not, and publish a new version of ``output``.
 
-    ``model_path`` and ``model_name`` are those of ``load_model``; the file needs only the columns that this model
+    ``model_path`` and ``model_name`` are those of ``load_any_model``; the file needs only the columns that this model
     reads. ``max_length`` and ``uncased`` override a subword model's own text settings.
 
-    The version holds ``predictions.parquet``, with every input column and the prediction columns, and
-    ``report.json``. The folder ``predictions.csv`` directly under ``output`` always holds just the latest export.
+    The version holds ``predictions.parquet``, with every input column, the prediction columns and, if named, the
+    encoder's output as ``vector_column``; and ``report.json``. Once it is complete, the folder ``predictions.csv``
+    directly under ``output`` is replaced by its export, without the vectors.
 
     The report counts the ``unusable_rows``, which the model cannot encode and whose predictions are null. If the
-    file has labels, products of categories that the model does not know are dropped, and the report counts them
-    and gives the quality metrics; the tree-aware ones need ``tree_path``.
+    file has labels, products of categories that the model does not know are dropped unless ``keep_unknown``, and the
+    report counts them and gives the quality metrics; the tree-aware ones need ``tree_path``. For a partitioned model
+    it also gives ``model_terms``, ``model_classes`` and the ``mean_loss``.
     """
-    model = with_text_settings(load_model(spark, model_path, model_name), max_length, uncased)
-    products = read_products(spark, products_path, model.encoder.input_columns)
+    model = with_text_settings(load_any_model(spark, model_path, model_name), max_length, uncased)
+    in_parts = isinstance(model, PartitionedModel)
+    require(not (in_parts and vector_column), "a partitioned model does not give its vectors")
+    products = read_products(spark, products_path, model.text_columns if in_parts else model.encoder.input_columns)
     measured = compute_metrics and has_labels(products)
     index = index_tree(read_category_tree(spark, tree_path)) if measured and tree_path else None
     report = {"products_path": products_path, "model_path": model_path, "model_name": model_name}
 
     if has_labels(products):
-        dictionary = model_dictionary(spark, model.head)
+        dictionary = partitioned.dictionary_of(model) if in_parts else model_dictionary(spark, model.head)
         report["categories"] = category_coverage(products, dictionary).first().asDict()
-        products = keep_known_categories(products, dictionary)
+        products = products if keep_unknown else keep_known_categories(products, dictionary)
 
+    score = partitioned.predict if in_parts else partial(predict, vector_column=vector_column)
     with Versions(spark, output).new() as folder:
-        predictions = write_table(predict(products, model, top_k), f"{folder}/predictions.parquet")
-        reads_text = isinstance(model.encoder, TextEncoder)
+        predictions = write_table(score(products, model, top_k), f"{folder}/predictions.parquet")
+        reads_text = in_parts or isinstance(model.encoder, TextEncoder)
         report["unusable_rows"] = 0 if reads_text else predictions.where("predicted_label IS NULL").count()
+        if in_parts:
+            report |= {"model_terms": model.terms.count(), "model_classes": model.classes.count()}
+            report["mean_loss"] = predictions.selectExpr("avg(loss)").first()[0]
         if measured:
             answers = predictions.selectExpr("cat_id", "predicted_label AS predicted_cat_id")
             metrics = quality(confusion_counts(answers)) if index is None else evaluate(answers, index)
             report["metrics"] = metrics.first().asDict()
         storage.write_json(spark, f"{folder}/report.json", report)
-        if export_csv:
-            publish_csv(predictions, f"{output}/predictions.csv")
+    if export_csv:
+        publish_csv(predictions.drop(vector_column) if vector_column else predictions, f"{output}/predictions.csv")
     log.info("published %s: %s", folder, report)
     return Inference(folder, predictions, report)

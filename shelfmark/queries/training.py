@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.predictions import prediction_names
 from shelfmark.models.classifier import Classifier
 from shelfmark.models.encoders import CachedVectors
 from shelfmark.operators import fitting
@@ -15,12 +16,14 @@ from shelfmark.operators.labels import encode_labels, keep_categories, labeled
 from shelfmark.operators.lookups import lookup
 from shelfmark.operators.scoring import best_categories, best_category, model_dictionary, predict
 from shelfmark.plans import promotion, training
+from shelfmark.plans.cross_validation import cross_validate
 from shelfmark.plans.inference import run_inference
 from shelfmark.plans.recording import examine_run, steps_by_product
+from shelfmark.plans.self_training import self_train
 from shelfmark.plans.sweep import sweep_preparations
 from shelfmark.queries import inputs, streams
 from shelfmark.session import side_by_side
-from shelfmark.settings import Preparation, Tracking, Training
+from shelfmark.settings import Partitioning, Preparation, Tracking, Training
 from shelfmark.sources.model_store import load_model, publish_model
 from shelfmark.sources.run_store import Run, Stopped, read_metric_log
 from shelfmark.sources.storage import checkpoint, scratch_folder
@@ -29,6 +32,7 @@ from shelfmark.sources.tables import load, table_path
 # Token vectors converge within a few passes. A head alone takes larger steps and needs no dropout.
 _FROM_WORDS = Training(max_epochs=3, batch_size=256)
 _FROM_LONG_TEXTS = Training(max_epochs=3)
+_FROM_TERMS = Training(max_epochs=3, learning_rate=0.8)
 _FINE_TUNING = Training(max_epochs=2)
 _VALIDATED_HEAD = Training(learning_rate=2.0, dropout=0.0)
 _NEW_HEAD = Training(max_epochs=4, learning_rate=2.0, dropout=0.0)
@@ -143,6 +147,35 @@ def fit_name_attribute_classifier(spark: SparkSession, data_dir: str) -> DataFra
     return _fit_on_text(spark, data_dir, _FROM_LONG_TEXTS, "source_name", "attributes")
 
 
+def train_and_serve_large_model(
+    spark: SparkSession, data_dir: str, partitioning: Partitioning = Partitioning()
+) -> DataFrame:
+    """Learn a vector for every word and word pair, publish the model in parts, and score the holdout file with it."""
+    registry, output = scratch_folder(spark, "models"), scratch_folder(spark, "inference")
+    training.train_large_model(spark, table_path(data_dir, "labeled_products"), registry, _FROM_TERMS, partitioning)
+    holdout = table_path(data_dir, "holdout_products")
+    served = run_inference(spark, holdout, registry, output, export_csv=False, keep_unknown=True)
+    sizes = (f"{served.report[name]}L AS {name}" for name in ("model_terms", "model_classes"))
+    ranks = (name for name in prediction_names(3) if name not in _PREDICTION)
+    return served.predictions.selectExpr("hash_id", "cat_id", *sizes, "known_terms", *ranks, "loss")
+
+
+def cross_validate_labels(spark: SparkSession, data_dir: str, folds: int = 5, min_confidence: float = 0.9) -> DataFrame:
+    """Predict every labeled product with a model of the other folds, and mark the labels that it firmly doubts."""
+    products, index = load(spark, data_dir, "labeled_products"), inputs.tree_index(spark, data_dir)
+    output = scratch_folder(spark, "cross-validation")
+    return cross_validate(products, index, output, folds, min_confidence, _FROM_WORDS).predictions.drop("source_name")
+
+
+def self_train_on_unlabeled(spark: SparkSession, data_dir: str, min_confidence: float = 0.9) -> DataFrame:
+    """Adopt a first model's confident answers as labels, train again, and apply both to the files that they score."""
+    files = (load(spark, data_dir, f"{name}_products") for name in ("labeled", "unlabeled", "holdout"))
+    folders = scratch_folder(spark, "models"), scratch_folder(spark, "self-training")
+    done = self_train(*files, inputs.tree_index(spark, data_dir), *folders, min_confidence, _FROM_WORDS)
+    first = "dataset", "hash_id", "source_name", "cat_id", "baseline_label", "baseline_confidence", "adopted"
+    return done.predictions.selectExpr(*first, f"{done.report['train_rows']}L AS train_rows", *_PREDICTION)
+
+
 def _with_vectors(spark: SparkSession, data_dir: str, encoder: CachedVectors) -> tuple[DataFrame, DataFrame]:
     """The labeled training products, stored for repeated use, and the holdout products that have usable vectors."""
     vectors = load(spark, data_dir, "product_vectors").where(encoder.usable())

@@ -1,18 +1,41 @@
-"""Jobs over a supplied pretrained transformer, by default the one in the data folder's ``transformer`` folder."""
+"""Jobs over a pretrained transformer: the data folder's ``transformer_weights``, or the one in ``model_dir``."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.models.transformer import Transformer
+from shelfmark.functions.predictions import prediction_names
+from shelfmark.models.bert import WORDS
+from shelfmark.models.classifier import Classifier
+from shelfmark.models.encoders import TextEncoder
 from shelfmark.plans.embedding import embed_products
+from shelfmark.plans.inference import run_inference
 from shelfmark.plans.training import train
+from shelfmark.queries import inputs
 from shelfmark.settings import Training
-from shelfmark.sources.pretrained import load_transformer
+from shelfmark.sources.model_store import publish_model
+from shelfmark.sources.pretrained import load_transformer, read_bert
 from shelfmark.sources.storage import scratch_folder
-from shelfmark.sources.tables import table_path
+from shelfmark.sources.tables import load, table_path
+
+_LAYERS, _HEADS = 2, 4
+
+# A new head needs large steps, and a word's vector is seldom read. Tensors that every token passes move gently.
+_RATES = {"head.weights": 8.0, "head.bias": 1.0, WORDS: 0.05, "": 0.0001}
+_TUNING = Training(learning_rate=1.0, dropout=0.0, rate_factors=_RATES)
+
+
+def _encoder(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> TextEncoder:
+    if model_dir:
+        return load_transformer(spark, model_dir)
+    tables = (load(spark, data_dir, name) for name in ("transformer_weights", "encoder_vocab"))
+    return read_bert(*tables, _LAYERS, _HEADS)
 
 
-def _encoder(spark: SparkSession, data_dir: str, model_dir: str | None) -> Transformer:
-    return load_transformer(spark, model_dir or f"{data_dir}/transformer")
+def _tune(spark: SparkSession, data_dir: str, encoder: TextEncoder, frozen: tuple[str, ...]) -> DataFrame:
+    paths = table_path(data_dir, "labeled_products"), table_path(data_dir, "category_tree")
+    settings = replace(_TUNING, frozen=frozen)
+    return train(spark, *paths, scratch_folder(spark, "run"), training=settings, encoder=encoder).predictions()
 
 
 def encode_with_transformer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -21,14 +44,26 @@ def encode_with_transformer(spark: SparkSession, data_dir: str, model_dir: str |
     return embed_products(spark, paths, _encoder(spark, data_dir, model_dir), scratch_folder(spark, "vectors"))
 
 
+def infer_with_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the transformer under the current head as one model, and run the inference job on the holdout file."""
+    registry, encoder = scratch_folder(spark, "models"), _encoder(spark, data_dir)
+    model = Classifier(encoder, inputs.vector_model(spark, data_dir).head)
+    publish_model(spark, model, registry, {"head": inputs.CURRENT_MODEL})
+    holdout, tree = table_path(data_dir, "holdout_products"), table_path(data_dir, "category_tree")
+    output = scratch_folder(spark, "inference")
+    inference = run_inference(spark, holdout, registry, output, tree_path=tree, vector_column="pooled_vector")
+    return inference.predictions.select("hash_id", "cat_id", "pooled_vector", *prediction_names(3))
+
+
+def finetune_transformer(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, frozen_layers: int = 1
+) -> DataFrame:
+    """Tune all but the lowest ``frozen_layers`` under a new head; apply the best epoch to the prepared products."""
+    frozen = tuple(f"encoder.layer.{number}." for number in range(frozen_layers))
+    return _tune(spark, data_dir, _encoder(spark, data_dir, model_dir), frozen)
+
+
 def tune_transformer_pooler(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Tune pooler and head over the frozen transformer, and apply the best checkpoint to the prepared products."""
-    trained = train(
-        spark,
-        table_path(data_dir, "labeled_products"),
-        table_path(data_dir, "category_tree"),
-        scratch_folder(spark, "run"),
-        training=Training(dropout=0.0),
-        encoder=_encoder(spark, data_dir, model_dir),
-    )
-    return trained.predictions()
+    encoder = _encoder(spark, data_dir, model_dir)
+    return _tune(spark, data_dir, encoder, tuple(name for name in encoder.parameters if not name.startswith("pooler")))

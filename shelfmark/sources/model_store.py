@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.models.arrays import from_matrix, to_matrix
+from shelfmark.models.bert import Bert
 from shelfmark.models.classifier import Classifier, Head
 from shelfmark.models.encoders import CachedVectors, TextEncoder, TokenAverage
+from shelfmark.models.partitioned import CLASSES, TERMS, PartitionedModel
 from shelfmark.models.tokenizers import MAX_TOKENS, HashedWords, WordPieces, Words
 from shelfmark.models.transformer import Transformer
 from shelfmark.settings import require
@@ -21,9 +23,11 @@ from shelfmark.sources.versions import Version, Versions
 
 MAX_MODEL_ROWS = 1_000_000
 
+Model = Classifier | PartitionedModel
+
 _MANIFEST, _PROMOTION = "model.json", "promotion.json"
-_STORED_APART = ("parameters", "tokenizer", "tokens", "graph")
-_ENCODERS = {encoder.kind: encoder for encoder in (CachedVectors, TokenAverage, Transformer)}
+_STORED_APART = ("parameters", "tokenizer", "tokens", "graph", "terms", "classes")
+_ENCODERS = {encoder.kind: encoder for encoder in (Bert, CachedVectors, TokenAverage, Transformer)}
 _TOKENIZERS = {tokenizer.kind: tokenizer for tokenizer in (HashedWords, WordPieces, Words)}
 
 
@@ -68,13 +72,13 @@ def on_cached_vectors(head: Head) -> Classifier:
     return Classifier(CachedVectors(width=head.weights.shape[1]), head)
 
 
-def with_text_settings(model: Classifier, max_length: int | None = None, uncased: bool | None = None) -> Classifier:
+def with_text_settings(model: Model, max_length: int | None = None, uncased: bool | None = None) -> Model:
     """A subword model with another token limit or case handling. What is not given stays as it is."""
     given = {"max_length": max_length, "uncased": uncased}
     changes = {name: value for name, value in given.items() if value is not None}
     if not changes:
         return model
-    tokenizer = getattr(model.encoder, "tokenizer", None)
+    tokenizer = isinstance(model, Classifier) and getattr(model.encoder, "tokenizer", None)
     require(isinstance(tokenizer, WordPieces), "only subword models have a token limit and a case setting")
     return replace(model, encoder=replace(model.encoder, tokenizer=replace(tokenizer, **changes)))
 
@@ -84,13 +88,15 @@ def _settings(part: object) -> dict:
     return {"kind": part.kind, **{name: getattr(part, name) for name in plain}}
 
 
-def save_model(spark: SparkSession, model: Classifier, folder: str, notes: dict | None = None) -> None:
+def save_model(spark: SparkSession, model: Model, folder: str, notes: dict | None = None) -> None:
     """Write all that scoring needs to a new folder.
 
     ``head.parquet`` is the label dictionary with each class's weights and bias. Text models add
     ``vocabulary.parquet`` and ``encoder.parquet``, a transformer also ``model.onnx``. ``model.json`` holds the
-    settings and ``notes``.
+    settings and ``notes``. For a partitioned model, executors write the folders ``terms`` and ``classes`` instead.
     """
+    if isinstance(model, PartitionedModel):
+        return _save_parts(spark, model, folder, notes or {})
     head, encoder = model.head, model.encoder
     manifest = {"encoder": _settings(encoder), "notes": notes or {}}
     tables = {
@@ -117,7 +123,15 @@ def save_model(spark: SparkSession, model: Classifier, folder: str, notes: dict
     storage.write_json(spark, f"{folder}/{_MANIFEST}", manifest)
 
 
-def publish_model(spark: SparkSession, model: Classifier, registry: str, notes: dict | None = None) -> str:
+def _save_parts(spark: SparkSession, model: PartitionedModel, folder: str, notes: dict) -> None:
+    for name, key in (("terms", "term"), ("classes", "label")):
+        rows = getattr(model, name)
+        parts = rows.repartition(model.parts(rows.count()), key).sortWithinPartitions(key)
+        parts.write.option("maxRecordsPerFile", model.part_rows).parquet(f"{folder}/{name}")
+    storage.write_json(spark, f"{folder}/{_MANIFEST}", {"encoder": _settings(model), "notes": notes})
+
+
+def publish_model(spark: SparkSession, model: Model, registry: str, notes: dict | None = None) -> str:
     """Save ``model`` as the next version under ``registry`` and return its folder. Earlier versions stay."""
     with Versions(spark, registry).new() as folder:
         save_model(spark, model, folder, notes)
@@ -156,7 +170,14 @@ def _promotions(spark: SparkSession, registry: str) -> Versions:
 
 
 def load_model(spark: SparkSession, path: str, name: str | None = None) -> Classifier:
-    """Load a saved model, or the ``production_version`` if ``path`` is a registry.
+    """``load_any_model``, for jobs that send the whole model to every task."""
+    model = load_any_model(spark, path, name)
+    require(isinstance(model, Classifier), f"{path} holds a partitioned model, which only batch inference can apply")
+    return model
+
+
+def load_any_model(spark: SparkSession, path: str, name: str | None = None) -> Model:
+    """Load a saved model, or the ``production_version`` if ``path`` is a registry. Parts stay on storage.
 
     With a ``name``, ``path`` is a data folder, and the model is that head on top of the folder's text encoder.
     """
@@ -167,6 +188,9 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Class
     folder = path if storage.exists(spark, f"{path}/{_MANIFEST}") else production_version(spark, path).folder
     manifest = storage.read_json(spark, f"{folder}/{_MANIFEST}")
     encoder = {key: tuple(value) if isinstance(value, list) else value for key, value in manifest["encoder"].items()}
+    if (kind := encoder.pop("kind")) == PartitionedModel.kind:
+        terms = spark.read.schema(TERMS).parquet(f"{folder}/terms")
+        return PartitionedModel(terms, spark.read.schema(CLASSES).parquet(f"{folder}/classes"), **encoder)
     if tokenizer := manifest.get("tokenizer"):
         tokens = storage.read_small_table(spark, f"{folder}/vocabulary.parquet")["token"].to_pylist()
         encoder["tokenizer"] = _TOKENIZERS[tokenizer.pop("kind")](tokens, **tokenizer)
@@ -174,8 +198,8 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Class
             row["name"]: np.frombuffer(row["data"], row["type"]).reshape(row["shape"])
             for row in storage.read_small_table(spark, f"{folder}/encoder.parquet").to_pylist()
         }
-    if encoder["kind"] == Transformer.kind:
+    if kind == Transformer.kind:
         encoder["graph"] = storage.read_bytes(spark, f"{folder}/model.onnx")
     classes = storage.read_small_table(spark, f"{folder}/head.parquet")
     head = Head(classes["cat_id"].to_numpy(), _matrix(classes["weights"]), classes["bias"].to_numpy())
-    return Classifier(_ENCODERS[encoder.pop("kind")](**encoder), head)
+    return Classifier(_ENCODERS[kind](**encoder), head)

@@ -1,15 +1,20 @@
-"""Reading a pretrained transformer from the files in which model hubs distribute it."""
+"""Reading a pretrained transformer from a table of tensors, or from the files in which model hubs distribute it."""
 
 import json
+import math
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.models.bert import WORDS, Bert, tensor_shapes
 from shelfmark.models.tokenizers import MAX_TOKENS, WordPieces
 from shelfmark.models.transformer import Transformer
 from shelfmark.settings import require
 from shelfmark.sources import storage
-from shelfmark.sources.tables import MAX_MODEL_BYTES
+from shelfmark.sources.model_store import read_vocabulary
+from shelfmark.sources.tables import MAX_MODEL_BYTES, fetch
+
+MAX_TENSORS = 10_000
 
 _CONFIG = "tokenizer_config.json"
 
@@ -18,11 +23,30 @@ _POOLER = {"pooler.weights": "pooler.dense.weight", "pooler.bias": "pooler.dense
 _NUMBER_TYPES = {"F16": "<f2", "F32": "<f4", "F64": "<f8"}
 
 
+def read_bert(tensors: DataFrame, vocab: DataFrame, layers: int, heads: int, max_length: int = MAX_TOKENS) -> Bert:
+    """The encoder of a table ``(tensor_name, shape, weights)``, with the tokens and word vectors of ``vocab``.
+
+    ``weights`` lists a tensor row by row. One that is missing, repeated or of the wrong shape is refused by name.
+    """
+    wanted = tensors.where(tensors["tensor_name"].isin(*tensor_shapes(layers).keys() - {WORDS}))
+    rows = fetch(wanted.select("tensor_name", "shape", "weights"), MAX_TENSORS, "the table of tensors")
+    words = read_vocabulary(vocab, max_length).encoder
+    parameters = {WORDS: words.parameters["embeddings"].astype(np.float32)}
+    for name, shape, weights in zip(*rows.sort_by("tensor_name").columns):
+        name, shape = name.as_py(), shape.as_py()
+        require(name not in parameters, f"the tensor {name} is given twice")
+        is_filled = shape and all(shape) and weights.is_valid and len(weights) == math.prod(shape)
+        require(is_filled, f"the numbers of the tensor {name} do not fill the shape {shape}")
+        parameters[name] = np.array(weights.values, np.float32).reshape(shape)
+    return Bert(tokenizer=words.tokenizer, parameters=parameters, layers=layers, heads=heads)
+
+
 def load_transformer(
     spark: SparkSession, folder: str, max_length: int = MAX_TOKENS, uncased: bool | None = None
-) -> Transformer:
-    """Load ``model.onnx``, ``vocab.txt``, and the pooler from ``model.safetensors``.
+) -> Bert | Transformer:
+    """Load ``vocab.txt``, ``config.json`` and ``model.safetensors`` as an encoder that can be fine-tuned throughout.
 
+    If the folder has a ``model.onnx``, that is run as a frozen body instead, and only the pooler's tensors are read.
     Unless ``uncased`` is given, ``tokenizer_config.json`` says whether the model is. Without that file, only a
     vocabulary that has capitals is taken to be cased, and any other is refused.
     """
@@ -38,8 +62,16 @@ def load_transformer(
     require(max_length <= longest, f"the model takes at most {longest} tokens")
     tokenizer = WordPieces(tokens, max_length, _is_uncased(config, tokens) if uncased is None else uncased)
     weights = read("model.safetensors")
-    parameters = {name: _tensor(weights, suffix) for name, suffix in _POOLER.items()}
-    return Transformer(tokenizer=tokenizer, graph=read("model.onnx"), parameters=parameters)
+    if storage.exists(spark, f"{folder}/model.onnx"):
+        parameters = {name: _tensor(weights, suffix) for name, suffix in _POOLER.items()}
+        return Transformer(tokenizer=tokenizer, graph=read("model.onnx"), parameters=parameters)
+    network = json.loads(read("config.json"))
+    for setting, supported in {"hidden_act": "gelu", "position_embedding_type": "absolute"}.items():
+        require(network.get(setting, supported) == supported, f"without model.onnx, {setting} must be {supported}")
+    layers, heads = network["num_hidden_layers"], network["num_attention_heads"]
+    parameters = {name: _tensor(weights, name) for name in tensor_shapes(layers)}
+    epsilon = network.get("layer_norm_eps", Bert.epsilon)
+    return Bert(tokenizer=tokenizer, parameters=parameters, layers=layers, heads=heads, epsilon=epsilon)
 
 
 def _is_uncased(config: dict, tokens: list[str]) -> bool:

@@ -13,6 +13,7 @@ CATEGORY_CSV_LINES = "line_no bigint, line_text string"
 
 ENCODER_VOCAB = "token_id bigint, token string, embedding array<float>"
 CLASSIFIER_HEADS = "model_name string, label_index int, cat_id bigint, weights array<float>, bias float"
+TRANSFORMER_WEIGHTS = "tensor_id bigint, tensor_name string, shape array<int>, weights array<float>"
 
 PREDICTION_LOG = """
     prediction_id bigint, deployment string, hash_id string, marketplace string, scored_at timestamp,
@@ -37,6 +38,7 @@ TABLES = {
     "category_csv_lines": CATEGORY_CSV_LINES,
     "encoder_vocab": ENCODER_VOCAB,
     "classifier_heads": CLASSIFIER_HEADS,
+    "transformer_weights": TRANSFORMER_WEIGHTS,
     "prediction_log": PREDICTION_LOG,
     "eval_logits": EVAL_LOGITS,
     "metric_log": METRIC_LOG,

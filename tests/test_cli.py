@@ -3,7 +3,7 @@ import json
 import pytest
 
 from shelfmark import cli
-from shelfmark.settings import Preparation, Tracking, Training, read_settings
+from shelfmark.settings import Partitioning, Preparation, Tracking, Training, read_settings
 from shelfmark.sources import schemas
 from shelfmark.sources.model_store import production_version
 from shelfmark.sources.versions import Versions, read_latest
@@ -18,6 +18,7 @@ def test_overrides_win_over_the_file_and_the_file_over_defaults(tmp_path):
         Preparation(fraction=0.5, class_cap=None),
         Training(max_epochs=20, patience=2, monitor="val_hda"),
         Tracking(keep_best=3),
+        Partitioning(),
     )
 
 
@@ -39,7 +40,10 @@ def test_from_staging_to_predictions(spark, tree, tmp_path, capsys):
 
     assert set(run("stage --data-dir ~/data --sources tree.csv=~/tree products=~/products").values()) == {"copied"}
     inputs = "--products ~/data/products --tree ~/data/tree.csv"
-    trained = run(f"train {inputs} --run ~/run --registry ~/models preparation.fraction=1 training.max_epochs=1")
+    command = f"train {inputs} --run ~/run --registry ~/models preparation.fraction=1 training.max_epochs=2"
+    with pytest.raises(SystemExit, match="3"):
+        run(f"{command} --stop-after 0")
+    trained = run(f"{command} training.tasks=1")
     assert trained["test_hda"] == 1
     assert run(f"infer {inputs} --model ~/models --output ~/out")["metrics"]["accuracy"] == 1
 
@@ -49,6 +53,13 @@ def test_from_staging_to_predictions(spark, tree, tmp_path, capsys):
     cli.main(["promote", "--registry", f"{tmp_path}/models", "--version", "2"])
     assert production_version(spark, f"{tmp_path}/models").number == 2
 
+    checked = run(f"cross-validate {inputs} --output ~/folds --folds 2 --min-confidence 0.5 training.max_epochs=1")
+    assert (checked["folds"], checked["min_confidence"]) == (2, 0.5)
+    more = "--unlabeled ~/holdout --holdout ~/holdout --registry ~/models --output ~/adopted --min-confidence 0.5"
+    assert run(f"self-train {inputs} {more} training.max_epochs=1")["train_rows"] == 110
+    run("train-large --products ~/products --registry ~/large training.max_epochs=1 partitioning.width=8")
+    assert run(f"infer {inputs} --model ~/large --output ~/out --keep-unknown")["model_terms"] == 2
+
 
 def test_a_release_file_is_merged_and_its_bad_lines_are_located(spark, tree, tmp_path, capsys):
     tree.write.parquet(f"{tmp_path}/tree")
