@@ -1,8 +1,10 @@
 """Intermediate tables in the shared folder. They cut lineage and outlive the executors that computed them."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +16,36 @@ from shelfmark.sources.versions import write_table
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class _ReleasingShuffles:
+    """While any thread stores a table, Spark releases shuffles when their query ends, not at some garbage collection.
+
+    A session that sets ``_RELEASE_SHUFFLES`` itself is left alone. Otherwise the last writer unsets it again.
+    """
+
+    def __init__(self):
+        self._lock, self._writers = Lock(), Counter()
+
+    @contextmanager
+    def __call__(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            if takes_part := spark in self._writers or spark.conf.get(_RELEASE_SHUFFLES, None) is None:
+                self._writers[spark] += 1
+                spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._writers -= Counter({spark: takes_part})
+                if takes_part and spark not in self._writers:
+                    spark.conf.unset(_RELEASE_SHUFFLES)
+
+
+_releasing_shuffles = _ReleasingShuffles()
+
+
 def _write(table: DataFrame, path: str) -> DataFrame:
-    """Store ``table`` and let Spark release the shuffles behind it at once, instead of at some garbage collection."""
-    settings = table.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(table.sparkSession):
         return write_table(table, path)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def keep(table: DataFrame, purpose: str) -> DataFrame:
