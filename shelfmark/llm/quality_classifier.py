@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm import batches
@@ -36,7 +36,7 @@ def fit_quality_classifier(
     """
     marks = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
     lot = F.xxhash64("doc_id", or_empty(), F.lit(learning.seed)).alias("lot")
-    texts = documents.select("doc_id", lot, or_empty().alias("text"))
+    texts = documents.select("doc_id", lot, _text().alias("text"))
     labelled = texts.select("doc_id", "lot", F.octet_length("text").alias("n_bytes")).join(marks, "doc_id").distinct()
 
     sample, room = {}, max_bytes
@@ -62,9 +62,10 @@ def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
     """``documents`` with ``score``, the probability of label 1 given all passages of the text, without a shuffle.
 
     ``n_passages``, ``top_passage`` (from 0, the first on ties) and its weight ``top_attention`` show where the model
-    looked. A null or empty text is scored as one empty passage.
+    looked. A null or empty text is scored as one empty passage, repeated rows score alike, and no rows give none.
+    Input columns of these four names are replaced.
     """
-    return with_fields(documents, _scorer(model)(or_empty()))
+    return with_fields(documents, _scorer(model)(_text()))
 
 
 def drop_low_quality(documents: DataFrame, model: AttentionModel, threshold: float) -> DataFrame:
@@ -72,7 +73,11 @@ def drop_low_quality(documents: DataFrame, model: AttentionModel, threshold: flo
     if not model.training_bags:
         log.warning("the quality classifier has seen no labelled document, so every document is kept")
         return documents
-    return documents.where(_scorer(model)(or_empty())["score"] >= threshold)
+    return documents.where(_scorer(model)(_text())["score"] >= threshold)
+
+
+def _text() -> Column:
+    return F.make_valid_utf8(or_empty())
 
 
 def _scorer(model: AttentionModel):

@@ -1,10 +1,13 @@
 """The attention classifier. The spoiled texts are made up for the tests."""
 
+import re
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from shelfmark.llm import quality_classifier, queries
@@ -12,7 +15,7 @@ from shelfmark.llm.corpus import in_fold, load
 from shelfmark.llm.gated_attention import Learning, fit_attention
 from shelfmark.llm.passages import WIDTH, describe_passages
 from shelfmark.llm.quality_classifier import drop_low_quality, fit_quality_classifier, score_quality
-from tests.llm.support import by_id, cluttered, corpus, odd_documents, prose
+from tests.llm.support import by_id, cluttered, corpus, odd_documents, prose, undecodable
 from tests.support import accuracy, rows, table
 
 LABELS = "doc_id bigint, label int"
@@ -23,6 +26,44 @@ def spoiled(seed):
     return prose(seed, 600) + " " + prose(f"junk {seed}", 50).replace(" ", "$$$ ")
 
 
+def passages_by_brute_force(text):
+    content = (text or "").encode()
+    sorts = [b" ", b"[\t-\r]", b"[a-z]", b"[A-Z]", b"[0-9]", b"[.,;:]", b"[!?]", b"['\"()-]", b"[\0-\x7f]", b"."]
+    kind_of = [next(n for n, sort in enumerate(sorts) if re.match(sort, bytes([byte]))) for byte in range(256)]
+    pairs = [10 * kind_of[before] + kind_of[byte] for before, byte in pairwise(b" " + content)]
+    found, count = list(re.finditer(rb"[^ \t-\r]+", content.lower())), max(1, -(-len(content) // 512))
+    for start, end in pairwise(len(content) * n // count for n in range(count + 1)):
+        words = [word[0] for word in found if start <= word.start() < end]
+        buckets = [xxhash.xxh3_64_intdigest(word) % 64 for word in words]
+        lengths = [min(len(word.decode()), 16) - 1 for word in words]
+        row = []
+        for values, size in ((pairs[start:end], 100), (buckets, 64), (lengths, 16)):
+            row += [values.count(value) / max(len(values), 1) for value in range(size)]
+        for runs in (list(zip(*(words[at:] for at in range(width)))) for width in (1, 2, 4)):
+            row.append((len(runs) - len(set(runs))) / max(len(runs), 1))
+        yield np.sqrt([*row, (end - start) / 512])
+
+
+def score_by_brute_force(model, text):
+    p, encodings, weights = model.parameters, [], []
+    for passage in passages_by_brute_force(text):
+        encodings.append(h := np.tanh((passage - model.center) / model.spread @ p["encoder"] + p["encoder_bias"]))
+        weights.append(np.exp(np.tanh(h @ p["relevance"]) / (1 + np.exp(-h @ p["gate"])) @ p["energy"]))
+    logit = np.average(encodings, axis=0, weights=weights) @ p["head"] + p["head_bias"][0]
+    return 1 / (1 + np.exp(-logit)), len(weights), max(weights) / sum(weights)
+
+
+def test_features_attention_and_scores_equal_brute_force_also_on_stray_bytes(spark):
+    stray = spark.sql("SELECT 1L AS doc_id, concat('one ', string(X'80'), ' byte') AS text")
+    documents = corpus(spark, [(2, spoiled(2)), (3, "It's 9; (Go!)"), *odd_documents(900)]).select(*stray.columns)
+    documents = documents.union(stray).union(undecodable(spark, "x"))
+    model = fit_quality_classifier(documents, table(spark, LABELS, [(1, 1), (2, 0)]), learning=Learning(steps=3))
+    scored = score_quality(documents, model).withColumn("text", F.make_valid_utf8("text"))
+    for text, *found in rows(scored, "text", "score", "n_passages", "top_attention"):
+        assert found == pytest.approx(score_by_brute_force(model, text), abs=1e-4)
+    assert drop_low_quality(documents, model, threshold=0).count() == documents.count()
+
+
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(7)
     instances, sizes, labels = chance.normal(size=(9, 5)), np.array([1, 5, 3]), np.array([1.0, 0.0, 1.0])
