@@ -40,14 +40,17 @@ def mix_sources(documents: DataFrame, mixture: Mixture = DEFAULT_MIXTURE, tokens
     """A row of ``documents`` for each time it is drawn. ``tokens`` gives a row's size and defaults to its words.
 
     Each source's documents are hashed into blocks. Every epoch permutes the blocks, and the documents within each,
-    anew, and the source's stream ends with the last document that fits its budget. So the documents of a source are
-    drawn equally often, give or take one, and a source falls short of its budget by less than one document.
+    anew, and the source's stream ends exactly at its budget. So the documents of a source are drawn equally often,
+    give or take one, and every source gets its weight, even one that consists of a single very long text.
 
-    Added are ``n_tokens``, ``epoch`` (from 0), ``token_offset`` in the source's stream, the source's ``weight``, the
+    Added are ``n_tokens``, ``tokens_taken`` (all of them, except from the document in which the budget ends, whose
+    text still comes whole), ``epoch`` (from 0), ``token_offset`` in the source's stream, the source's ``weight``, the
     ``exponent``, and ``position`` in [0, 1): sorting by it interleaves the sources in proportion to their weights.
+    Input columns of these names are replaced.
+
     The result does not depend on partitioning. A null source is a source like any other, repeated rows are separate
-    documents, and rows without tokens, such as null and blank texts, are never drawn. A budget that exceeds
-    ``max_epochs`` times the corpus is refused.
+    documents, and rows without tokens, such as null and blank texts, are never drawn. No rows give no rows. A budget
+    that exceeds ``max_epochs`` times the corpus is refused.
     """
     size = F.regexp_count(or_empty(), F.lit(WORD)) if tokens is None else F.greatest(tokens, F.lit(0))
     rows = keyed_rows(documents, F.struct("source").alias("origin"), size.cast("bigint").alias("tokens"))
@@ -65,14 +68,16 @@ def mix_sources(documents: DataFrame, mixture: Mixture = DEFAULT_MIXTURE, tokens
     drawn = drawn.join(schedule.hint("shuffle_hash"), ["origin", "block"])
     within = Window.partitionBy("origin", "block", "epoch").orderBy(F.xxhash64("doc", "lot"), "doc", "tokens")
     end = F.col("block_offset") + F.sum("tokens").over(within.rowsBetween(Window.unboundedPreceding, 0))
-    drawn = drawn.withColumn("offset", end - F.col("tokens")).where("tokens > 0 AND offset + tokens <= budget")
+    drawn = drawn.withColumn("offset", end - F.col("tokens")).where("tokens > 0 AND offset < budget")
+    drawn = drawn.withColumn("taken", F.expr("least(tokens, budget - offset)"))
     added = {
         "n_tokens": "tokens",
+        "tokens_taken": "taken",
         "epoch": "epoch",
         "token_offset": "offset",
         "weight": "weight",
         "exponent": "exponent",
-        "position": "(offset + tokens / 2) / budget",
+        "position": "(offset + taken / 2) / budget",
     }
     return unpack_rows(drawn, {name: F.expr(value) for name, value in added.items()})
 

@@ -1,11 +1,12 @@
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.llm import queries
-from shelfmark.llm.corpus import load
+from shelfmark.llm.corpus import document_key, load
 from shelfmark.llm.mixing import Mixture, mix_sources
 from tests.llm.support import cluttered, corpus, odd_documents, prose, words
 from tests.support import assert_rows, rows
@@ -34,7 +35,8 @@ def check_streams(result, documents):
         ends = [row["token_offset"] + own[row["doc_id"]] for row in stream]
         assert stream[0]["weight"] == pytest.approx(weight)
         assert [row["token_offset"] for row in stream] == [0, *ends[:-1]]
-        assert budget - max(own.values()) < ends[-1] <= budget
+        assert [row["token_offset"] + row["tokens_taken"] for row in stream] == [*ends[:-1], budget]
+        assert stream[-1]["token_offset"] < budget <= ends[-1]
         assert all(0 <= row["position"] < 1 and row["epoch"] == row["token_offset"] // supply[source] for row in stream)
         draws = Counter(row["doc_id"] for row in stream)
         assert {draws[doc_id] for doc_id in own} <= {budget // supply[source], budget // supply[source] + 1}
@@ -60,6 +62,41 @@ def test_the_repetition_limit_overrides_the_entropy_also_without_broadcasts(spar
     assert entropy < 0.9 and epochs == pytest.approx(3, abs=1e-6) and epochs <= 3
 
 
+def test_a_source_of_one_very_long_text_gets_its_weight(spark):
+    documents = [(n, prose(n, 100), "en", f"small {n % 3}") for n in range(150)] + [(999, "a " * 50_000, "en", "book")]
+    result = mix_sources(corpus(spark, documents))
+    check_streams(result, documents)
+    ((weight, taken),) = rows(result.where("source = 'book'"), "weight", "tokens_taken")
+    assert taken == round(weight * 65_000) < 50_000
+
+
+def test_the_stream_equals_one_laid_out_in_plain_python(spark):
+    documents, supply = skewed_documents(), Counter()
+    tokens = {n: len(words(text)) for n, text, *_ in documents}
+    for n, *_, source in documents:
+        supply[source] += tokens[n]
+
+    def weights(exponent):
+        return {source: size**exponent / sum(n**exponent for n in supply.values()) for source, size in supply.items()}
+
+    def is_too_uneven(step):
+        return -sum(weight * math.log(weight) for weight in weights(step / 2**30).values()) <= 0.9 * math.log(4)
+
+    # Only the hashes come from Spark.
+    exponent = bisect_left(range(2**30), True, key=is_too_uneven) / 2**30
+    hashed = corpus(spark, [(*row, -(-supply[row[3]] // 100)) for row in documents])
+    hashed = hashed.select("*", document_key().alias("doc"), F.expr("explode(sequence(0, 19)) AS epoch"))
+    hashed = hashed.selectExpr("*", "pmod(xxhash64(doc, 0), n_chars) AS block")
+    hashed = hashed.selectExpr("*", "xxhash64(struct(source), block, epoch, 0) AS lot", "xxhash64(doc, lot) AS place")
+    expected, filled = [], Counter()
+    for epoch, *_, n, source in rows(hashed, "epoch", "lot", "place", "doc_id", "source"):
+        if taken := min(tokens[n], round(weights(exponent)[source] * supply.total()) - filled[source]):
+            expected.append((n, epoch, filled[source], taken, exponent))
+            filled[source] += taken
+    result = mix_sources(corpus(spark, documents), Mixture(target_entropy=0.9, max_epochs=20, block_tokens=100))
+    assert_rows(result.select("doc_id", "epoch", "token_offset", "tokens_taken", "exponent"), expected)
+
+
 def test_at_natural_weights_every_row_with_tokens_is_drawn_once(spark):
     documents = odd_documents()
     result = mix_sources(corpus(spark, documents), Mixture(target_entropy=0))
@@ -69,7 +106,8 @@ def test_at_natural_weights_every_row_with_tokens_is_drawn_once(spark):
 def test_a_given_budget_and_token_column(spark):
     documents = corpus(spark, [(1, None, "en", "a", 10), (2, None, "en", "a", 10), (3, "x", "en", "a", None)])
     result = mix_sources(documents, Mixture(budget_tokens=55), tokens=F.col("n_chars"))
-    assert rows(result, "token_offset", "epoch") == [(0, 0), (10, 0), (20, 1), (30, 1), (40, 2)]
+    assert rows(result, "token_offset", "epoch") == [(0, 0), (10, 0), (20, 1), (30, 1), (40, 2), (50, 2)]
+    assert rows(result.where("tokens_taken < n_tokens"), "token_offset", "tokens_taken") == [(50, 5)]
     with pytest.raises(ValueError, match="epochs"):
         mix_sources(documents, Mixture(budget_tokens=81), tokens=F.col("n_chars"))
 
