@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm import batches
 from shelfmark.llm.corpus import document_key, keyed_rows, or_empty
 from shelfmark.llm.passage_filter import PassageIndex, Stretches
-from shelfmark.llm.qgram_filter import Folded, fold, folding_table
+from shelfmark.llm.qgram_filter import Folded, PatternIndex, fold, folding_table
 from shelfmark.llm.workspace import keep, workspace
 from shelfmark.operators.ranking import with_running_sums
 
@@ -33,21 +33,20 @@ class Matching:
 
     An item leaks if a document holds it with at most ``edit_percent`` edits per hundred characters. So does any of its
     passages, wherever it begins: any ``passage_words`` consecutive words or any ``passage_chars`` characters,
-    whichever is shorter. Edited copies of items beyond ``whole_item_chars`` are found by their passages alone. A budget
-    is lowered where it would not leave one ``q``-gram intact. Items and runs of words under ``min_item_chars`` occur
-    by chance and prove nothing.
+    whichever is shorter. A budget is lowered where it would not leave one ``q``-gram intact, so the shortest items
+    must be held exactly. Every item with a letter or digit is sought, however short or long. Only a run of words
+    under ``min_passage_chars`` is no passage of its item, because it would occur by chance.
     """
 
     edit_percent: int = 10
     q: int = 8
     passage_chars: int = 128
-    min_item_chars: int = 20
-    whole_item_chars: int = 2048
+    min_passage_chars: int = 20
     passage_words: int = 13
 
     def __post_init__(self):
-        if not 1 <= self.q <= min(self.min_item_chars, self.passage_chars // 2) or self.edit_percent < 0:
-            raise ValueError("q must fit into the shortest item and half a passage, and edits cannot be negative")
+        if not 1 <= self.q <= min(self.min_passage_chars, self.passage_chars // 2) or self.edit_percent < 0:
+            raise ValueError("q must fit into the shortest passage and half the longest, and edits cannot be negative")
         if self.passage_words < 1:
             raise ValueError("a passage needs at least one word")
 
@@ -61,7 +60,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     ``leaks`` has one entry per leaked item, in ascending order: ``item_id``, and ``start``, ``end`` and ``edits`` of
     its longest and then first match, in code points of the original text. Where only passages match, overlapping ones
     are joined and their unlike ends are left off. Null and blank texts leak nothing and match nothing, repeated items
-    count once, and against an empty benchmark every document is clean.
+    count once, and against an empty benchmark every document is clean. No documents give no rows.
     """
     ids = documents.select(document_key().alias("doc"), "doc_id")
     found = ids.join(_leaks(documents, benchmark, matching), "doc", "left")
@@ -74,6 +73,11 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
     return keyed_rows(documents).join(leaking.hint("shuffle_hash"), "doc", "left_anti").select("row.*")
 
 
+def contaminated_ids(documents: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING) -> DataFrame:
+    """The ``doc_id`` of each distinct row in which ``find_leaks`` finds something, unless it is null."""
+    return _leaks(documents.where("doc_id IS NOT NULL"), benchmark, matching).selectExpr("doc.id AS doc_id")
+
+
 def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     texts = documents.select(document_key().alias("doc"), F.make_valid_utf8(or_empty()).alias("text"))
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
@@ -100,35 +104,40 @@ def _search(texts: DataFrame, block: pa.Table, matching: Matching) -> DataFrame:
         table = folding_table()
         item_ids, item_texts = (shipped.value[name].combine_chunks() for name in ("item_id", "text"))
         items = fold(item_texts, table)
-        owners, patterns, passages = _patterns(items, matching)
-        index = PassageIndex(items.codes, patterns, passages, matching.q)
+        indexes = list(_indexes(items, matching))
         for slab in batches.slabs(rows, _SLAB_BYTES):
-            found = index.search(fold(slab["text"], table))
-            columns = slab["doc"].take(found.text), item_ids.take(owners[found.pattern]), found.start, found.end
-            yield pa.record_batch([*columns, found.edits], names=["doc", "item_id", "start", "end", "edits"])
+            folded = fold(slab["text"], table)
+            for owners, index in indexes:
+                found = index.search(folded)
+                columns = slab["doc"].take(found.text), item_ids.take(owners[found.pattern]), found.start, found.end
+                yield pa.record_batch([*columns, found.edits], names=["doc", "item_id", "start", "end", "edits"])
 
     return texts.mapInArrow(search, _MATCH)
 
 
-def _patterns(items: Folded, matching: Matching) -> tuple[np.ndarray, Stretches, Stretches]:
-    """The numbers of the items that are long enough to be sought, those items, and all their passages."""
-    chars, words = matching.passage_chars, matching.passage_words
-    whole, passages = [], [np.empty((2, 0), np.int64)]
-    for item, (start, end) in enumerate(zip(items.bounds[:-1].tolist(), items.bounds[1:].tolist())):
-        end -= end > start and int(items.codes[end - 1]) == ord(" ")
-        if end - start >= matching.min_item_chars:
-            whole.append((item, start, end - start))
-            spaces = start + np.flatnonzero(items.codes[start:end] == ord(" "))
-            word_starts = np.concatenate([[start], spaces + 1, [end + 1]])
-            by_words = np.stack([word_starts[:-words], word_starts[words:] - word_starts[:-words] - 1])
-            offsets = np.arange(start, end - chars + 1)
-            passages.append(by_words[:, (by_words[1] >= matching.min_item_chars) & (by_words[1] < chars)])
-            passages.append(np.stack([offsets, np.full(len(offsets), chars)]))
+def _indexes(items: Folded, matching: Matching) -> Iterator[tuple[np.ndarray, PatternIndex]]:
+    """Indexes that together seek all items, each with their numbers. An item shorter than q is its own only gram."""
+    starts, lengths = items.bounds[:-1], np.diff(items.bounds)
+    lengths[lengths > 0] -= items.codes[items.bounds[1:][lengths > 0] - 1] == ord(" ")
+    for length in range(1, matching.q):
+        if len(own := np.flatnonzero(lengths == length)):
+            yield own, PatternIndex(items.codes, starts[own], lengths[own], np.zeros_like(own), length)
 
     def budgeted(starts: np.ndarray, lengths: np.ndarray) -> Stretches:
-        budgets = np.minimum(lengths * matching.edit_percent // 100, lengths // matching.q - 1)
-        return Stretches(starts, lengths, budgets * (lengths <= max(matching.whole_item_chars, chars)))
+        return Stretches(starts, lengths, np.minimum(lengths * matching.edit_percent // 100, lengths // matching.q - 1))
 
-    owners, starts, lengths = np.array(whole, np.int64).reshape(-1, 3).T
-    passages = np.concatenate(passages, axis=1)
-    return owners, budgeted(starts, lengths), budgeted(*passages[:, np.argsort(passages[0], kind="stable")])
+    own = np.flatnonzero(lengths >= matching.q)
+    passages = (_passages(items.codes, start, start + size, matching) for start, size in zip(starts[own], lengths[own]))
+    passages = np.concatenate([np.empty((2, 0), np.int64), *passages], axis=1)
+    passages = budgeted(*passages[:, np.argsort(passages[0], kind="stable")])
+    yield own, PassageIndex(items.codes, budgeted(starts[own], lengths[own]), passages, matching.q)
+
+
+def _passages(codes: np.ndarray, start: int, end: int, matching: Matching) -> np.ndarray:
+    """The starts and the lengths of all passages of the item ``codes[start:end]``."""
+    chars, words = matching.passage_chars, matching.passage_words
+    word_starts = np.concatenate([[start], start + 1 + np.flatnonzero(codes[start:end] == ord(" ")), [end + 1]])
+    by_words = np.stack([word_starts[:-words], word_starts[words:] - word_starts[:-words] - 1])
+    by_words = by_words[:, (by_words[1] >= matching.min_passage_chars) & (by_words[1] < chars)]
+    offsets = np.arange(start, end - chars + 1)
+    return np.concatenate([by_words, np.stack([offsets, np.full(len(offsets), chars)])], axis=1)

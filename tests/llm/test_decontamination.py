@@ -5,13 +5,14 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.llm import decontamination, passage_filter, qgram_filter, queries
 from shelfmark.llm.corpus import SCHEMAS, load
 from shelfmark.llm.decontamination import drop_contaminated, find_leaks
 from shelfmark.llm.passage_filter import PassageIndex, Stretches
 from shelfmark.llm.qgram_filter import PatternIndex, fold, folding_table
-from tests.llm.support import by_id, cluttered, corpus, edit_distance, edited, odd_documents, prose
+from tests.llm.support import by_id, cluttered, corpus, edit_distance, edited, odd_documents, prose, undecodable
 from tests.support import rows, table
 
 
@@ -84,7 +85,7 @@ def test_a_passage_is_found_at_every_offset(spark):
 def test_edited_reformatted_and_partial_leaks_are_found_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 2000)
     first, second, long = prose("first", 40), prose("second", 60), prose("long item", 600)
-    items = [(1, first), (1, first), (2, second), (None, long), (4, None), (5, " .. "), (6, "ke di")]
+    items = [(1, first), (1, first), (2, second), (None, long), (4, None), (5, " .. "), (6, "no such")]
     leaking = [
         (1, f"😀 Intro: {first}. Outro"),
         (2, first.upper().replace(" ", " ,\n")),
@@ -108,7 +109,21 @@ def test_edited_reformatted_and_partial_leaks_are_found_block_by_block(spark, mo
     assert rows(kept, "doc_id") == rows(corpus(spark, clean), "doc_id")
 
 
-@pytest.mark.parametrize("items", [[], [(1, "short")]])
+def test_items_of_any_length_are_sought_whole(spark):
+    long = prose("long question", 1500)[:5000].strip()
+    items = ["What is 17 * 23 + 5?", "中国的首都是哪里？北京", "Ж", "7 x 8", long]
+    texts = ["Quiz: what is 17*23+5", "请问中国的首都是哪里? 北京。", "aжa", "17 X 88", edited(long, 200, random.Random(3))]
+    documents = corpus(spark, list(enumerate([*texts, "What is 17 * 23 + 6?", "7 x", " 8"]))).select("doc_id", "text")
+    documents = documents.union(undecodable(spark, "7 x 8").withColumn("doc_id", F.lit(8))).coalesce(1)
+    found = by_id(find_leaks(documents, table(spark, SCHEMAS["benchmark"], enumerate(items))))
+    leaked = [[leak["item_id"] for leak in found[n]["leaks"]] for n in range(9)]
+    assert leaked == [[0], [1], [2], [3], [4], [], [], [], [3]]
+    assert found[3]["leaks"] == [{"item_id": 3, "start": 1, "end": 6, "edits": 0}]
+    (whole,) = found[4]["leaks"]
+    assert (whole["start"], whole["end"]) == (0, len(texts[4])) and 150 < whole["edits"] <= 200
+
+
+@pytest.mark.parametrize("items", [[], [(1, " ?! "), (2, None), (3, "")]])
 def test_nothing_leaks_from_a_benchmark_without_usable_items(spark, items):
     benchmark = table(spark, SCHEMAS["benchmark"], items)
     found = find_leaks(corpus(spark, [(1, "a short text"), (2, None)]), benchmark)
