@@ -76,12 +76,15 @@ class NgramModel:
 
 def load_model(spark: SparkSession, folder: str) -> NgramModel:
     """The model that ``count_ngrams`` completed in ``folder``."""
+    folder = storage.qualified(spark, folder)
     listing = storage.read_json(spark, f"{folder}/model.json")["tables"]
     vocabulary, *levels = (StoredTable(**table | {"folder": f"{folder}/{k}"}) for k, table in enumerate(listing))
     return NgramModel(vocabulary, levels)
 
 
-def count_ngrams(documents: DataFrame, folder: str, order: int = 3, shard_size: int = 1 << 20) -> NgramModel:
+def count_ngrams(
+    documents: DataFrame, folder: str, order: int = 3, shard_size: int = 1 << 20, exact: bool = False
+) -> NgramModel:
     """Count all n-grams up to ``order`` in the whole ``text`` of every row, and store the model in a new ``folder``.
 
     Tokens are the words, with A to Z in lower case, and one end token. A null or blank text has only the end token,
@@ -90,10 +93,15 @@ def count_ngrams(documents: DataFrame, folder: str, order: int = 3, shard_size:
 
     A task needs about 200 bytes for each of the ``shard_size`` n-grams of a shard. Scoring slows down beyond a few
     thousand shards, so give a large corpus shards as large as the executors allow.
+
+    An absent n-gram is taken for a stored one about once in 250 million lookups. An ``exact`` model keeps all 64 bits
+    of every hash instead, at four more bytes per n-gram.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark = documents.sparkSession
+    # Executors must not take a path on the cluster's default file system for one on their own disks.
+    folder = storage.qualified(spark, folder)
     if storage.exists(spark, f"{folder}/model.json"):
         raise FileExistsError(f"{folder} already holds a model")
     for k in range(order + 1):
@@ -104,7 +112,7 @@ def count_ngrams(documents: DataFrame, folder: str, order: int = 3, shard_size:
         bits = shard_bits(spark, vocabulary.total, shard_size)
         blocks, levels = _highest_order(texts, vocabulary, order, bits), []
         for k in range(order, 0, -1):
-            rows = work.store(_store_order(blocks, k, bits, f"{folder}/{k}"))
+            rows = work.store(_store_order(blocks, k, bits, f"{folder}/{k}", exact))
             levels.insert(0, _listing(rows, f"{folder}/{k}", bits, width=1 if k == order else 5))
             blocks = rows.where("block IS NOT NULL").select("shard", "records", "block")
     storage.write_json(spark, f"{folder}/model.json", {"tables": list(map(asdict, [vocabulary, *levels]))})
@@ -163,13 +171,14 @@ def _highest_order(texts: DataFrame, vocabulary: StoredTable, order: int, bits:
     return texts.mapInArrow(count, BLOCKS)
 
 
-def _store_order(blocks: DataFrame, k: int, bits: int, folder: str) -> DataFrame:
+def _store_order(blocks: DataFrame, k: int, bits: int, folder: str, exact: bool) -> DataFrame:
     """Sum and store the k-grams. Gives a row for each shard file, and the blocks of the next lower order."""
     exchange, lower = _summing(bits, k), _summing(bits, k - 1)
 
     def store(received: pa.Table) -> pa.Table:
         keys, records = exchange.arrange(gather(received))
-        file = _shard_file(received["shard"][0].as_py(), write_shard(folder, bits, keys, records[k:]), records[k])
+        name = write_shard(folder, bits, keys, records[k:], exact)
+        file = _shard_file(received["shard"][0].as_py(), name, records[k])
         derived = lower.deal(_shorter_grams(records[:k], records[k]) if k > 1 else records[:, :0])
         return pa.concat_tables([file, pa.table(derived)], promote_options="default")
 

@@ -55,11 +55,12 @@ def test_discounts_by_hand():
     assert discounts([5, 0, 1, 1]) == discounts([10, 1, 50, 1]) == FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_scores_equal_brute_force_on_odd_rows_after_reloading(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "exact"), [(1, False), (4, False), (2, True)])
+def test_scores_equal_brute_force_on_odd_rows_after_reloading(spark, tmp_path, order, exact):
     training = odd_documents(20_000) + [(n, prose(n, 80, vocabulary=60)) for n in range(40)]
     scored = training + [(50, prose("unseen", 200)), (51, "never SEEN before")]
-    count_ngrams(cluttered(corpus(spark, training)), str(tmp_path), order)
+    model = count_ngrams(cluttered(corpus(spark, training)), str(tmp_path), order, exact=exact)
+    assert model.vocabulary.folder == f"file:{tmp_path}/0"
     found = score_documents(cluttered(corpus(spark, scored)), load_model(spark, str(tmp_path)))
     brute = BruteForce([row[1] for row in training], order)
     names = "doc_id", "n_tokens", "n_known", "base_score", "score", "perplexity", "`with.dot`"
