@@ -28,27 +28,41 @@ _WHITE_SPACE = " \t\v\f\r"
 _HALVES = [(cut, half) for cut in (0, 1) for half in (0, 1)]
 
 
-def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
+def dedup_lines(documents: DataFrame, max_edits: int = 1, chars_per_edit: int = 20) -> DataFrame:
     r"""``documents`` without the repeated lines in ``text``, counted in ``n_exact_lines`` and ``n_near_lines``.
 
     Lines end at ``\n`` and are ordered by ``doc_id`` and then position. A line goes if any earlier line, of the same
     document or another and whether that stays or not, is within ``max_edits`` insertions, deletions or
-    substitutions of a code point. Lines of any length take part, except blank ones, which always stay.
+    substitutions of a code point. But each edit takes ``chars_per_edit`` characters in the shorter line, so that ``}``
+    is no repeat of ``{``; with 0, any line may have them all. Blank lines always stay.
 
     Every row is returned. A null text stays null, and a text may end up empty. Rows equal in id and text are one
     document, so they get the same result; different texts under one id are ordered by their hash. A column
-    ``n_chars`` is brought up to date for the texts that changed.
+    ``n_chars`` is brought up to date for the texts that changed, and columns named like the counts are replaced.
+    No rows give no rows.
     """
-    rows = _with_removals(documents, max_edits)
+    rows = _with_removals(documents, max_edits, chars_per_edit)
     removed, near = F.zeroifnull(F.array_size("numbers")), F.zeroifnull("near")
     return unpack_rows(rows, _rewritten(documents) | {"n_exact_lines": removed - near, "n_near_lines": near})
 
 
-def drop_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, chars_per_edit: int = 20) -> DataFrame:
     """``dedup_lines`` without the counts, and without the documents that it leaves with no word."""
-    changes = _rewritten(documents)
-    rows = _with_removals(documents, max_edits).where(F.isnull("numbers") | changes["text"].rlike(WORD))
-    return unpack_rows(rows, changes)
+    changes, rows = _rewritten(documents), _with_removals(documents, max_edits, chars_per_edit)
+    return unpack_rows(rows.where(F.isnull("numbers") | changes["text"].rlike(WORD)), changes)
+
+
+def before_line_removal(documents: DataFrame, collected: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the ``collected`` rows that ``documents`` stem from, and if they were ``shortened``.
+
+    A document stems from a row with its id that has all its lines. Once a text has lost the lines that others have
+    too, only this earlier form still shows that it is a near copy, or that it quotes a whole passage.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
+    left = documents.select("doc_id", lines.alias("left")).distinct()
+    both = collected.select("doc_id", "text").join(left.hint("shuffle_hash"), "doc_id").withColumn("lines", lines)
+    stems = both.where("size(array_except(left, lines)) = 0")
+    return stems.selectExpr("doc_id", "text", "size(left) < size(lines) AS shortened")
 
 
 def _rewritten(documents: DataFrame) -> dict[str, Column]:
@@ -59,14 +73,14 @@ def _rewritten(documents: DataFrame) -> dict[str, Column]:
     return {name: F.when(F.isnull("numbers"), F.col("row")[name]).otherwise(value) for name, value in changes.items()}
 
 
-def _with_removals(documents: DataFrame, max_edits: int) -> DataFrame:
+def _with_removals(documents: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
     """Each ``row`` with the ``numbers`` of its lines to remove, or null, and how many of them are only ``near``."""
-    if max_edits < 0:
-        raise ValueError("max_edits cannot be negative")
+    if min(max_edits, chars_per_edit) < 0:
+        raise ValueError("max_edits and chars_per_edit cannot be negative")
     texts = documents.select(document_key().alias("doc"), "text")
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.where(F.ltrim("line", F.lit(_WHITE_SPACE)) != "").withColumn("length", F.length("line"))
-    keys = {f"key_{cut}_{half}": _gap_key(*_half(cut, half)) for cut, half in _HALVES if max_edits == 1}
+    keys = {f"key_{cut}_{half}": _gap_key(*_half(cut, half)) for cut, half in _HALVES if max_edits}
     place = F.struct("doc.id", "doc.text_hash", "number").alias("place")
     lines = lines.withColumns(keys).select(place, F.unhex(F.md5("line")).alias("digest"), "length", *keys)
 
@@ -76,9 +90,12 @@ def _with_removals(documents: DataFrame, max_edits: int) -> DataFrame:
         distinct = work.store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
         originals = distinct.where("n > 1").selectExpr("digest", "place AS earliest").hint("shuffle_hash")
         removed = lines.join(originals, "digest").where("place != earliest").selectExpr("place", "true AS exact")
-        if max_edits:
-            near = _near_repeats(work, texts, distinct) if max_edits == 1 else _within(work, texts, distinct, max_edits)
-            removed = removed.union(near.selectExpr("place", "false"))
+        near = distinct.select("place").limit(0)
+        # Where several bounds begin at one length, the highest covers the others.
+        for length, edits in {edits * chars_per_edit: edits for edits in range(1, max_edits + 1)}.items():
+            long = distinct.where(f"length >= {length}")
+            near = near.union(_near_repeats(work, texts, long) if edits == 1 else _within(work, texts, long, edits))
+        removed = removed.union(near.distinct().selectExpr("place", "false"))
         numbers = F.collect_set("place.number").alias("numbers"), F.count_if(~F.col("exact")).alias("near")
         removed = keep(removed.groupBy(_doc_of_place()).agg(*numbers), "removed-lines")
 

@@ -18,14 +18,17 @@ def one_edit_apart(one, other):
     return one[at + 1 :] in (other[at:], other[at + 1 :]) or one[at:] == other[at + 1 :]
 
 
-def brute_force(documents, max_edits=1):
+def brute_force(documents, max_edits=1, chars_per_edit=20):
+    def is_near(one, other):
+        return min(len(one), len(other)) >= chars_per_edit and one_edit_apart(one, other)
+
     seen, results = set(), {}
     for doc_id, text in sorted({row[:2] for row in documents}, key=lambda row: (row[0] is None, row[0])):
         kept, exact, near = [], 0, 0
         for line in (text or "").split("\n"):
             if line in seen:
                 exact += 1
-            elif max_edits and words(line) and any(one_edit_apart(line, earlier) for earlier in seen):
+            elif max_edits and words(line) and any(is_near(line, earlier) for earlier in seen):
                 near += 1
             else:
                 kept.append(line)
@@ -48,13 +51,13 @@ def test_the_shortcut_of_the_brute_force_is_an_edit_distance():
     assert all(one_edit_apart(a, b) == (edit_distance(a, b) <= 1) for a in lines for b in lines)
 
 
-@pytest.mark.parametrize("max_edits", [0, 1])
-def test_removed_lines_equal_brute_force(spark, assert_no_python, max_edits):
+@pytest.mark.parametrize("bound", [(0, 20), (1, 0), (1, 20)])
+def test_removed_lines_equal_brute_force(spark, assert_no_python, bound):
     documents = crowded_documents() + odd_documents()
     frame = cluttered(corpus(spark, documents))
-    found = dedup_lines(frame, max_edits)
+    found = dedup_lines(frame, *bound)
     assert found.columns == [*frame.columns, "n_exact_lines"]
-    assert_rows(found.select(*RESULT), brute_force(documents, max_edits))
+    assert_rows(found.select(*RESULT), brute_force(documents, *bound))
     assert_no_python(found)
 
 
@@ -70,11 +73,24 @@ def test_larger_bounds_equal_brute_force(spark, assert_no_python, max_edits):
         any(abs(len(line) - len(other)) <= max_edits and edit_distance(line, other) <= max_edits for other in lines[:n])
         for n, line in enumerate(lines)
     ]
-    found = dedup_lines(corpus(spark, list(enumerate(lines))), max_edits)
+    found = dedup_lines(corpus(spark, list(enumerate(lines))), max_edits, chars_per_edit=0)
     assert_rows(found.select(*RESULT), [(n, "" if near[n] else line, 0, int(near[n])) for n, line in enumerate(lines)])
     assert_no_python(found)
 
 
+def test_the_bound_grows_with_the_length_of_a_line(spark):
+    code, short, long = '{\n"a": 1\n}\nx = 1\ny = 1\nz = 1', prose(1, 20)[:25], prose(2, 20)[:45]
+    texts = [code, short, long, f"#{short}#", f"#{long}#", short[:9] + short[10:]]
+    found = dedup_lines(corpus(spark, list(enumerate(texts))), max_edits=2)
+    assert rows(found, "doc_id", "text") == list(enumerate([*texts[:4], "", ""]))
+
+
+def test_documents_are_traced_to_the_rows_they_stem_from(spark):
+    collected = corpus(spark, [(1, "a\nb\nc"), (2, "d"), (3, "e"), (4, "gone"), (5, None), (1, "other")])
+    documents = cluttered(corpus(spark, [(1, "a\nc"), (1, "a\nc"), (2, "d"), (3, "rewritten"), (5, None), (6, "new")]))
+    assert rows(line_dedup.before_line_removal(documents, collected)) == [(1, "a\nb\nc", True), (2, "d", False)]
+
+
 def test_an_edit_is_found_anywhere_in_very_long_lines(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "GAP_FAN_OUT", 64)
     long, run = prose(1, 30_000), "=" * 150_000
