@@ -58,22 +58,29 @@ class ChatTemplate:
     def _joined(self, parts: Column) -> Column:
         tail = self.closing + "\n"
 
-        def advance(state: Column, part: Column) -> Column:
-            start = state["at"] + F.length(part["head"])
-            end = start + F.length(part["body"])
-            extended = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(part["trained"], extended).otherwise(state["spans"])
-            return F.struct((end + len(tail)).alias("at"), spans.alias("spans"))
-
-        nothing = F.expr("named_struct('at', 0, 'spans', CAST(array() AS array<struct<start: int, end: int>>))")
+        def span(part: Column, line_end: Column) -> Column:
+            end = line_end - len(tail)
+            return F.when(part["trained"], F.struct((end - F.length(part["body"])).alias("start"), end.alias("end")))
+
         lines = F.transform(parts, lambda part: F.concat(part["head"], part["body"], F.lit(tail)))
-        spans = F.aggregate(parts, nothing, advance)["spans"]
+        lengths = F.transform(parts, lambda part: F.length(part["head"]) + F.length(part["body"]) + len(tail))
+        spans = F.array_compact(F.zip_with(parts, _running_sums(lengths, F.size(parts)), span))
         return F.struct(F.array_join(lines, "").alias("formatted"), spans.alias("loss_spans"))
 
 
 DEFAULT_TEMPLATE = ChatTemplate()
 
 
+def _running_sums(numbers: Column, count: Column) -> Column:
+    """The sums of the first 1 to ``count`` numbers. Each pass doubles the stretch that an entry covers."""
+
+    def double(sums: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(count + 1).cast("int")), numbers.cast("array<int>"), double)
+
+
 def _escape(text: Column, *controls: str) -> Column:
     beginnings = "|".join(f"{_literal(control[0])}(?={_literal(control[1:])})" for control in controls)
     return F.regexp_replace(text, rf"\\|{beginnings}", r"$0\\")

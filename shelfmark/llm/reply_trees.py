@@ -52,9 +52,9 @@ def format_best_paths(
     )
     with workspace(messages.sparkSession, "reply-trees") as work:
         nodes = work.store(_nodes(rows))
-        steps = work.store(_path_steps(work, nodes))
-        steps = steps.join(nodes.select("node", "tree", "score", "digest"), "node")
-        chosen = keep(steps.join(work.store(_ranked_paths(steps, branches)), "leaf").drop("node", "score"), "paths")
+        jumps, totals = _double_links(work, nodes)
+        steps = _path_steps(work.store(_ranked_paths(totals, branches)), jumps)
+        chosen = keep(steps.join(nodes.select("node", "tree", "digest"), "node").drop("node"), "paths")
         large_trees = keep(_large_trees(nodes), "large-trees")
 
     paths = _with_turns(chosen, rows.select("tree", "digest", "turn"), large_trees)
@@ -79,33 +79,43 @@ def _large_trees(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy("tree").agg(is_large.alias("is_large")).where("is_large").select("tree")
 
 
-def _path_steps(work: Workspace, nodes: DataFrame) -> DataFrame:
-    """Each ``leaf`` with every ``node`` on its path and that node's ``height`` above it.
+def _double_links(work: Workspace, nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Each node's ancestors 1, 2, 4 and so on levels up, and each ``leaf`` with the totals of its path.
 
-    Self-joins double the reach of the parent links until none is left, so a depth of d takes log2(d) of them. Every
-    height is one sum of powers of two, so taking or skipping each jump visits each ancestor exactly once.
+    A row sums up a stretch from its ``node`` to just below an ``ancestor``. Self-joins double the stretches until they
+    end at a root, so a depth of d takes log2(d) of them, and none has more rows than there are messages.
     """
-    links = nodes.selectExpr("node", "parent AS ancestor").where("ancestor IS NOT NULL")
-    jumps = [work.store(links.join(nodes.selectExpr("node AS ancestor"), "ancestor", "left_semi"))]
-    before, left = None, jumps[0].count()
-    # In a forest every doubling leaves fewer jumps. Those that stay lead into a cycle.
-    while left not in (0, before):
-        first, second = jumps[-1].selectExpr("node", "ancestor AS via"), jumps[-1].selectExpr("node AS via", "ancestor")
-        jumps.append(work.store(first.join(second, "via").drop("via")))
-        before, left = left, jumps[-1].count()
-
-    no_leaves = jumps[0].selectExpr("ancestor AS node").union(jumps[-1].select("node")).distinct()
-    steps = nodes.join(no_leaves, "node", "left_anti").selectExpr("node AS leaf", "node", "0L AS height")
-    for power, jump in reversed(list(enumerate(jumps[:-1]))):
+    # Decimal sums do not depend on the order of rows, so equal paths tie exactly.
+    score = "CAST(CASE WHEN score > 1e15 THEN 1e15 WHEN score < -1e15 THEN -1e15 ELSE nvl(score, 0) END AS DEC(36, 12))"
+    linked = nodes.join(nodes.selectExpr("node AS parent", "node AS ancestor"), "parent", "left")
+    own = f"{score} AS total", "bigint(score IS NOT NULL) AS scored", "1L AS length"
+    stretches = work.store(linked.selectExpr("node", "ancestor", *own))
+    jumps, finished, before = [], stretches.where("ancestor IS NULL"), None
+    # In a forest every doubling leaves fewer open stretches. Those that stay lead into a cycle.
+    while (left := (unfinished := stretches.where("ancestor IS NOT NULL")).count()) not in (0, before):
+        jumps.append(unfinished.select("node", "ancestor"))
+        above = finished.union(unfinished).selectExpr("node AS ancestor", "struct(*) AS above")
+        sums = (f"CAST({name} + above.{name} AS {kind}) AS {name}" for name, kind in stretches.dtypes[2:])
+        stretches = work.store(unfinished.join(above, "ancestor").selectExpr("node", "above.ancestor", *sums))
+        finished, before = finished.union(stretches.where("ancestor IS NULL")), left
+    parents = nodes.selectExpr("parent AS node").distinct()
+    return jumps, finished.join(parents, "node", "left_anti").withColumnRenamed("node", "leaf")
+
+
+def _path_steps(paths: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Each of the chosen ``paths`` with every ``node`` on it and that node's ``height`` above the leaf.
+
+    Every height is one sum of powers of two, so taking or skipping each jump visits each ancestor exactly once.
+    """
+    steps = paths.selectExpr("*", "leaf AS node", "0L AS height")
+    for power, jump in reversed(list(enumerate(jumps))):
         both = f"stack(2, node, height, ancestor, height + {1 << power}) AS (node, height)"
-        steps = steps.join(jump, "node", "left").selectExpr("leaf", both).where("node IS NOT NULL")
+        steps = steps.join(jump, "node", "left").selectExpr(*paths.columns, both).where("node IS NOT NULL")
     return steps
 
 
-def _ranked_paths(steps: DataFrame, branches: int | None) -> DataFrame:
-    # Decimal sums do not depend on the order of rows, so equal paths tie exactly.
-    score = F.expr("CAST(CASE WHEN score > 1e15 THEN 1e15 WHEN score < -1e15 THEN -1e15 ELSE score END AS DEC(28, 12))")
-    paths = steps.groupBy("leaf").agg(F.avg(score).cast("double").alias("path_score"), F.count("*").alias("length"))
+def _ranked_paths(totals: DataFrame, branches: int | None) -> DataFrame:
+    paths = totals.withColumn("path_score", F.expr("double(try_divide(total, CAST(scored AS DEC(12, 0))))"))
     best_first = Window.partitionBy("leaf.conv_id").orderBy(F.desc("path_score"), F.desc("length"), "leaf.message_id")
     ranked = paths.select("leaf", "path_score", F.row_number().over(best_first).alias("branch"))
     return ranked if branches is None else ranked.where(F.col("branch") <= branches)

@@ -79,6 +79,25 @@ def test_texts_are_neither_stored_nor_numbered_again(spark, monkeypatch):
     assert_rows(paths_of(found), [(1, 1, 2, None, "hi hello")])
 
 
+def test_stored_rows_grow_with_the_messages_and_not_with_all_paths(spark, monkeypatch):
+    sizes, write = [], workspace.write_table
+
+    def counting(frame, path):
+        sizes.append((stored := write(frame, path)).count())
+        return stored
+
+    monkeypatch.setattr(workspace, "write_table", counting)
+    comb = [(1, n, n - 2 + n % 2 if n else None, "user", "m", None) for n in range(2000)]
+    assert rows(format_best_paths(table(spark, MESSAGES, comb)), "leaf_id") == [(1999,)]
+    assert max(sizes) == 2000
+
+
+def test_very_many_turns_get_their_spans(spark):
+    turns = F.expr("transform(sequence(1, 100000), n -> struct('assistant' AS role, string(id + n % 10) AS text))")
+    (chat,) = spark.range(1).select(DEFAULT_TEMPLATE.render(turns)).first()
+    assert "".join(chat.formatted[start:end] for start, end in chat.loss_spans) == "1234567890" * 10_000
+
+
 def test_no_messages_give_no_conversations(spark):
     assert chat_digests(table(spark, SCHEMAS["conversations"], [])).count() == 0
 
