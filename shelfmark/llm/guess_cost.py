@@ -6,12 +6,11 @@ Costs are decimal logarithms of guesses, so those of consecutive segments add up
 import math
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from itertools import chain, product
 from typing import NamedTuple
 
-MAX_PATTERN_CHARS = 24
-
 # Widely used passwords and placeholders, roughly from the most to the least common.
 COMMON_WORDS = (
     "password 123456 qwerty admin 123 1234 abc secret test example changeme default none null true false token key "
@@ -59,28 +58,46 @@ def character_cost(character: str) -> float:
     return math.log10(next((len(sort) for sort in sorts if character in sort), 100))
 
 
+def spellings(value: str) -> list[str]:
+    """The forms in which words are looked for: in lower case and, if that differs, with lookalikes read as letters."""
+    lower = "".join(character.lower()[0] for character in value)
+    return list(dict.fromkeys([lower, lower.translate(_LOOKALIKES)]))
+
+
 class Guesser:
-    """Tries ``COMMON_WORDS`` and then ``words``, which are in lower case and from the most to the least likely."""
+    """Tries ``COMMON_WORDS``, and then the lower-case words of ``ranks``, where the likeliest has rank 1."""
 
-    def __init__(self, words: Iterable[str] = ()):
-        self._ranks = {word: rank for rank, word in enumerate(dict.fromkeys(chain(COMMON_WORDS, words)), 1)}
-        self._beginnings = {word[:length] for word in self._ranks for length in range(1, len(word) + 1)}
+    def __init__(self, ranks: Mapping[str, int] | None = None):
+        self._ranks = {word: len(COMMON_WORDS) + rank for word, rank in (ranks or {}).items()}
+        self._ranks |= {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
+        self._word_lengths, self._unit_costs = set(map(len, self._ranks)), {}
 
     def segment(self, value: str) -> tuple[float, list[Segment]]:
         """The lowest cost at which patterns and brute force cover ``value``, and those segments.
 
-        Patterns other than repeats have bounded length, so the time is linear in the length of the value.
+        Every pattern may be of any length and may begin and end anywhere. A repeat costs its shortest unit times its
+        count. The time is nearly linear in the length of the value, and at worst quadratic in that of a repeated unit.
         """
-        ending_at: list[list[Segment]] = [[] for _ in range(len(value) + 1)]
-        for match in self.matches(value):
+        ending_at, repeats_at = defaultdict(list), defaultdict(list)
+        for match in chain(self._words(value), _dates(value)):
             ending_at[match.end].append(match)
+        for start, stop, period in _runs(value):
+            phases = defaultdict(_Openings)
+            for end in range(start + 2 * period, stop + 1):
+                repeats_at[end].append((period, phases[end % period]))
+
         best, last = [-_JOINT], [Segment("", 0, 0, 0)]
-        brute = Segment("brute", 0, 0, 0.0)
+        brute, walks = Segment("brute", 0, 0, 0.0), _walks(value, best)
         for end, character in enumerate(value, 1):
             if best[end - 1] < best[brute.start] + brute.cost:
                 brute = Segment("brute", end - 1, end - 1, 0.0)
             brute = brute._replace(end=end, cost=brute.cost + character_cost(character))
-            last.append(min([brute, *ending_at[end]], key=lambda segment: best[segment.start] + segment.cost))
+            options = [brute, *ending_at.pop(end, ()), *next(walks)]
+            for period, openings in repeats_at.pop(end, ()):
+                start = openings.cheapest(end - 2 * period, best[end - 2 * period], end)
+                cost = self._unit_cost(value[end - period : end]) + math.log10((end - start) / period)
+                options.append(Segment("repeat", start, end, cost))
+            last.append(min(options, key=lambda segment: best[segment.start] + segment.cost))
             best.append(best[last[end].start] + _JOINT + last[end].cost)
         segments, end = [], len(value)
         while end:
@@ -88,31 +105,41 @@ class Guesser:
             end = last[end].start
         return max(best[-1], 0.0), segments[::-1]
 
-    def matches(self, value: str) -> Iterator[Segment]:
-        """Every word, date, repeat and keyboard walk in ``value``."""
-        return chain(self._words(value), _dates(value), self._repeats(value), _walks(value))
+    def _unit_cost(self, unit: str) -> float:
+        if unit not in self._unit_costs:
+            self._unit_costs[unit] = self.segment(unit)[0]
+        return self._unit_costs[unit]
 
     def _words(self, value: str) -> Iterator[Segment]:
-        lower = "".join(character.lower()[0] for character in value)
-        for spelling, start in product(dict.fromkeys([lower, lower.translate(_LOOKALIKES)]), range(len(value))):
-            for end in range(start + 1, len(value) + 1):
-                if (word := spelling[start:end]) not in self._beginnings:
-                    break
-                if word in self._ranks:
+        lower, *_ = forms = spellings(value)
+        for spelling, length in product(forms, self._word_lengths):
+            for start, end in enumerate(range(length, len(value) + 1)):
+                if (word := spelling[start:end]) in self._ranks:
                     written = value[start:end]
                     capitals = 1 if written.istitle() or written.isupper() else sum(map(str.isupper, written))
                     variants = capitals + sum(map(str.__ne__, word, lower[start:end]))
                     yield Segment("word", start, end, math.log10(self._ranks[word] * 2**variants))
 
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for run in re.finditer(rf"(?s)(.{{1,{MAX_PATTERN_CHARS}}}?)\1+", value):
-            yield self._repeat(run)
-        # The shortest unit may be a mere doubled letter at the start of a longer one.
-        for run in re.finditer(rf"(?s)(.{{2,{MAX_PATTERN_CHARS}}})\1+", value):
-            yield self._repeat(run)
 
-    def _repeat(self, run: re.Match) -> Segment:
-        return Segment("repeat", *run.span(), self.segment(run[1])[0] + math.log10(len(run[0]) / len(run[1])))
+class _Openings:
+    """The places where a pattern that is still going on may best have begun.
+
+    From each, the cost is a fixed ``base`` plus the logarithm of the length. The logarithm flattens, so a later place
+    that is no cheaper now never will be, and few have to be kept.
+    """
+
+    def __init__(self):
+        self._kept: list[tuple[int, float]] = []
+
+    def cheapest(self, latest: int, base: float, end: int) -> int:
+        """Add the place ``latest``, and give the best one for a pattern up to ``end``."""
+        places, lowest = [*(place for place in self._kept if place[1] < base), (latest, base)], math.inf
+        self._kept = []
+        for start, fixed in places:
+            if (cost := fixed + math.log10(end - start)) < lowest:
+                self._kept.append((start, fixed))
+                lowest = cost
+        return self._kept[-1][0]
 
 
 def _dates(value: str) -> Iterator[Segment]:
@@ -120,15 +147,50 @@ def _dates(value: str) -> Iterator[Segment]:
         yield from (Segment("date", *date.span(1), math.log10(guesses)) for date in pattern.finditer(value))
 
 
-def _walks(value: str) -> Iterator[Segment]:
-    """Three or more neighbouring keys. An attacker picks the first key, the length, and a direction at each turn."""
-    keys = [_KEYS.get(character) for character in value]
-    steps = [one and other and (other[0] - one[0], other[1] - one[1]) for one, other in zip(keys, keys[1:])]
-    for start in range(len(steps)):
-        turns = 0
-        for at in range(start, min(len(steps), start + MAX_PATTERN_CHARS)):
-            if steps[at] not in _KEY_STEPS:
-                break
-            turns += at == start or steps[at] != steps[at - 1]
-            if (length := at + 2 - start) >= 3:
-                yield Segment("walk", start, at + 2, math.log10(len(_KEYS) / 2 * length * len(_KEY_STEPS) ** turns))
+def _runs(value: str) -> Iterator[tuple[int, int, int]]:
+    """Start, end and shortest period of each maximal stretch that holds its unit at least twice.
+
+    Such a stretch agrees with itself one period later for a whole period, so probing once per period finds it.
+    """
+    size, backwards, periods = len(value), value[::-1], {}
+    for period in range(1, size // 2 + 1):
+        at = 0
+        while at + period < size:
+            if value[at] == value[at + period]:
+                start = at - _agreement(backwards, size - at - period, period)
+                at += _agreement(value, at, period)
+                if at - start >= period:
+                    periods.setdefault((start, at + period), period)
+            at += period
+    return ((*span, period) for span, period in periods.items())
+
+
+def _agreement(text: str, start: int, shift: int) -> int:
+    """For how many characters from ``start`` on the text equals itself ``shift`` places later."""
+    at, step = start, 1
+    while step:
+        if text.startswith(text[at : at + step], at + shift):
+            at, step = at + step, 2 * step
+        else:
+            step //= 2
+    return at - start
+
+
+def _walks(value: str, best: list[float]) -> Iterator[list[Segment]]:
+    """For each end in turn, the best walk over three or more neighbouring keys, given the ``best`` costs before it.
+
+    An attacker picks the first key, the length, and a direction at each turn.
+    """
+    turn_cost, keys = math.log10(len(_KEY_STEPS)), [_KEYS.get(character) for character in value]
+    openings, turns, heading = _Openings(), [], None
+    for end, (one, other) in enumerate(zip([None, *keys], keys), 1):
+        step = one and other and (other[0] - one[0], other[1] - one[1])
+        turns.append(turns[-1] + (step != heading) if turns else 0)
+        if step in _KEY_STEPS and heading in _KEY_STEPS:
+            start = openings.cheapest(end - 3, best[end - 3] - turns[end - 2] * turn_cost, end)
+            cost = math.log10(len(_KEYS) / 2 * (end - start)) + (1 + turns[-1] - turns[start + 1]) * turn_cost
+            yield [Segment("walk", start, end, cost)]
+        else:
+            openings = _Openings()
+            yield []
+        heading = step

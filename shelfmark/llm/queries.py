@@ -89,14 +89,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within one edit of an earlier line."""
+    """Every document without the lines that repeat an earlier line, from 20 characters on also with one edit."""
     return dedup_lines(load(spark, data_dir, "documents"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those found by shape alone."""
     documents = load(spark, data_dir, "documents")
-    found = secret_scan.scan_secrets(documents, secret_scan.frequent_words(documents))
+    found = secret_scan.scan_secrets(documents, secret_scan.word_ranks(documents))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

@@ -1,20 +1,19 @@
 """Find credentials in texts: by their shape, and by how hard a value in a credential's place is to guess."""
 
 import re
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfmark.llm.corpus import or_empty
-from shelfmark.llm.guess_cost import MAX_PATTERN_CHARS, Guesser
-from shelfmark.llm.workspace import Workspace, broadcast_if_small, workspace
-
-MAX_DICTIONARY_BYTES = 8 << 20
+from shelfmark.llm.corpus import document_key, keyed_rows, or_empty, unpack_rows
+from shelfmark.llm.guess_cost import Guesser, spellings
+from shelfmark.llm.workspace import Workspace, broadcast_if_small, keep, scalar, workspace
+from shelfmark.operators.lookups import lookup, settle
+from shelfmark.operators.ranking import with_running_sums
 
 _CONTEXT = r"pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret|private|auth)[-_ ]?key"
 # Read by both Python and Java. Groups 1, 5 and 7 announce a value, and the others are that value.
@@ -36,27 +35,27 @@ _KINDS = {
     "credential": (f"(?ai){_CREDENTIAL}", 1, f"(?i){_CONTEXT}|bearer |://[^ /@]+@"),
 }
 _TEMPLATE = re.compile(r"\$\{?\w+\}?|\{\{?\w*\}?\}?|<[\w -]+>|%\w+%")
+_LETTERS = re.compile(r"[^\W\d_]+")
 
-_SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
-_SECRETS = pa.list_(pa.struct(_SPAN | {"log10_guesses": pa.float64(), "segments": pa.list_(pa.string())}))
+_SPANS = "doc struct<id: bigint, text_hash: int>, kind bigint, start bigint, end bigint, value string"
 
 
-def frequent_words(documents: DataFrame, size: int = 30_000) -> list[str]:
-    """The attacker's dictionary: the ``size`` most frequent runs of three or more letters in the distinct texts.
+def word_ranks(documents: DataFrame) -> DataFrame:
+    """The attacker's dictionary: each ``word`` that the distinct texts have more than once, with its ``rank``.
 
+    A word is a run of three or more letters, in lower case, and its rank the number of words at least as frequent.
     Values in a credential's place are not counted, so a secret does not pass for a common word by leaking often.
+    The table can be stored and used for later scans.
     """
     prose = F.regexp_replace("text", f"(?i){_CREDENTIAL}", "$1$5$7 ")
-    runs = F.regexp_extract_all(F.lower(prose), F.lit(rf"\p{{L}}{{3,{MAX_PATTERN_CHARS}}}"), 0)
+    runs = F.regexp_extract_all(F.lower(prose), F.lit(r"\p{L}{3,}+"), 0)
     with workspace(documents.sparkSession, "word-counts") as work:
         counts = _distinct_texts(work, documents).select(F.explode(runs).alias("word")).groupBy("word").count()
         # A word seen once may well be a piece of the very secret that is to be judged.
         counts = work.store(counts.where("count > 1"))
-        # A plain top-k would fetch ``size`` words from every partition, so first find the count that they need.
-        levels = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).take(size)
-        reached = accumulate(level.words for level in levels)
-        needed = next((level["count"] for level, words in zip(levels, reached) if words >= size), 0)
-        return [row.word for row in counts.where(F.col("count") >= needed).orderBy(F.desc("count"), "word").take(size)]
+        levels = settle(counts.groupBy("count").agg(F.count("*").alias("words")))
+        ranks = settle(with_running_sums(levels, {"rank": "words"}, [F.desc("count")]))
+        return keep(counts.join(lookup(ranks), "count").select("word", "rank"), "word-ranks")
 
 
 def _distinct_texts(work: Workspace, documents: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def _distinct_texts(work: Workspace, documents: DataFrame) -> DataFrame:
     return texts.join(repeated, "hash", "left_anti").union(texts.join(repeated, "hash", "left_semi").distinct())
 
 
-def scan_secrets(documents: DataFrame, dictionary: Sequence[str] = (), min_log10_guesses: float = 6.0) -> DataFrame:
+def scan_secrets(documents: DataFrame, ranks: DataFrame | None = None, min_log10_guesses: float = 6.0) -> DataFrame:
     """``documents`` with ``secrets``, the spans found in the whole text, by start and then in this order of kinds:
 
     - ``assign``: 12 or more token characters assigned to a name such as ``password`` or ``api_key``;
@@ -76,31 +75,61 @@ def scan_secrets(documents: DataFrame, dictionary: Sequence[str] = (), min_log10
       ``changeme`` and ``xxxxxxxx``. These spans also have ``log10_guesses`` and the kinds of their ``segments``.
 
     ``start`` and ``end`` count code points, the end exclusive. Spans of one kind never overlap; those of different
-    kinds may. A null or empty text has none. ``dictionary`` lists lower-case words from the most to the least likely.
+    kinds may. A null or empty text has none, no rows give no rows, and an input column ``secrets`` is replaced.
+    ``ranks`` is a dictionary of any size, such as ``word_ranks`` gives. Each distinct value is priced once.
     """
-    if sum(len(word.encode()) + 8 for word in dictionary) > MAX_DICTIONARY_BYTES:
-        raise ValueError(f"the dictionary exceeds {MAX_DICTIONARY_BYTES:,} bytes, too many to send to every task")
-    words = documents.sparkSession.sparkContext.broadcast(list(dictionary))
-
-    @F.arrow_udf(from_arrow_type(_SECRETS))
-    def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        guesser = Guesser(words.value)
-        for texts in columns:
-            found = [[] for _ in range(len(texts))]
-            for kind, (pattern, least, quick_test) in _KINDS.items():
-                for row in pc.indices_nonzero(pc.match_substring_regex(texts, quick_test)).to_pylist():
-                    text = texts[row].as_py()
-                    spans = (match.span(match.lastindex) for match in re.finditer(pattern, text))
-                    spans = [{"kind": kind, "start": start, "end": end} for start, end in spans if end - start >= least]
-                    found[row] += _hard(text, spans, guesser, min_log10_guesses) if kind == "credential" else spans
-            yield pa.array([sorted(spans, key=lambda span: span["start"]) for spans in found], _SECRETS)
-
-    return documents.withColumn("secrets", scan(F.make_valid_utf8(or_empty())))
-
-
-def _hard(text: str, spans: list[dict], guesser: Guesser, min_cost: float) -> Iterator[dict]:
-    for span in spans:
-        if not _TEMPLATE.fullmatch(value := text[span["start"] : span["end"]]):
-            cost, segments = guesser.segment(value)
-            if cost >= min_cost:
-                yield span | {"log10_guesses": cost, "segments": [segment.kind for segment in segments]}
+    texts = documents.select(document_key().alias("doc"), F.make_valid_utf8(or_empty()).alias("text"))
+    with workspace(documents.sparkSession, "secrets") as work:
+        spans = work.store(texts.mapInArrow(_find_spans, _SPANS).withColumn("digest", F.unhex(F.md5("value"))))
+        values = work.store(spans.where("value IS NOT NULL").select("digest", "value").distinct())
+        hard = work.store(_priced(values, ranks).where(F.col("log10_guesses") >= min_log10_guesses))
+        spans = spans.join(hard, "digest").unionByName(spans.where("value IS NULL"), allowMissingColumns=True)
+        kind = F.lit(list(_KINDS))[F.col("kind")].alias("kind")
+        span = F.struct("start", "kind", F.struct(kind, "start", "end", "log10_guesses", "segments").alias("span"))
+        found = keep(spans.groupBy("doc").agg(F.sort_array(F.collect_set(span))["span"].alias("found")), "secrets")
+    rows = keyed_rows(documents).join(found.hint("shuffle_hash"), "doc", "left")
+    return unpack_rows(rows, {"secrets": F.coalesce("found", F.array())})
+
+
+def _find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans of all kinds, by the kind's number. Those in a credential's place bring their ``value``."""
+    for batch in batches:
+        found = [(row, n, *span) for n, kind in enumerate(_KINDS) for row, *span in _matches(batch["text"], kind)]
+        if found:
+            rows, *numbers, values = zip(*found)
+            columns = [batch["doc"].take(list(rows)), *map(pa.array, numbers), pa.array(values, pa.string())]
+            yield pa.record_batch(columns, ["doc", "kind", "start", "end", "value"])
+
+
+def _matches(texts: pa.Array, kind: str) -> Iterator[tuple[int, int, int, str | None]]:
+    pattern, least, quick_test = _KINDS[kind]
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, quick_test)).to_pylist():
+        for match in re.finditer(pattern, texts[row].as_py()):
+            value = match[match.lastindex] if kind == "credential" else None
+            if len(match[match.lastindex]) >= least and not (value and _TEMPLATE.fullmatch(value)):
+                yield row, *match.span(match.lastindex), value
+
+
+def _priced(values: DataFrame, ranks: DataFrame | None) -> DataFrame:
+    """``log10_guesses`` and ``segments`` by ``digest``. Each value first fetches the ranks of its own substrings."""
+    lengths = [] if ranks is None else scalar(ranks, F.collect_set(F.length("word")))
+
+    def substrings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            runs = {run for spelling in spellings(row["value"]) for run in _LETTERS.findall(spelling)}
+            if words := {run[at : at + n] for run, n in product(runs, lengths) for at in range(len(run) - n + 1)}:
+                yield pa.record_batch({"digest": [row["digest"]] * len(words), "word": list(words)})
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cuts = [Guesser(dict(row["ranks"] or ())).segment(row["value"]) for row in batch.to_pylist()]
+            kinds = [[segment.kind for segment in segments] for _, segments in cuts]
+            yield pa.record_batch({"digest": batch["digest"], "log10_guesses": [c for c, _ in cuts], "segments": kinds})
+
+    if lengths:
+        known = values.mapInArrow(substrings, "digest binary, word string").join(ranks.hint("merge"), "word")
+        known = known.groupBy("digest").agg(F.expr("map_from_entries(collect_set(struct(word, rank))) AS ranks"))
+        values = values.join(known, "digest", "left")
+    else:
+        values = values.withColumn("ranks", F.lit(None).cast("map<string, bigint>"))
+    return values.mapInArrow(price, "digest binary, log10_guesses double, segments array<string>")

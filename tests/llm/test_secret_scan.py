@@ -5,15 +5,16 @@ import math
 import random
 import re
 from functools import cache
+from itertools import groupby, pairwise
 
 import pytest
 
 from shelfmark.llm import queries
 from shelfmark.llm.corpus import load
-from shelfmark.llm.guess_cost import Guesser, character_cost
-from shelfmark.llm.secret_scan import frequent_words, scan_secrets
+from shelfmark.llm.guess_cost import COMMON_WORDS, Guesser, character_cost
+from shelfmark.llm.secret_scan import scan_secrets, word_ranks
 from tests.llm.support import by_id, cluttered, corpus, odd_documents, undecodable
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, table
 
 SHAPES = [
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -41,30 +42,60 @@ def by_shape(text):
         ("zxcvbnm,./", ["walk"]),
         ("k9#Tz", ["brute"]),
         ("Marmalade24061987poiuytzzzzzzzz", ["word", "date", "walk", "repeat"]),
+        ("adminnnnnnnnnn", ["word", "repeat"]),
         ("", []),
     ],
 )
 def test_values_are_cut_into_their_patterns(value, kinds):
-    assert [segment.kind for segment in Guesser(["marmalade"]).segment(value)[1]] == kinds
+    assert [segment.kind for segment in Guesser({"marmalade": 1}).segment(value)[1]] == kinds
 
 
-def test_the_segmentation_is_the_cheapest_of_all():
-    chance, guesser = random.Random(9), Guesser(["ass", "word"])
-    for _ in range(200):
-        value = "".join(chance.choices(["pass", "word", "asd", "19", "99", "0101", "aa", "Q", "#", "é"], k=4))
-        matches = list(guesser.matches(value))
+RANKS = {word: rank for rank, word in enumerate([*COMMON_WORDS, "ass", "word", "nana"], 1)}
+KEYBOARD = ["1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./"]
+
+
+def prices(piece):
+    """The guesses of every way to read ``piece`` as one segment."""
+    yield 10 ** sum(map(character_cost, piece))
+    for word in (piece.lower(), piece.lower().translate(str.maketrans("013457@$", "oieastas"))):
+        capitals = 1 if piece.istitle() or piece.isupper() else sum(map(str.isupper, piece))
+        yield RANKS.get(word, math.inf) * 2 ** (capitals + sum(a != b for a, b in zip(word, piece.lower())))
+    if repeat := re.fullmatch(r"(.+?)\1+", piece):
+        yield 10 ** cheapest(repeat[1]) * len(piece) / len(repeat[1])
+    day, month, year = "(0[1-9]|[12][0-9]|3[01])", "(0[1-9]|1[0-2])", "(19|20)?[0-9][0-9]"
+    if re.fullmatch(f"{year}{month}{day}|({day}{month}|{month}{day}){year}", piece):
+        yield 3 * 366 * 200
+    if re.fullmatch("(19|20)[0-9][0-9]", piece):
+        yield 200
+    keys = [complex(row.index(key), n) for key in piece.lower() for n, row in enumerate(KEYBOARD) if key in row]
+    steps = [after - before for before, after in pairwise(keys)]
+    if len(keys) == len(piece) >= 3 and set(steps) <= {1, -1, 1j, -1j, 1 - 1j, 1j - 1}:
+        yield 45 * len(piece) * 6 ** len(list(groupby(steps)))
+
 
-        @cache
-        def cheapest(start, value=value, matches=tuple(matches)):
-            options = [(end, sum(map(character_cost, value[start:end]))) for end in range(start + 1, len(value) + 1)]
-            options += [(match.end, match.cost) for match in matches if match.start == start]
-            return min((cost + math.log10(5) + cheapest(end) for end, cost in options), default=-math.log10(5))
+@cache
+def cheapest(value):
+    cuts = (cheapest(value[:at]) + math.log10(5 * min(prices(value[at:]))) for at in range(1, len(value)))
+    return min([math.log10(min(prices(value))), *cuts])
 
+
+def test_the_segmentation_is_the_cheapest_of_all():
+    chance, guesser = random.Random(9), Guesser({"ass": 1, "word": 2, "nana": 3})
+    pieces = ["pass", "W0rd", "admin", "asd", "fgtre", "ws", "19", "99", "0101", "a", "n", "na", "s", "Q", "é"]
+    for _ in range(400):
+        value = "".join(piece * chance.choice([1, 1, 1, 2, 5]) for piece in chance.choices(pieces, k=3))
+        value = (value * chance.choice([1, 1, 3]))[chance.randrange(2) : 45]
         cost, segments = guesser.segment(value)
-        assert cost == pytest.approx(cheapest(0))
+        assert cost == pytest.approx(cheapest(value)), value
         assert "".join(value[segment.start : segment.end] for segment in segments) == value
 
 
+@pytest.mark.parametrize(("period", "count"), [(1, 20_000), (24, 4), (25, 4), (150, 4)])
+def test_a_repeat_of_any_period_costs_little_more_than_its_unit(period, count):
+    unit = "".join(random.Random(period).choices("AJqz4!%", k=period))
+    assert Guesser().segment(unit * count)[0] == pytest.approx(Guesser().segment(unit)[0] + math.log10(count))
+
+
 def test_spans_by_shape_equal_brute_force_on_odd_rows(spark):
     chance = random.Random(10)
     pieces = ["ToKen", "api_key", "ſecret", "passwd", " ", "=", ":", '"', "AKIA", "A1B2C3D", "0a1b2c3d", "😀", "\n", "="]
@@ -89,10 +120,11 @@ def test_hard_values_in_a_credential_context_are_added_and_placeholders_are_not(
         "Authorization: Bearer Zk3v9QpL0xWm": ["Zk3v9QpL0xWm"],
         f"secret={long}": [long],
         "password=changeme token: xxxxxxxxxxx pwd=qwerty123 secret=${DB_SECRET} passcode=<code>": [],
-        "password: Marmalade": [],
+        "password: Marmalade pwd=adminnnnnnnnnn pwd=pneumonoultramicroscopicsilico": [],
         "k9#Tz!q4 without a context": [],
     }
-    found = by_id(scan_secrets(corpus(spark, list(enumerate(cases))), dictionary=["marmalade"]))
+    ranks = table(spark, "word string, rank bigint", [("marmalade", 1), ("pneumonoultramicroscopicsilico", 400_000)])
+    found = by_id(scan_secrets(corpus(spark, list(enumerate(cases))), ranks))
     for n, (text, values) in enumerate(cases.items()):
         added = [span for span in found[n]["secrets"] if span["kind"] == "credential"]
         assert [text[span["start"] : span["end"]] for span in added] == values
@@ -105,15 +137,14 @@ def test_an_undecodable_byte_counts_as_one_character(spark):
 
 def test_the_dictionary_ranks_the_words_of_all_texts(spark):
     documents = corpus(spark, [(1, "Pear pear, plum fig"), (2, None), (3, "plum PEAR fig once of of")])
-    assert frequent_words(documents) == ["pear", "fig", "plum"]
-    assert frequent_words(documents, size=2) == ["pear", "fig"]
-    assert frequent_words(corpus(spark, [])) == []
+    assert rows(word_ranks(documents)) == [("fig", 3), ("pear", 1), ("plum", 3)]
+    assert word_ranks(corpus(spark, [])).count() == 0
     assert scan_secrets(corpus(spark, [])).count() == 0
 
 
 def test_copies_of_a_text_count_once_in_the_dictionary(spark):
     texts = ["pear plum plum plum"] + ["pear quince"] * 20
-    assert frequent_words(corpus(spark, list(enumerate(texts)))) == ["plum", "pear"]
+    assert rows(word_ranks(corpus(spark, list(enumerate(texts))))) == [("pear", 2), ("plum", 1)]
 
 
 def test_a_secret_keeps_its_span_however_often_it_leaks(spark):
@@ -121,9 +152,9 @@ def test_a_secret_keeps_its_span_however_often_it_leaks(spark):
     forms = ["passphrase: {}", "PWD is '{}'", 'token = "{}"', "éBearer {}", "ftp://app:{}@host"]
     leaks = [forms[0].format(secret)] * 20 + [f"{n} {form.format(secret)}" for form in forms for n in range(3)]
     documents = corpus(spark, list(enumerate([*leaks, "password: marmalade", "marmalade on marmalade"])))
-    dictionary = frequent_words(documents)
+    dictionary = dict(rows(ranks := word_ranks(documents)))
     assert secret not in dictionary and {"passphrase", "app", "marmalade"} <= set(dictionary)
-    for row in by_id(scan_secrets(documents, dictionary)).values():
+    for row in by_id(scan_secrets(documents, ranks)).values():
         values = [row["text"][span["start"] : span["end"]] for span in row["secrets"] if span["kind"] == "credential"]
         assert values == [secret] * (row["doc_id"] < len(leaks))
 
