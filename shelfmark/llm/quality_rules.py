@@ -6,39 +6,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.corpus import or_empty
-from shelfmark.llm.robust_covariance import MinimumCovarianceDeterminant, chi_square_quantile
+from shelfmark.llm.robust_covariance import MinimumCovarianceDeterminant
 from shelfmark.llm.text_statistics import text_statistics
-from shelfmark.llm.workspace import Workspace, broadcast_if_small, keep, workspace
+from shelfmark.llm.workspace import Workspace, keep, workspace
 
-# Each coordinate, transformed towards symmetry, with the difference in it that is too small to mean anything.
-COORDINATES = {
-    "ln(word_chars / n_words)": 0.08,
-    "sqrt(n_symbols / n_words)": 0.08,
-    "sqrt(n_capitals / word_chars)": 0.08,
-    "n_dup_lines / n_lines": 0.15,
-    "n_repeat_words / n_words": 0.08,
-    "ln(n_distinct_words + 1) / ln(n_words + 1)": 0.02,
-}
+# Word length, the share of capitals and symbols, and the variety of words, each transformed towards symmetry. Counts
+# that are zero in most texts would make any other text an outlier, so they enter only through these.
+COORDINATES = (
+    "ln(word_chars / n_words)",
+    "sqrt((n_capitals + n_symbols) / word_chars)",
+    "ln(n_distinct_words + 1) / ln(n_words + 1)",
+)
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """Two fixed rules, and the outlier test for the documents that pass them.
 
-    A document is an outlier if its squared distance exceeds the chi-square quantile for ``confidence``. A language
-    and source with fewer than ``min_group_rows`` such documents is judged by the estimate for its whole language,
-    or else for the whole corpus. If even that has fewer, nothing counts as an outlier.
+    A document is an outlier if its Mahalanobis distance exceeds ``max_distance``. That is far beyond any usual normal
+    quantile, because the statistics of short texts have heavy tails. The estimate of a language and source is drawn
+    towards that of its language, and that towards the corpus's, as if by ``prior_rows`` documents.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     support: float = 0.75
-    confidence: float = 0.999
-    min_group_rows: int = 50
+    max_distance: float = 6.0
+    prior_rows: float = 20.0
 
     def __post_init__(self):
-        if self.min_words < 1 or not 0 < self.confidence < 1:
-            raise ValueError("min_words must be positive and the confidence between 0 and 1")
+        if min(self.min_words, self.max_distance, self.prior_rows) <= 0:
+            raise ValueError("min_words, max_distance and prior_rows must be positive")
 
 
 DEFAULT_RULES = QualityRules()
@@ -47,45 +45,49 @@ DEFAULT_RULES = QualityRules()
 def apply_quality_rules(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """For every row ``doc_id``, ``lang``, ``source``, the counts of ``text_statistics`` and the verdict.
 
-    ``base_failed`` marks too few words or too many repeated ones; null and blank texts fail. All other documents
-    enter the minimum-covariance-determinant estimate of their language and source, and get their Mahalanobis
-    ``distance`` from it. ``kept`` is true for those that are no outliers. The distance is null where nothing was
-    estimated. A null language or source is a group like any other, and repeated rows count each time.
+    ``base_failed`` marks too few words or too many repeated ones; null and blank texts fail, and have no distance.
+    All other documents enter the minimum-covariance-determinant estimate of their language and source, however small
+    that group is, and get their Mahalanobis ``distance`` from it. ``kept`` is true for those that are no outliers.
+    A null language or source is a group like any other, repeated rows count each time, and no rows give no rows.
     """
     counts = documents.select("doc_id", "lang", "source", F.inline(F.array(text_statistics(or_empty()))))
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     counts = keep(counts.withColumn("base_failed", F.expr(failed)), "text-statistics")
-    coordinates = (f"IF(base_failed, NULL, {x} / {unit}D) AS x{i}" for i, (x, unit) in enumerate(COORDINATES.items()))
-    points = counts.selectExpr("*", *coordinates).withColumns(
-        {"own": _group_id("lang", "source"), "language": _group_id("lang"), "corpus": _group_id()}
-    )
-    estimator = MinimumCovarianceDeterminant(len(COORDINATES), rules.support)
+    scales = counts.where("NOT base_failed").selectExpr(*(f"(avg({x}), stddev_pop({x}))" for x in COORDINATES)).first()
+    if scales[0][0] is None:
+        return counts.selectExpr("*", "double(NULL) AS distance", "false AS kept")
 
+    standard = (f"({x} - {mean}D) / {max(spread, 1e-9)}D" for x, (mean, spread) in zip(COORDINATES, scales))
+    points = counts.selectExpr("*", *(f"IF(base_failed, NULL, {x}) AS x{i}" for i, x in enumerate(standard)))
+    points = points.withColumn("groups", F.array(_group_id(), _group_id("lang"), _group_id("lang", "source")))
+    estimator = MinimumCovarianceDeterminant(len(COORDINATES), rules.support)
     with workspace(documents.sparkSession, "quality-rules") as work:
-        passed = points.where("NOT base_failed")
-        members = passed.withColumn("group", F.explode(F.array("own", "language", "corpus")))
-        judges = keep(_narrowest_groups(work, passed, rules.min_group_rows), "quality-groups")
-        members = members.join(broadcast_if_small(judges, 64), "group", "left_semi")
-        members = work.store(members.select("group", members.colRegex("`x[0-9]+`")))
-        models = keep(estimator.fit(work, members), "quality-models")
+        estimates = _nested_estimates(work, estimator, points.where("NOT base_failed"), rules.prior_rows)
+        models = keep(estimator.inverted(estimates), "quality-models")
 
-    judged = points.join(broadcast_if_small(judges, 64), "own", "left").withColumn("group", F.coalesce("group", "own"))
-    squared = estimator.squared_distance()
-    is_outlier = F.coalesce(squared > chi_square_quantile(rules.confidence, len(COORDINATES)), F.lit(False))
-    verdict = F.sqrt(squared).alias("distance"), (~F.col("base_failed") & ~is_outlier).alias("kept")
-    return estimator.with_models(judged, models, "left").select(*counts.columns, *verdict)
+    judged = estimator.with_models(points.withColumn("group", F.element_at("groups", -1)), models, "left")
+    judged = judged.select(*counts.columns, F.sqrt(estimator.squared_distance()).alias("distance"))
+    return judged.withColumn("kept", (F.col("distance") <= rules.max_distance).eqNullSafe(True))
 
 
 def _group_id(*names: str) -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(F.lit(len(names)).alias("level"), *names))))
 
 
-def _narrowest_groups(work: Workspace, points: DataFrame, min_rows: int) -> DataFrame:
-    """For each language and source (``own``), the narrowest ``group`` around it that has enough points."""
-    sources = work.store(points.groupBy("own", "language", "corpus").count())
-    for level in ("language", "corpus"):
-        sizes = work.store(sources.groupBy(level).agg(F.sum("count").alias(f"{level}_rows")))
-        sources = sources.join(broadcast_if_small(sizes, 48), level)
-    levels = {"own": "count", "language": "language_rows", "corpus": "corpus_rows"}
-    group = F.coalesce(*(F.when(F.col(rows) >= min_rows, F.col(level)) for level, rows in levels.items()))
-    return sources.select("own", group.alias("group")).where("group IS NOT NULL")
+def _nested_estimates(
+    work: Workspace, estimator: MinimumCovarianceDeterminant, points: DataFrame, prior_rows: float
+) -> DataFrame:
+    """Estimate all ``groups`` of the points at once, and shrink them from the corpus down. Gives the narrowest."""
+    members = work.store(points.select(F.explode("groups").alias("group"), points.colRegex("`x[0-9]+`")))
+    estimates, nesting = work.store(estimator.fit(work, members)), work.store(points.select("groups").distinct())
+
+    def level(depth: int) -> DataFrame:
+        links = nesting.selectExpr(f"groups[{depth}] AS group", f"get(groups, {depth - 1}) AS parent").distinct()
+        return estimates.join(links, "group")
+
+    # A handful of documents must not pass for an exact fit, so even the corpus has a faint prior: its plain variances.
+    above = estimator.shrunk(level(0).select("*", estimator.standard_prior()), estimator.dimensions)
+    for depth in (1, 2):
+        priors = above.selectExpr("group AS parent", "struct(*) AS prior")
+        above = estimator.shrunk(level(depth).join(priors, "parent"), prior_rows)
+    return above.drop("parent")

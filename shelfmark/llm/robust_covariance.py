@@ -4,19 +4,21 @@ The search takes concentration steps (Rousseeuw and Van Driessen, 1999) from two
 smaller determinant and reweights. Each step is one aggregation over all points: they are summed by narrow bands of
 distance, and the nearest bands make up the subset. So no group is sorted or gathered, however large it is.
 
-The identity matrix is added to every covariance, as in the regularised estimator of Boudt et al. (2020). A coordinate
-that is constant for most points thus keeps a spread of 1; scale the points so that 1 is a negligible difference.
+A tiny ``ridge`` is added to every variance, only so that a coordinate which is constant in a group can be inverted.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import columns
-from shelfmark.llm.workspace import Workspace, broadcast_if_small, scalar
+from shelfmark.llm.workspace import Workspace, broadcast_if_small
+
+log = logging.getLogger(__name__)
 
 _BANDS_PER_E_FOLD = 24
 _REWEIGHTING_QUANTILE = 0.975
@@ -41,11 +43,15 @@ class MinimumCovarianceDeterminant:
     """Estimates from the ``support`` share of a group's points that lie closest together.
 
     Points have a fixed-width column ``group`` and finite coordinates ``x0``, ``x1`` and so on. The search ends when
-    no group's log-determinant falls by ``tolerance``, or after ``max_steps``.
+    no group's log-determinant falls by ``tolerance``, or with a warning after ``max_steps``.
+
+    An estimate is the mean ``m{i}`` and the covariance ``c{i}_{j}``, for i <= j, of ``n`` points. A model has the
+    inverse ``p{i}_{j}`` and the ``log_det`` instead.
     """
 
     dimensions: int
     support: float = 0.75
+    ridge: float = 1e-4
     max_steps: int = 20
     tolerance: float = 0.02
 
@@ -54,16 +60,50 @@ class MinimumCovarianceDeterminant:
             raise ValueError("the support must be at least 0.5 and below 1")
 
     def fit(self, work: Workspace, points: DataFrame) -> DataFrame:
-        """A row per ``group``: its mean ``m{i}``, inverse covariance ``p{i}_{j}`` for i <= j, and ``log_det``."""
+        """The estimate of each ``group`` from all its points that are no outliers to its ``best_subsets``."""
+        measured = self.with_models(points, work.store(self.best_subsets(work, points)))
+        inliers = measured.where(self.squared_distance() <= chi_square_quantile(_REWEIGHTING_QUANTILE, self.dimensions))
+        return self._estimate(inliers.groupBy("group").agg(*self._sums()), ["group"], _REWEIGHTING_QUANTILE)
+
+    def best_subsets(self, work: Workspace, points: DataFrame) -> DataFrame:
+        """The model of each group's subset with the smallest determinant."""
         models = work.store(self._starts(points))
+        # Every step has as many models as the first, so one measurement holds for all.
+        is_small = broadcast_if_small(models, 16 * len(models.columns)) is not models
         for step in range(self.max_steps):
-            models = work.store(self._concentrate(points, models))
-            if step and (scalar(models, F.expr("max(log_det_before - log_det)")) or 0) < self.tolerance:
+            gain = Observation()
+            models = self._concentrate(points.join(F.broadcast(models) if is_small else models, "group"))
+            models = work.store(models.observe(gain, F.expr("nvl(max(log_det_before - log_det), 0) AS most")))
+            if step and gain.get["most"] < self.tolerance:
                 break
+        else:
+            log.warning("some covariance estimates were still improving after %d steps", self.max_steps)
         best = models.groupBy("group").agg(F.min_by(F.struct("*"), F.struct("log_det", "start")).alias("best"))
-        measured = self.with_models(points, work.store(best.select("best.*")))
-        inliers = measured.where(self.squared_distance() <= chi_square_quantile(_REWEIGHTING_QUANTILE, self.dimensions))
-        return self._estimate(inliers.groupBy("group").agg(*self._sums()), ["group"], _REWEIGHTING_QUANTILE)
+        return best.select("best.*")
+
+    def shrunk(self, estimates: DataFrame, prior_rows: float) -> DataFrame:
+        """Draw each estimate towards the one in its struct column ``prior``: the fewer points it has, the further.
+
+        The prior's covariance counts as ``prior_rows`` points. A mean is known far sooner than a covariance, so its
+        own weight grows with the square of their number.
+        """
+        weights = {f"m{i}": f"n * n / (n * n + {prior_rows})" for i in range(self.dimensions)}
+        weights |= {f"c{i}_{j}": f"n / (n + {prior_rows})" for i, j in self._cells()}
+        blends = {name: F.expr(f"prior.{name} + {own} * ({name} - prior.{name})") for name, own in weights.items()}
+        return estimates.withColumns(blends).drop("prior")
+
+    def standard_prior(self) -> Column:
+        """The ``prior`` of uncorrelated coordinates with mean 0 and variance 1."""
+        means = (f"0D AS m{i}" for i in range(self.dimensions))
+        return F.struct(*columns(*means, *(f"{int(i == j)}D AS c{i}_{j}" for i, j in self._cells()))).alias("prior")
+
+    def inverted(self, estimates: DataFrame) -> DataFrame:
+        """Estimates as models."""
+        names = {f"c{i}_{j}": f"p{i}_{j}" for i, j in self._cells()}
+        models = estimates.withColumnsRenamed(names).withColumn("log_det", F.lit(0.0))
+        for pivot in range(self.dimensions):
+            models = models.withColumns(self._sweep(pivot))
+        return models.withColumns({name: -F.col(name) for name in names.values()})
 
     def with_models(self, points: DataFrame, stored_models: DataFrame, how: str = "inner") -> DataFrame:
         return points.join(broadcast_if_small(stored_models, 16 * len(stored_models.columns)), "group", how)
@@ -85,36 +125,34 @@ class MinimumCovarianceDeterminant:
 
     def _starts(self, points: DataFrame) -> DataFrame:
         """The plain mean and covariance, and the medians with a spread taken from the quartiles."""
-        plain = self._estimate(points.groupBy("group").agg(*self._sums()), ["group"], share=None)
+        plain = self.inverted(self._estimate(points.groupBy("group").agg(*self._sums()), ["group"], None)).drop("n")
         axes = range(self.dimensions)
         quartiles = columns(*(f"percentile_approx(x{i}, array(0.25, 0.5, 0.75), 1000) AS q{i}" for i in axes))
         spreads = [f"(q{i}[2] - q{i}[0]) / {_NORMAL_INTERQUARTILE_RANGE}" for i in axes]
-        cells = (f"{int(i == j)} / (1 + pow({spreads[i]}, 2)) AS p{i}_{j}" for i, j in self._cells())
+        cells = (f"{int(i == j)} / ({self.ridge}D + pow({spreads[i]}, 2)) AS p{i}_{j}" for i, j in self._cells())
         medians = points.groupBy("group").agg(*quartiles)
         medians = medians.selectExpr("group", *(f"q{i}[1] AS m{i}" for i in axes), *cells, "0D AS log_det")
         return plain.withColumn("start", F.lit(0)).unionByName(medians.withColumn("start", F.lit(1)))
 
-    def _concentrate(self, points: DataFrame, models: DataFrame) -> DataFrame:
-        """Estimate anew from the nearest points. The band in which the subset ends counts in part."""
+    def _concentrate(self, measured: DataFrame) -> DataFrame:
+        """New models from the points nearest to their old ones. The band in which the subset ends counts in part."""
         band = F.floor(F.log(self.squared_distance() + 1e-3) * _BANDS_PER_E_FOLD).alias("band")
-        bands = self.with_models(points, models).groupBy("group", "start", band)
+        bands = measured.groupBy("group", "start", band)
         bands = bands.agg(*self._sums(), F.first("log_det").alias("log_det"))
         run = "PARTITION BY group, start"
         room = f"ceil({self.support} * sum(n) OVER ({run})) - sum(n) OVER ({run} ORDER BY band) + n"
         weighted = bands.withColumn("weight", F.expr(f"greatest(0, least(1, ({room}) / n))"))
         totals = columns(*(f"sum(weight * {name}) AS {name}" for name in self._moments()))
         subsets = weighted.groupBy("group", "start").agg(*totals, F.first("log_det").alias("log_det_before"))
-        return self._estimate(subsets, ["group", "start", "log_det_before"], self.support)
+        return self.inverted(self._estimate(subsets, ["group", "start", "log_det_before"], self.support))
 
     def _estimate(self, sums: DataFrame, keys: list[str], share: float | None) -> DataFrame:
-        """Models from the sums over the central ``share`` of each group, scaled to be consistent for normal data."""
+        """From the sums over the central ``share`` of each group, scaled to be consistent for normal data."""
         degrees = self.dimensions
         scale = share / chi_square_cdf(chi_square_quantile(share, degrees), degrees + 2) if share else 1
-        cells = (f"{scale}D * (s{i}_{j} - s{i} * s{j} / n) / n + {int(i == j)} AS p{i}_{j}" for i, j in self._cells())
-        models = sums.selectExpr(*keys, *(f"s{i} / n AS m{i}" for i in range(degrees)), *cells, "0D AS log_det")
-        for pivot in range(degrees):
-            models = models.withColumns(self._sweep(pivot))
-        return models.withColumns({f"p{i}_{j}": F.expr(f"-p{i}_{j}") for i, j in self._cells()})
+        cell = f"{scale}D * (s{{0}}_{{1}} - s{{0}} * s{{1}} / n) / n + {{2}}D AS c{{0}}_{{1}}"
+        cells = (cell.format(i, j, self.ridge * (i == j)) for i, j in self._cells())
+        return sums.selectExpr(*keys, "n", *(f"s{i} / n AS m{i}" for i in range(degrees)), *cells)
 
     def _sweep(self, k: int) -> dict[str, Column]:
         """Sweeping on every pivot leaves minus the matrix's inverse, and the pivots multiply to its determinant."""

@@ -1,5 +1,7 @@
 import random
 from collections import Counter
+from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -48,7 +50,8 @@ def test_estimates_ignore_a_fifth_of_outliers_in_each_group(spark):
         points += [(group, *point) for point in np.vstack([chance.multivariate_normal(mean, covariance, 1600), far])]
     with workspace(spark, "test") as work:
         frame = table(spark, "group int, x0 double, x1 double", points)
-        models = MinimumCovarianceDeterminant(2).fit(work, frame).collect()
+        estimator = MinimumCovarianceDeterminant(2)
+        models = estimator.inverted(estimator.fit(work, frame)).collect()
     assert len(models) == 2
     for model in models:
         mean, covariance = truths[model.group]
@@ -58,6 +61,42 @@ def test_estimates_ignore_a_fifth_of_outliers_in_each_group(spark):
         assert model.log_det == pytest.approx(np.log(np.linalg.det(estimate)))
 
 
+def test_the_subset_is_that_of_an_exhaustive_search(spark):
+    chance, estimator = np.random.default_rng(7), MinimumCovarianceDeterminant(2, ridge=1e-9, tolerance=1e-9)
+    bulks = chance.multivariate_normal([0, 0], [[0.04, 0.03], [0.03, 0.04]], (12, 9))
+    groups = np.hstack([bulks, chance.normal([1, -1], 0.5, (12, 3, 2))])
+    frame = table(spark, "group int, x0 double, x1 double", [(n, *x) for n, own in enumerate(groups) for x in own])
+    with workspace(spark, "test") as work:
+        found = rows(estimator.best_subsets(work, frame), "group", "m0", "m1", "p0_0", "p0_1", "p1_1")
+    for points, (_, *mean, p00, p01, p11) in zip(groups, found, strict=True):
+        subset = min(map(np.array, combinations(points, 9)), key=lambda own: np.linalg.det(np.cov(own.T)))
+        product = np.cov(subset.T) @ [[p00, p01], [p01, p11]]
+        assert mean == pytest.approx(subset.mean(axis=0))
+        assert product / product[0, 0] == pytest.approx(np.eye(2), abs=1e-5)
+
+
+def test_a_document_that_only_breaks_its_group_s_correlation_is_rejected(spark):
+    def text(seed, length, capitals):
+        chance = random.Random(seed)
+        letters = ("".join(chance.choices(ascii_lowercase, k=int(length + chance.random()))) for _ in range(400))
+        return "".join(each.upper() if chance.random() < capitals**2 else each for each in " ".join(letters))
+
+    # In the first source capitals rise with the length of words, and in the second they do not.
+    steps = np.linspace(0, 1, 300)
+    documents = [(n, text(n, 6 * 3**at, 0.2 + 0.6 * at), "en", "coupled") for n, at in enumerate(steps)]
+    documents += [(300 + n, text(n, 6 * 3**at, 0.2 + 0.1 * (n % 7)), "de", "free") for n, at in enumerate(steps)]
+    documents += [(600 + n, text(n, 6 * 3**0.25, 0.65), *documents[300 * n][2:]) for n in range(2)]
+    assert rows(apply_quality_rules(corpus(spark, documents)).where("NOT kept"), "doc_id") == [(600,)]
+
+
+def test_distances_do_not_jump_with_the_size_of_a_group(spark):
+    sizes = range(44, 56)
+    documents = [(0, prose(n, 200), "en", "large") for n in range(600)]
+    documents += [(size * (n == 0), prose(n, 60), "en", str(size)) for size in sizes for n in range(size)]
+    distances = [own for _, own in rows(apply_quality_rules(corpus(spark, documents)), "doc_id", "distance")[-12:]]
+    assert np.abs(np.diff(np.log(distances))).max() < 0.15
+
+
 def test_documents_are_judged_by_their_own_group_or_the_next_larger(spark, assert_no_python):
     def shouted(seed):
         return prose(seed, 120).upper()
@@ -78,9 +117,9 @@ def test_documents_are_judged_by_their_own_group_or_the_next_larger(spark, asser
     assert_no_python(result)
 
 
-def test_too_few_documents_are_judged_by_the_fixed_rules_alone(spark):
+def test_a_lone_document_is_no_outlier_to_itself(spark):
     found = apply_quality_rules(corpus(spark, [(1, prose(1, 20).upper()), (2, prose(2, 19))]))
-    assert rows(found, "doc_id", "kept", "distance") == [(1, True, None), (2, False, None)]
+    assert rows(found, "doc_id", "kept", "distance") == [(1, True, 0), (2, False, None)]
     assert apply_quality_rules(corpus(spark, [])).count() == 0
 
 
