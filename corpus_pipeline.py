@@ -1,4 +1,8 @@
-"""From raw documents to a training mixture, in five stages that are each stored before the next one reads them."""
+"""From raw documents to a training mixture, in five stages that are each stored before the next one reads them.
+
+Every stage takes an empty table and gives one. The four filters pass further input columns on unchanged, whatever
+their names, and give repeated rows the same verdict, except that near-duplicate removal keeps only one of them.
+"""
 
 import argparse
 
@@ -6,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.llm import queries
 from shelfmark.llm.corpus import load
-from shelfmark.llm.decontamination import drop_contaminated
-from shelfmark.llm.jaccard_join import drop_near_duplicates
-from shelfmark.llm.line_dedup import drop_repeated_lines
+from shelfmark.llm.decontamination import contaminated_ids, drop_contaminated
+from shelfmark.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from shelfmark.llm.line_dedup import before_line_removal, drop_repeated_lines
 from shelfmark.llm.mixing import mix_sources
 from shelfmark.llm.quality_classifier import drop_low_quality
-from shelfmark.llm.workspace import keep
+from shelfmark.llm.workspace import broadcast_if_small, keep, workspace
 from shelfmark.session import build_session
 
 
@@ -29,20 +33,39 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group whose five-word shingles are 80% alike. Texts without words all stay."""
-    return drop_near_duplicates(docs)
+    """Keep the lowest id of each group whose five-word shingles are 80% alike. Texts without words all stay.
+
+    Line removal leaves of a near copy only the lines that differ. So documents are compared both as they are now and
+    as the folder has them.
+    """
+    with workspace(spark, "collected") as work:
+        classes = similarity_classes(work.store(before_line_removal(docs, load(spark, sf_dir, "documents"))))
+    return _without(drop_near_duplicates(docs), classes.where("component_id < doc_id"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item or a passage of one. Null and blank texts stay."""
-    return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item or a passage of one, or did before they lost lines.
+
+    Null and blank texts stay.
+    """
+    benchmark = load(spark, sf_dir, "benchmark")
+    earlier = before_line_removal(docs, load(spark, sf_dir, "documents")).where("shortened")
+    return _without(drop_contaminated(docs, benchmark), contaminated_ids(earlier, benchmark))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the documents that have words to tempered source weights; a row for each draw, with its place."""
+    """Draw the documents that have words to tempered source weights; a row for each draw, with its place.
+
+    Repeated rows are separate documents, and the columns that ``mix_sources`` adds replace any of the same name.
+    """
     return mix_sources(docs)
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    ids = broadcast_if_small(keep(dropped.select("doc_id").distinct(), "dropped-ids"), 32)
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
 STAGES = [
     ("quality_classifier", filter_quality),
     ("line_dedup", remove_repeated_lines),
