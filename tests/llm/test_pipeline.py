@@ -1,8 +1,9 @@
 """The corpus pipeline. The junk, copies and leaks planted here are made up for the tests."""
 
 import corpus_pipeline
-from shelfmark.llm.corpus import SCHEMAS
-from tests.llm.support import cluttered, corpus, odd_documents, prose, words
+from shelfmark.llm.corpus import SCHEMAS, load
+from shelfmark.llm.workspace import keep
+from tests.llm.support import cluttered, corpus, odd_documents, prose, undecodable, words
 from tests.support import rows, table
 
 
@@ -36,8 +37,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, tmp_path):
 
     texts = rows(docs, "doc_id", "text")
     assert [n for n, text in texts if footer in (text or "")] == [1]
-    drawn = dict(rows(mix(spark, docs, str(tmp_path)).groupBy("source").sum("n_tokens")))
-    assert drawn["books"] > 2 * 16 * 150 and sum(drawn.values()) <= sum(len(words(text)) for _, text in texts)
+    drawn = dict(rows(mix(spark, docs, str(tmp_path)).groupBy("source").sum("tokens_taken")))
+    assert drawn["books"] > 2 * 16 * 150 and sum(drawn.values()) == sum(len(words(text)) for _, text in texts)
+
+
+def test_line_removal_hides_neither_leaks_nor_near_copies_and_stray_bytes_stop_nothing(spark, tmp_path):
+    item, page = [prose(f"item {n}", 9) for n in range(3)], "\n".join(prose(f"line {n}", 30) for n in range(20))
+    texts = [f"{prose(1, 50)}\n{item[1]}", "\n".join([prose(2, 50), *item]), page, f"{page}\n{prose(3, 10)}"]
+    write_tables(spark, tmp_path, documents=enumerate(texts, 2), labels=[(2, 1)], benchmark=[(1, "\n".join(item))])
+    docs = load(spark, str(tmp_path), "documents").unionByName(undecodable(spark, " ba ke"), allowMissingColumns=True)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = keep(stage(spark, docs, str(tmp_path)), name)
+    assert set(rows(docs, "doc_id")) - {(1,)} == {(2,), (4,)}
 
 
 def test_new_documents_are_judged_by_what_the_stored_ones_teach(spark, tmp_path):
