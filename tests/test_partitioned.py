@@ -109,7 +109,7 @@ def test_a_model_too_large_for_any_process_is_trained_published_and_served(spark
         monkeypatch.setattr(frame_type, action, lambda own, run=original: fetched.extend(own.dtypes) or run(own))
 
     paths = f"{tmp_path}/products", f"{tmp_path}/models"
-    settings = Training(max_epochs=3, learning_rate=1, sampled_classes=12)
+    settings = Training(max_epochs=6, learning_rate=1, sampled_classes=12)
     folder = train_large_model(spark, *paths, settings, Partitioning(width=16, part_rows=128))
     served = run_inference(spark, *paths, f"{tmp_path}/out")
     assert fetched and not any(kind.startswith("array") for _, kind in fetched)
