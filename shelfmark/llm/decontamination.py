@@ -1,12 +1,14 @@
 """Find the documents that contain a benchmark item or a passage of one, even after edits or reformatting.
 
-The benchmark is the query set. It is sent to the tasks in blocks of bounded size, and each block takes one scan of
-the corpus without any shuffle of texts.
+The benchmark is the query set. Up to 64 MB of it are sent to the tasks as plain text and take one scan of the corpus,
+without any shuffle of texts. An index is a hundred times as large as its text, so a task holds that of only one block
+of the benchmark at a time, and runs several slabs of corpus past it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,10 @@ from shelfmark.llm.workspace import keep, workspace
 from shelfmark.operators.ranking import with_running_sums
 
 BLOCK_BYTES = 512 << 10
+BLOCKS_PER_SCAN = 128
 MAX_ITEM_BYTES = 4 << 20
 
-_SLAB_BYTES = 1 << 20
+_SLAB_BYTES, _SLABS_AT_ONCE = 1 << 20, 8
 _MATCH = "doc struct<id: bigint, text_hash: int>, item_id bigint, start bigint, end bigint, edits bigint"
 
 
@@ -90,27 +93,33 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
 
     with workspace(documents.sparkSession, "leaks") as work:
         items = work.store(items.selectExpr("item_id", "text", f"filled DIV {BLOCK_BYTES} AS block"))
-        blocks = [row.block for row in items.select("block").distinct().collect()] or [0]
-        parts = [work.store(_search(texts, items.where(F.col("block") == n).toArrow(), matching)) for n in blocks]
+        scan = F.expr(f"block DIV {BLOCKS_PER_SCAN}")
+        scans = [number for (number,) in items.select(scan).distinct().collect()] or [0]
+        parts = [work.store(_search(texts, items.where(scan == number).toArrow(), matching)) for number in scans]
         longest = F.expr("min_by(struct(item_id, start, end, edits), struct(start - end, start, edits))")
         leaks = reduce(DataFrame.union, parts).groupBy("doc", "item_id").agg(longest.alias("leak"))
         return keep(leaks.groupBy("doc").agg(F.sort_array(F.collect_list("leak")).alias("leaks")), "leaks")
 
 
-def _search(texts: DataFrame, block: pa.Table, matching: Matching) -> DataFrame:
-    shipped = texts.sparkSession.sparkContext.broadcast(block)
+def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
+    items = items.sort_by("block")
+    blocks = list(pairwise([*batches.run_starts(items["block"].to_numpy()).tolist(), len(items)]))
+    shipped = texts.sparkSession.sparkContext.broadcast(items)
 
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = folding_table()
-        item_ids, item_texts = (shipped.value[name].combine_chunks() for name in ("item_id", "text"))
-        items = fold(item_texts, table)
-        indexes = list(_indexes(items, matching))
-        for slab in batches.slabs(rows, _SLAB_BYTES):
-            folded = fold(slab["text"], table)
-            for owners, index in indexes:
-                found = index.search(folded)
-                columns = slab["doc"].take(found.text), item_ids.take(owners[found.pattern]), found.start, found.end
-                yield pa.record_batch([*columns, found.edits], names=["doc", "item_id", "start", "end", "edits"])
+        table, slabs, at_once = folding_table(), batches.slabs(rows, _SLAB_BYTES), min(len(blocks), _SLABS_AT_ONCE)
+
+        @lru_cache(maxsize=1)
+        def indexes(start: int, stop: int) -> list[tuple[pa.Array, PatternIndex]]:
+            item_ids, item_texts = (shipped.value[name][start:stop].combine_chunks() for name in ("item_id", "text"))
+            return [(item_ids.take(own), index) for own, index in _indexes(fold(item_texts, table), matching)]
+
+        while held := [(slab["doc"], fold(slab["text"], table)) for slab in islice(slabs, at_once)]:
+            for block in blocks:
+                for (item_ids, index), (docs, folded) in product(indexes(*block), held):
+                    found = index.search(folded)
+                    columns = [docs.take(found.text), item_ids.take(found.pattern), found.start, found.end, found.edits]
+                    yield pa.record_batch(columns, names=["doc", "item_id", "start", "end", "edits"])
 
     return texts.mapInArrow(search, _MATCH)
 

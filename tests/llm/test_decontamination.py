@@ -82,8 +82,12 @@ def test_a_passage_is_found_at_every_offset(spark):
         assert found[n]["leaks"] == [leak]
 
 
-def test_edited_reformatted_and_partial_leaks_are_found_block_by_block(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 2000)
+@pytest.mark.parametrize("blocks_per_scan", [1, decontamination.BLOCKS_PER_SCAN])
+def test_edited_reformatted_and_partial_leaks_are_found_block_by_block(spark, monkeypatch, blocks_per_scan):
+    scans, search = [], decontamination._search
+    monkeypatch.setattr(decontamination, "_search", lambda *given: scans.append(given) or search(*given))
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_SCAN", blocks_per_scan)
     first, second, long = prose("first", 40), prose("second", 60), prose("long item", 600)
     items = [(1, first), (1, first), (2, second), (None, long), (4, None), (5, " .. "), (6, "no such")]
     leaking = [
@@ -99,7 +103,7 @@ def test_edited_reformatted_and_partial_leaks_are_found_block_by_block(spark, mo
     benchmark = cluttered(table(spark, SCHEMAS["benchmark"], items))
     result = find_leaks(documents, benchmark)
     found = by_id(result)
-    assert result.count() == len(leaking + clean)
+    assert result.count() == len(leaking + clean) and (len(scans) == 1) == (blocks_per_scan > 1)
     assert found[1]["leaks"] == [{"item_id": 1, "start": 9, "end": 9 + len(first), "edits": 0}]
     leaked = {n: [leak["item_id"] for leak in row["leaks"]] for n, row in found.items() if row["contaminated"]}
     assert leaked == {1: [1], 2: [1], 3: [2], 4: [None], 5: [1, 2]}
