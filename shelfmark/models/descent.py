@@ -13,6 +13,8 @@ from shelfmark.settings import Training
 
 # Adagrad's starting sum of squares. It keeps rows with faint gradients from taking full-size steps.
 _INITIAL_SQUARES = 0.1
+# The gradient of a bias counts examples, and a batch has a few too many or too few of a class by mere chance.
+_INITIAL_BIAS_SQUARES = 64.0
 
 
 class Candidates(NamedTuple):
@@ -116,8 +118,8 @@ class Descent:
         gradient = as_rows(gradient)
         if name not in self.values:
             return np.zeros_like(gradient)
-        squares = self.squares[name]
+        squares, initial = self.squares[name], _INITIAL_BIAS_SQUARES if name == "head.bias" else _INITIAL_SQUARES
         squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-        change = shift - gradient * as_rows(self._rates[name] / np.sqrt(_INITIAL_SQUARES + squares[rows]))
+        change = shift - gradient * as_rows(self._rates[name] / np.sqrt(initial + squares[rows]))
         self.values[name][rows] += change
         return change
