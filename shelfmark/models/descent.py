@@ -99,14 +99,15 @@ class Descent:
         shape, dropout = (len(labels), self.model.encoder.width), self.settings.dropout
         keep = (self.rng.random(shape, np.float32) >= dropout) / np.float32(1 - dropout) if dropout else 1
         classes = self._pool.candidates(labels, self.settings.sampled_classes, self.rng)
-        gradients, center = loss_gradients(self.model, features, classes, keep)
-        (_, of_weights), (_, of_bias) = gradients.pop("head.weights"), gradients.pop("head.bias")
+        gradients, mean_vector = loss_gradients(self.model, features, classes, keep)
+        # The states of a pretrained encoder share a large common part, which would drown their differences.
+        # So a layer on them learns as if they were centered, and its bias makes up for what a step does at the center.
+        for layer, center in (self.model.encoder.input_centers(features) | {"head": mean_vector}).items():
+            (rows, of_weights), (_, of_bias) = gradients.pop(f"{layer}.weights"), gradients.pop(f"{layer}.bias")
+            change = self._move(f"{layer}.weights", rows, of_weights - np.outer(of_bias, center))
+            self._move(f"{layer}.bias", rows, of_bias, shift=-as_rows(change @ center))
         for name, (rows, gradient) in gradients.items():
             self._move(name, rows, gradient)
-        # The vectors of a pretrained encoder share a large common part, which would drown their differences.
-        # So the head learns as if they were centered, and the bias makes up for what its step does at the center.
-        change = self._move("head.weights", classes.rows, of_weights - np.outer(of_bias, center))
-        self._move("head.bias", classes.rows, of_bias, shift=-as_rows(change @ center))
 
     def _copy_rows(self, features: pa.Array) -> None:
         for name, rows in self.model.encoder.rows_read(features).items():
@@ -118,7 +119,7 @@ class Descent:
         gradient = as_rows(gradient)
         if name not in self.values:
             return np.zeros_like(gradient)
-        squares, initial = self.squares[name], _INITIAL_BIAS_SQUARES if name == "head.bias" else _INITIAL_SQUARES
+        squares, initial = self.squares[name], _INITIAL_BIAS_SQUARES if name.endswith(".bias") else _INITIAL_SQUARES
         squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
         change = shift - gradient * as_rows(self._rates[name] / np.sqrt(initial + squares[rows]))
         self.values[name][rows] += change

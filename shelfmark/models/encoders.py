@@ -60,6 +60,10 @@ class Encoder(ABC):
         """For each of the ``lookup_tables``, the rows that ``forward`` reads."""
         return {}
 
+    def input_centers(self, features: pa.Array) -> dict[str, np.ndarray]:
+        """The mean input of each layer whose parameters ``<layer>.weights`` and ``<layer>.bias`` read frozen states."""
+        return {}
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class CachedVectors(Encoder):

@@ -71,3 +71,6 @@ class Transformer(TextEncoder):
             return {"pooler.weights": (ALL_ROWS, inner.T @ states), "pooler.bias": (ALL_ROWS, inner.sum(axis=0))}
 
         return pooled, backward
+
+    def input_centers(self, features: pa.Array) -> dict[str, np.ndarray]:
+        return {"pooler": to_matrix(features, self.parameters["pooler.weights"].shape[1]).mean(axis=0)}
