@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from statistics import fmean
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -21,7 +22,7 @@ from tests.support import accuracy, arrow_table, assert_rows, credit, macro_f1,
 @pytest.fixture(scope="module")
 def odd(odd_dir):
     """Every odd table as a list of records, with the tree's ``parents`` and the ``answered`` log rows."""
-    tables = {name: pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist() for name in TABLES}
+    tables = {file.stem: pq.read_table(file).to_pylist() for file in Path(odd_dir).glob("*.parquet")}
     data = SimpleNamespace(**{name: [SimpleNamespace(**row) for row in rows] for name, rows in tables.items()})
     data.parents = {node.cat_id: node.parent_id for node in data.category_tree}
     data.answered = [row for row in data.prediction_log if None not in (row.cat_id, row.predicted_cat_id)]
