@@ -32,7 +32,7 @@ from shelfmark.plans import (
 from shelfmark.session import build_session
 from shelfmark.settings import Settings, read_settings, require
 from shelfmark.sources import model_store, schemas
-from shelfmark.sources.model_store import load_model
+from shelfmark.sources.model_store import load_any_model, load_model
 from shelfmark.sources.pretrained import load_transformer
 from shelfmark.sources.run_store import Stopped
 from shelfmark.sources.tables import read_category_tree, read_products, read_training_products
@@ -73,6 +73,7 @@ def train(
     max_length: int = MAX_TOKENS,
     with_attributes: bool = False,
     stop_after: int | None = None,
+    partitioned: bool = False,
 ) -> None:
     """Train a classifier with early stopping, test its best epoch and publish it. A stopped run resumes."""
     trained = training.train(
@@ -88,6 +89,7 @@ def train(
         experiment=experiment,
         tracking=settings.tracking,
         stop_after=stop_after,
+        partitioning=settings.partitioning if partitioned else None,
     )
     _print({"model": trained.model_folder, "best_epoch": trained.best_epoch, **trained.test_metrics})
 
@@ -201,7 +203,7 @@ def follow_scores(
 ) -> None:
     """Categorize the products of arriving feed files."""
     events = read_arrivals(spark, feed, schemas.PRODUCT_FEED)
-    scoring.start_scoring(events, load_model(spark, model, model_name), output, every=every).awaitTermination()
+    scoring.start_scoring(events, load_any_model(spark, model, model_name), output, every=every).awaitTermination()
 
 
 def follow_catalog(spark: SparkSession, feed: str, products: str, output: str, every: str | None = None) -> None:

@@ -9,6 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.predictions import prediction_columns, prediction_names
+from shelfmark.functions.predictions import prediction_columns
 from shelfmark.functions.sql import quoted
 from shelfmark.functions.text import term_set
 from shelfmark.models.arrays import from_matrix, slices, to_matrix
@@ -62,33 +63,61 @@ def dictionary_of(model: PartitionedModel) -> DataFrame:
     return settle(model.classes.select("cat_id", "label"))
 
 
+def example_rows(products: DataFrame, model: PartitionedModel) -> DataFrame:
+    """``hash_id``, ``cat_id``, ``label`` and ``terms`` of the products whose category ``model`` knows."""
+    known = products.drop("label").join(lookup(dictionary_of(model)), "cat_id")
+    known = known.repartition(shuffle_partitions(products.sparkSession), "hash_id")
+    return known.select("hash_id", "cat_id", "label", term_set(*model.text_columns).alias("terms"))
+
+
+class Examples(NamedTuple):
+    """Stored training ``rows``, their ``count``, and the ``load`` of ``shard_load``."""
+
+    rows: DataFrame
+    count: int
+    load: int
+
+    @classmethod
+    def of(cls, products: DataFrame, model: PartitionedModel) -> "Examples":
+        rows = checkpoint(example_rows(products, model).drop("cat_id"))
+        examples = cls(rows, *shard_load(rows))
+        require(examples.count > 0, "there are no labeled products to train on")
+        return examples
+
+
 def fit(model: PartitionedModel, products: DataFrame, settings: Training = Training()) -> PartitionedModel:
     """Train on the products whose category ``model`` knows. Every one of their terms gets a vector, from zero if new.
 
     There are at least as many shards as it takes to keep each within ``model.part_rows`` terms.
     """
-    spark, start = products.sparkSession, model
-    known = products.drop("label").join(lookup(dictionary_of(model)), "cat_id")
-    known = known.repartition(shuffle_partitions(spark), "hash_id")
-    examples = checkpoint(known.select("hash_id", "label", term_set(*model.text_columns).alias("terms")))
-    count, load = shard_load(examples)
-    require(count > 0, "there are no labeled products to train on")
-
+    spark, start, examples = products.sparkSession, model, Examples.of(products, model)
     superseded = None
     for epoch in range(settings.max_epochs):
         folder = OwnFolder(spark, scratch_folder(spark, "weights"))
-        deal = Deal.of(spark, count, settings, epoch, min_shards=math.ceil(load / model.part_rows))
-        model = _train_epoch(model, examples, settings, deal, folder.path)
+        model = _train_used_terms(model, examples, settings, epoch, folder.path)
         if superseded:
             superseded.remove()
         superseded = folder
-    return replace(model, terms=model.terms.unionByName(start.terms.join(model.terms, "term", "left_anti")))
+    return _with_unused_terms(model, start)
+
 
+def train_epoch(
+    model: PartitionedModel, examples: Examples, settings: Training, epoch: int, folder: str
+) -> PartitionedModel:
+    """The model after one more epoch of ``fit``. Its tables read the new ``folder`` and those of ``model``."""
+    return _with_unused_terms(_train_used_terms(model, examples, settings, epoch, folder), model)
+
+
+def _with_unused_terms(trained: PartitionedModel, start: PartitionedModel) -> PartitionedModel:
+    return replace(trained, terms=trained.terms.unionByName(start.terms.join(trained.terms, "term", "left_anti")))
 
-def _train_epoch(
-    model: PartitionedModel, examples: DataFrame, settings: Training, deal: Deal, folder: str
+
+def _train_used_terms(
+    model: PartitionedModel, examples: Examples, settings: Training, epoch: int, folder: str
 ) -> PartitionedModel:
-    dealt = deal.with_shard(examples)
+    min_shards = math.ceil(examples.load / model.part_rows)
+    deal = Deal.of(examples.rows.sparkSession, examples.count, settings, epoch, min_shards=min_shards)
+    dealt = deal.with_shard(examples.rows)
     classes = _fetch_classes(dealt, model, deal, min(model.class_count, POOL_FACTOR * settings.sampled_classes))
     fetched = fetch_terms(dealt, model).unionByName(classes, allowMissingColumns=True)
     train = partial(_train_shard, settings, deal, model.width, model.class_count)
@@ -145,17 +174,31 @@ def _train_shard(
     return pa.concat_tables([nothing, terms, classes], promote_options="default")
 
 
-def predict(products: DataFrame, model: PartitionedModel, k: int = 3) -> DataFrame:
+def predict(products: DataFrame, model: PartitionedModel, k: int = 3, vector_column: str | None = None) -> DataFrame:
     """Add the columns of ``scoring.predict``, the number of ``known_terms``, and the ``loss`` over all classes.
 
     The loss is null unless the product has a ``cat_id`` that is a class. Products with equal terms score equally.
+    If named, ``vector_column`` holds the mean vector of the known terms.
     """
     numbered = checkpoint(products.withColumn("_row", F.monotonically_increasing_id()))
     truth = F.expr("cat_id" if "cat_id" in products.columns else "bigint(NULL) AS cat_id")
     terms = numbered.select(F.col("_row").alias("row"), truth, term_set(*model.text_columns).alias("terms"))
-    vectors = checkpoint(encode_terms(checkpoint(terms), model))
-    head = BlockedHead(model.classes, model.class_count, math.ceil(model.class_count / model.parts(model.class_count)))
-    ranks = prediction_columns("get(categories, {rank})", "get(confidences, {rank})", k)
-    answers = head.top(vectors, k).join(vectors, "row").selectExpr("row AS _row", *ranks, "known_terms", "loss")
-    kept = products.drop(*prediction_names(k), "known_terms", "loss").columns
+    added = [*prediction_columns("get(categories, {rank})", "get(confidences, {rank})", k), "known_terms", "loss"]
+    added += [f"embedding AS {quoted(vector_column)}"] if vector_column else []
+    answers = _ranked(terms, model, k).selectExpr("row AS _row", *added)
+    kept = products.drop(*answers.columns).columns
     return numbered.select("_row", *map(quoted, kept)).join(answers, "_row").drop("_row")
+
+
+def outcomes(model: PartitionedModel, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``row_count`` and ``mean_loss`` of example rows for each pair of true and predicted category, within ``by``."""
+    numbered = rows.select(F.monotonically_increasing_id().alias("row"), *by, "cat_id", "terms")
+    pairs = _ranked(numbered, model, 1).groupBy(*by, "cat_id", F.col("categories")[0].alias("predicted_cat_id"))
+    return pairs.agg(F.count("*").alias("row_count"), F.avg("loss").alias("mean_loss"))
+
+
+def _ranked(rows: DataFrame, model: PartitionedModel, k: int) -> DataFrame:
+    """The columns of ``encode_terms`` and of ``BlockedHead.top`` for each ``row`` with its ``cat_id`` and ``terms``."""
+    vectors = checkpoint(encode_terms(checkpoint(rows), model))
+    head = BlockedHead(model.classes, model.class_count, math.ceil(model.class_count / model.parts(model.class_count)))
+    return head.top(vectors, k).join(vectors, "row")

@@ -14,7 +14,6 @@ from shelfmark.operators.metrics import confusion_counts, evaluate, quality
 from shelfmark.operators.products import has_labels
 from shelfmark.operators.scoring import model_dictionary, predict
 from shelfmark.operators.taxonomy import index_tree
-from shelfmark.settings import require
 from shelfmark.sources import storage
 from shelfmark.sources.csv_files import publish_csv
 from shelfmark.sources.model_store import load_any_model, with_text_settings
@@ -64,7 +63,6 @@ def run_inference(
     """
     model = with_text_settings(load_any_model(spark, model_path, model_name), max_length, uncased)
     in_parts = isinstance(model, PartitionedModel)
-    require(not (in_parts and vector_column), "a partitioned model does not give its vectors")
     products = read_products(spark, products_path, model.text_columns if in_parts else model.encoder.input_columns)
     measured = compute_metrics and has_labels(products)
     index = index_tree(read_category_tree(spark, tree_path)) if measured and tree_path else None
@@ -75,7 +73,7 @@ def run_inference(
         report["categories"] = category_coverage(products, dictionary).first().asDict()
         products = products if keep_unknown else keep_known_categories(products, dictionary)
 
-    score = partitioned.predict if in_parts else partial(predict, vector_column=vector_column)
+    score = partial(partitioned.predict if in_parts else predict, vector_column=vector_column)
     with Versions(spark, output).new() as folder:
         predictions = write_table(score(products, model, top_k), f"{folder}/predictions.parquet")
         reads_text = in_parts or isinstance(model.encoder, TextEncoder)

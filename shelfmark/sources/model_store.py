@@ -172,7 +172,7 @@ def _promotions(spark: SparkSession, registry: str) -> Versions:
 def load_model(spark: SparkSession, path: str, name: str | None = None) -> Classifier:
     """``load_any_model``, for jobs that send the whole model to every task."""
     model = load_any_model(spark, path, name)
-    require(isinstance(model, Classifier), f"{path} holds a partitioned model, which only batch inference can apply")
+    require(isinstance(model, Classifier), f"{path} holds a partitioned model, which cannot be sent whole to tasks")
     return model
 
 

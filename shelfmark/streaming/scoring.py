@@ -3,23 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.functions.predictions import prediction_schema
-from shelfmark.models.classifier import Classifier
+from shelfmark.functions.predictions import prediction_names, prediction_schema
+from shelfmark.models.partitioned import PartitionedModel
+from shelfmark.operators import partitioned
 from shelfmark.operators.scoring import predict
-from shelfmark.streaming.runner import drop_redelivered, start
+from shelfmark.settings import require
+from shelfmark.sources import storage
+from shelfmark.sources.model_store import Model
+from shelfmark.sources.versions import Versions, publish_table, read_folders
+from shelfmark.streaming.runner import drop_redelivered, for_each_batch, start
 
 
-def start_scoring(
-    feed: DataFrame, model: Classifier, output: str, k: int = 3, every: str | None = None
-) -> StreamingQuery:
-    """Append the top ``k`` categories of every event that is no deletion, exactly once per ``event_id``."""
-    events = feed.where("is_deleted IS NOT TRUE").select("event_id", "hash_id", *model.encoder.text_columns)
-    scored = predict(drop_redelivered(events, "event_id"), model, k).drop(*model.encoder.text_columns)
-    writer = scored.writeStream.format("parquet").option("path", f"{output}/predictions")
-    return start(feed.sparkSession, writer, output, every)
+def start_scoring(feed: DataFrame, model: Model, output: str, k: int = 3, every: str | None = None) -> StreamingQuery:
+    """Append the top ``k`` categories of every event that is no deletion, exactly once per ``event_id``.
+
+    A partitioned model is joined to each batch, which reads all its weights, so it is best given a long interval.
+    One ``output`` takes either partitioned models or whole ones, because their batches are committed differently.
+    """
+    spark, in_parts = feed.sparkSession, isinstance(model, PartitionedModel)
+    other_kind = storage.exists(spark, f"{output}/{'predictions' if in_parts else 'batches'}")
+    require(not other_kind, f"{output} was filled by a {'whole' if in_parts else 'partitioned'} model")
+    text_columns = model.text_columns if in_parts else model.encoder.text_columns
+    events = feed.where("is_deleted IS NOT TRUE").select("event_id", "hash_id", *text_columns)
+    events = drop_redelivered(events, "event_id")
+
+    def publish(batch: DataFrame, number: int) -> None:
+        scored = partitioned.predict(batch, model, k).select("event_id", "hash_id", *prediction_names(k))
+        publish_table(scored, f"{output}/batches", number)
+
+    if in_parts:
+        return for_each_batch(events, publish, output, every)
+    writer = predict(events, model, k).drop(*text_columns).writeStream.format("parquet")
+    return start(spark, writer.option("path", f"{output}/predictions"), output, every)
 
 
 def read_scored_events(spark: SparkSession, output: str, k: int = 3) -> DataFrame:
     """The predictions of all finished batches."""
     schema = f"event_id bigint, hash_id string, {prediction_schema(k)}"
-    return spark.read.schema(schema).parquet(f"{output}/predictions")
+    if storage.exists(spark, f"{output}/predictions"):
+        return spark.read.schema(schema).parquet(f"{output}/predictions")
+    return read_folders(spark, list(Versions(spark, f"{output}/batches").complete().values()), schema)

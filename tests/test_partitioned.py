@@ -116,7 +116,7 @@ def test_a_model_too_large_for_any_process_is_trained_published_and_served(spark
     assert (served.report["model_terms"], served.report["model_classes"]) == (1000, 400)
     assert served.report["metrics"]["accuracy"] > 0.9 and served.report["mean_loss"] < 1
     assert max(pq.read_metadata(file).num_rows for file in Path(folder).glob("*/*.parquet")) <= 128
-    with pytest.raises(ValueError, match="only batch inference"):
+    with pytest.raises(ValueError, match="cannot be sent whole"):
         model_store.load_model(spark, folder)
 
 
