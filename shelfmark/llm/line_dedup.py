@@ -9,7 +9,8 @@ Emitting a key for every character of the corpus would multiply its size. So the
 positions, a *gap*, first travel under one key: the text before and after the range, which they all share. Only gaps
 whose key meets another line's are split further, down to single variants. That loses no match.
 
-A bound of k edits takes k positions, and so k gaps under each key. The number of keys grows exponentially with k.
+A bound of k edits takes k positions, and so k gaps under each key. The number of keys grows exponentially with k,
+so they are emitted only for lines that share one of k + 1 segments with another, as all within the bound do.
 """
 
 from itertools import accumulate, product
@@ -80,7 +81,8 @@ def _with_removals(documents: DataFrame, max_edits: int, chars_per_edit: int) ->
     texts = documents.select(document_key().alias("doc"), "text")
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.where(F.ltrim("line", F.lit(_WHITE_SPACE)) != "").withColumn("length", F.length("line"))
-    keys = {f"key_{cut}_{half}": _gap_key(*_half(cut, half)) for cut, half in _HALVES if max_edits}
+    bands = _length_bands(max_edits, chars_per_edit)
+    keys = {name: F.when(band, key) for edits, band in bands.items() for name, key in _first_keys(edits).items()}
     place = F.struct("doc.id", "doc.text_hash", "number").alias("place")
     lines = lines.withColumns(keys).select(place, F.unhex(F.md5("line")).alias("digest"), "length", *keys)
 
@@ -91,10 +93,9 @@ def _with_removals(documents: DataFrame, max_edits: int, chars_per_edit: int) ->
         originals = distinct.where("n > 1").selectExpr("digest", "place AS earliest").hint("shuffle_hash")
         removed = lines.join(originals, "digest").where("place != earliest").selectExpr("place", "true AS exact")
         near = distinct.select("place").limit(0)
-        # Where several bounds begin at one length, the highest covers the others.
-        for length, edits in {edits * chars_per_edit: edits for edits in range(1, max_edits + 1)}.items():
-            long = distinct.where(f"length >= {length}")
-            near = near.union(_near_repeats(work, texts, long) if edits == 1 else _within(work, texts, long, edits))
+        for edits, band in bands.items():
+            own = distinct.where(band)
+            near = near.union(_near_repeats(work, texts, own) if edits == 1 else _within(work, texts, own, edits))
         removed = removed.union(near.distinct().selectExpr("place", "false"))
         numbers = F.collect_set("place.number").alias("numbers"), F.count_if(~F.col("exact")).alias("near")
         removed = keep(removed.groupBy(_doc_of_place()).agg(*numbers), "removed-lines")
@@ -102,6 +103,44 @@ def _with_removals(documents: DataFrame, max_edits: int, chars_per_edit: int) ->
     return keyed_rows(documents).join(removed.hint("shuffle_hash"), "doc", "left")
 
 
+def _length_bands(max_edits: int, chars_per_edit: int) -> dict[int, Column]:
+    """For each bound, the lines that can form a pair within it which no higher bound covers."""
+    bands = {
+        edits: F.col("length").between(edits * chars_per_edit, (edits + 1) * chars_per_edit - 1 + edits)
+        for edits in range(1, max_edits)
+        if chars_per_edit
+    }
+    return bands | ({max_edits: F.col("length") >= max_edits * chars_per_edit} if max_edits else {})
+
+
+def _first_keys(edits: int) -> dict[str, Column]:
+    """The few keys that every line carries. Only the lines whose keys meet are read again."""
+    if edits == 1:
+        return {f"key_{cut}_{half}": _gap_key(*_half(cut, half)) for cut, half in _HALVES}
+    return {f"segments_{edits}": _segment_keys(edits)}
+
+
+def _segment_keys(edits: int) -> Column:
+    """An array of keys of which two lines at most ``edits`` apart share at least one.
+
+    Of ``edits + 1`` segments of their common variant, some n-th has no edit, at most n before it and at most
+    ``edits - n`` after it (Li, Deng, Wang and Feng, 2011). So it is sought from the nearer end of the line, at that
+    many shifts. The variant's size is rounded down, so that mostly one set of segments serves all a line's variants.
+    """
+    length, step = F.col("length"), 8 * edits
+
+    def keys(size: Column) -> list[Column]:
+        span, found = (size / (edits + 1)).cast("int"), []
+        for n in range(edits + 1):
+            for shift in range(min(n, edits - n) + 1):
+                start = n * span + shift if n <= edits - n else length - (edits + 1 - n) * span - shift
+                found.append(F.xxhash64(size, F.lit(n), F.substr("line", start + 1, span)))
+        return found
+
+    longest, shortest = (size - size % step for size in (length, F.greatest(length - edits, F.lit(0))))
+    return F.when(longest == shortest, F.array(*keys(longest))).otherwise(F.array(*keys(longest), *keys(shortest)))
+
+
 def _doc_of_place() -> Column:
     return F.struct("place.id", "place.text_hash").alias("doc")
 
@@ -159,9 +198,14 @@ def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: i
     """The first ``place`` of each distinct line that is at most ``max_edits`` edits away from an earlier one.
 
     Lines closer than the bound would meet wherever their spare gaps lie. So each line is compared with the earliest
-    under its key at every step, and a key is split only while one of its later lines has no match yet.
+    under its key at every step, which then leaves the key. A key is split only while several lines remain under it
+    and one of them has no match yet.
     """
-    lines = work.store(_fetch_lines(texts, distinct))
+    several = F.min("line_id") != F.max("line_id")
+    segments = distinct.select("line_id", F.explode(f"segments_{max_edits}").alias("key"))
+    shared = work.store(segments.groupBy("key").agg(several.alias("meets")).where("meets").select("key"))
+    suspects = segments.select("line_id", "key").join(shared, "key", "left_semi").select("line_id").distinct()
+    lines = work.store(_fetch_lines(texts, distinct.join(suspects, "line_id")))
     others = lines.selectExpr("line_id AS other_id", "line AS other")
     shifts = F.array(*(F.lit(list(accumulate(cuts))) for cuts in product((0, 1), repeat=max_edits)))
     wide = lines.withColumn("shifts", F.explode(shifts)).withColumn("size", F.length("line") - F.array_max("shifts"))
@@ -170,19 +214,18 @@ def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: i
 
     while True:
         parts = _split_gaps(wide, max_edits)
-        meets = (F.min("line_id") != F.max("line_id")).alias("meets")
-        earliest = parts.groupBy("key").agg(F.min_by("line_id", "place").alias("other_id"), meets)
+        earliest = parts.groupBy("key").agg(F.min_by("line_id", "place").alias("other_id"), several.alias("meets"))
         earliest = work.store(earliest.where("meets").drop("meets"))
-        gaps = work.store(parts.drop("place").join(earliest.hint("shuffle_hash"), "key"))
-        later = gaps.where("line_id != other_id")
+        later = work.store(parts.drop("place").join(earliest.hint("shuffle_hash"), "key").where("line_id != other_id"))
         pairs = later.select("line_id", "other_id").distinct().join(matched, "line_id", "left_anti")
         close = pairs.join(lines, "line_id").join(others, "other_id")
         close = close.where(F.levenshtein("line", "other", max_edits) >= 0)
         matched = work.store(matched.union(close.select("line_id", "place").distinct()))
-        unsettled = work.store(later.where("width > 1").join(matched, "line_id", "left_anti").select("key").distinct())
+        left = later.where("width > 1").join(matched, "line_id", "left").groupBy("key")
+        unsettled = work.store(left.agg((several & F.some(F.isnull("place"))).alias("open")).where("open").drop("open"))
         if unsettled.isEmpty():
             return matched.select("place")
-        wide = work.store(gaps.join(unsettled.hint("shuffle_hash"), "key")).join(lines, "line_id")
+        wide = work.store(later.join(unsettled.hint("shuffle_hash"), "key")).join(lines, "line_id")
 
 
 def _split_gaps(wide: DataFrame, count: int) -> DataFrame:

@@ -89,8 +89,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line, from 20 characters on also with one edit."""
-    return dedup_lines(load(spark, data_dir, "documents"))
+    """Every document without the lines that repeat an earlier one, with one edit from 20 characters and two from 40."""
+    return dedup_lines(load(spark, data_dir, "documents"), max_edits=2)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

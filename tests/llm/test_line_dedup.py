@@ -1,3 +1,4 @@
+import os
 import random
 
 import pytest
@@ -11,16 +12,17 @@ from tests.support import assert_rows, rows
 RESULT = "doc_id", "text", "n_exact_lines", "n_near_lines"
 
 
-def one_edit_apart(one, other):
-    if abs(len(one) - len(other)) > 1:
-        return False
-    at = next((n for n, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
-    return one[at + 1 :] in (other[at:], other[at + 1 :]) or one[at:] == other[at + 1 :]
+def within(one, other, edits):
+    if one == other or not edits or abs(len(one) - len(other)) > edits:
+        return one == other
+    at = len(os.path.commonprefix([one, other]))
+    return any(within(one[at + a :], other[at + b :], edits - 1) for a, b in ((1, 1), (1, 0), (0, 1)))
 
 
 def brute_force(documents, max_edits=1, chars_per_edit=20):
     def is_near(one, other):
-        return min(len(one), len(other)) >= chars_per_edit and one_edit_apart(one, other)
+        earned = min(len(one), len(other)) // chars_per_edit if chars_per_edit else max_edits
+        return within(one, other, min(earned, max_edits))
 
     seen, results = set(), {}
     for doc_id, text in sorted({row[:2] for row in documents}, key=lambda row: (row[0] is None, row[0])):
@@ -48,10 +50,10 @@ def crowded_documents():
 
 def test_the_shortcut_of_the_brute_force_is_an_edit_distance():
     lines = ["", "a", "b", "aa", "ab", "ba", "aba", "abb", "bab", "abab"]
-    assert all(one_edit_apart(a, b) == (edit_distance(a, b) <= 1) for a in lines for b in lines)
+    assert all(within(a, b, k) == (edit_distance(a, b) <= k) for a in lines for b in lines for k in range(4))
 
 
-@pytest.mark.parametrize("bound", [(0, 20), (1, 0), (1, 20)])
+@pytest.mark.parametrize("bound", [(0, 20), (1, 0), (1, 20), (2, 20)])
 def test_removed_lines_equal_brute_force(spark, assert_no_python, bound):
     documents = crowded_documents() + odd_documents()
     frame = cluttered(corpus(spark, documents))
@@ -78,11 +80,23 @@ def test_larger_bounds_equal_brute_force(spark, assert_no_python, max_edits):
     assert_no_python(found)
 
 
+@pytest.mark.parametrize("edits", [2, 3, 4])
+def test_lines_within_the_bound_always_share_a_segment(spark, edits):
+    # The lines and their corrupted copies are made up for the test.
+    chance = random.Random(edits)
+    lines = [prose(n, 40)[: 5 + n % 90] for n in range(3000)]
+    pairs = [(n, text) for n, line in enumerate(lines) for text in (line, edited(line, edits, chance))]
+    measured = corpus(spark, pairs).selectExpr("doc_id", "text AS line", "length(text) AS length")
+    keys = [set(own) for _, own in rows(measured.select("doc_id", line_dedup._segment_keys(edits)))]
+    assert all(one & other for one, other in zip(keys[::2], keys[1::2]))
+    assert not keys[2 * 80] & keys[2 * 170]
+
+
 def test_the_bound_grows_with_the_length_of_a_line(spark):
     code, short, long = '{\n"a": 1\n}\nx = 1\ny = 1\nz = 1', prose(1, 20)[:25], prose(2, 20)[:45]
-    texts = [code, short, long, f"#{short}#", f"#{long}#", short[:9] + short[10:]]
+    texts = [code, short, long, f"#{short}#", f"#{long}#", short[:9] + short[10:], long[:40], long[:39]]
     found = dedup_lines(corpus(spark, list(enumerate(texts))), max_edits=2)
-    assert rows(found, "doc_id", "text") == list(enumerate([*texts[:4], "", ""]))
+    assert rows(found, "doc_id", "text") == list(enumerate([*texts[:4], "", "", long[:40], ""]))
 
 
 def test_documents_are_traced_to_the_rows_they_stem_from(spark):
@@ -115,5 +129,5 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_cleans_the_stored_documents(spark, small_data_dir):
     found = queries.deduplicated_lines(spark, small_data_dir)
-    expected = brute_force(rows(load(spark, small_data_dir, "documents")))
+    expected = brute_force(rows(load(spark, small_data_dir, "documents")), max_edits=2)
     assert_rows(found.select(*RESULT, "n_chars"), [(*row, len(row[1])) for row in expected])
