@@ -160,6 +160,12 @@ def train_and_serve_large_model(
     return served.predictions.selectExpr("hash_id", "cat_id", *sizes, "known_terms", *ranks, "loss")
 
 
+def train_validated_large_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the training job on the whole labeled file with a partitioned model, and apply its best epoch to all rows."""
+    settings = {"preparation": _EVERYTHING, "training": _FROM_TERMS, "tracking": Tracking(keep_best=1)}
+    return _train(spark, data_dir, partitioning=Partitioning(), **settings).predictions()
+
+
 def cross_validate_labels(spark: SparkSession, data_dir: str, folds: int = 5, min_confidence: float = 0.9) -> DataFrame:
     """Predict every labeled product with a model of the other folds, and mark the labels that it firmly doubts."""
     products, index = load(spark, data_dir, "labeled_products"), inputs.tree_index(spark, data_dir)

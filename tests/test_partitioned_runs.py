@@ -8,12 +8,14 @@ import pytest
 from shelfmark.functions.predictions import prediction_names
 from shelfmark.operators import partitioned
 from shelfmark.plans import training
+from shelfmark.queries.training import train_validated_large_model
 from shelfmark.settings import Partitioning, Preparation, Tracking, Training
 from shelfmark.sources import model_store, schemas
 from shelfmark.sources.run_store import Run, Stopped, read_metric_log
+from shelfmark.sources.tables import load
 from shelfmark.streaming import scoring
 from shelfmark.streaming.runner import read_arrivals
-from tests.support import rows, table
+from tests.support import accuracy, rows, table
 
 SETTINGS = Training(max_epochs=2, learning_rate=1, shards=2, batch_size=16)
 PARTS = Partitioning(width=8, part_rows=256)
@@ -71,7 +73,7 @@ def test_the_training_job_tests_and_publishes_a_partitioned_model(spark, catalog
     arguments = spark, *paths, Preparation(fraction=1), replace(SETTINGS, max_epochs=1, batch_size=4)
     trained = training.train(*arguments, registry=f"{tmp_path}/models", partitioning=PARTS)
     tested = rows(trained.predictions().where("split = 'test'"), "cat_id", "predicted_label")
-    assert trained.test_metrics["test_acc"] == pytest.approx(np.mean([truth == answer for truth, answer in tested]))
+    assert trained.test_metrics["test_acc"] == pytest.approx(accuracy(tested))
     assert trained.test_metrics["test_hda"] >= trained.test_metrics["test_acc"] > 0.8
     assert rows(model_store.load_any_model(spark, f"{tmp_path}/models").terms) == rows(trained.model.terms)
     with pytest.raises(ValueError, match="other settings"):
@@ -80,6 +82,13 @@ def test_the_training_job_tests_and_publishes_a_partitioned_model(spark, catalog
         training.train(*arguments, tracking=Tracking(log_every=1), partitioning=PARTS)
 
 
+def test_the_query_answers_every_labeled_product_and_is_accurate_on_the_test_split(spark, data_dir):
+    found = rows(train_validated_large_model(spark, data_dir), "hash_id", "cat_id", "predicted_label", "split")
+    labeled = load(spark, data_dir, "labeled_products").where("cat_id IS NOT NULL")
+    assert [row[:2] for row in found] == rows(labeled, "hash_id", "cat_id")
+    assert accuracy([row[1:3] for row in found if row[3] == "test"]) >= 0.7
+
+
 def test_predictions_can_carry_the_mean_vector_of_the_known_terms(spark, fitted):
     titles = table(spark, "n int, source_name string, vector string", [(0, "kind1 new size2", "old"), (1, None, None)])
     vectors = dict(rows(fitted.terms))
