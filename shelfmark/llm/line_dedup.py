@@ -15,7 +15,7 @@ so they are emitted only for lines that share one of k + 1 segments with another
 
 from itertools import accumulate, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import let
@@ -23,6 +23,8 @@ from shelfmark.llm.corpus import WORD, document_key, keyed_rows, unpack_rows
 from shelfmark.llm.workspace import Workspace, keep, workspace
 
 GAP_FAN_OUT = 32
+# With several edits, so many direct comparisons (at least 2) cost less than splitting a line's gaps once more.
+LEADERS = 16
 
 _WHITE_SPACE = " \t\v\f\r"
 # A gap covers the positions first to last of a variant with `size` characters; `cut` is 1 if one was deleted.
@@ -197,8 +199,8 @@ def _near_repeats(work: Workspace, texts: DataFrame, distinct: DataFrame) -> Dat
 def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
     """The first ``place`` of each distinct line that is at most ``max_edits`` edits away from an earlier one.
 
-    Lines closer than the bound would meet wherever their spare gaps lie. So each line is compared with the earliest
-    under its key at every step, which then leaves the key. A key is split only while several lines remain under it
+    Lines closer than the bound would meet wherever their spare gaps lie. So at every step each line is compared with
+    the ``LEADERS`` earliest under its key, which then leave it. The key is split only if several lines remain under it
     and one of them has no match yet.
     """
     several = F.min("line_id") != F.max("line_id")
@@ -213,19 +215,59 @@ def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: i
     matched = lines.select("line_id", "place").limit(0)
 
     while True:
-        parts = _split_gaps(wide, max_edits)
-        earliest = parts.groupBy("key").agg(F.min_by("line_id", "place").alias("other_id"), several.alias("meets"))
-        earliest = work.store(earliest.where("meets").drop("meets"))
-        later = work.store(parts.drop("place").join(earliest.hint("shuffle_hash"), "key").where("line_id != other_id"))
-        pairs = later.select("line_id", "other_id").distinct().join(matched, "line_id", "left_anti")
-        close = pairs.join(lines, "line_id").join(others, "other_id")
-        close = close.where(F.levenshtein("line", "other", max_edits) >= 0)
+        gaps = work.store(_split_gaps(wide, max_edits))
+        leaders = work.store(_leaders(gaps))
+        earlier = "explode(filter(leaders, leader -> leader.place < place).line_id) AS other_id"
+        pairs = gaps.join(leaders, "key").selectExpr("line_id", earlier).distinct()
+        close = pairs.join(matched, "line_id", "left_anti").join(lines, "line_id").join(others, "other_id")
+        close = close.where(_is_close(max_edits))
         matched = work.store(matched.union(close.select("line_id", "place").distinct()))
-        left = later.where("width > 1").join(matched, "line_id", "left").groupBy("key")
-        unsettled = work.store(left.agg((several & F.some(F.isnull("place"))).alias("open")).where("open").drop("open"))
+
+        full = leaders.where(F.size("leaders") == LEADERS).selectExpr("key", "element_at(leaders, -1).place AS last")
+        rest = gaps.where("width > 1").join(full, "key").where("place > last").drop("place", "last")
+        is_open = (several & F.some(F.isnull("place"))).alias("is_open")
+        unsettled = work.store(rest.join(matched, "line_id", "left").groupBy("key").agg(is_open).where("is_open"))
         if unsettled.isEmpty():
             return matched.select("place")
-        wide = work.store(later.join(unsettled.hint("shuffle_hash"), "key")).join(lines, "line_id")
+        wide = rest.join(unsettled, "key", "left_semi").join(lines, "line_id")
+
+
+def _is_close(edits: int) -> Column:
+    """Whether ``line`` and ``other`` are at most ``edits`` apart, for a bound of two or more.
+
+    Spark's edit distance is slow on long lines even with a bound, so their equal ends are cut off first. Both ends of
+    the rest then take an edit, and of ``edits - 1`` pieces between them one must occur in the other rest.
+    """
+
+    def common_bytes(end: str) -> str:
+        longer = "(known + shiftleft(1, bit))"
+        same = " = ".join(end.format(f"binary({side})", longer) for side in ("line", "other"))
+        step = f"IF({longer} <= most AND {same}, {longer}, known)"
+        return f"aggregate(sequence(int(log2(most + 1)), 0, -1), 0, (known, bit) -> {step})"
+
+    # Bytes can be cut without walking the text. A code point that a cut goes through counts for the rest.
+    head, tail = common_bytes("substr({}, 1, {})"), common_bytes("substr({}, -{})")
+    before_tail = f"length(string(substr(binary(line), 1, octet_length(line) - {tail})))"
+    bindings = {
+        "most": "least(octet_length(line), octet_length(other))",
+        "head": f"length(string(substr(binary(line || ' '), 1, {head} + 1))) - 1",
+        "tail": f"least(length(line) - {before_tail}, length(line) - head, length(other) - head)",
+        **{f"{side}_rest": f"substr({side}, head + 1, length({side}) - head - tail)" for side in ("line", "other")},
+        "piece": f"int(greatest(length(line_rest) - 2, 0) DIV {edits - 1})",
+    }
+    intact = f"exists(sequence(0, {edits - 2}), n -> contains(other_rest, substr(line_rest, 2 + n * piece, piece)))"
+    verdict = f"{intact} AND levenshtein(line_rest, other_rest, {edits}) >= 0"
+    for name, value in reversed(bindings.items()):
+        verdict = let(name, value, verdict)
+    return F.expr(verdict)
+
+
+def _leaders(gaps: DataFrame) -> DataFrame:
+    """The earliest lines of each ``key`` that has several. Spark cuts a key's rows to these before the shuffle."""
+    rank = F.dense_rank().over(Window.partitionBy("key").orderBy("place"))
+    earliest = gaps.select("key", "place", "line_id", rank.alias("rank")).where(F.col("rank") <= LEADERS)
+    leaders = F.sort_array(F.collect_set(F.struct("place", "line_id"))).alias("leaders")
+    return earliest.groupBy("key").agg(leaders).where("size(leaders) > 1")
 
 
 def _split_gaps(wide: DataFrame, count: int) -> DataFrame:

@@ -7,7 +7,7 @@ from shelfmark.llm import line_dedup, queries
 from shelfmark.llm.corpus import load
 from shelfmark.llm.line_dedup import dedup_lines
 from tests.llm.support import cluttered, corpus, edit_distance, edited, odd_documents, prose, words
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, table
 
 RESULT = "doc_id", "text", "n_exact_lines", "n_near_lines"
 
@@ -63,8 +63,9 @@ def test_removed_lines_equal_brute_force(spark, assert_no_python, bound):
     assert_no_python(found)
 
 
-@pytest.mark.parametrize("max_edits", [2, 3])
-def test_larger_bounds_equal_brute_force(spark, assert_no_python, max_edits):
+@pytest.mark.parametrize(("max_edits", "leaders"), [(2, 2), (2, line_dedup.LEADERS), (3, 3)])
+def test_larger_bounds_equal_brute_force(spark, assert_no_python, monkeypatch, max_edits, leaders):
+    monkeypatch.setattr(line_dedup, "LEADERS", leaders)
     # The lines and their corrupted copies are made up for the test.
     chance = random.Random(max_edits)
     lines = ["".join(chance.choices("abc😀", k=chance.randrange(1, 12))) for _ in range(60)]
@@ -92,6 +93,15 @@ def test_lines_within_the_bound_always_share_a_segment(spark, edits):
     assert not keys[2 * 80] & keys[2 * 170]
 
 
+@pytest.mark.parametrize("edits", [2, 3, 4])
+def test_cutting_off_equal_ends_keeps_the_edit_distance(spark, edits):
+    chance = random.Random(edits)
+    lines = ["".join(chance.choices("aéĩ😀😁", k=chance.randrange(9))) for _ in range(6000)]
+    pairs = list(zip(lines, lines[1:]))
+    verdicts = table(spark, "line string, other string", pairs).withColumn("close", line_dedup._is_close(edits))
+    assert_rows(verdicts, [(*pair, edit_distance(*pair) <= edits) for pair in pairs])
+
+
 def test_the_bound_grows_with_the_length_of_a_line(spark):
     code, short, long = '{\n"a": 1\n}\nx = 1\ny = 1\nz = 1', prose(1, 20)[:25], prose(2, 20)[:45]
     texts = [code, short, long, f"#{short}#", f"#{long}#", short[:9] + short[10:], long[:40], long[:39]]
