@@ -115,6 +115,7 @@ def test_a_stream_scores_each_event_once_across_a_failure(spark, fitted, untrain
         deliver(events[:8] + events[:2])
     deliver(events[6:])
     expected = partitioned.predict(table(spark, schema, events).where("is_deleted IS NULL"), fitted)
-    assert rows(scoring.read_scored_events(spark, output)) == rows(expected, "event_id", "hash_id", *prediction_names(3))
+    scored = scoring.read_scored_events(spark, output)
+    assert rows(scored) == rows(expected, "event_id", "hash_id", *prediction_names(3))
     with pytest.raises(ValueError, match="filled by a partitioned model"):
         deliver([], untrained)
