@@ -15,7 +15,7 @@ so they are emitted only for lines that share one of k + 1 segments with another
 
 from itertools import accumulate, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import let
@@ -23,8 +23,6 @@ from shelfmark.llm.corpus import WORD, document_key, keyed_rows, unpack_rows
 from shelfmark.llm.workspace import Workspace, keep, workspace
 
 GAP_FAN_OUT = 32
-# With several edits, so many direct comparisons (at least 2) cost less than splitting a line's gaps once more.
-LEADERS = 16
 
 _WHITE_SPACE = " \t\v\f\r"
 # A gap covers the positions first to last of a variant with `size` characters; `cut` is 1 if one was deleted.
@@ -199,11 +197,15 @@ def _near_repeats(work: Workspace, texts: DataFrame, distinct: DataFrame) -> Dat
 def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
     """The first ``place`` of each distinct line that is at most ``max_edits`` edits away from an earlier one.
 
-    Lines closer than the bound would meet wherever their spare gaps lie. So at every step each line is compared with
-    the ``LEADERS`` earliest under its key, which then leave it. The key is split only if several lines remain under it
-    and one of them has no match yet.
+    At every step a line is paired with just the earliest under each of its keys, which then leaves that key. The key
+    is split further if the lines that remain could still match each other.
+
+    Lines closer than the bound would meet wherever their spare gaps lie. But they also meet with the spare gaps put
+    on a real edit, so a key counts only if its lines differ inside every one of its gaps.
     """
     several = F.min("line_id") != F.max("line_id")
+    varying = ["line_id", *(f"inside_{n}" for n in range(max_edits))]
+    differ = F.expr(" AND ".join(f"min({name}) != max({name})" for name in varying)).alias("differ")
     segments = distinct.select("line_id", F.explode(f"segments_{max_edits}").alias("key"))
     shared = work.store(segments.groupBy("key").agg(several.alias("meets")).where("meets").select("key"))
     suspects = segments.select("line_id", "key").join(shared, "key", "left_semi").select("line_id").distinct()
@@ -212,24 +214,21 @@ def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: i
     shifts = F.array(*(F.lit(list(accumulate(cuts))) for cuts in product((0, 1), repeat=max_edits)))
     wide = lines.withColumn("shifts", F.explode(shifts)).withColumn("size", F.length("line") - F.array_max("shifts"))
     wide = wide.where("size >= 0").withColumns({"firsts": F.lit([0] * max_edits), "width": F.col("size") + 1})
-    matched = lines.select("line_id", "place").limit(0)
 
+    pairs = lines.selectExpr("line_id", "line_id AS other_id").limit(0)
     while True:
         gaps = work.store(_split_gaps(wide, max_edits))
-        leaders = work.store(_leaders(gaps))
-        earlier = "explode(filter(leaders, leader -> leader.place < place).line_id) AS other_id"
-        pairs = gaps.join(leaders, "key").selectExpr("line_id", earlier).distinct()
-        close = pairs.join(matched, "line_id", "left_anti").join(lines, "line_id").join(others, "other_id")
-        close = close.where(_is_close(max_edits))
-        matched = work.store(matched.union(close.select("line_id", "place").distinct()))
-
-        full = leaders.where(F.size("leaders") == LEADERS).selectExpr("key", "element_at(leaders, -1).place AS last")
-        rest = gaps.where("width > 1").join(full, "key").where("place > last").drop("place", "last")
-        is_open = (several & F.some(F.isnull("place"))).alias("is_open")
-        unsettled = work.store(rest.join(matched, "line_id", "left").groupBy("key").agg(is_open).where("is_open"))
+        earliest = gaps.groupBy("key").agg(F.min_by("line_id", "place").alias("other_id"), differ)
+        earliest = work.store(earliest.where("differ").drop("differ"))
+        later = work.store(gaps.drop("place").join(earliest, "key").where("line_id != other_id"))
+        pairs = pairs.union(later.select("line_id", "other_id"))
+        unsettled = work.store(later.where("width > 1").groupBy("key").agg(differ).where("differ"))
         if unsettled.isEmpty():
-            return matched.select("place")
-        wide = rest.join(unsettled, "key", "left_semi").join(lines, "line_id")
+            break
+        wide = later.join(unsettled, "key", "left_semi").join(lines, "line_id")
+
+    pairs = work.store(pairs.distinct())
+    return pairs.join(lines, "line_id").join(others, "other_id").where(_is_close(max_edits)).select("place").distinct()
 
 
 def _is_close(edits: int) -> Column:
@@ -262,18 +261,11 @@ def _is_close(edits: int) -> Column:
     return F.expr(verdict)
 
 
-def _leaders(gaps: DataFrame) -> DataFrame:
-    """The earliest lines of each ``key`` that has several. Spark cuts a key's rows to these before the shuffle."""
-    rank = F.dense_rank().over(Window.partitionBy("key").orderBy("place"))
-    earliest = gaps.select("key", "place", "line_id", rank.alias("rank")).where(F.col("rank") <= LEADERS)
-    leaders = F.sort_array(F.collect_set(F.struct("place", "line_id"))).alias("leaders")
-    return earliest.groupBy("key").agg(leaders).where("size(leaders) > 1")
-
-
 def _split_gaps(wide: DataFrame, count: int) -> DataFrame:
     """Cut each of a row's ``count`` gaps into ``count + 1`` parts, and give every ascending choice of parts a ``key``.
 
     The gaps cover ``width`` positions from ``firsts`` on; ``shifts`` counts the characters deleted up to each one.
+    ``inside_n`` is a hash of the text that the key leaves out at gap n. Gaps in the same part share it.
     """
     parts = wide.withColumn("step", F.expr(f"int((width + {count}) DIV {count + 1})"))
     firsts = [F.col(f"first_{n}") for n in range(count)]
@@ -285,6 +277,13 @@ def _split_gaps(wide: DataFrame, count: int) -> DataFrame:
         last = first + F.col("step") - 1
         outside.append(F.substr("line", last + F.col("shifts")[n] + 1, following - last))
     narrowed = {"key": F.xxhash64("size", *firsts, *outside), "firsts": F.array(*firsts), "width": F.col("step")}
+
+    def deleted_before(position: Column) -> Column:
+        return F.greatest(F.lit(0), *(F.when(first < position, F.col("shifts")[n]) for n, first in enumerate(firsts)))
+
+    for n, first in enumerate(firsts):
+        start, end = first + deleted_before(first), first + F.col("step") - 1 + deleted_before(first + 1)
+        narrowed[f"inside_{n}"] = F.xxhash64(F.substr("line", start + 1, end - start))
     return parts.withColumns(narrowed).select("line_id", "place", "shifts", "size", *narrowed)
 
 

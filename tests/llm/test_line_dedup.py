@@ -63,9 +63,8 @@ def test_removed_lines_equal_brute_force(spark, assert_no_python, bound):
     assert_no_python(found)
 
 
-@pytest.mark.parametrize(("max_edits", "leaders"), [(2, 2), (2, line_dedup.LEADERS), (3, 3)])
-def test_larger_bounds_equal_brute_force(spark, assert_no_python, monkeypatch, max_edits, leaders):
-    monkeypatch.setattr(line_dedup, "LEADERS", leaders)
+@pytest.mark.parametrize("max_edits", [2, 3])
+def test_larger_bounds_equal_brute_force(spark, assert_no_python, max_edits):
     # The lines and their corrupted copies are made up for the test.
     chance = random.Random(max_edits)
     lines = ["".join(chance.choices("abc😀", k=chance.randrange(1, 12))) for _ in range(60)]
@@ -81,6 +80,24 @@ def test_larger_bounds_equal_brute_force(spark, assert_no_python, monkeypatch, m
     assert_no_python(found)
 
 
+def test_matches_are_found_behind_many_earlier_lines_that_nearly_match(spark):
+    # The family of corrupted copies is made up for the test. Its first lines share the later ones' wider gaps.
+    chance, base = random.Random(5), prose(3, 30)[:110]
+
+    def changed(first, second):
+        return base[:20] + first + base[20:80] + second + base[80:]
+
+    def noise(length):
+        return "".join(chance.choices("0123456789", k=length))
+
+    lines = [changed(noise(5), noise(5)) for _ in range(40)]
+    lines += [changed(noise(chance.randrange(5)), noise(chance.randrange(5))) for _ in range(120)]
+    lines += [edited(line, chance.randrange(1, 4), chance) for line in lines[20:]]
+    expected = brute_force(list(enumerate(lines)), max_edits=2)
+    assert 50 < sum(near for *_, near in expected) < 200
+    assert_rows(dedup_lines(corpus(spark, list(enumerate(lines))), max_edits=2).select(*RESULT), expected)
+
+
 @pytest.mark.parametrize("edits", [2, 3, 4])
 def test_lines_within_the_bound_always_share_a_segment(spark, edits):
     # The lines and their corrupted copies are made up for the test.
