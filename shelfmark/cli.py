@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark import queries
 from shelfmark.models.tokenizers import MAX_TOKENS
+from shelfmark.operators.classifiers import dictionary_of
 from shelfmark.operators.releases import accepted_lines
-from shelfmark.operators.scoring import model_dictionary
 from shelfmark.operators.taxonomy import index_tree
 from shelfmark.plans import (
     cross_validation,
@@ -32,7 +32,7 @@ from shelfmark.plans import (
 from shelfmark.session import build_session
 from shelfmark.settings import Settings, read_settings, require
 from shelfmark.sources import model_store, schemas
-from shelfmark.sources.model_store import load_any_model, load_model
+from shelfmark.sources.model_store import load_any_model
 from shelfmark.sources.pretrained import load_transformer
 from shelfmark.sources.run_store import Stopped
 from shelfmark.sources.tables import read_category_tree, read_products, read_training_products
@@ -107,10 +107,12 @@ def cross_validate(
     settings: Settings,
     folds: int = 5,
     min_confidence: float = 0.9,
+    partitioned: bool = False,
 ) -> None:
     """Measure how stable the title classifier's quality is, and list the labels that a person should review."""
     inputs = read_training_products(spark, products), index_tree(read_category_tree(spark, tree))
-    done = cross_validation.cross_validate(*inputs, output, folds, min_confidence, settings.training)
+    partitioning = settings.partitioning if partitioned else None
+    done = cross_validation.cross_validate(*inputs, output, folds, min_confidence, settings.training, partitioning)
     _print({"folder": done.folder, **done.report})
 
 
@@ -124,11 +126,13 @@ def self_train(
     output: str,
     settings: Settings,
     min_confidence: float = 0.9,
+    partitioned: bool = False,
 ) -> None:
     """Train again with a first model's confident answers for unlabeled products, compare both, and publish."""
     files = read_training_products(spark, products), read_products(spark, unlabeled), read_products(spark, holdout)
     index = index_tree(read_category_tree(spark, tree))
-    done = self_training.self_train(*files, index, registry, output, min_confidence, settings.training)
+    partitioning = settings.partitioning if partitioned else None
+    done = self_training.self_train(*files, index, registry, output, min_confidence, settings.training, partitioning)
     _print({"folder": done.folder, **done.report})
 
 
@@ -153,12 +157,20 @@ def infer(
 
 
 def retrain(
-    spark: SparkSession, products: str, holdout: str, tree: str, registry: str, cycle: str, settings: Settings
+    spark: SparkSession,
+    products: str,
+    holdout: str,
+    tree: str,
+    registry: str,
+    cycle: str,
+    settings: Settings,
+    partitioned: bool = False,
 ) -> None:
     """Train a candidate, and put it into production if it has the higher F1. A stopped cycle resumes."""
     tables = read_training_products(spark, products), read_training_products(spark, holdout)
     index = index_tree(read_category_tree(spark, tree))
-    _print(promotion.retrain_and_promote(*tables, index, registry, cycle, settings.training).report)
+    partitioning = settings.partitioning if partitioned else None
+    _print(promotion.retrain_and_promote(*tables, index, registry, cycle, settings.training, partitioning).report)
 
 
 def promote(spark: SparkSession, registry: str, version: int) -> None:
@@ -238,7 +250,7 @@ def follow_unseen(
 ) -> None:
     """Watch arriving feed files for categories that the model cannot predict."""
     events = read_arrivals(spark, feed, schemas.PRODUCT_FEED)
-    known = model_dictionary(spark, load_model(spark, model, model_name).head)
+    known = dictionary_of(spark, load_any_model(spark, model, model_name))
     monitors.start_unseen_categories(events, known, read_category_tree(spark, tree), output, every).awaitTermination()
 
 

@@ -180,14 +180,29 @@ def predict(products: DataFrame, model: PartitionedModel, k: int = 3, vector_col
     The loss is null unless the product has a ``cat_id`` that is a class. Products with equal terms score equally.
     If named, ``vector_column`` holds the mean vector of the known terms.
     """
+    vector = [f"embedding AS {quoted(vector_column)}"] if vector_column else []
+    return with_answers(products, model, [*top_columns(k), "known_terms", "loss", *vector], k)
+
+
+def top_columns(k: int) -> list[str]:
+    """The expressions of ``with_answers`` for the ``k`` likeliest categories and their confidences."""
+    return prediction_columns("get(categories, {rank})", "get(confidences, {rank})", k)
+
+
+def with_answers(
+    products: DataFrame, model: PartitionedModel, added: Sequence[str], k: int = 1, only: Column | None = None
+) -> DataFrame:
+    """``products`` with the ``added`` SQL expressions over the columns of ``encode_terms`` and ``BlockedHead.top``.
+
+    They replace columns of the same names. Where ``only`` does not hold, a product is not scored and they are null.
+    """
     numbered = checkpoint(products.withColumn("_row", F.monotonically_increasing_id()))
     truth = F.expr("cat_id" if "cat_id" in products.columns else "bigint(NULL) AS cat_id")
-    terms = numbered.select(F.col("_row").alias("row"), truth, term_set(*model.text_columns).alias("terms"))
-    added = [*prediction_columns("get(categories, {rank})", "get(confidences, {rank})", k), "known_terms", "loss"]
-    added += [f"embedding AS {quoted(vector_column)}"] if vector_column else []
+    wanted = numbered if only is None else numbered.where(only)
+    terms = wanted.select(F.col("_row").alias("row"), truth, term_set(*model.text_columns).alias("terms"))
     answers = _ranked(terms, model, k).selectExpr("row AS _row", *added)
-    kept = products.drop(*answers.columns).columns
-    return numbered.select("_row", *map(quoted, kept)).join(answers, "_row").drop("_row")
+    kept = numbered.select("_row", *map(quoted, products.drop(*answers.columns).columns))
+    return kept.join(answers, "_row", "inner" if only is None else "left").drop("_row")
 
 
 def outcomes(model: PartitionedModel, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import columns
 from shelfmark.functions.text import model_text
-from shelfmark.operators import fitting
+from shelfmark.operators.classifiers import check_labels, fit_on_titles
 from shelfmark.operators.labels import labeled
 from shelfmark.operators.metrics import evaluate, grade
-from shelfmark.operators.scoring import check_labels
 from shelfmark.session import side_by_side
-from shelfmark.settings import Training, require
+from shelfmark.settings import Partitioning, Training, require
 from shelfmark.sources import storage
 from shelfmark.sources.versions import Versions, write_table
 
@@ -39,12 +38,14 @@ def cross_validate(
     folds: int = 5,
     min_confidence: float = 0.9,
     training: Training = Training(),
+    partitioning: Partitioning | None = None,
 ) -> CrossValidation:
     """Predict every labeled product with a model that has never seen its title, and publish a version of ``output``.
 
     Titles, not rows, are drawn into ``folds``, because a repeated title would otherwise be tested on itself. A product
     ``is_suspect`` if its model prefers another category with at least ``min_confidence``. No label is changed. If all
-    titles fall into one fold, nothing can be learned, and the answers are null.
+    titles fall into one fold, nothing can be learned, and the answers are null. With a ``partitioning`` the models are
+    partitioned ones.
 
     The version holds ``predictions``, the ``suspects`` with their titles and suggested categories, the metrics of the
     ``folds``, and ``report.json`` with their mean and sample standard deviation.
@@ -58,7 +59,7 @@ def cross_validate(
         own, others = rows.where(f"fold = {number}"), rows.where(f"fold != {number}")
         if own.isEmpty() or others.isEmpty():
             return own.withColumns({name: F.lit(None).cast(kind) for name, kind in _ANSWER.items()})
-        return check_labels(own, fitting.fit_text_classifier(others, training))
+        return check_labels(own, fit_on_titles(others, training, partitioning))
 
     answers = reduce(DataFrame.union, side_by_side(spark, (partial(answer_fold, n) for n in range(folds)), at_once=5))
     graded = grade(answers.withColumn("predicted_cat_id", F.col("predicted_label")), index).selectExpr(

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.models.encoders import TextEncoder
 from shelfmark.models.partitioned import PartitionedModel
 from shelfmark.operators import partitioned
+from shelfmark.operators.classifiers import dictionary_of, input_columns
 from shelfmark.operators.labels import category_coverage, keep_known_categories
 from shelfmark.operators.metrics import confusion_counts, evaluate, quality
 from shelfmark.operators.products import has_labels
-from shelfmark.operators.scoring import model_dictionary, predict
+from shelfmark.operators.scoring import predict
 from shelfmark.operators.taxonomy import index_tree
 from shelfmark.sources import storage
 from shelfmark.sources.csv_files import publish_csv
@@ -63,13 +64,13 @@ def run_inference(
     """
     model = with_text_settings(load_any_model(spark, model_path, model_name), max_length, uncased)
     in_parts = isinstance(model, PartitionedModel)
-    products = read_products(spark, products_path, model.text_columns if in_parts else model.encoder.input_columns)
+    products = read_products(spark, products_path, input_columns(model))
     measured = compute_metrics and has_labels(products)
     index = index_tree(read_category_tree(spark, tree_path)) if measured and tree_path else None
     report = {"products_path": products_path, "model_path": model_path, "model_name": model_name}
 
     if has_labels(products):
-        dictionary = partitioned.dictionary_of(model) if in_parts else model_dictionary(spark, model.head)
+        dictionary = dictionary_of(spark, model)
         report["categories"] = category_coverage(products, dictionary).first().asDict()
         products = products if keep_unknown else keep_known_categories(products, dictionary)
 

@@ -8,17 +8,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators import fitting
+from shelfmark.operators import classifiers
 from shelfmark.operators.labels import labeled
 from shelfmark.operators.metrics import evaluate
-from shelfmark.operators.scoring import best_category
-from shelfmark.settings import Training
+from shelfmark.operators.products import with_optional_columns
+from shelfmark.settings import Partitioning, Training
 from shelfmark.sources import model_store, storage
 from shelfmark.sources.versions import Version, Versions, write_table
 
 log = logging.getLogger(__name__)
 
 _ROLES = ("current", "candidate")
+_TITLES = ("hash_id", "source_name", "cat_id")
 
 
 class Cycle(NamedTuple):
@@ -29,19 +30,28 @@ class Cycle(NamedTuple):
 
 
 def retrain_and_promote(
-    catalog: DataFrame, holdout: DataFrame, index: DataFrame, registry: str, cycle: str, training: Training = Training()
+    catalog: DataFrame,
+    holdout: DataFrame,
+    index: DataFrame,
+    registry: str,
+    cycle: str,
+    training: Training = Training(),
+    partitioning: Partitioning | None = None,
 ) -> Cycle:
     """Publish a title classifier trained on ``catalog``, and promote it if it beats the registry's production model.
 
     Products of ``holdout`` are kept out of training. Both models predict all its labeled products, and the candidate
     wins only with a strictly higher macro F1. Every step is recorded in the folder ``cycle``; a rerun with that
     folder continues after the last finished step, and never publishes or promotes a second time.
+
+    With a ``partitioning`` the candidate is a partitioned model. The production model may be of either kind, so a
+    registry moves to partitioned models, or back, by winning this comparison. Each model reads its own text columns.
     """
     spark = catalog.sparkSession
 
     def write_training_rows(folder: str) -> dict:
         held_out = holdout.selectExpr("hash_id", "true AS held_out").distinct()
-        rows = labeled(catalog).select("hash_id", "source_name", "cat_id").join(held_out, "hash_id", "left")
+        rows = labeled(catalog).select(*_TITLES).join(held_out, "hash_id", "left")
         rows = rows.selectExpr("* EXCEPT (held_out)", "IF(held_out, 'held_out', 'train') AS role")
         counts = dict(write_table(rows, f"{folder}/rows", ("role",)).groupBy("role").count().collect())
         current = model_store.production_version(spark, registry).number
@@ -59,15 +69,18 @@ def retrain_and_promote(
                 return number
         rows = spark.read.schema("hash_id string, source_name string, cat_id bigint, role string")
         rows = rows.parquet(f"{data_folder}/rows").where("role = 'train'")
-        model, notes = fitting.fit_text_classifier(rows, training), data | {"training": asdict(training)}
+        model, notes = classifiers.fit_on_titles(rows, training, partitioning), data | {"training": asdict(training)}
         return Version.of(model_store.publish_model(spark, model, registry, notes)).number
 
     def compare(folder: str) -> dict:
         report = data | {"candidate_version": publish_candidate()}
         versions = Versions(spark, registry).complete()
-        models = {role: model_store.load_model(spark, versions[report[f"{role}_version"]]) for role in _ROLES}
-        answers = labeled(holdout).select("hash_id", "source_name", "cat_id")
-        answers = answers.withColumns({f"{role}_label": best_category(model) for role, model in models.items()})
+        models = {role: model_store.load_any_model(spark, versions[report[f"{role}_version"]]) for role in _ROLES}
+        read = (name for model in models.values() for name in classifiers.input_columns(model))
+        answers = with_optional_columns(labeled(holdout)).select(*dict.fromkeys([*_TITLES, *read]))
+        for role, model in models.items():
+            answers = classifiers.with_best_category(answers, f"{role}_label", model)
+        answers = answers.select(*_TITLES, *(f"{role}_label" for role in _ROLES))
         both = "stack(2, 'current', current_label, 'candidate', candidate_label) AS (role, predicted_cat_id)"
         answers = write_table(answers, f"{folder}/predictions").selectExpr("cat_id", both)
         measured = {row.role: row for row in evaluate(answers, index, ["role"]).collect()}

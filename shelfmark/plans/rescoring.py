@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.models.classifier import Classifier
+from shelfmark.operators.classifiers import predict
 from shelfmark.operators.products import latest_events
-from shelfmark.operators.scoring import predict
 from shelfmark.sources.merged_table import MergedTable
+from shelfmark.sources.model_store import Model
 
 # A row remembers the last event applied to it, also a deletion, so that an older event cannot undo it.
 _SCHEMA = """
@@ -23,13 +23,13 @@ def _table(spark: SparkSession, root: str) -> MergedTable:
     return MergedTable(spark, root, _SCHEMA, ["hash_id"])
 
 
-def create_predictions(products: DataFrame, model: Classifier, root: str) -> None:
+def create_predictions(products: DataFrame, model: Model, root: str) -> None:
     """Score the titles of all ``products`` into the table at ``root``, unless it already exists."""
     scored = predict(products.select("hash_id", "source_name"), model, k=1)
     _table(products.sparkSession, root).initialize(scored.withColumn("action", F.lit("kept")))
 
 
-def apply_feed(feed: DataFrame, model: Classifier, root: str) -> None:
+def apply_feed(feed: DataFrame, model: Model, root: str) -> None:
     """Merge each product's latest event into the table. Events that it already reflects change nothing."""
     table = _table(feed.sparkSession, root)
     changes = (

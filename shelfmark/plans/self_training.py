@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import columns
-from shelfmark.operators import fitting
+from shelfmark.operators.classifiers import fit_on_titles, predict
 from shelfmark.operators.labels import labeled
 from shelfmark.operators.metrics import evaluate
 from shelfmark.operators.products import stack_datasets, with_optional_columns
 from shelfmark.operators.ranking import with_rank
-from shelfmark.operators.scoring import predict
-from shelfmark.settings import Training, require
+from shelfmark.settings import Partitioning, Training, require
 from shelfmark.sources import storage
 from shelfmark.sources.model_store import publish_model
 from shelfmark.sources.versions import Versions, write_table
@@ -44,18 +43,20 @@ def self_train(
     output: str,
     min_confidence: float = 0.9,
     training: Training = Training(),
+    partitioning: Partitioning | None = None,
 ) -> SelfTraining:
     """Train twice, publish the second title classifier in ``registry``, and the comparison as a version of ``output``.
 
     A row of ``unlabeled`` is ``adopted`` if the baseline, fitted on the labeled ``products``, gives it a category with
-    at least ``min_confidence``. Its id may be null or repeated. ``holdout`` only measures the models.
+    at least ``min_confidence``. Its id may be null or repeated. ``holdout`` only measures the models. With a
+    ``partitioning`` both are partitioned models.
 
     The version holds the ``adopted`` rows, which are never mixed into the labels that people gave, their counts in
     ``adopted_by_category``, both models' ``predictions`` for every unlabeled and holdout row, and ``report.json``.
     """
     require(0 < min_confidence <= 1, "min_confidence must be above 0 and at most 1")
     spark, given = products.sparkSession, labeled(products).select(*_TITLES)
-    baseline = fitting.fit_text_classifier(given, training)
+    baseline = fit_on_titles(given, training, partitioning)
     files = {UNLABELED: unlabeled.drop("cat_id"), HOLDOUT: holdout}
     both = stack_datasets({name: with_optional_columns(rows).select(*_TITLES) for name, rows in files.items()})
     first = predict(both, baseline, k=1).withColumnsRenamed(_AS_BASELINE)
@@ -69,7 +70,7 @@ def self_train(
         write_table(adopted.groupBy(F.expr("baseline_label AS cat_id")).agg(*counts), f"{folder}/adopted_by_category")
 
         extended = storage.checkpoint(given.union(_as_examples(adopted)))
-        model = fitting.fit_text_classifier(extended, training)
+        model = fit_on_titles(extended, training, partitioning)
         predictions = write_table(predict(first, model, k=1), f"{folder}/predictions")
         report = {"min_confidence": min_confidence, "adopted_rows": adopted.count(), "train_rows": extended.count()}
         report |= _compare(predictions.where(F.col("dataset") == HOLDOUT), index)
