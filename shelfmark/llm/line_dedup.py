@@ -83,8 +83,11 @@ def _with_removals(documents: DataFrame, max_edits: int, chars_per_edit: int) ->
     lines = lines.where(F.ltrim("line", F.lit(_WHITE_SPACE)) != "").withColumn("length", F.length("line"))
     bands = _length_bands(max_edits, chars_per_edit)
     keys = {name: F.when(band, key) for edits, band in bands.items() for name, key in _first_keys(edits).items()}
+    # Below the highest bound lines are hardly longer than their keys. Carrying them spares a shuffle of all texts.
+    short = [F.when(band, F.col("line")) for edits, band in bands.items() if edits < max_edits]
+    keys |= {"line": F.coalesce(*short)} if short else {}
     place = F.struct("doc.id", "doc.text_hash", "number").alias("place")
-    lines = lines.withColumns(keys).select(place, F.unhex(F.md5("line")).alias("digest"), "length", *keys)
+    lines = lines.withColumns(keys | {"digest": F.unhex(F.md5("line"))}).select(place, "digest", "length", *keys)
 
     with workspace(documents.sparkSession, "lines") as work:
         lines = work.store(lines)
@@ -94,7 +97,7 @@ def _with_removals(documents: DataFrame, max_edits: int, chars_per_edit: int) ->
         removed = lines.join(originals, "digest").where("place != earliest").selectExpr("place", "true AS exact")
         near = distinct.select("place").limit(0)
         for edits, band in bands.items():
-            own = distinct.where(band)
+            own = distinct.where(band) if edits < max_edits else distinct.where(band).drop("line")
             near = near.union(_near_repeats(work, texts, own) if edits == 1 else _within(work, texts, own, edits))
         removed = removed.union(near.distinct().selectExpr("place", "false"))
         numbers = F.collect_set("place.number").alias("numbers"), F.count_if(~F.col("exact")).alias("near")
@@ -288,7 +291,9 @@ def _split_gaps(wide: DataFrame, count: int) -> DataFrame:
 
 
 def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``line_id``, ``place`` and the ``line`` itself for the ``wanted`` lines."""
+    """``line_id``, ``place`` and ``line`` of the ``wanted`` lines, from the ``texts`` unless they carry it."""
+    if "line" in wanted.columns:
+        return wanted.select("line_id", "place", "line")
     by_doc = wanted.groupBy(_doc_of_place()).agg(F.collect_list(F.struct("line_id", "place")).alias("wanted"))
     found = texts.join(by_doc.hint("shuffle_hash"), "doc").select(F.split("text", "\n").alias("lines"), "wanted")
     lines = found.select("lines", F.inline("wanted")).selectExpr("line_id", "place", "lines[place.number] AS line")

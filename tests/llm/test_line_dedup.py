@@ -53,7 +53,7 @@ def test_the_shortcut_of_the_brute_force_is_an_edit_distance():
     assert all(within(a, b, k) == (edit_distance(a, b) <= k) for a in lines for b in lines for k in range(4))
 
 
-@pytest.mark.parametrize("bound", [(0, 20), (1, 0), (1, 20), (2, 20)])
+@pytest.mark.parametrize("bound", [(0, 20), (1, 0), (1, 20), (2, 20), (3, 20)])
 def test_removed_lines_equal_brute_force(spark, assert_no_python, bound):
     documents = crowded_documents() + odd_documents()
     frame = cluttered(corpus(spark, documents))
