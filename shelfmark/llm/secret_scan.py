@@ -23,7 +23,7 @@ _CREDENTIAL = (
 )
 
 # Each kind's pattern, whose last matching group is the secret; the fewest characters of that group; and a quick test
-# that every text with a match passes.
+# that every text with a match passes. A span is the whole match, except that a credential's is only its value.
 _KINDS = {
     "assign": (
         r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -68,7 +68,8 @@ def _distinct_texts(work: Workspace, documents: DataFrame) -> DataFrame:
 def scan_secrets(documents: DataFrame, ranks: DataFrame | None = None, min_log10_guesses: float = 6.0) -> DataFrame:
     """``documents`` with ``secrets``, the spans found in the whole text, by start and then in this order of kinds:
 
-    - ``assign``: 12 or more token characters assigned to a name such as ``password`` or ``api_key``;
+    - ``assign``: a name such as ``password`` or ``api_key`` together with the 12 or more token characters assigned
+      to it;
     - ``access``: a cloud access key id; ``hex``: 16 or more lower-case hexadecimal digits;
     - ``credential``: any value after a credential's name, in a bearer header or in a URL's user part, if it is no
       template and guessing it takes at least ``10 ** min_log10_guesses`` tries. That passes over placeholders such as
@@ -107,7 +108,7 @@ def _matches(texts: pa.Array, kind: str) -> Iterator[tuple[int, int, int, str |
         for match in re.finditer(pattern, texts[row].as_py()):
             value = match[match.lastindex] if kind == "credential" else None
             if len(match[match.lastindex]) >= least and not (value and _TEMPLATE.fullmatch(value)):
-                yield row, *match.span(match.lastindex), value
+                yield row, *match.span(match.lastindex if value else 0), value
 
 
 def _priced(values: DataFrame, ranks: DataFrame | None) -> DataFrame:

@@ -25,7 +25,7 @@ SHAPES = [
 
 def by_shape(text):
     spans = [
-        (*match.span(group), rank, kind)
+        (*match.span(), rank, kind)
         for rank, (kind, pattern, group, least) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -111,6 +111,16 @@ def test_spans_by_shape_equal_brute_force_on_odd_rows(spark):
     assert kinds == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    texts = ["😀 token = '0a1b2c3d4e5f6a7b'", "password=xxxxxxxxxxx", "password=xxxxxxxxxxxx"]
+    found = scan_secrets(corpus(spark, list(enumerate(texts))))
+    assert rows(found, "doc_id", "secrets.kind", "secrets.start", "secrets.end") == [
+        (0, ["assign", "hex", "credential"], [2, 11, 11], [27, 27, 27]),
+        (1, [], [], []),
+        (2, ["assign"], [0], [21]),
+    ]
+
+
 def test_hard_values_in_a_credential_context_are_added_and_placeholders_are_not(spark):
     long = "".join(random.Random(11).choices("ghijkXYZ+/", k=30_000))
     cases = {
