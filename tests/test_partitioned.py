@@ -1,5 +1,6 @@
 """Partitioned models, held against the same model in one piece."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -75,6 +76,19 @@ def test_predictions_equal_those_of_the_whole_model_ties_included(spark, catalog
         assert known == len({first, second} & set(WORDS))
 
 
+def test_scoring_shuffles_neither_mean_vectors_nor_the_scores_of_blocks(spark, catalog, whole, capsys):
+    partitioned.predict(catalog, in_parts(spark, whole, 8)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(embedding|costs|terms)#", "".join(shuffled))
+
+
+@pytest.mark.parametrize("text", [None, "unheard"])
+def test_products_without_any_known_term_are_scored_by_the_bias(spark, whole, text):
+    products = table(spark, "first string, second string", [(text, None)])
+    found = partitioned.predict(products, in_parts(spark, whole, 8), vector_column="vector")
+    assert rows(found, "predicted_label", "known_terms", "vector") == [(10 * whole.head.bias.argmax(), 0, [0] * 6)]
+
+
 def test_blocks_of_raw_scores_are_the_same_for_any_block_size(spark):
     rng = np.random.default_rng(1)
     vectors, weights, bias = (rng.normal(size=shape).astype(np.float32) for shape in ((70, 33), (300, 33), 300))
