@@ -111,6 +111,22 @@ def test_training_gives_the_weights_of_the_whole_model(spark, catalog, whole):
     assert not vectors
 
 
+def test_shards_share_their_fetched_vectors_without_changing_a_weight(spark, catalog, whole, monkeypatch):
+    fetch, fetched = partitioned._fetch_terms, []
+    monkeypatch.setattr(partitioned, "_fetch_terms", lambda *given: fetched.append(fetch(*given)) or fetched[-1])
+    start, settings = in_parts(spark, whole, 1000), Training(max_epochs=1, shards=16, batch_size=4)
+    bundled, single = (partitioned.fit(start, catalog, replace(settings, tasks=tasks)) for tasks in (4, 16))
+    assert fetched[0].count() <= 4 * len(WORDS) < fetched[1].count()
+    assert rows(bundled.terms) == rows(single.terms) and rows(bundled.classes) == rows(single.classes)
+
+
+def test_bundles_get_smaller_when_their_terms_would_exceed_a_part(spark, whole):
+    products = spark.range(400).selectExpr("string(id) AS hash_id", "'w1' AS first", "id AS second", "0L AS cat_id")
+    examples = partitioned.Examples.of(products, in_parts(spark, whole, 30))
+    assert (examples.count, examples.load, examples.bundles) == (400, 1200, 16)
+    assert rows(examples.vocabulary, "id") == [(n,) for n in range(401)]
+
+
 def test_a_model_too_large_for_any_process_is_trained_published_and_served(spark, tmp_path, monkeypatch):
     values = [(f"p{n}", f"kind{n % 400}", f"code{n}" if n % 2 else None, n % 400) for n in range(1200)]
     table(spark, schemas.PRODUCTS, values).write.parquet(f"{tmp_path}/products")
