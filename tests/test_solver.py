@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from shelfmark.models.arrays import from_matrix
+from shelfmark.models.arrays import from_matrix, sum_rows
 from shelfmark.models.classifier import Classifier
 from shelfmark.models.descent import ClassPool, Descent
 from shelfmark.models.encoders import CachedVectors
@@ -48,6 +48,35 @@ def test_every_epoch_draws_its_batches_from_the_whole_set_anew(spark, untrained)
     assert twice / once == pytest.approx(0.01, rel=0.15)
 
 
+def test_steps_are_handed_over_by_the_batch_and_listed_by_the_product(spark, untrained, tmp_path):
+    train = spark.range(20_000).selectExpr("string(id) AS hash_id", "'lamp' AS source_name", "20L AS cat_id")
+    examples, settings = fitting.Examples.of(train, untrained), Training(shards=2)
+    tracking, folder = Tracking(log_every=50, record_steps=True), f"{tmp_path}/epoch"
+    watched = fitting.train_watched_epoch(untrained, examples, settings, 0, tracking, 0, folder)
+    assert spark.read.parquet(folder).count() < 1000
+    ids, steps, losses = zip(*rows(watched.batches, "hash_id", "step", "loss"))
+    assert sorted(map(int, ids)) == list(range(20_000))
+    assert set(steps) == set(range(watched.steps)) and max(Counter(steps).values()) == 64
+    assert all((loss is not None) == (step % 50 == 49) for step, loss in zip(steps, losses))
+    assert_same_model(watched.model, fitting.train_epoch(untrained, examples, settings, 0))
+
+
+@pytest.mark.parametrize("width", [1, 8])
+def test_the_vectors_of_a_batch_are_added_in_order_and_in_one_pass(width):
+    class Counting(np.ndarray):
+        passes = 0
+
+        def take(self, *given, **named):
+            Counting.passes += 1
+            return np.asarray(self).take(*given, **named)
+
+    rng, run_sizes = np.random.default_rng(2), np.arange(64) % 12
+    vectors, tokens = rng.normal(size=(50, width)).astype(np.float32), rng.integers(50, size=run_sizes.sum())
+    expected = [sum(vectors[run], np.zeros(width, np.float32)) for run in np.split(tokens, run_sizes.cumsum()[:-1])]
+    np.testing.assert_array_equal(sum_rows(vectors.view(Counting), tokens, run_sizes), expected)
+    assert Counting.passes == 1
+
+
 def test_sampled_classes_estimate_the_sum_over_all_classes():
     rng, labels = np.random.default_rng(0), np.array([7, 3, 7])
     scores, pool, sums = rng.normal(size=500), ClassPool(np.arange(500), 500), []
