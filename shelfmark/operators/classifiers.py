@@ -12,10 +12,15 @@ from shelfmark.settings import Partitioning, Training
 from shelfmark.sources.model_store import Model
 
 
-def fit_on_titles(products: DataFrame, training: Training, partitioning: Partitioning | None = None) -> Model:
-    """A new classifier of the labeled ``products``, which is partitioned if a ``partitioning`` is given."""
+def fit_on_titles(
+    products: DataFrame, training: Training, partitioning: Partitioning | None = None, slots: str | None = None
+) -> Model:
+    """A new classifier of the labeled ``products``, which is partitioned if a ``partitioning`` is given.
+
+    Otherwise it can read the titles' ``fitting.word_slots`` from the column named by ``slots``.
+    """
     if partitioning is None:
-        return fitting.fit_text_classifier(products, training)
+        return fitting.fit_text_classifier(products, training, slots=slots)
     untrained = partitioned.new_model(products, ["source_name"], partitioning, training.seed)
     return partitioned.fit(untrained, products, training)
 
@@ -41,12 +46,12 @@ def with_best_category(products: DataFrame, name: str, model: Model) -> DataFram
     return products.withColumn(name, scoring.best_category(model))
 
 
-def check_labels(products: DataFrame, model: Model) -> DataFrame:
-    """``scoring.check_labels``, with the same columns for both kinds."""
+def check_labels(products: DataFrame, model: Model, slots: str | None = None) -> DataFrame:
+    """``scoring.check_labels``, with the same columns for both kinds. ``slots`` is that of ``fit_on_titles``."""
     if isinstance(model, PartitionedModel):
         own = "coalesce(exp(-loss), 0) AS label_probability"
         return partitioned.with_answers(products, model, [*partitioned.top_columns(1), own])
-    return scoring.check_labels(products, model)
+    return scoring.check_labels(products, model, slots)
 
 
 def input_columns(model: Model) -> tuple[str, ...]:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from shelfmark.functions.sql import columns
 from shelfmark.functions.text import model_text
 from shelfmark.operators.classifiers import check_labels, fit_on_titles
+from shelfmark.operators.fitting import word_slots
 from shelfmark.operators.labels import labeled
 from shelfmark.operators.metrics import evaluate, grade
-from shelfmark.session import side_by_side
+from shelfmark.session import shuffle_partitions, side_by_side
 from shelfmark.settings import Partitioning, Training, require
 from shelfmark.sources import storage
 from shelfmark.sources.versions import Versions, write_table
@@ -53,17 +54,22 @@ def cross_validate(
     require(folds >= 2 and 0 < min_confidence <= 1, "there must be two folds, and a confidence above 0 up to 1")
     spark = products.sparkSession
     fold = F.pmod(F.xxhash64(F.lit(f"{training.seed}:folds"), model_text("source_name")), F.lit(folds)).cast("int")
-    rows = storage.checkpoint(labeled(products).select("hash_id", "source_name", "cat_id", fold.alias("fold")))
+    rows = labeled(products).select("hash_id", "source_name", "cat_id", fold.alias("fold"))
+    # Cutting a title into hashed words learns nothing from other rows, so all folds can share it.
+    slots = None if partitioning else "_slots"
+    if slots:
+        rows = rows.repartition(shuffle_partitions(spark), "hash_id").withColumn(slots, word_slots())
+    rows = storage.checkpoint(rows)
 
     def answer_fold(number: int) -> DataFrame:
         own, others = rows.where(f"fold = {number}"), rows.where(f"fold != {number}")
         if own.isEmpty() or others.isEmpty():
             return own.withColumns({name: F.lit(None).cast(kind) for name, kind in _ANSWER.items()})
-        return check_labels(own, fit_on_titles(others, training, partitioning))
+        return check_labels(own, fit_on_titles(others, training, partitioning, slots), slots)
 
     answers = reduce(DataFrame.union, side_by_side(spark, (partial(answer_fold, n) for n in range(folds)), at_once=5))
     graded = grade(answers.withColumn("predicted_cat_id", F.col("predicted_label")), index).selectExpr(
-        *answers.columns,
+        *answers.drop("_slots").columns,
         "IF(predicted_label IS NULL, NULL, score) AS credit",
         f"(predicted_label != cat_id AND prediction_confidence >= {min_confidence}D) IS TRUE AS is_suspect",
     )
