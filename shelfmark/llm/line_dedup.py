@@ -200,8 +200,10 @@ def _near_repeats(work: Workspace, texts: DataFrame, distinct: DataFrame) -> Dat
 def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
     """The first ``place`` of each distinct line that is at most ``max_edits`` edits away from an earlier one.
 
-    At every step a line is paired with just the earliest under each of its keys, which then leaves that key. The key
-    is split further if the lines that remain could still match each other.
+    At every step a line is compared with just the earliest under each of its keys, which then leaves that key. The key
+    is split further if the lines that remain could still match each other. One match is enough to remove a line, so
+    after that it stays under a key only for the sake of a later line that has none yet. A family of close lines is
+    therefore settled in a step or two, instead of being followed down to a key for each of its pairs.
 
     Lines closer than the bound would meet wherever their spare gaps lie. But they also meet with the spare gaps put
     on a real edit, so a key counts only if its lines differ inside every one of its gaps.
@@ -213,25 +215,31 @@ def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: i
     shared = work.store(segments.groupBy("key").agg(several.alias("meets")).where("meets").select("key"))
     suspects = segments.select("line_id", "key").join(shared, "key", "left_semi").select("line_id").distinct()
     lines = work.store(_fetch_lines(texts, distinct.join(suspects, "line_id")))
-    others = lines.selectExpr("line_id AS other_id", "line AS other")
     shifts = F.array(*(F.lit(list(accumulate(cuts))) for cuts in product((0, 1), repeat=max_edits)))
     wide = lines.withColumn("shifts", F.explode(shifts)).withColumn("size", F.length("line") - F.array_max("shifts"))
     wide = wide.where("size >= 0").withColumns({"firsts": F.lit([0] * max_edits), "width": F.col("size") + 1})
 
-    pairs = lines.selectExpr("line_id", "line_id AS other_id").limit(0)
+    matched = lines.select("line_id", "place").limit(0)
+    bounds = F.min("place").alias("first_place"), F.max(F.when(F.isnull("matched"), F.col("place"))).alias("last_open")
     while True:
         gaps = work.store(_split_gaps(wide, max_edits))
         earliest = gaps.groupBy("key").agg(F.min_by("line_id", "place").alias("other_id"), differ)
         earliest = work.store(earliest.where("differ").drop("differ"))
-        later = work.store(gaps.drop("place").join(earliest, "key").where("line_id != other_id"))
-        pairs = pairs.union(later.select("line_id", "other_id"))
-        unsettled = work.store(later.where("width > 1").groupBy("key").agg(differ).where("differ"))
-        if unsettled.isEmpty():
-            break
-        wide = later.join(unsettled, "key", "left_semi").join(lines, "line_id")
+        later = work.store(gaps.join(earliest, "key").where("line_id != other_id"))
+
+        pairs = later.select("line_id", "other_id").distinct().join(matched, "line_id", "left_anti")
+        pairs = pairs.join(lines, "line_id").join(lines.selectExpr("line_id AS other_id", "line AS other"), "other_id")
+        matched = matched.union(work.store(pairs.where(_is_close(max_edits)).select("line_id", "place").distinct()))
 
-    pairs = work.store(pairs.distinct())
-    return pairs.join(lines, "line_id").join(others, "other_id").where(_is_close(max_edits)).select("place").distinct()
+        marked = later.where("width > 1").join(matched.selectExpr("line_id", "true AS matched"), "line_id", "left")
+        unsettled = marked.groupBy("key").agg(differ, *bounds).where("differ AND first_place < last_open")
+        unsettled = work.store(unsettled.select("key", "last_open"))
+        if unsettled.isEmpty():
+            return matched.select("place")
+        rest = later.join(unsettled, "key").where("place <= last_open")
+        rest = work.store(rest.select("line_id", "shifts", "size", "firsts", "width"))
+        lines = work.store(lines.join(rest.select("line_id"), "line_id", "left_semi"))
+        wide = rest.join(lines, "line_id")
 
 
 def _is_close(edits: int) -> Column:

@@ -98,6 +98,22 @@ def test_matches_are_found_behind_many_earlier_lines_that_nearly_match(spark):
     assert_rows(dedup_lines(corpus(spark, list(enumerate(lines))), max_edits=2).select(*RESULT), expected)
 
 
+@pytest.mark.parametrize("members", [40, 160])
+def test_the_keys_of_a_family_of_close_lines_grow_with_its_size_not_its_pairs(spark, monkeypatch, members):
+    # The family of corrupted copies is made up for the test. Any two of them are at most two edits apart.
+    base, split, keys = prose(4, 60)[:160], line_dedup._split_gaps, []
+    lines = [base] + [f"{base[:n]}#{base[n + 1 :]}" for n in range(0, 160, 160 // members)]
+
+    def counted(*given):
+        keys.append((gaps := split(*given)).count())
+        return gaps
+
+    monkeypatch.setattr(line_dedup, "_split_gaps", counted)
+    found = dedup_lines(corpus(spark, list(enumerate(lines))), max_edits=2)
+    assert_rows(found.select(*RESULT), brute_force(list(enumerate(lines)), max_edits=2))
+    assert sum(keys) <= 24 * len(lines)
+
+
 @pytest.mark.parametrize("edits", [2, 3, 4])
 def test_lines_within_the_bound_always_share_a_segment(spark, edits):
     # The lines and their corrupted copies are made up for the test.
