@@ -1,6 +1,7 @@
 """Learn document quality from document labels, letting attention decide which passages matter."""
 
 import logging
+import mmap
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from shelfmark.llm import batches
 from shelfmark.llm.corpus import or_empty, with_fields
 from shelfmark.llm.gated_attention import AttentionModel, Learning, fit_attention
-from shelfmark.llm.passages import WIDTH, describe_passages
+from shelfmark.llm.passages import WIDTH, describe_passages, passage_counts
 
 log = logging.getLogger(__name__)
 
 DEFAULT_LEARNING = Learning()
 
 _SLAB_BYTES = 1 << 20
+_FETCH_BYTES = 1 << 19
 _SCORES = "score double, n_passages bigint, top_passage bigint, top_attention double"
 
 
@@ -42,20 +44,38 @@ def fit_quality_classifier(
     sample, room = {}, max_bytes
     for row in labelled.orderBy("lot").limit(max_documents).collect():
         if row.n_bytes <= room:
-            sample[row.lot], room = row.label, room - row.n_bytes
-    lots = texts.sparkSession.createDataFrame(pa.table({"lot": pa.array(list(sample), pa.int64())}))
-    chosen = texts.join(F.broadcast(lots), "lot", "left_semi").select("lot", "text").dropDuplicates(["lot"])
+            sample[row.lot], room = row, room - row.n_bytes
+    lots = sorted(sample)
+    sizes = passage_counts(np.array([sample[number].n_bytes for number in lots], np.int64))
+    targets = np.array([sample[number].label for number in lots])
+    instances, found = _fetch_passages(texts, lots, sizes)
+    return fit_attention(instances, sizes[found], targets[found], learning)
+
+
+def _fetch_passages(texts: DataFrame, lots: list[int], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The passages of the texts with these ``lots`` and numbers of passages, end to end, and which lots were found.
+
+    They arrive in small parts and go straight to their place, so that the driver holds them only once.
+    """
+    wanted = pa.table({"lot": pa.array(lots, pa.int64()), "number": np.arange(len(lots))})
+    chosen = texts.join(F.broadcast(texts.sparkSession.createDataFrame(wanted)), "lot")
+    chosen = chosen.select("number", "text").dropDuplicates(["number"])
 
     def describe(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in batches.slabs(rows, _SLAB_BYTES):
             passages, counts = describe_passages(slab["text"])
             bags = [bag.tobytes() for bag in np.split(passages.astype(np.float16), np.cumsum(counts)[:-1])]
-            yield pa.record_batch({"lot": slab["lot"], "size": counts, "bag": bags})
-
-    bags = chosen.mapInArrow(describe, "lot bigint, size bigint, bag binary").toArrow().sort_by("lot")
-    instances = np.frombuffer(b"".join(bags["bag"].to_pylist()), np.float16).reshape(-1, WIDTH)
-    targets = np.array([sample[number] for number in bags["lot"].to_pylist()])
-    return fit_attention(instances, bags["size"].to_numpy(), targets, learning)
+            yield pa.record_batch({"number": slab["number"], "bag": bags})
+
+    # Unlike the allocator's memory, a mapping goes back to the system as soon as the array is dropped.
+    memory = mmap.mmap(-1, max(int(sizes.sum()) * WIDTH * np.float16().itemsize, 1))
+    instances = np.ndarray((sizes.sum(), WIDTH), np.float16, memory)
+    starts, found = batches.starts_of(sizes), np.zeros(len(lots), bool)
+    bags = chosen.mapInArrow(describe, "number bigint, bag binary").repartition(instances.nbytes // _FETCH_BYTES + 1)
+    for number, bag in bags.toLocalIterator():
+        instances[starts[number] : starts[number] + sizes[number]] = np.frombuffer(bag, np.float16).reshape(-1, WIDTH)
+        found[number] = True
+    return instances if found.all() else instances[np.repeat(found, sizes)], found
 
 
 def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:

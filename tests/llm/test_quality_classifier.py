@@ -1,6 +1,7 @@
 """The attention classifier. The spoiled texts are made up for the tests."""
 
 import re
+import tracemalloc
 from dataclasses import replace
 from itertools import pairwise
 
@@ -120,6 +121,23 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark, monkeypatc
     assert np.array_equal(samples[1][0], samples[2][0])
 
 
+def test_the_driver_holds_the_passages_of_the_sample_only_once(spark, monkeypatch):
+    def peak_copies(instances, *_):
+        # Python's tracing does not see a mapping, so the array itself is added.
+        return 1 + tracemalloc.get_traced_memory()[1] / instances.nbytes
+
+    monkeypatch.setattr(quality_classifier, "fit_attention", peak_copies)
+    documents = spark.range(200).select(F.col("id").alias("doc_id"), F.repeat(F.lit(prose(1, 100)), 100).alias("text"))
+    labels = documents.selectExpr("doc_id", "int(doc_id % 2) AS label")
+    # The first fit imports modules, which would count.
+    fit_quality_classifier(documents, labels, max_documents=1)
+    tracemalloc.start()
+    try:
+        assert fit_quality_classifier(documents, labels) < 1.3
+    finally:
+        tracemalloc.stop()
+
+
 def test_without_labels_every_score_is_one_half(spark):
     model = fit_quality_classifier(corpus(spark, []), table(spark, LABELS, []))
     assert rows(score_quality(corpus(spark, [(1, "text"), (2, None)]), model), "score") == [(0.5,), (0.5,)]
