@@ -11,11 +11,13 @@ whose key meets another line's are split further, down to single variants. That
 
 A bound of k edits takes k positions, and so k gaps under each key. The number of keys grows exponentially with k,
 so they are emitted only for lines that share one of k + 1 segments with another, as all within the bound do.
+Gaps that have come apart are split each on its own, since splitting them together would multiply their parts.
 """
 
-from itertools import accumulate, product
+from functools import reduce
+from itertools import accumulate, combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import let
@@ -24,8 +26,11 @@ from shelfmark.llm.workspace import Workspace, keep, workspace
 
 GAP_FAN_OUT = 32
 
+# The inside of a gap is only a fraction of a line.
+_INSIDE_FAN_OUT = 4
 _WHITE_SPACE = " \t\v\f\r"
 # A gap covers the positions first to last of a variant with `size` characters; `cut` is 1 if one was deleted.
+_GAP = "struct<key: bigint, cut: int, size: int, first: int, last: int>"
 _HALVES = [(cut, half) for cut in (0, 1) for half in (0, 1)]
 
 
@@ -148,15 +153,15 @@ def _doc_of_place() -> Column:
     return F.struct("place.id", "place.text_hash").alias("doc")
 
 
-def _half(cut: int, half: int) -> tuple[Column, Column, Column]:
+def _half(cut: int | Column, half: int) -> tuple[Column, Column, Column]:
     """Size, first and last position of one of the two gaps that together cover all variants of a line."""
     size = F.col("length") - cut
     middle = F.shiftright(size, 1)
     return (size, F.least(middle + 1, size), size) if half else (size, F.lit(0), middle)
 
 
-def _gap_key(size: Column, first: Column, last: Column) -> Column:
-    return F.xxhash64(size, first, last, F.left("line", first), F.right("line", size - last))
+def _gap_key(size: Column, first: Column, last: Column, *scope: str) -> Column:
+    return F.xxhash64(*scope, size, first, last, F.left("line", first), F.right("line", size - last))
 
 
 def _shared(work: Workspace, gaps: DataFrame) -> DataFrame:
@@ -170,21 +175,26 @@ def _shared(work: Workspace, gaps: DataFrame) -> DataFrame:
     return work.store(gaps.drop("repeat").join(keys.hint("shuffle_hash"), "key"))
 
 
-def _near_repeats(work: Workspace, texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The first ``place`` of each distinct line that is one edit away from an earlier one."""
-    halves = (F.struct(F.col(f"key_{cut}_{half}"), F.lit(cut), *_half(cut, half)) for cut, half in _HALVES)
-    halves = F.array(*(gap.cast("struct<key: bigint, cut: int, size: int, first: int, last: int>") for gap in halves))
-    gaps = _shared(work, distinct.select("line_id", F.inline(halves), F.lit(False).alias("repeat")))
-    suspects = work.store(_fetch_lines(texts, distinct.join(gaps.select("line_id").distinct(), "line_id")))
-
+def _shared_variants(work: Workspace, gaps: DataFrame, lines: DataFrame, fan_out: int, *scope: str) -> DataFrame:
+    """Split the shared ``gaps`` of ``lines`` down to single variants, which meet only if equal in ``scope``."""
     while not gaps.where("first < last").isEmpty():
-        wide = gaps.join(suspects, "line_id").withColumn("step", F.expr(f"int((last - first) DIV {GAP_FAN_OUT}) + 1"))
+        wide = gaps.join(lines, "line_id").withColumn("step", F.expr(f"int((last - first) DIV {fan_out}) + 1"))
         parts = wide.withColumn("first", F.explode(F.sequence("first", "last", "step")))
         parts = parts.withColumn("last", F.expr("least(first + step - 1, last)"))
         repeat = "first > 0 AND substr(line, first, last - first + 1) = substr(line, first + 1, last - first + 1)"
-        key = _gap_key(F.col("size"), F.col("first"), F.col("last"))
+        key = _gap_key(F.col("size"), F.col("first"), F.col("last"), *scope)
         parts = parts.withColumns({"key": key, "repeat": F.expr(f"cut = 1 AND {repeat}")})
         gaps = _shared(work, work.store(parts.select(*gaps.columns, "repeat")))
+    return gaps
+
+
+def _near_repeats(work: Workspace, texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The first ``place`` of each distinct line that is one edit away from an earlier one."""
+    halves = (F.struct(F.col(f"key_{cut}_{half}"), F.lit(cut), *_half(cut, half)) for cut, half in _HALVES)
+    halves = F.array(*(gap.cast(_GAP) for gap in halves))
+    gaps = _shared(work, distinct.select("line_id", F.inline(halves), F.lit(False).alias("repeat")))
+    suspects = work.store(_fetch_lines(texts, distinct.join(gaps.select("line_id").distinct(), "line_id")))
+    gaps = _shared_variants(work, gaps, suspects, GAP_FAN_OUT)
 
     variants = gaps.join(suspects.select("line_id", "place"), "line_id")
     earliest = work.store(variants.groupBy("key").agg(F.min_by("line_id", "place").alias("other_id")))
@@ -200,10 +210,13 @@ def _near_repeats(work: Workspace, texts: DataFrame, distinct: DataFrame) -> Dat
 def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
     """The first ``place`` of each distinct line that is at most ``max_edits`` edits away from an earlier one.
 
-    At every step a line is compared with just the earliest under each of its keys, which then leaves that key. The key
-    is split further if the lines that remain could still match each other. One match is enough to remove a line, so
-    after that it stays under a key only for the sake of a later line that has none yet. A family of close lines is
-    therefore settled in a step or two, instead of being followed down to a key for each of its pairs.
+    First a line is compared with just the earliest under each of its keys, which then leaves that key. One match is
+    enough to remove a line, so after that it stays under a key only for the sake of a later line that has none yet.
+    That settles a family of close lines at once.
+
+    A key is split further only while two of its gaps lie in one part; after that ``_meetings`` takes it over. With two
+    edits a line is thus split in one place at a time. With more, its gaps can lie in several places before all have
+    come apart, and the comparison is repeated at every step to thin those keys out.
 
     Lines closer than the bound would meet wherever their spare gaps lie. But they also meet with the spare gaps put
     on a real edit, so a key counts only if its lines differ inside every one of its gaps.
@@ -221,25 +234,90 @@ def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: i
 
     matched = lines.select("line_id", "place").limit(0)
     bounds = F.min("place").alias("first_place"), F.max(F.when(F.isnull("matched"), F.col("place"))).alias("last_open")
+    apart = " AND ".join(f"firsts[{n}] - firsts[{n - 1}] >= width" for n in range(1, max_edits))
+    steps = []
     while True:
         gaps = work.store(_split_gaps(wide, max_edits))
         earliest = gaps.groupBy("key").agg(F.min_by("line_id", "place").alias("other_id"), differ)
-        earliest = work.store(earliest.where("differ").drop("differ"))
-        later = work.store(gaps.join(earliest, "key").where("line_id != other_id"))
+        rest = gaps.join(work.store(earliest.where("differ").drop("differ")), "key")
+        if not steps or max_edits > 2:
+            later = work.store(rest.where("line_id != other_id"))
+            matched = matched.union(work.store(_new_matches(later, matched, lines, max_edits)))
+            marked = later.where("width > 1").join(matched.selectExpr("line_id", "true AS matched"), "line_id", "left")
+            unsettled = marked.groupBy("key").agg(differ, *bounds).where("differ AND first_place < last_open")
+            rest = later.join(work.store(unsettled.select("key", "last_open")), "key").where("place <= last_open")
+        rest = work.store(rest.select(*gaps.columns))
+        if not steps:
+            if rest.isEmpty():
+                return matched.select("place")
+            lines = work.store(lines.join(rest.select("line_id"), "line_id", "left_semi"))
+        steps.append(rest)
+        rest = rest.where(f"width > 1 AND NOT ({apart})")
+        if rest.isEmpty():
+            break
+        wide = rest.select("line_id", "shifts", "size", "firsts", "width").join(lines, "line_id")
+
+    gaps = reduce(DataFrame.union, steps)
+    variants = gaps.where("width = 1").selectExpr("line_id", "place", "key AS offered", "key AS sought")
+    meetings = work.store(variants.union(_meetings(work, gaps.where(f"width > 1 AND {apart}"), lines, max_edits)))
+    earliest = meetings.groupBy("offered").agg(F.min_by("line_id", "place"), F.min("place"))
+    earliest = work.store(earliest.toDF("sought", "other_id", "other_place"))
+    pairs = meetings.join(earliest, "sought").where("other_place < place")
+    return matched.union(work.store(_new_matches(pairs, matched, lines, max_edits))).select("place")
+
+
+def _new_matches(pairs: DataFrame, matched: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """``line_id`` and ``place`` of the lines that are not ``matched`` yet, but within ``edits`` of an ``other_id``."""
+    pairs = pairs.select("line_id", "other_id").distinct().join(matched, "line_id", "left_anti")
+    pairs = pairs.join(lines, "line_id").join(lines.selectExpr("line_id AS other_id", "line AS other"), "other_id")
+    return pairs.where(_is_close(edits)).select("line_id", "place").distinct()
+
+
+def _meetings(work: Workspace, gaps: DataFrame, lines: DataFrame, count: int) -> DataFrame:
+    """``line_id``, ``place`` and the hashes ``offered`` and ``sought``, for rows whose ``count`` gaps all lie apart.
+
+    Two lines under such a key match if their insides are one edit apart at every gap, and then each offers a hash that
+    the other seeks. That is a one-edit join of the *distinct* insides of each gap: one that a whole family has in
+    common is split once, not once for each member, and a row drops out if one of its insides has no neighbour.
+    """
+    ids, insides = [F.xxhash64("key", F.lit(n), f"inside_{n}") for n in range(count)], []
+    for n in range(count):
+        before = F.col("shifts")[n - 1] if n else F.lit(0)
+        cut = F.col("shifts")[n] - before
+        text = F.substr("line", F.col("firsts")[n] + before + 1, F.col("width") - 1 + cut)
+        fields = {"line_id": ids[n], "scope": F.xxhash64("key", F.lit(n)), "cut": cut, "line": text}
+        insides.append(F.struct(*(value.alias(name) for name, value in fields.items())))
+    insides = gaps.join(lines.drop("place"), "line_id").select(F.inline(F.array(*insides)))
+    ties = _ties(work, work.store(insides.groupBy(*insides.columns).agg(F.count("*").alias("uses"))))
+
+    rows = gaps.select("line_id", "place", *(own.alias(f"id_{n}") for n, own in enumerate(ids)))
+    for n in range(count):
+        rows = rows.join(ties.toDF(f"id_{n}", f"tie_{n}", f"side_{n}"), f"id_{n}")
 
-        pairs = later.select("line_id", "other_id").distinct().join(matched, "line_id", "left_anti")
-        pairs = pairs.join(lines, "line_id").join(lines.selectExpr("line_id AS other_id", "line AS other"), "other_id")
-        matched = matched.union(work.store(pairs.where(_is_close(max_edits)).select("line_id", "place").distinct()))
+    def meeting(sign: int) -> Column:
+        return F.xxhash64(*(part for n in range(count) for part in (f"tie_{n}", sign * F.col(f"side_{n}"))))
+
+    return rows.select("line_id", "place", meeting(1).alias("offered"), meeting(-1).alias("sought"))
+
+
+def _ties(work: Workspace, insides: DataFrame) -> DataFrame:
+    """``line_id``, ``tie`` and ``side``: insides of one ``scope`` and one edit apart have a tie whose sides sum to 0.
+
+    The shared variants would do as ties, but a template shares one with each of its misspellings, and would pass them
+    all on to every line that ``uses`` it. So the busiest inside under each variant is its hub. A hub has a single tie,
+    to all its neighbours, and only the others are tied by the variant.
+    """
+    cut, sized = F.col("cut"), insides.withColumn("length", F.length("line"))
+    halves = (F.struct(_gap_key(*_half(cut, half), "scope"), cut, *_half(cut, half)).cast(_GAP) for half in (0, 1))
+    gaps = sized.select("line_id", "scope", "uses", F.inline(F.array(*halves)), F.lit(False).alias("repeat"))
+    variants = _shared_variants(work, _shared(work, gaps), insides.select("line_id", "line"), _INSIDE_FAN_OUT, "scope")
 
-        marked = later.where("width > 1").join(matched.selectExpr("line_id", "true AS matched"), "line_id", "left")
-        unsettled = marked.groupBy("key").agg(differ, *bounds).where("differ AND first_place < last_open")
-        unsettled = work.store(unsettled.select("key", "last_open"))
-        if unsettled.isEmpty():
-            return matched.select("place")
-        rest = later.join(unsettled, "key").where("place <= last_open")
-        rest = work.store(rest.select("line_id", "shifts", "size", "firsts", "width"))
-        lines = work.store(lines.join(rest.select("line_id"), "line_id", "left_semi"))
-        wide = rest.join(lines, "line_id")
+    loaded = variants.withColumn("load", F.sum("uses").over(Window.partitionBy("line_id")))
+    hubs = work.store(loaded.groupBy("key").agg(F.max_by("line_id", F.struct("load", "line_id")).alias("hub")))
+    as_hub = "array(struct(hub AS tie, -1 AS side))"
+    as_other = "array(struct(hub AS tie, 1 AS side), struct(key AS tie, 0 AS side))"
+    ties = variants.join(hubs, "key").selectExpr("line_id", f"inline(IF(line_id = hub, {as_hub}, {as_other}))")
+    return work.store(ties.distinct())
 
 
 def _is_close(edits: int) -> Column:
@@ -280,9 +358,13 @@ def _split_gaps(wide: DataFrame, count: int) -> DataFrame:
     """
     parts = wide.withColumn("step", F.expr(f"int((width + {count}) DIV {count + 1})"))
     firsts = [F.col(f"first_{n}") for n in range(count)]
+    ascending = F.lit([list(choice) for choice in combinations_with_replacement(range(count + 1), count)])
+    every = F.lit([list(choice) for choice in product(range(count + 1), repeat=count)])
+    together = F.col("firsts")[0] == F.col("firsts")[count - 1]
+    parts = parts.withColumn("choice", F.explode(F.when(together, ascending).otherwise(every)))
     for n in range(count):
-        starts = F.expr(f"sequence(firsts[{n}], least(firsts[{n}] + width - 1, size), step)")
-        parts = parts.withColumn(f"first_{n}", F.explode(starts)).where(firsts[n] >= firsts[max(n - 1, 0)])
+        parts = parts.withColumn(f"first_{n}", F.expr(f"firsts[{n}] + choice[{n}] * step"))
+        parts = parts.where(f"first_{n} BETWEEN first_{max(n - 1, 0)} AND least(firsts[{n}] + width - 1, size)")
     outside = [F.left("line", firsts[0])]
     for n, (first, following) in enumerate(zip(firsts, [*firsts[1:], F.col("size")])):
         last = first + F.col("step") - 1

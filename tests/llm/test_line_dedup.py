@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from shelfmark.llm import line_dedup, queries
+from shelfmark.llm import line_dedup, queries, workspace
 from shelfmark.llm.corpus import load
 from shelfmark.llm.line_dedup import dedup_lines
 from tests.llm.support import cluttered, corpus, edit_distance, edited, odd_documents, prose, words
@@ -114,6 +114,36 @@ def test_the_keys_of_a_family_of_close_lines_grow_with_its_size_not_its_pairs(sp
     assert sum(keys) <= 24 * len(lines)
 
 
+def test_the_rows_of_a_family_beyond_the_bound_grow_with_its_size_not_its_pairs(spark, monkeypatch):
+    # The family of corrupted copies is made up for the test. Only its last lines, with one typo each, match any other.
+    base, write, sizes = prose(4, 200)[:480], workspace.write_table, []
+
+    def counted(*given):
+        sizes[-1] += (stored := write(*given)).count()
+        return stored
+
+    monkeypatch.setattr(workspace, "write_table", counted)
+    for spacing in (16, 4):
+        lines = [base[:n] + mark + base[n + len(mark) :] for mark in ("###", "!") for n in range(0, 480, spacing)]
+        sizes.append(0)
+        found = dedup_lines(corpus(spark, list(enumerate(lines))), max_edits=2)
+        assert_rows(found.select(*RESULT), brute_force(list(enumerate(lines)), max_edits=2))
+    # Four times the lines have sixteen times the pairs.
+    assert sizes[1] <= 7 * sizes[0]
+
+
+def test_distant_edits_are_found_where_no_line_is_close_to_the_earliest(spark, assert_no_python):
+    # The corrupted copies are made up for the test. The first ones, of every length, are far from all the others.
+    chance, base = random.Random(6), prose(5, 20)[:30] + "=" * 12 + "é😀" + prose(6, 30)[:46]
+    lines = [f"{'#' * n}{base[7:at]}%%%%{base[at + 4 :]}" for n in range(3, 12) for at in (44, 75)]
+    lines += [f"{base[:40]}{'#' * n}{base[47:75]}%%%%{base[79:]}" for n in range(3, 12)]
+    lines += [edited(base, edits, chance, "x=") for edits in (3, 2, 1) for _ in range(90)]
+    lines += [edited(line, 2, chance, "x=") for line in lines[27::2]]
+    found = dedup_lines(corpus(spark, list(enumerate(lines))), max_edits=2)
+    assert_rows(found.select(*RESULT), brute_force(list(enumerate(lines)), max_edits=2))
+    assert_no_python(found)
+
+
 @pytest.mark.parametrize("edits", [2, 3, 4])
 def test_lines_within_the_bound_always_share_a_segment(spark, edits):
     # The lines and their corrupted copies are made up for the test.
