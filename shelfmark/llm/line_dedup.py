@@ -12,6 +12,8 @@ whose key meets another line's are split further, down to single variants. That
 A bound of k edits takes k positions, and so k gaps under each key. The number of keys grows exponentially with k,
 so they are emitted only for lines that share one of k + 1 segments with another, as all within the bound do.
 Gaps that have come apart are split each on its own, since splitting them together would multiply their parts.
+Copies of a template that differ by whole words share many wide gaps, but few variants. Their q-grams tell them apart,
+so a key is split no further once these leave only a few pairs to verify.
 """
 
 from functools import reduce
@@ -28,6 +30,10 @@ GAP_FAN_OUT = 32
 
 # The inside of a gap is only a fraction of a line.
 _INSIDE_FAN_OUT = 4
+# A key with more rows than this, or with more possible pairs for each row, is split instead of listing them all.
+_LISTED_ROWS = 512
+_PAIRS_PER_ROW = 4
+_GRAM_SIZES = (1, 2, 3)
 _WHITE_SPACE = " \t\v\f\r"
 # A gap covers the positions first to last of a variant with `size` characters; `cut` is 1 if one was deleted.
 _GAP = "struct<key: bigint, cut: int, size: int, first: int, last: int>"
@@ -212,7 +218,7 @@ def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: i
 
     First a line is compared with just the earliest under each of its keys, which then leaves that key. One match is
     enough to remove a line, so after that it stays under a key only for the sake of a later line that has none yet.
-    That settles a family of close lines at once.
+    That settles a family of close lines at once. One of mostly distant lines is left to ``_settle_keys``.
 
     A key is split further only while two of its gaps lie in one part; after that ``_meetings`` takes it over. With two
     edits a line is thus split in one place at a time. With more, its gaps can lie in several places before all have
@@ -222,8 +228,7 @@ def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: i
     on a real edit, so a key counts only if its lines differ inside every one of its gaps.
     """
     several = F.min("line_id") != F.max("line_id")
-    varying = ["line_id", *(f"inside_{n}" for n in range(max_edits))]
-    differ = F.expr(" AND ".join(f"min({name}) != max({name})" for name in varying)).alias("differ")
+    differ = F.expr(" AND ".join(f"min({name}) != max({name})" for name in _varying(max_edits))).alias("differ")
     segments = distinct.select("line_id", F.explode(f"segments_{max_edits}").alias("key"))
     shared = work.store(segments.groupBy("key").agg(several.alias("meets")).where("meets").select("key"))
     suspects = segments.select("line_id", "key").join(shared, "key", "left_semi").select("line_id").distinct()
@@ -235,10 +240,11 @@ def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: i
     matched = lines.select("line_id", "place").limit(0)
     bounds = F.min("place").alias("first_place"), F.max(F.when(F.isnull("matched"), F.col("place"))).alias("last_open")
     apart = " AND ".join(f"firsts[{n}] - firsts[{n - 1}] >= width" for n in range(1, max_edits))
+    crowded = (F.count("*") > _LISTED_ROWS).alias("crowded")
     steps = []
     while True:
         gaps = work.store(_split_gaps(wide, max_edits))
-        earliest = gaps.groupBy("key").agg(F.min_by("line_id", "place").alias("other_id"), differ)
+        earliest = gaps.groupBy("key").agg(F.min_by("line_id", "place").alias("other_id"), differ, crowded)
         rest = gaps.join(work.store(earliest.where("differ").drop("differ")), "key")
         if not steps or max_edits > 2:
             later = work.store(rest.where("line_id != other_id"))
@@ -246,11 +252,13 @@ def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: i
             marked = later.where("width > 1").join(matched.selectExpr("line_id", "true AS matched"), "line_id", "left")
             unsettled = marked.groupBy("key").agg(differ, *bounds).where("differ AND first_place < last_open")
             rest = later.join(work.store(unsettled.select("key", "last_open")), "key").where("place <= last_open")
-        rest = work.store(rest.select(*gaps.columns))
+        rest = work.store(rest.select(*gaps.columns, "crowded"))
         if not steps:
             if rest.isEmpty():
                 return matched.select("place")
-            lines = work.store(lines.join(rest.select("line_id"), "line_id", "left_semi"))
+            lines = lines.join(rest.select("line_id"), "line_id", "left_semi")
+            lines = work.store(lines.withColumn("signature", _signature()))
+        rest, matched = _settle_keys(work, rest, matched, lines, max_edits)
         steps.append(rest)
         rest = rest.where(f"width > 1 AND NOT ({apart})")
         if rest.isEmpty():
@@ -266,6 +274,75 @@ def _within(work: Workspace, texts: DataFrame, distinct: DataFrame, max_edits: i
     return matched.union(work.store(_new_matches(pairs, matched, lines, max_edits))).select("place")
 
 
+def _varying(edits: int) -> list[str]:
+    """The columns in which two rows under one key differ if that key is needed to join their lines."""
+    return ["line_id", *(f"inside_{n}" for n in range(edits))]
+
+
+def _settle_keys(
+    work: Workspace, gaps: DataFrame, matched: DataFrame, lines: DataFrame, edits: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``gaps`` without the keys whose few possible pairs were all verified, and the lines ``matched`` by then.
+
+    Where many lines are close to each other, a first pass matches most of them, which leaves few pairs for a second.
+    A key that is ``crowded``, or still has too many pairs, stays whole to be split.
+    """
+    for _ in range(2):
+        listed = work.store(_listed_pairs(gaps.where("width > 1 AND NOT crowded"), matched, lines, edits))
+        matched = matched.union(work.store(_new_matches(listed.select(F.inline("pairs")), matched, lines, edits)))
+        gaps = work.store(gaps.join(listed.where("complete"), "key", "left_anti"))
+        if listed.where("NOT complete").isEmpty():
+            break
+    return gaps, matched
+
+
+def _listed_pairs(gaps: DataFrame, matched: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Each ``key`` with the ``pairs`` of an unmatched ``line_id`` and an earlier ``other_id`` that signatures allow.
+
+    If these are too many for the key's rows, each row lists only its first few, and the key is not ``complete``.
+    """
+    row = F.struct("place", *_varying(edits), "matched", F.array_max("shifts").alias("cuts"), "signature.*")
+    marked = lines.join(matched.selectExpr("line_id", "true AS matched"), "line_id", "left")
+    signed = gaps.join(marked.select("line_id", "signature", "matched"), "line_id").select("key", row.alias("row"))
+    groups = signed.groupBy("key").agg(F.collect_list("row").alias("unordered"))
+
+    partners = " AND ".join([_may_meet(edits), *(f"one.{name} != other.{name}" for name in _varying(edits))])
+    earlier = f"filter(slice(rows, 1, IF(one.matched, 0, n)), other -> {partners})"
+    own = f"transform({earlier}, other -> struct(one.line_id AS line_id, other.line_id AS other_id))"
+    bindings = {
+        "rows": "sort_array(unordered)",
+        "by_row": f"transform(rows, (one, n) -> {own})",
+        "few": f"size(flatten(by_row)) <= {_PAIRS_PER_ROW} * size(rows)",
+    }
+    first_few = f"transform(by_row, each -> slice(each, 1, {_PAIRS_PER_ROW}))"
+    listing = f"struct(few AS complete, flatten(IF(few, by_row, {first_few})) AS pairs)"
+    for name, value in reversed(bindings.items()):
+        listing = let(name, value, listing)
+    return groups.selectExpr("key", f"inline(array({listing}))")
+
+
+def _signature() -> Column:
+    """For each size q, the 64 bits ``grams_q``: each is the parity of the q-grams of ``line`` that hash to it."""
+
+    def parities(q: int) -> str:
+        gram = ", ".join(f"get(chars, n + {offset})" for offset in range(q))
+        flipped = f"bits ^ shiftleft(1L, hash({gram}) & 63)"
+        return f"aggregate(sequence({1 - q}, size(chars) - 1), 0L, (bits, n) -> {flipped}) AS grams_{q}"
+
+    chars = "transform(split(line, ''), each -> hash(each))"
+    return F.expr(let("chars", chars, f"struct({', '.join(map(parities, _GRAM_SIZES))})"))
+
+
+def _may_meet(edits: int) -> str:
+    """A condition that holds if ``one`` and ``other`` are equal after their ``cuts`` deletions at ``edits`` positions.
+
+    Their q-grams then differ only at those positions (Ukkonen, 1992). At each, a line has at most q - 1 that the other
+    lacks, and one more if it loses a character there. Every such q-gram flips one bit of its signature.
+    """
+    flips = "bit_count(one.grams_{0} ^ other.grams_{0})"
+    return " AND ".join(f"{flips.format(q)} <= one.cuts + other.cuts + {2 * (q - 1) * edits}" for q in _GRAM_SIZES)
+
+
 def _new_matches(pairs: DataFrame, matched: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     """``line_id`` and ``place`` of the lines that are not ``matched`` yet, but within ``edits`` of an ``other_id``."""
     pairs = pairs.select("line_id", "other_id").distinct().join(matched, "line_id", "left_anti")

@@ -2,6 +2,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.llm import line_dedup, queries, workspace
 from shelfmark.llm.corpus import load
@@ -48,6 +49,16 @@ def crowded_documents():
     return [(n, "\n".join(lines[n::70])) for n in chance.sample(range(70), 70)]
 
 
+def reworded_lines(count):
+    """Copies of one line with a word or two replaced, every tenth followed by a misspelt one. Made up for the test."""
+    chance, template, lines = random.Random(9), prose(7, 60).split(), []
+    for n in range(count):
+        replaced = {at: prose(chance.random(), 1) for at in chance.sample(range(len(template)), 1 + n % 2)}
+        lines.append(" ".join(replaced.get(at, word) for at, word in enumerate(template)))
+        lines += [] if n % 10 else [edited(lines[-1], 2, chance)]
+    return list(enumerate(lines))
+
+
 def test_the_shortcut_of_the_brute_force_is_an_edit_distance():
     lines = ["", "a", "b", "aa", "ab", "ba", "aba", "abb", "bab", "abab"]
     assert all(within(a, b, k) == (edit_distance(a, b) <= k) for a in lines for b in lines for k in range(4))
@@ -132,6 +143,46 @@ def test_the_rows_of_a_family_beyond_the_bound_grow_with_its_size_not_its_pairs(
     assert sizes[1] <= 7 * sizes[0]
 
 
+@pytest.mark.parametrize("members", [150, 600])
+def test_copies_with_other_words_leave_their_keys_after_the_first_split(spark, monkeypatch, members):
+    lines, split, keys = reworded_lines(members), line_dedup._split_gaps, []
+
+    def counted(*given):
+        keys.append((gaps := split(*given)).count())
+        return gaps
+
+    monkeypatch.setattr(line_dedup, "_split_gaps", counted)
+    found = dedup_lines(corpus(spark, lines), max_edits=2)
+    assert_rows(found.select(*RESULT), brute_force(lines, max_edits=2))
+    assert sum(keys[1:]) <= 6 * len(lines)
+
+
+@pytest.mark.parametrize("limit", [("_LISTED_ROWS", 0), ("_LISTED_ROWS", 12), ("_PAIRS_PER_ROW", 0)])
+def test_keys_too_large_to_list_their_pairs_lose_no_match(spark, monkeypatch, limit):
+    monkeypatch.setattr(line_dedup, *limit)
+    lines = reworded_lines(200)
+    assert_rows(dedup_lines(corpus(spark, lines), max_edits=2).select(*RESULT), brute_force(lines, max_edits=2))
+
+
+@pytest.mark.parametrize("edits", [2, 3, 4])
+def test_signatures_never_part_lines_with_a_common_variant(spark, edits):
+    # The lines are made up for the test: both of a pair are one text with characters put in at the same positions.
+    chance, alphabet, pairs = random.Random(edits), "abcdefgh é😀", []
+    for n in range(4000):
+        common = chance.choices(alphabet, k=1 + n % 40)
+        one, other = list(common), list(common)
+        for at in sorted(chance.choices(range(len(common) + 1), k=edits), reverse=True):
+            for side in (one, other):
+                side[at:at] = chance.choices(alphabet, k=chance.randrange(2))
+        pairs.append(("".join(one), "".join(other), len(common)))
+    pairs.append((prose(1, 40)[:80], prose(2, 40)[:80], 80 - edits))
+    frame = table(spark, "one string, other string, size int", pairs)
+    for side in ("one", "other"):
+        frame = frame.withColumn("line", F.col(side)).withColumn("signature", line_dedup._signature())
+        frame = frame.withColumn(side, F.expr("struct(signature.*, length(line) - size AS cuts)"))
+    assert rows(frame.where(f"NOT ({line_dedup._may_meet(edits)})"), "line") == [(pairs[-1][1],)]
+
+
 def test_distant_edits_are_found_where_no_line_is_close_to_the_earliest(spark, assert_no_python):
     # The corrupted copies are made up for the test. The first ones, of every length, are far from all the others.
     chance, base = random.Random(6), prose(5, 20)[:30] + "=" * 12 + "é😀" + prose(6, 30)[:46]
