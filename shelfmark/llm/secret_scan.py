secret_scan: mask credentials only in texts that can hold one

Symptom: The secret scan took 350 and 318 CPU seconds per GB in two runs over 0.51 GB of documents.
Evidence: Counting the dictionary's words took three quarters of that (132 and 121 JVM seconds). About half of that stage was the credential pattern, which Java tried at every character of every text.
Fix: Run the pattern only on texts whose lower-case form holds a literal that a match needs, and there only at characters that can begin a match. The dictionary and the spans stay the same.
Effect: at 0.6 GB of input CPU 588 -> 436 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 2904 -> 1830 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 30.34 -> 30.34 GB, longest task 47 -> 23 s, peak JVM execution memory of a task 115 -> 115 MB; with hot keys, at 0.6 GB of input CPU 355 -> 315 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import product
+from operator import or_
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,9 @@ _CREDENTIAL = (
     rf"""((?:{_CONTEXT})["']?(?:[ \t]*+(?:=>|:=|[:=])[ \t]*+|[ ]is[ ](?=["'])))"""
     r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))|(?<!\w)(bearer +)([\w.~+/=-]{8,})|(://[^\s:/@]++:)([^\s/@]++)@"""
 )
+# In lower case, each of its matches begins with one of these characters and holds one of these clues.
+_CREDENTIAL_START = "[abcpst:]"
+_CREDENTIAL_CLUES = ("pass", "key", "://", "secret", "token", "credent", "bearer ", "pwd")
 
 # Each kind's pattern, whose last matching group is the secret; the fewest characters of that group; and a quick test
 # that every text with a match passes. A span is the whole match, except that a credential's is only its value.
@@ -47,10 +52,9 @@ def word_ranks(documents: DataFrame) -> DataFrame:
     Values in a credential's place are not counted, so a secret does not pass for a common word by leaking often.
     The table can be stored and used for later scans.
     """
-    prose = F.regexp_replace("text", f"(?i){_CREDENTIAL}", "$1$5$7 ")
-    runs = F.regexp_extract_all(F.lower(prose), F.lit(r"\p{L}{3,}+"), 0)
+    runs = F.regexp_extract_all("prose", F.lit(r"\p{L}{3,}+"), 0)
     with workspace(documents.sparkSession, "word-counts") as work:
-        counts = _distinct_texts(work, documents).select(F.explode(runs).alias("word")).groupBy("word").count()
+        counts = _prose(_distinct_texts(work, documents)).select(F.explode(runs).alias("word")).groupBy("word").count()
         # A word seen once may well be a piece of the very secret that is to be judged.
         counts = work.store(counts.where("count > 1"))
         levels = settle(counts.groupBy("count").agg(F.count("*").alias("words")))
@@ -65,6 +69,17 @@ def _distinct_texts(work: Workspace, documents: DataFrame) -> DataFrame:
     return texts.join(repeated, "hash", "left_anti").union(texts.join(repeated, "hash", "left_semi").distinct())
 
 
+def _prose(texts: DataFrame) -> DataFrame:
+    """Each text as ``prose``: in lower case and without the values in a credential's place.
+
+    Java would try every branch of the pattern at every character, so texts and places that cannot match are skipped.
+    """
+    has_clue = reduce(or_, map(F.col("lowered").contains, _CREDENTIAL_CLUES))
+    masked = F.regexp_replace("text", f"(?i)(?={_CREDENTIAL_START})(?:{_CREDENTIAL})", "$1$5$7 ")
+    prose = F.when(has_clue, F.lower(masked)).otherwise(F.col("lowered"))
+    return texts.withColumn("lowered", F.lower("text")).select(prose.alias("prose"))
+
+
 def scan_secrets(documents: DataFrame, ranks: DataFrame | None = None, min_log10_guesses: float = 6.0) -> DataFrame:
     """``documents`` with ``secrets``, the spans found in the whole text, by start and then in this order of kinds:
 

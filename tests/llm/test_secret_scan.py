@@ -8,11 +8,12 @@ from functools import cache
 from itertools import groupby, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfmark.llm import queries
+from shelfmark.llm import queries, workspace
 from shelfmark.llm.corpus import load
 from shelfmark.llm.guess_cost import COMMON_WORDS, Guesser, character_cost
-from shelfmark.llm.secret_scan import scan_secrets, word_ranks
+from shelfmark.llm.secret_scan import _CREDENTIAL, scan_secrets, word_ranks
 from tests.llm.support import by_id, cluttered, corpus, odd_documents, undecodable
 from tests.support import assert_rows, rows, table
 
@@ -157,6 +158,38 @@ def test_copies_of_a_text_count_once_in_the_dictionary(spark):
     assert rows(word_ranks(corpus(spark, list(enumerate(texts))))) == [("pear", 2), ("plum", 1)]
 
 
+def credential_texts():
+    """Every way to announce a credential, in three cases, each with a value that is made up for the tests."""
+    names = ["password", "passwd", "passphrase", "passcode", "pwd", "secret", "token", "credential", "credentials"]
+    names += [f"{use}{gap}key" for use in ("api", "access", "secret", "private", "auth") for gap in ("", *"-_ ")]
+    texts = [f"see {name}: qzvhtrkwpxn" for name in names] + ["bearer qzvhtrkwpxn", "ftp://app:qzvhtrkwpxn@host"]
+    return [case(text) for text in texts for case in (str.lower, str.upper, str.title)]
+
+
+def test_the_dictionary_equals_that_of_masking_every_text(spark):
+    chance = random.Random(12)
+    # Made up for the test: scraps of credentials, letters with an unusual lower case and, below, corrupted bytes.
+    pieces = ["ToKen", "to\u212aen", "APİ", "api", "key", "Bearer ", "://", "@", ":", "'", " is ", "\n", "ΟΔΟΣ", "plum"]
+    texts = credential_texts() + ["".join(chance.choices(pieces, k=6)) for _ in range(3000)]
+    documents = corpus(spark, list(enumerate(texts)) + odd_documents()).select("doc_id", "text")
+    documents = documents.union(undecodable(spark, "plum pwd=plum")).union(undecodable(spark, "PLUM"))
+    masked = F.lower(F.regexp_replace("text", f"(?i){_CREDENTIAL}", "$1$5$7 "))
+    words = F.explode(F.regexp_extract_all(masked, F.lit(r"\p{L}{3,}"), 0)).alias("word")
+    counts = dict(rows(documents.select("text").distinct().select(words).groupBy("word").count().where("count > 1")))
+    expected = {word: sum(other >= count for other in counts.values()) for word, count in counts.items()}
+    assert dict(rows(word_ranks(documents))) == expected
+    assert "plum" in expected and "qzvhtrkwpxn" not in expected
+
+
+def test_the_dictionary_masks_only_texts_with_a_clue(spark, monkeypatch):
+    frames, write = [], workspace.write_table
+    monkeypatch.setattr(workspace, "write_table", lambda frame, path: frames.append(frame) or write(frame, path))
+    word_ranks(corpus(spark, [(1, "plum plum")]))
+    plans = "".join(frame._jdf.queryExecution().executedPlan().toString() for frame in frames)
+    guarded = re.findall(r"WHEN \(*Contains\(lowered#.*? THEN lower\(regexp_replace", plans)
+    assert len(guarded) == plans.count("regexp_replace") > 0
+
+
 def test_a_secret_keeps_its_span_however_often_it_leaks(spark):
     secret = "qzvhtrkwpxnmbd"  # Made up for the test.
     forms = ["passphrase: {}", "PWD is '{}'", 'token = "{}"', "éBearer {}", "ftp://app:{}@host"]
